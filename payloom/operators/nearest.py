@@ -1,0 +1,43 @@
+"""The nearest event in time, without pairing every probe with every event of its key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from payloom.functions.dates import micros_between
+from payloom.operators.ordered import running
+from payloom.operators.picks import nulls_last
+from payloom.operators.skew import NO_HOT_KEYS, HotKeys
+
+
+def nearest(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    hot: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """Add to each probe the struct ``nearest``: its key's closest event, null if there is none.
+
+    The struct holds the event's time and other columns. Ties go to the earlier event, then to
+    the least other columns, nulls last. Keys and times must not be null. One sweep forward and one
+    backward find each probe's two neighbours.
+    """
+    details = [name for name in events.columns if name not in (*keys, time)]
+    event, tie_break = F.struct(time, *details).alias("event"), nulls_last(*details)
+    offers = events.select(
+        *keys,
+        time,
+        F.struct(-F.unix_micros(time), tie_break, event).alias("_latest_first"),
+        F.struct(F.unix_micros(time), tie_break, event).alias("_earliest_first"),
+    )
+    timeline = probes.unionByName(offers, allowMissingColumns=True)
+    forward = running(timeline, keys, time, {"_before": ("min", "_latest_first")}, hot)
+    reverse = forward.drop("_latest_first").withColumn("_countdown", -F.unix_micros(time))
+    both = running(reverse, keys, "_countdown", {"_after": ("min", "_earliest_first")}, hot)
+
+    before, after = F.col("_before.event"), F.col("_after.event")
+    after_is_closer = micros_between(time, after[time]) < micros_between(before[time], time)
+    closest = F.when(after_is_closer, after).otherwise(F.coalesce(before, after))
+    return both.where("_earliest_first IS NULL").select(*probes.columns, closest.alias("nearest"))

@@ -1,0 +1,212 @@
+"""Running totals, neighbours, trailing windows and sessions in per-key order.
+
+A plain window gives all rows of a key to one task. Here the keys named as hot are cut into
+consecutive slices of about equal size. Each slice is worked on by itself and then corrected from
+a summary with one row per slice. Without hot keys each operation is a single window.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from payloom.functions.dates import TICK, micros, micros_between, shifted
+from payloom.operators.skew import NO_HOT_KEYS, HotKeys, is_hot
+from payloom.sources.scratch import materialize
+from payloom.sources.sizes import shuffle_width
+
+# For each kind of running value: its aggregate, and how two partial results combine.
+_KINDS = {
+    "sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)),
+    "max": (F.max, F.greatest),
+    "min": (F.min, F.least),
+}
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add ``_slice``, which rises with the order inside a hot key and is constant in others.
+
+    Hot keys have at most ``len(hot) + shuffle_width`` slices in all, which bounds the summaries
+    that are broadcast. The range bounds come from a sample, so the slices are written down once.
+    """
+    position = F.when(is_hot(hot, *keys), F.struct(*order, "_slice"))
+    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
+        shuffle_width(rows.sparkSession), F.xxhash64(*keys), position
+    )
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Mapping[str, tuple[str, str]],
+    hot: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """Add aggregates over the key's rows up to each row's ``order``, equal ones included.
+
+    ``values`` maps each new column to a kind (``sum``, ``max``, ``min``) and an input column.
+    Keys and order must not be null.
+    """
+
+    def within(*partition: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*partition).orderBy(order)
+        return {name: _KINDS[kind][0](of).over(so_far) for name, (kind, of) in values.items()}
+
+    if not hot:
+        return rows.withColumns(within(*keys))
+
+    sliced = _sliced(rows, keys, [order], hot)
+    carries = _carries(sliced.where(is_hot(hot, *keys)), keys, order, values)
+    local = sliced.withColumns(within(*keys, "_slice"))
+    corrected = []
+    for name, (kind, _) in values.items():
+        combine = _KINDS[kind][1]
+        tied = F.when(F.col(order) == F.col("_next_start"), F.col(f"_tied_{name}"))
+        value = combine(combine(F.col(f"_before_{name}"), F.col(name)), tied)
+        corrected.append(value.cast(local.schema[name].dataType).alias(name))
+    joined = local.join(F.broadcast(carries), [*keys, "_slice"], "left")
+    return joined.select(*rows.columns, *corrected)
+
+
+def _carries(
+    sliced: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Per slice: the aggregate of earlier slices, and of later rows that tie with the next start."""
+    aggregates = {name: _KINDS[kind][0] for name, (kind, _) in values.items()}
+    starts = sliced.groupBy(*keys, "_slice").agg(F.min(order).alias("_start"))
+    at_start = F.col(order) == F.col("_start")
+    parts = []
+    for name, (_, of) in values.items():
+        parts.append(aggregates[name](of).alias(f"_whole_{name}"))
+        parts.append(aggregates[name](F.when(at_start, F.col(of))).alias(f"_head_{name}"))
+    summary = (
+        sliced.join(F.broadcast(starts), [*keys, "_slice"])
+        .groupBy(*keys, "_slice", "_start")
+        .agg(*parts)
+    )
+
+    in_order = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    same_start_onward = Window.partitionBy(*keys, "_start").orderBy(F.desc("_slice"))
+    columns = [F.lead("_start").over(in_order).alias("_next_start")]
+    for name, aggregate in aggregates.items():
+        head = f"_head_{name}"
+        summary = summary.withColumn(head, aggregate(head).over(same_start_onward))
+        columns.append(aggregate(f"_whole_{name}").over(earlier).alias(f"_before_{name}"))
+        columns.append(F.lead(head).over(in_order).alias(f"_tied_{name}"))
+    return summary.select(*keys, "_slice", *columns)
+
+
+def in_sequence(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    shown: Sequence[str],
+    hot: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """Place each row in its key's sequence. Keys and order must not be null.
+
+    Adds ``position`` (from 1), the sequence's ``length``, and the structs ``previous`` and
+    ``following`` with the ``shown`` columns of the neighbouring rows, null at either end.
+    """
+    face = F.struct(*shown)
+
+    def within(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {
+            "position": F.row_number().over(window).cast("long"),
+            "length": F.count("*").over(whole),
+            "previous": F.lag(face).over(window),
+            "following": F.lead(face).over(window),
+        }
+
+    if not hot:
+        return rows.withColumns(within(*keys))
+
+    sliced = _sliced(rows, keys, order, hot)
+    summary = (
+        sliced.where(is_hot(hot, *keys))
+        .groupBy(*keys, "_slice")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.min_by(face, F.struct(*order)).alias("_first"),
+            F.max_by(face, F.struct(*order)).alias("_last"),
+        )
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_slice")
+    carries = summary.select(
+        *keys,
+        "_slice",
+        (F.sum("_rows").over(in_order) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("_length"),
+        F.lag("_last").over(in_order).alias("_previous"),
+        F.lead("_first").over(in_order).alias("_following"),
+    )
+    local = sliced.withColumns(within(*keys, "_slice"))
+    return local.join(F.broadcast(carries), [*keys, "_slice"], "left").selectExpr(
+        *rows.columns,
+        "position + coalesce(_before, 0) AS position",
+        "coalesce(_length, length) AS length",
+        "coalesce(previous, _previous) AS previous",
+        "coalesce(following, _following) AS following",
+    )
+
+
+def trailing_totals(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    ages: tuple[timedelta, timedelta],
+    hot: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """Add to each probe the number and the summed ``amount`` of its key's recent events.
+
+    An event is recent while its age lies within ``ages``, both ends included. The new columns are
+    ``recent_events`` and ``recent_amount``. Every event enters a running sum and later leaves it,
+    so the cost does not depend on how many events share a window.
+    """
+    youngest, oldest = ages
+
+    def step(age: timedelta, sign: int) -> Column:
+        amount = F.col("amount") if sign > 0 else -F.col("amount")
+        return F.struct(
+            shifted(time, age).alias(time), F.lit(sign).alias("_events"), amount.alias("_amount")
+        )
+
+    steps = events.select(key, F.inline(F.array(step(youngest, 1), step(oldest + TICK, -1))))
+    readings = probes.selectExpr("*", "0 AS _events", "0 AS _amount")
+    sums = {"recent_events": ("sum", "_events"), "recent_amount": ("sum", "_amount")}
+    timeline = running(readings.unionByName(steps, allowMissingColumns=True), [key], time, sums, hot)
+    return timeline.where("_events = 0").drop("_events", "_amount")
+
+
+def as_of(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    hot: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
+    """Add to each probe the ``value`` of its key's latest event at or before its time.
+
+    Among events of one instant the greatest value wins. Without an event the value is null.
+    """
+    offers = events.select(key, time, F.struct(time, value).alias("_event"))
+    timeline = probes.unionByName(offers, allowMissingColumns=True)
+    latest = running(timeline, [key], time, {"_latest": ("max", "_event")}, hot)
+    return latest.where("_event IS NULL").select(*probes.columns, f"_latest.{value}")
+
+
+def sessionize(
+    rows: DataFrame, key: str, time: str, gap: timedelta, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """Add ``started_at``, the start of the run of rows that follow each other within ``gap``."""
+    continues = micros_between(f"previous.{time}", time) <= micros(gap)
+    opening = F.when(continues, None).otherwise(F.col(time)).alias("_opening")
+    marked = in_sequence(rows, [key], [time], [time], hot).select(*rows.columns, opening)
+    return running(marked, [key], time, {"started_at": ("max", "_opening")}, hot).drop("_opening")
