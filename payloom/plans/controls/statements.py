@@ -1,0 +1,32 @@
+"""Account statements rebuilt from the ledger."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from payloom.config import SHORT_CREDIT, SHORT_DEBIT
+from payloom.functions.columns import computed_once
+from payloom.functions.money import parse_number
+from payloom.operators.ordered import running
+from payloom.operators.skew import hot_keys
+from payloom.sources.feeds import Feeds
+
+_TIME = "execution_local_date_time"
+
+
+def account_statements(ledger: DataFrame) -> DataFrame:
+    """Each readable credit and debit in CAD, with its account's net movement up to that instant.
+
+    Bookings of one account and instant have no order among them and show the same total.
+    """
+    amount, code = parse_number("cad_equivalent_amt"), F.col("cr_dr_code")
+    signed = F.when(code == SHORT_CREDIT, amount).when(code == SHORT_DEBIT, -amount)
+    movements = ledger.select(
+        "account_key", "txn_id", _TIME, computed_once(signed.alias("signed_amount"))
+    ).dropna(subset=["account_key", _TIME, "signed_amount"])
+    totals = {"running_total": ("sum", "signed_amount")}
+    return running(movements, ["account_key"], _TIME, totals, hot_keys(ledger, "account_key"))
+
+
+def ledger_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking with its account's running total."""
+    return account_statements(Feeds(spark, data_dir).ledger)
