@@ -1,8 +1,11 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
+"""Closely knit communities, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Nodes move to the neighbouring community that suits them best, then each community becomes a node
-of a smaller graph and the same is done there. Modularity discounts the ties that busy nodes have
-by chance, so payroll payers and billers do not pull everybody into one community.
+Nodes move to the neighbouring community that raises modularity most. Then each community becomes a
+node of a smaller graph and the same is done there. Modularity discounts the ties that busy nodes
+have by chance, so hubs do not pull everybody into one community.
+
+On a large graph modularity alone would go on to merge distinct small communities over a single
+stray tie. A community that already keeps most of its weight inside therefore joins no other.
 """
 
 from dataclasses import dataclass
@@ -17,7 +20,7 @@ from payloom.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class _Graph:
-    """``edges`` hold both directions with the ``degree`` of ``node``; ``nodes`` start out alone."""
+    """``edges`` hold both directions and the ``degree`` of ``node``; ``nodes`` start out alone."""
 
     edges: DataFrame
     nodes: DataFrame
@@ -25,11 +28,16 @@ class _Graph:
 
     @classmethod
     def of(cls, ties: DataFrame) -> "_Graph":
-        ties = materialize(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        hot = hot_keys(ties, "node")
-        degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
-        nodes = materialize(degrees.selectExpr("node", "degree", "node AS community"))
-        edges = salted_join(ties, nodes.drop("community"), ["node"], hot_left=hot)
+        edges = materialize(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+        nodes = materialize(
+            edges.groupBy("node").agg(
+                F.expr("sum(weight) AS degree"),
+                F.expr("2 * sum(if(node = other, weight, 0)) > sum(weight) AS is_closed"),
+                F.expr("node AS community"),
+            )
+        )
+        hot = hot_keys(edges, "node")
+        edges = salted_join(edges, nodes.select("node", "degree"), ["node"], hot_left=hot)
         return cls(materialize(edges), nodes, hot)
 
     def contracted(self, labels: DataFrame) -> "_Graph":
@@ -39,59 +47,68 @@ class _Graph:
             ties = ties.selectExpr("other AS node", "community AS other", "weight")
         return _Graph.of(ties)
 
-
-def _sweep(graph: _Graph, labels: DataFrame, moves: str, chance: float) -> DataFrame:
-    """Let each node for which ``moves`` holds join the community that gains the most modularity."""
-    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = salted_join(labels, volumes, ["community"], hot_left=hot_keys(labels, "community"))
-    offers = salted_join(
-        graph.edges.where(f"node <> other AND {moves}"),
-        placed.selectExpr("node AS other", "community", "volume"),
-        ["other"],
-        hot_left=graph.hot,
-    )
-    option = ("node", "degree", "community", "volume")
-    gain = f"weight - {chance!r}D * degree * (volume - if(is_own, degree, 0))"
-    return materialize(
-        offers.selectExpr(*option, "weight", "false AS is_own")
-        .union(placed.selectExpr(*option, "0", "true"))
-        .groupBy(*option)
-        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
-        .groupBy("node", "degree")
-        .agg(F.expr(f"max(struct({gain}, is_own, community)).community AS community"))
-    )
-
-
-def _settle(graph: _Graph, labels: DataFrame, sweeps: int, seed: int, chance: float) -> DataFrame:
-    """Halves of the nodes take turns, because neighbours moving at once would only swap places."""
-    for sweep in range(sweeps):
-        half = f"pmod(xxhash64({seed}, {sweep // 2}, node), 2) = {sweep % 2}"
-        labels = _sweep(graph, labels, half, chance)
-    return labels
+    def sweep(self, labels: DataFrame, chance: float, upward_only: bool) -> DataFrame:
+        """Let all nodes move at once.
+
+        While communities are tiny, neighbours would only swap places. ``upward_only`` prevents
+        that by allowing moves to larger communities alone.
+        """
+        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+        placed = salted_join(labels, volumes, ["community"], hot_left=hot_keys(labels, "community"))
+        neighbours = placed.selectExpr("node AS other", "community", "volume")
+        offers = salted_join(self.edges.where("node <> other"), neighbours, ["other"], hot_left=self.hot)
+        option = ("node", "degree", "community", "volume")
+        gain = f"weight - {chance!r}D * degree * (volume - if(is_own, degree, 0))"
+        upward = "(best.volume, best.community) > (own.volume, own.community)"
+        moves = f"NOT own.is_closed AND {upward if upward_only else 'true'}"
+        return materialize(
+            offers.selectExpr(*option, "weight", "false AS is_own", "false AS is_closed")
+            .union(placed.selectExpr(*option, "0", "true", "is_closed"))
+            .groupBy(*option)
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.max("is_own").alias("is_own"),
+                F.max("is_closed").alias("is_closed"),
+            )
+            .groupBy("node", "degree")
+            .agg(
+                F.expr(f"max(struct({gain}, is_own, community, volume)) AS best"),
+                F.expr("max(struct(is_own, is_closed, community, volume)) AS own"),
+            )
+            .selectExpr(
+                "node",
+                "degree",
+                "own.is_closed",
+                f"if({moves}, best.community, own.community) AS community",
+            )
+        )
 
 
 def find_communities(
-    edges: DataFrame, levels: int = 3, sweeps: int = 4, resolution: float = 1.0
+    edges: DataFrame, levels: int = 2, sweeps: int = 3, resolution: float = 1.0
 ) -> DataFrame:
     """Label each ``node`` with an arbitrary id of its ``community``, the same in every run.
 
     ``edges`` has two node columns and a whole-number weight; direction does not matter. A higher
-    ``resolution`` gives smaller communities.
+    ``resolution`` gives smaller communities, and more ``levels`` allow larger ones.
     """
     both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
     graph = original = _Graph.of(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
     chance = resolution / (graph.nodes.agg(F.sum("degree")).first()[0] or 1)
 
     found = []
-    for level in range(levels):
+    for _ in range(levels):
         if found:
             graph = graph.contracted(found[-1])
-        found.append(_settle(graph, graph.nodes, sweeps, level, chance))
+        labels = graph.nodes
+        for sweep in range(1, sweeps + 1):
+            labels = graph.sweep(labels, chance, upward_only=sweep < sweeps)
+        found.append(labels)
 
     labels = found.pop()
     for finer in reversed(found):
         coarser = labels.selectExpr("node AS community", "community AS merged")
         labels = salted_join(finer, coarser, ["community"], hot_left=hot_keys(finer, "community"))
-        labels = labels.selectExpr("node", "degree", "merged AS community")
+        labels = materialize(labels.withColumn("community", F.col("merged")).select(*finer.columns))
     # Nodes that were merged early with the wrong neighbours get a last chance to move.
-    return _settle(original, materialize(labels), 2, levels, chance).select("node", "community")
+    return original.sweep(labels, chance, upward_only=False).select("node", "community")

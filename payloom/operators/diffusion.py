@@ -9,12 +9,8 @@ from payloom.sources.scratch import materialize
 
 STEPS_PER_CUT = 10
 
-# States of the walk: the pool is the empty text, and a node is its id behind a mark.
-_POOL = "''"
-
-
-def _state(node: str) -> str:
-    return f"concat('#', {node})"
+# Nodes are numbered from 0, which leaves this state free.
+_POOL = "-1L"
 
 
 def _transitions(edges: DataFrame, nodes: DataFrame, seeds: int, damping: float) -> DataFrame:
@@ -23,22 +19,21 @@ def _transitions(edges: DataFrame, nodes: DataFrame, seeds: int, damping: float)
     Mass that is due to the seeds waits in a pool, which moves on as the average seed would. A step
     is then one join and one sum, and needs no grand total in between.
     """
-    outflows = nodes.selectExpr("node AS src", "outflow", "is_seed")
-    along_edges = salted_join(edges, outflows, ["src"], hot_left=hot_keys(edges, "src")).selectExpr(
-        "src", "is_seed", f"{_state('dst')} AS target", f"{damping}D * weight / outflow AS share"
-    )
-    to_pool = outflows.selectExpr("src", "is_seed", _POOL, f"if(outflow > 0, 1 - {damping}D, 1)")
-    moves = along_edges.union(to_pool)
+    sources = nodes.withColumnRenamed("node", "src")
+    targets = nodes.selectExpr("node AS dst", "state AS target")
+    numbered = salted_join(edges, targets, ["dst"], hot_left=hot_keys(edges, "dst"))
+    numbered = salted_join(numbered, sources, ["src"], hot_left=hot_keys(edges, "src"))
+    moves = numbered.selectExpr(
+        "state", "is_seed", "target", f"{damping}D * weight / outflow AS share"
+    ).union(nodes.selectExpr("state", "is_seed", _POOL, f"if(outflow > 0, 1 - {damping}D, 1)"))
     from_pool = moves.where("is_seed").groupBy("target").agg(F.sum("share").alias("share"))
-    return moves.selectExpr(f"{_state('src')} AS state", "target", "share").union(
-        from_pool.selectExpr(_POOL, "target", f"share / {seeds}")
-    )
+    return moves.drop("is_seed").union(from_pool.selectExpr(_POOL, "target", f"share / {seeds}"))
 
 
 def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, steps: int) -> DataFrame:
     """Each ``node``'s ``mass`` after exactly ``steps`` steps, and whether it ``is_seed``.
 
-    ``edges`` has text ids ``src`` and ``dst`` and a positive ``weight``, and is read several times.
+    ``edges`` has ``src``, ``dst`` and a positive ``weight``, and is read several times.
     ``seeds`` is one column of nodes, which start with equal parts of a mass of 1. In a step every
     node passes ``damping`` of its mass along its edges; all other mass returns to the seeds.
     """
@@ -48,6 +43,7 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, st
         .union(seeds.selectExpr("*", "0", "true"))
         .groupBy("node")
         .agg(F.sum("weight").alias("outflow"), F.max("is_seed").alias("is_seed"))
+        .withColumn("state", F.monotonically_increasing_id())
     )
     seed_count = nodes.where("is_seed").count()
     if not seed_count:
@@ -66,8 +62,6 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, st
             masses = materialize(masses)
 
     per_seed = masses.where(f"state = {_POOL}").first().mass / seed_count
-    return (
-        nodes.selectExpr("node", "is_seed", f"{_state('node')} AS state")
-        .join(masses, "state", "left")
-        .selectExpr("node", "is_seed", f"coalesce(mass, 0) + if(is_seed, {per_seed!r}D, 0) AS mass")
+    return nodes.join(masses, "state", "left").selectExpr(
+        "node", "is_seed", f"coalesce(mass, 0) + if(is_seed, {per_seed!r}D, 0) AS mass"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import TICK, micros, micros_between, shifted
+from payloom.operators.picks import least_per_key, nulls_last
 from payloom.operators.skew import NO_HOT_KEYS, HotKeys, is_hot
 from payloom.sources.scratch import materialize
 from payloom.sources.sizes import shuffle_width
@@ -202,6 +203,48 @@ def as_of(
     return latest.where("_event IS NULL").select(*probes.columns, f"_latest.{value}")
 
 
+def nearest(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """Add to each probe the struct ``nearest``: its key's closest event, null if there is none.
+
+    The struct holds the event's time and other columns. Ties go to the earlier event, then to the
+    least other columns, nulls last. Only a probe's two neighbours in time are looked at.
+    """
+    details = [name for name in events.columns if name not in (*keys, time)]
+    offers = least_per_key(events, [*keys, time], nulls_last(*details))
+    offers = offers.select(*keys, time, F.struct(time, *details).alias("_event"))
+    timeline = probes.unionByName(offers, allowMissingColumns=True)
+
+    def around(last: str, first: str, partition: Sequence[str], *order: str) -> list[Column]:
+        window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
+        return [F.expr(f"{call} IGNORE NULLS {window}") for call in (f"lag({last})", f"lead({first})")]
+
+    if hot:
+        timeline = _sliced(timeline, keys, [time], hot)
+        outer = around("_last", "_first", keys, "_slice")
+        carries = (
+            timeline.where(is_hot(hot, *keys))
+            .groupBy(*keys, "_slice")
+            .agg(F.min("_event").alias("_first"), F.max("_event").alias("_last"))
+            .select(*keys, "_slice", F.array(*outer).alias("_outer"))
+        )
+        inner = around("_event", "_event", [*keys, "_slice"], time)
+        timeline = timeline.withColumn("_inner", F.array(*inner))
+        timeline = timeline.join(F.broadcast(carries), [*keys, "_slice"], "left")
+        before, after = (F.expr(f"coalesce(_inner[{side}], _outer[{side}])") for side in (0, 1))
+    else:
+        before, after = around("_event", "_event", keys, time)
+
+    after_is_closer = micros_between(time, f"_after.{time}") < micros_between(f"_before.{time}", time)
+    closest = F.when(after_is_closer, F.col("_after")).otherwise(F.coalesce("_before", "_after"))
+    return (
+        timeline.withColumns({"_before": before, "_after": after})
+        .where("_event IS NULL")
+        .select(*probes.columns, closest.alias("nearest"))
+    )
+
+
 def sessionize(
     rows: DataFrame, key: str, time: str, gap: timedelta, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:

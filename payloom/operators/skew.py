@@ -7,10 +7,12 @@ them. Results are the same whichever keys are named.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.sources.sizes import is_small
+from payloom.sources.sizes import is_small, shuffle_width
 
+# A key is hot if it has more rows than one shuffle partition's fair share, and at least
+# MIN_HOT_ROWS. The setting puts a fixed number of rows in place of that rule.
 HOT_ROWS_SETTING = "spark.payloom.hotKeyRows"
-HOT_ROWS = 20_000
+MIN_HOT_ROWS = 20_000
 
 # A key outside the most frequent 10,000 holds less than 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
@@ -29,16 +31,18 @@ def hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
     """
     if is_small(rows):
         return NO_HOT_KEYS
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    fixed = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+    limit = int(fixed or MIN_HOT_ROWS)
     sample = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS / limit), seed=0).dropna()
-    frequent = (
-        sample.groupBy(F.xxhash64(*sample.columns).alias("key"))
+    counts = dict(
+        sample.rollup(F.xxhash64(*sample.columns))
         .count()
         .where(F.col("count") >= min(limit, _SAMPLED_ROWS))
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    return frozenset(row.key for row in frequent.collect())
+    fair_share = counts.pop(None, 0) / shuffle_width(rows.sparkSession)
+    return frozenset(key for key, count in counts.items() if fixed or count > fair_share)
 
 
 def is_hot(hot: HotKeys, *keys: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from payloom.sources.scratch import materialize, materialize_counted
 
 
-def _into_buckets(texts: DataFrame, edits: int, resized: bool) -> DataFrame:
+def _into_buckets(texts: DataFrame, name: str, edits: int, resized: bool) -> DataFrame:
     """Divide each ``bucket`` by the intact part of ``rest``; the damaged part is the new ``rest``.
 
     With ``resized`` the text is taken as the edited one, whose damaged pieces may have grown or
@@ -26,7 +26,7 @@ def _into_buckets(texts: DataFrame, edits: int, resized: bool) -> DataFrame:
     growths = [each for each in product(sizes, repeat=edits) if sum(map(abs, each)) <= edits]
     fields = [f"piece{hole}" for hole in holes] + [f"growth{hole}" for hole in holes]
     choices = ", ".join(
-        f"struct({', '.join(f'{value} AS {name}' for value, name in zip(damaged + growth, fields))})"
+        f"struct({', '.join(map('{} AS {}'.format, damaged + growth, fields))})"
         for damaged in combinations(range(pieces), edits)
         for growth in growths
     )
@@ -49,7 +49,7 @@ def _into_buckets(texts: DataFrame, edits: int, resized: bool) -> DataFrame:
         )
         .where(" AND ".join(["size >= 0", *(f"{a} <= {b}" for a, b in zip(starts, ends))]))
         .selectExpr(
-            texts.columns[0],
+            name,
             f"xxhash64(bucket, size, {', '.join(fields[:edits])}, {intact}) AS bucket",
             f"concat({between(starts, ends)}) AS rest",
             "size",
@@ -71,14 +71,18 @@ def near_spellings(
     right = targets.selectExpr(target, "0L AS bucket", f"{target} AS rest")
     candidates = []
     while True:
-        left, right = _into_buckets(left, edits, False), _into_buckets(right, edits, True)
+        left = _into_buckets(left, text, edits, resized=False)
+        right = _into_buckets(right, target, edits, resized=True)
         divisible = right.where(F.col("size") > edits).groupBy("bucket").count()
         crowded, count = materialize_counted(divisible.where(F.col("count") > crowd))
         settled = right.join(crowded, "bucket", "anti") if count else right
         candidates.append(left.join(settled.select("bucket", target), "bucket").select(text, target))
         if not count:
             break
-        left, right = (materialize(side.join(crowded, "bucket", "semi").drop("size").distinct()) for side in (left, right))
+        left, right = (
+            materialize(side.join(crowded, "bucket", "semi").drop("size").distinct())
+            for side in (left, right)
+        )
 
     return (
         reduce(DataFrame.union, candidates)

@@ -78,6 +78,21 @@ def match_codes(reports: DataFrame, codes: DataFrame) -> DataFrame:
     return kept.drop("_agent", "_by_payee", "_payee_listed")
 
 
+def match_one_code(reports: DataFrame, codes: DataFrame, day: date) -> DataFrame:
+    """Like ``match_codes`` on one day, but with just one of each report's code rows.
+
+    The payee's agent goes first. Bank rows in force are preferred, then the latest start.
+    """
+    flat = flatten_codes(codes)
+    current = F.coalesce(is_bank_row() & in_force(F.lit(day)), F.lit(False))
+    row = F.struct(current.alias("is_current"), "valid_from", F.struct("*").alias("code"))
+    best = flat.groupBy("fl_num").agg(F.max(row))
+    found = lookup_join(reports, best.toDF("instructed_agent_fi", "_payee"), ["instructed_agent_fi"])
+    found = lookup_join(found, best.toDF("instructing_agent_fi", "_payer"), ["instructing_agent_fi"])
+    choice = "coalesce(_payee.code, if(_payer.is_current, _payer.code, NULL)) AS _code"
+    return found.selectExpr("*", choice).selectExpr(*reports.columns, "_code.*")
+
+
 def _named_banks(codes: DataFrame) -> DataFrame:
     usable = F.expr("fl_num IS NOT NULL AND full_name IS NOT NULL AND valid_from <= valid_to")
     banks = flatten_codes(codes).where(is_bank_row() & usable)

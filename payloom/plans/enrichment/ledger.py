@@ -53,11 +53,11 @@ def match_first_booking(
 ) -> DataFrame:
     """Like ``match_ledger``, but with each report's earliest booking only, so nothing multiplies.
 
-    ``fields`` must include the booking time. The other fields settle ties, so reruns agree.
+    ``fields`` must include the booking time. A hash of the row settles ties, so reruns agree.
     """
     keyed = reports.select("*", match_key())
     bookings = narrowed_to(keyed_bookings(ledger, fields), keyed, ON_MATCH_KEY)
-    order = nulls_last("l_execution_local_date_time", *(f"l_{name}" for name in fields))
+    order = F.struct(nulls_last("l_execution_local_date_time"), F.xxhash64("*"))
     earliest = least_per_key(bookings, ON_MATCH_KEY, order)
     return salted_join(keyed, earliest, ON_MATCH_KEY, "left", hot_left=hot)
 

@@ -11,7 +11,7 @@ from payloom.errors import ControlTotalError
 from payloom.functions.dates import posting_date, utc_date
 from payloom.plans.enrichment.codes import match_codes, name_banks_over_time, name_source_system
 from payloom.plans.enrichment.ledger import hot_report_keys, match_first_booking, match_ledger
-from payloom.plans.enrichment.rules import LEDGER_INPUTS, record_fields
+from payloom.plans.enrichment.rules import LEDGER_INPUTS, UNUSED_REPORT_FIELDS, record_fields
 from payloom.plans.payments import current_payments
 from payloom.sources.feeds import Feeds
 from payloom.sources.schemas import LEDGER
@@ -45,7 +45,7 @@ def enrich_payments(
     It is built from the payment's latest report and earliest booking. Each side's bank is named
     as it was on the posting date.
     """
-    payments = current_payments(reports)
+    payments = current_payments(reports.drop(*UNUSED_REPORT_FIELDS))
     rows = match_first_booking(payments, ledger, LEDGER_INPUTS, hot_report_keys(reports))
     rows = name_source_system(name_banks_over_time(rows, codes, posting_date()), codes, processing_date)
     looked_up = {

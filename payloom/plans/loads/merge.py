@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.operators.joins import narrowed_to
+from payloom.operators.picks import greatest_per_key
 from payloom.sources.feeds import Feeds
 from payloom.sources.messages import POSITION, parse_messages
 from payloom.sources.schemas import MESSAGES, REPORT_BODY
-from payloom.sources.scratch import new_folder
+from payloom.sources.scratch import materialize, new_folder
 from payloom.sources.tables import KeyedTable
 
+_KEY = ["src_txn_id"]
 _USABLE = "id_is_text AND amount_is_number"
 
+# The greatest arrival wins; "report" sorts after "message".
+_RANK = "struct(arrived_at, origin, position)"
+
 
 class MergedPayments:
     """The stored ``payments``, each as of its latest arrival, and the ``unusable`` messages.
@@ -25,49 +30,55 @@ class MergedPayments:
         self.unusable = KeyedTable(spark, f"{folder}/unusable", POSITION)
 
     def merge_reports(self, reports: DataFrame) -> None:
-        """Merge staged reports."""
+        """Merge staged reports. One that loses to a message still shows that the feed has it."""
         arrivals = reports.where("src_txn_id IS NOT NULL").selectExpr(
             *REPORT_BODY.names,
             "received_at AS arrived_at",
             "'report' AS origin",
             "array(report_id) AS position",
+            "true AS in_feed",
         )
-        self._merge(arrivals, in_feed=True)
+        changes = self._newer(arrivals)
+        if self.payments.version:
+            best = arrivals.groupBy(*_KEY).agg(F.expr(f"max({_RANK}) AS offered"))
+            confirmed = (
+                self.payments.read()
+                .where("NOT in_feed")
+                .join(best, _KEY)
+                .where(f"offered < {_RANK}")
+                .withColumn("in_feed", F.lit(True))
+            )
+            changes = changes.unionByName(confirmed.drop("offered"))
+        self.payments.upsert(changes)
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Merge the messages that name a payment and an amount, and set the others aside."""
-        parsed = parse_messages(messages)
+        raw_if_unusable = F.expr(f"if({_USABLE}, NULL, payload)")
+        parsed = materialize(parse_messages(messages).withColumn("payload", raw_if_unusable))
         arrivals = parsed.where(_USABLE).selectExpr(
             *REPORT_BODY.names,
             "published_at AS arrived_at",
             "'message' AS origin",
             "array(msg_shard, msg_offset) AS position",
+            "false AS in_feed",
         )
-        self._merge(arrivals, in_feed=False)
+        self.payments.upsert(self._newer(arrivals))
         self.unusable.upsert(parsed.where(f"NOT ({_USABLE})").select(*MESSAGES.names).distinct())
 
-    def _merge(self, arrivals: DataFrame, in_feed: bool) -> None:
-        # Fields in order of precedence; "report" sorts after "message".
-        rank = ("arrived_at", "origin", "position")
-        body = (name for name in REPORT_BODY.names if name != "src_txn_id")
-        state = F.expr(f"struct({', '.join((*rank, *body))})")
-        changes = arrivals.groupBy("src_txn_id").agg(
-            F.max(state).alias("state"), F.lit(in_feed).alias("in_feed")
+    def _newer(self, arrivals: DataFrame) -> DataFrame:
+        """Each payment's best arrival, if it beats the stored row."""
+        best = greatest_per_key(arrivals, _KEY, F.expr(_RANK))
+        if not self.payments.version:
+            return best
+        held = narrowed_to(self.payments.read(), arrivals, _KEY).selectExpr(
+            *_KEY, f"{_RANK} AS held", "in_feed AS was_in_feed"
+        )
+        return (
+            best.join(held, _KEY, "left")
+            .where(f"held IS NULL OR {_RANK} > held")
+            .withColumn("in_feed", F.greatest("in_feed", "was_in_feed"))
+            .drop("held", "was_in_feed")
         )
-        if self.payments.version:
-            held = narrowed_to(self.payments.read(), arrivals, ["src_txn_id"]).select(
-                "src_txn_id", state.alias("held"), F.col("in_feed").alias("was_in_feed")
-            )
-            changes = (
-                changes.join(held, "src_txn_id", "left")
-                .where("held IS NULL OR state > held OR in_feed > was_in_feed")
-                .selectExpr(
-                    "src_txn_id",
-                    "greatest(state, held) AS state",
-                    "greatest(in_feed, was_in_feed) AS in_feed",
-                )
-            )
-        self.payments.upsert(changes.select("src_txn_id", "state.*", "in_feed"))
 
 
 def message_report_merge(

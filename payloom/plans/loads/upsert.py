@@ -11,12 +11,12 @@ from payloom.functions.keys import record_id
 from payloom.operators.joins import salted_join
 from payloom.operators.picks import greatest_per_key
 from payloom.operators.skew import hot_keys
-from payloom.plans.enrichment.codes import match_codes
+from payloom.plans.enrichment.codes import match_one_code
 from payloom.plans.enrichment.ledger import hot_report_keys, match_first_booking
-from payloom.plans.enrichment.rules import LEDGER_INPUTS, record_fields
+from payloom.plans.enrichment.rules import LEDGER_INPUTS, UNUSED_REPORT_FIELDS, record_fields
 from payloom.sources.feeds import Feeds
 from payloom.sources.schemas import LEDGER
-from payloom.sources.scratch import materialize, new_folder
+from payloom.sources.scratch import new_folder
 from payloom.sources.tables import StoredTable
 
 _ON_ID = ("txn_id",)
@@ -27,29 +27,31 @@ def ledger_records(
 ) -> DataFrame:
     """One record per transaction id, in the ledger's own types.
 
-    It comes from the id's latest report, its earliest booking and its newest code row.
+    It comes from the id's latest report, its earliest booking and one of its code rows.
     """
-    named = reports.withColumns({"_id": record_id(), "processing_date": F.lit(processing_date)})
-    newest = F.struct(
-        "report_id", "valid_from", "valid_to", "full_name", "typ", "source_id", "source_cd", "target_cd"
-    )
-    latest = greatest_per_key(match_codes(named.where("_id IS NOT NULL"), codes), ["_id"], newest)
+    named = reports.withColumn("_id", record_id()).where("_id IS NOT NULL")
+    latest = greatest_per_key(named.drop(*UNUSED_REPORT_FIELDS), ["_id"], "report_id")
     booked = match_first_booking(latest, ledger, LEDGER_INPUTS, hot_report_keys(reports))
-    records = booked.select(*record_fields(*LEDGER.names))
-    return records.withColumn("posting_date", utc_midnight("posting_date"))
+    return (
+        match_one_code(booked, codes, processing_date)
+        .withColumn("processing_date", F.lit(processing_date))
+        .select(*record_fields(*LEDGER.names))
+        .withColumn("posting_date", utc_midnight("posting_date"))
+    )
 
 
-def merge_records(ledger: StoredTable, records: DataFrame) -> DataFrame:
-    """Put each record in place of all rows with its ``txn_id``; return the ``action`` per id.
+def merge_reports(
+    target: StoredTable, reports: DataFrame, ledger: DataFrame, codes: DataFrame, day: date
+) -> DataFrame:
+    """Put each id's record in place of all target rows with that id; return each id's ``action``.
 
-    If the ledger is divided by date, only dates that gain or lose a row are written.
+    If the target is divided by a date, only the dates that lose a row are rewritten.
     """
-    before = ledger.read()
-    ids, hot = records.select(*_ON_ID), hot_keys(before, *_ON_ID)
-    outdated = salted_join(before, ids, _ON_ID, "semi", hot_left=hot)
-    dates = ledger.dates_of(outdated.unionByName(records))
-    kept = salted_join(ledger.read(dates), ids, _ON_ID, "anti", hot_left=hot)
-    ledger.replace(kept.unionByName(records).selectExpr(*before.columns), dates)
+    before = target.read()
+    ids, hot = reports.select(record_id().alias("txn_id")).dropna().distinct(), hot_keys(before, *_ON_ID)
+    dates = target.dates_of(salted_join(before, ids, _ON_ID, "semi", hot_left=hot))
+    kept = salted_join(target.read(dates), ids, _ON_ID, "anti", hot_left=hot)
+    target.replace(ledger_records(reports, ledger, codes, day).unionByName(kept), dates)
 
     known = before.selectExpr(*_ON_ID, "'updated' AS action").distinct()
     return ids.join(known, list(_ON_ID), "left").fillna({"action": "inserted"})
@@ -72,8 +74,7 @@ def ledger_upsert(
         ledger.append(feeds.ledger)
     StoredTable(spark, f"{out_dir}/without_id").replace(feeds.reports.where(record_id().isNull()))
 
-    records = materialize(ledger_records(feeds.reports, feeds.ledger, feeds.codes, day))
-    actions = merge_records(ledger, records)
+    actions = merge_reports(ledger, feeds.reports, feeds.ledger, feeds.codes, day)
     merged = ledger.read()
     return salted_join(merged, actions, _ON_ID, "left", hot_left=hot_keys(merged, *_ON_ID)).selectExpr(
         "txn_id",

@@ -28,7 +28,7 @@ MIN_VARIANCE = 0.05
 # Amounts too large for cents count as this much.
 _LARGEST = 1e16
 
-_HABITS = ("size", "size_squared", "at_night", "foreign", "one_off_payee")
+_HABITS = ("size", "size_squared", "not_positive", "at_night", "foreign", "one_off_payee")
 
 
 def _expected(habit: str) -> str:
@@ -50,6 +50,7 @@ def _event_surprise(habit: str) -> str:
 _SURPRISES = {
     "amount_for_payer": _amount_surprise(_expected("size"), _expected("size_squared")),
     "amount_for_peers": _amount_surprise("peer_size", "peer_size_squared"),
+    "sign": _event_surprise("not_positive"),
     "night": _event_surprise("at_night"),
     "currency": _event_surprise("foreign"),
     "payee": _event_surprise("one_off_payee"),
@@ -81,7 +82,8 @@ def _observed(reports: DataFrame) -> DataFrame:
         *pair,
         match_key(),
         cents.alias("amount"),
-        F.asinh(F.coalesce(cents, F.lit(_LARGEST))).alias("size"),
+        F.log1p(F.coalesce(F.abs(cents), F.lit(_LARGEST))).alias("size"),
+        F.expr("int(amount <= 0) AS not_positive"),
         is_night().cast("int").alias("at_night"),
         F.expr(f"coalesce(int(currency <> '{HOME_CURRENCY}'), 0) AS foreign"),
     )

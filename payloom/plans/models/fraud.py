@@ -2,8 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ def describe_payments(reports: DataFrame) -> DataFrame:
     of counts before the model is fitted.
     """
     action, cents = F.col("fraud_check_action"), to_cents("amount")
-    size = F.round(F.log10(F.coalesce(F.greatest(F.abs(cents), F.lit(1)), F.lit(1))) * 20) / 20
+    size = F.round(F.log10(F.greatest(F.abs(cents), F.lit(1))) * 20) / 20
     fields = ("acceptance_date_time", "fraud_check_action", "amount", "currency", "transaction_type")
     return current_payments(reports, *fields).select(
         "src_txn_id",
@@ -43,23 +42,26 @@ def describe_payments(reports: DataFrame) -> DataFrame:
     )
 
 
-def fit_model(described: DataFrame) -> PipelineModel:
+def _vectorised(described: DataFrame) -> DataFrame:
+    """Hashing needs no vocabulary, so a kind of payment that was never seen does no harm."""
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1 << 12)
+    return hasher.transform(described)
+
+
+def fit_model(described: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to the labelled payments."""
     counts = described.where("label IS NOT NULL").groupBy("label", *_FEATURES).count()
     # Half a payment of either label keeps the fit defined when the history lacks one.
-    prior = described.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "0.5D AS count")
+    prior = described.sparkSession.sql("SELECT explode(array(0, 1)) AS label, 0.5D AS count")
     cells = counts.unionByName(prior, allowMissingColumns=True).fillna(0).fillna("")
-    stages = [
-        FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1 << 12),
-        LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(materialize(cells))
+    learner = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
+    return learner.fit(_vectorised(materialize(cells)))
 
 
-def score_payments(described: DataFrame, model: PipelineModel) -> DataFrame:
+def score_payments(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Each payment's chance of being held or blocked, beside its label if it has one."""
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(described).select("src_txn_id", "label", score.alias("score"))
+    score = vector_to_array(F.col("probability"))[1].alias("score")
+    return model.transform(_vectorised(described)).select("src_txn_id", "label", score)
 
 
 def fraud_action_model(
@@ -73,4 +75,5 @@ def fraud_action_model(
     path = f"{out_dir or new_folder(spark, 'fraud-model')}/model"
     accepted = F.col("acceptance_date_time")
     fit_model(described.where(accepted < training_end)).save(path)
-    return score_payments(described.where(accepted >= training_end), PipelineModel.load(path))
+    saved = LogisticRegressionModel.load(path)
+    return score_payments(described.where(accepted >= training_end), saved)

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.accounts import number_of
+from payloom.functions.columns import computed_once
 from payloom.functions.dates import seconds_between
 from payloom.functions.keys import match_key
 from payloom.functions.money import parse_number, to_cents
 from payloom.functions.text import strip_zeros
 from payloom.operators.joins import salted_join
-from payloom.operators.nearest import nearest
+from payloom.operators.ordered import nearest
 from payloom.operators.skew import hot_keys
 from payloom.plans.enrichment.ledger import ON_MATCH_KEY, hot_report_keys, keyed_bookings
 from payloom.sources.feeds import Feeds
@@ -32,72 +33,75 @@ _EVIDENCE = (*_AGREEMENT, "gap_band", "same_counterparty")
 _PRIOR_WEIGHT = 2
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    blocks = """explode(array(
-        if(account_key IS NULL OR amount IS NULL, NULL, xxhash64(account_key, amount)),
-        if(account_key IS NULL, NULL, xxhash64(account_key)),
-        if(amount IS NULL, NULL, xxhash64(amount)))) AS block"""
-    return rows.selectExpr("*", blocks).where("block IS NOT NULL AND at IS NOT NULL")
+def _fingerprint(value: Column | str) -> Column:
+    """A number that stands for a value in tests of equality; null for null."""
+    return F.when(F.isnotnull(value), F.xxhash64(value))
 
 
-def _three_way(agrees: str) -> Column:
-    return F.expr(f"coalesce(int({agrees}), -1)")
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Each row once per ``block`` it can meet others in: by both fields, and by either."""
+    blocks = "explode(array(account ^ amount, account, amount)) AS block"
+    return rows.selectExpr("*", blocks).where("block IS NOT NULL AND at IS NOT NULL")
 
 
-def candidate_links(reports: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each report's candidates as ``report_id``, the booking's ``key`` and the evidence."""
-    reported = reports.select(
+def describe_reports(reports: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each report once, with what it says and its ``true_key`` if the ledger knows its key."""
+    known = keyed_bookings(ledger).distinct().withColumn("true_key", F.col("match_key"))
+    described = reports.select(
         "report_id",
-        "account_key",
-        to_cents("amount").alias("amount"),
+        "received_at",
+        match_key(),
+        _fingerprint("account_key").alias("account"),
+        _fingerprint(to_cents("amount")).alias("amount"),
         F.coalesce("acceptance_date_time", "received_at").alias("at"),
         number_of("debtor_account").alias("payer"),
         number_of("creditor_account").alias("payee"),
-    )
+    ).distinct()
+    hot = hot_report_keys(reports)
+    return salted_join(described, known, ON_MATCH_KEY, "left", hot_left=hot).drop(*ON_MATCH_KEY)
+
+
+def candidate_links(described: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The described reports, once per candidate booking, with its ``key`` and the evidence."""
+    reported = _in_blocks(described)
     booked = _in_blocks(
         ledger.select(
-            "account_key",
-            parse_number("orig_curr_amount").alias("amount"),
+            computed_once(
+                _fingerprint("account_key").alias("account"),
+                _fingerprint(parse_number("orig_curr_amount")).alias("amount"),
+            ),
             F.coalesce("execution_local_date_time", "posting_date").alias("at"),
             F.isnull("execution_local_date_time").alias("untimed"),
             strip_zeros("opp_account_number").alias("counterparty"),
             F.col("source_transaction_id").alias("key"),
         )
     )
-    hot = hot_keys(_in_blocks(reported), "block") | hot_keys(booked, "block")
+    hot = hot_keys(reported, "block") | hot_keys(booked, "block")
     gap = seconds_between("at", "nearest.at")
-    # Bands widen fourfold, up to two days either way. Bookings with only a date have their own.
+    # Bands widen fourfold, up to three days either way. Bookings with only a date have their own.
     band = F.signum(gap) * F.least(F.floor(F.log(4.0, F.abs(gap) + 1)), F.lit(9))
-    return nearest(_in_blocks(reported.distinct()), booked, ["block"], "at", hot).where(
-        "nearest IS NOT NULL"
-    ).select(
-        "report_id",
-        "nearest.key",
-        _three_way("account_key = nearest.account_key").alias("same_account"),
-        _three_way("amount = nearest.amount").alias("same_amount"),
-        (band + F.when(F.col("nearest.untimed"), 100).otherwise(0)).cast("int").alias("gap_band"),
-        _three_way("nearest.counterparty IN (payer, payee)").alias("same_counterparty"),
+    return (
+        nearest(reported, booked, ["block"], "at", hot)
+        .where("nearest IS NOT NULL")
+        .withColumn("gap_band", (band + F.expr("if(nearest.untimed, 100, 0)")).cast("int"))
+        .selectExpr(
+            "*",
+            "nearest.key",
+            "coalesce(int(account = nearest.account), -1) AS same_account",
+            "coalesce(int(amount = nearest.amount), -1) AS same_amount",
+            "coalesce(int(nearest.counterparty IN (payer, payee)), -1) AS same_counterparty",
+        )
+        .where("same_account + same_amount < 2 OR block = account ^ amount")
     )
 
 
-def true_keys(reports: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each report once, with its arrival time and its match key if the ledger knows that key."""
-    known = keyed_bookings(ledger).distinct().withColumn("true_key", F.col("match_key"))
-    keyed = reports.select("report_id", "received_at", match_key())
-    found = salted_join(keyed, known, ON_MATCH_KEY, "left", hot_left=hot_report_keys(reports))
-    return found.select("report_id", "received_at", "true_key").distinct()
-
-
-def link_rates(candidates: DataFrame, is_known: Column) -> DataFrame:
+def link_rates(counts: DataFrame) -> DataFrame:
     """The model: the chance of a true link as ``score``, per combination of evidence.
 
-    Only candidates for which ``is_known`` holds are learned from. A rare combination leans on the
-    coarser ones that it refines, and these lean towards no link.
+    ``counts`` tells how many past candidates were ``seen`` and how many truly ``linked``. A rare
+    combination leans on the coarser ones that it refines, and these lean towards no link.
     """
-    cells = candidates.groupBy(*_EVIDENCE).agg(
-        F.count_if(is_known).alias("seen"),
-        F.count_if(is_known & (F.col("key") == F.col("true_key"))).alias("linked"),
-    )
+    cells = counts.groupBy(*_EVIDENCE).agg(*(F.sum(name).alias(name) for name in ("seen", "linked")))
     score = F.lit(0.0)
     for depth in range(len(_AGREEMENT), len(_EVIDENCE) + 1):
         alike = Window.partitionBy(*_EVIDENCE[:depth])
@@ -111,24 +115,40 @@ def link_reports(
 ) -> DataFrame:
     """Learn from the matched reports received before ``training_end`` and link the later ones.
 
-    ``true_key`` is shown for comparison only.
+    The ``true_key`` of a later report is shown for comparison only.
     """
-    truth = materialize(true_keys(reports, ledger))
-    candidates = materialize(candidate_links(reports, ledger).join(truth, "report_id").distinct())
-    is_past = F.col("received_at") < training_end
-    rates = link_rates(candidates, is_past & F.isnotnull("true_key"))
+    is_recent = F.col("received_at") >= training_end
+    # Past reports are only counted, so they give up their ids and fold together.
+    described = materialize(
+        describe_reports(reports, ledger)
+        .where(is_recent | F.isnotnull("true_key"))
+        .withColumn("report_id", F.when(is_recent, F.col("report_id")))
+        .drop("received_at")
+    )
+    candidates = materialize(
+        candidate_links(described, ledger)
+        .groupBy("report_id", F.expr("if(report_id IS NULL, NULL, key) AS offered"), *_EVIDENCE)
+        .agg(
+            F.expr("count_if(report_id IS NULL) AS seen"),
+            F.expr("count_if(report_id IS NULL AND key = true_key) AS linked"),
+        )
+    )
     best = (
-        candidates.where(~is_past)
-        .join(F.broadcast(rates), list(_EVIDENCE))
+        candidates.where("report_id IS NOT NULL")
+        .join(F.broadcast(link_rates(candidates)), list(_EVIDENCE))
         .where(F.col("score") >= min_score)
         .groupBy("report_id")
-        .agg(F.expr("max(struct(score, -abs(gap_band), key)) AS link"))
+        .agg(F.expr("max(struct(score, -abs(gap_band), offered)) AS link"))
     )
-    return truth.where(~is_past).join(best, "report_id", "left").selectExpr(
-        "report_id",
-        "true_key",
-        "link.key AS predicted_key",
-        "if(link.key IS NULL, NULL, link.score) AS score",
+    return (
+        described.where("report_id IS NOT NULL")
+        .join(best, "report_id", "left")
+        .selectExpr(
+            "report_id",
+            "true_key",
+            "link.offered AS predicted_key",
+            "if(link.offered IS NULL, NULL, link.score) AS score",
+        )
     )
 
 

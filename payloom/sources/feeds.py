@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from payloom.errors import LayoutError
+from payloom.sources import files
 from payloom.sources.schemas import FEEDS
 
+# Paths, with their times of change, whose files had exactly the declared layout. Finding that out
+# takes a Spark job, which later reads can spare.
+_verified: set[tuple[str, int]] = set()
+
 
 def _deviations(found: StructType, declared: StructType, prefix: str = "") -> Iterator[str]:
     types = {column.name.lower(): column.dataType for column in found}
@@ -58,17 +63,26 @@ class Feeds:
         """The whole feed."""
         if name in self.tables:
             return conform(self.spark.table(self.tables[name]), FEEDS[name])
-        return conform(self.spark.read.parquet(self.path(name)), FEEDS[name])
+        path = self.path(name)
+        state = (path, files.modified_at(self.spark, path))
+        if state in _verified:
+            return self.spark.read.schema(FEEDS[name]).parquet(path)
+        rows = self.spark.read.parquet(path)
+        if rows.schema == FEEDS[name]:
+            _verified.add(state)
+        return conform(rows, FEEDS[name])
 
     def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
-        """The feed as a stream of landing files, about ``batch_bytes`` of them per micro-batch."""
+        """The feed as a stream of landing files, about ``batch_bytes`` of them per micro-batch.
+
+        The layout is checked on the files that are there already, if any.
+        """
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         if name in self.tables:
             return conform(reader.table(self.tables[name]), FEEDS[name])
         path = self.path(name)
-        landed = self.spark.read.schema(FEEDS[name]).parquet(path).inputFiles()
-        if landed:
-            conform(self.spark.read.parquet(path), FEEDS[name])
+        if self.spark.read.schema(FEEDS[name]).parquet(path).inputFiles():
+            self.read(name)
         # The file source takes folders and patterns only; a pattern also matches a single file.
         return reader.schema(FEEDS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +20,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a JSON file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -29,9 +29,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, path: str) -> DataFrame:
+def write_new(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write Parquet to a path that must not exist yet, and return the written rows."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -40,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike an RDD checkpoint, the copy has a known size and its columns can be pruned.
     """
-    return write_new(rows, new_folder(rows.sparkSession, "stage"))
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    return write_new(rows, new_folder(rows.sparkSession, "stage"), **no_marker)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -22,6 +22,12 @@ Dates = Collection[date | None] | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def write_by_date(rows: DataFrame, path: str, column: str) -> None:
     """Write a new folder divided by a date, with few files per date and no task per large date."""
     if is_small(rows):
@@ -56,19 +62,23 @@ class StoredTable:
 
     @property
     def folders(self) -> list[str]:
-        """The folders below ``<path>/data`` that hold the current rows."""
+        """The folders below ``<path>/data`` that hold the current rows, oldest first."""
         return self._state["folders"]
 
     def read(self, dates: Dates = None) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned frame."""
+        return self.read_folders(self._folders_of(dates))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's ``folders``."""
         if not self.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(self._state["schema"])
-        paths = [f"{self.path}/data/{folder}" for folder in self._folders_of(dates)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        if not folders:
+            return no_rows(self.spark, schema)
+        root = f"{self.path}/data"
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
     def dates_of(self, rows: DataFrame) -> Dates:
         """The partitions in which the given rows lie: one value per calendar day at most."""
@@ -148,7 +158,12 @@ class KeyedTable:
         self._log.append(changes.withColumn("_version", F.lit(self.version + 1)), **progress)
 
     def _current(self) -> DataFrame:
-        rows = self._log.read()
-        if len(self._log.folders) > 1:
-            rows = greatest_per_key(rows, self.keys, "_version")
+        """The oldest folder has most rows and no key twice, so only the later ones are reduced."""
+        folders = self._log.folders
+        rows = self._log.read_folders(folders[:1])
+        if folders[1:]:
+            later = self._log.read_folders(folders[1:])
+            same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
+            unchanged = rows.alias("old").join(later.alias("new"), same_key, "anti")
+            rows = unchanged.unionByName(greatest_per_key(later, self.keys, "_version"))
         return rows.where("NOT _removed")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.sources.scratch import new_folder
-from payloom.sources.tables import KeyedTable, StoredTable
+from payloom.sources.tables import KeyedTable, StoredTable, no_rows
 
 # State is never expired, so it is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -88,7 +88,7 @@ class StreamJob(ABC):
         """Process all that has landed since the last run and return the result."""
         self.start(*streams).awaitTermination()
         if not self.table.version:
-            self.store(self.spark.createDataFrame([], self.transform(*streams).schema), -1)
+            self.store(no_rows(self.spark, self.transform(*streams).schema), -1)
         return self.result()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
