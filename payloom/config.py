@@ -28,11 +28,14 @@ OPEN_STATUSES = ("PENDING", "ACCEPTED")
 SETTLED = "SETTLED"
 ALLOWED, HELD, BLOCKED = "ALLOW", "HOLD", "BLOCK"
 
+# Operation type of a booking that undoes another.
+REVERSAL = "REVERSAL"
+
 # Business days follow Eastern standard time all year, without daylight saving.
 POSTING_OFFSET = timedelta(hours=-5)
 
 # Transfers from this amount on must be reported.
 REPORTING_LIMIT = 10_000
 
-# Processing date of the folder-level jobs when the caller names none, so that they are repeatable.
+# Processing date of a job whose caller names none, fixed so that runs are repeatable.
 DEFAULT_PROCESSING_DATE = date(2024, 7, 1)

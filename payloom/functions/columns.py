@@ -1,4 +1,8 @@
-"""Small helpers for building projections."""
+"""Small helpers for building projections and conditions."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +13,16 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of one or more conditions."""
+    return reduce(operator.and_, conditions)
+
+
+def holds(condition: Column) -> Column:
+    """The condition, with false where it would be null."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def computed_once(*columns: Column) -> Column:
     """Select named columns so that each is evaluated once per row.
 

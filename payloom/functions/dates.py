@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from payloom.config import POSTING_OFFSET
-from payloom.functions.columns import as_column
+from payloom.functions.columns import as_column, holds
 from payloom.functions.text import matches
 
 DAY = timedelta(days=1)
@@ -82,7 +82,12 @@ def posting_date(instant: Column | str = "acceptance_date_time") -> Column:
 
 def is_night(instant: Column | str = "acceptance_date_time") -> Column:
     """Whether the instant is known to lie in the first six hours of a business day."""
-    return F.coalesce(F.pmod(period_number(instant, HOUR, POSTING_OFFSET), 24) < 6, F.lit(False))
+    return holds(F.pmod(period_number(instant, HOUR, POSTING_OFFSET), 24) < 6)
+
+
+def posting_week(instant: Column | str = "acceptance_date_time") -> Column:
+    """The Monday of the business week."""
+    return F.trunc(posting_date(instant), "week")
 
 
 def posting_month(instant: Column | str = "acceptance_date_time") -> Column:

@@ -10,6 +10,9 @@ MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 RATE = "decimal(18,6)"
 
+# The least amount that does not fit MONEY.
+TOO_LARGE = 1e16
+
 _LEDGER_NUMBER = r"-?(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})++)(?:\.[0-9]+)?"
 
 
@@ -23,6 +26,11 @@ def to_cents(amount: Column | str) -> Column:
     return as_column(amount).try_cast(MONEY)
 
 
+def is_positive_in_cents(amount: Column | str) -> Column:
+    """Whether ``to_cents`` gives a cent or more, told without the costly conversion."""
+    return (as_column(amount) >= 0.005) & (as_column(amount) < TOO_LARGE)
+
+
 def parse_number(text: Column | str, decimal_type: str = MONEY) -> Column:
     """Read ledger text such as ``40``, ``-12.5`` or ``1,250.00``; null for anything else.
 

@@ -8,79 +8,82 @@ On a large graph modularity alone would go on to merge distinct small communitie
 stray tie. A community that already keeps most of its weight inside therefore joins no other.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.edges import both_ways, relabelled
 from payloom.operators.joins import salted_join
-from payloom.operators.skew import HotKeys, hot_keys
+from payloom.operators.skew import hot_keys
 from payloom.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class _Graph:
-    """``edges`` hold both directions and the ``degree`` of ``node``; ``nodes`` start out alone."""
+class _Level:
+    """The graph of one level.
 
-    edges: DataFrame
-    nodes: DataFrame
-    hot: HotKeys
+    Labels give each ``node`` its ``community``, beside its ``degree`` (summed weight) and whether
+    it ``is_closed``. In the labels ``alone`` every node is a community of its own.
+    """
 
-    @classmethod
-    def of(cls, ties: DataFrame) -> "_Graph":
+    def __init__(self, ties: DataFrame):
         edges = materialize(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        nodes = materialize(
+        inside = F.sum(F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0))
+        self.alone = materialize(
             edges.groupBy("node").agg(
-                F.expr("sum(weight) AS degree"),
-                F.expr("2 * sum(if(node = other, weight, 0)) > sum(weight) AS is_closed"),
-                F.expr("node AS community"),
+                F.sum("weight").alias("degree"),
+                (2 * inside > F.sum("weight")).alias("is_closed"),
+                F.col("node").alias("community"),
             )
         )
-        hot = hot_keys(edges, "node")
-        edges = salted_join(edges, nodes.select("node", "degree"), ["node"], hot_left=hot)
-        return cls(materialize(edges), nodes, hot)
+        self.hot = hot_keys(edges, "node")
+        degrees = self.alone.select("node", "degree")
+        self.edges = materialize(salted_join(edges, degrees, ["node"], hot_left=self.hot))
 
-    def contracted(self, labels: DataFrame) -> "_Graph":
+    def contracted(self, labels: DataFrame) -> "_Level":
+        """The next level, whose nodes are the labelled communities."""
         ties = self.edges.drop("degree")
-        for _ in ("node", "other"):
-            ties = salted_join(ties, labels, ["node"], hot_left=self.hot)
-            ties = ties.selectExpr("other AS node", "community AS other", "weight")
-        return _Graph.of(ties)
+        return _Level(relabelled(ties, labels.select("node", "community"), self.hot))
 
     def sweep(self, labels: DataFrame, chance: float, upward_only: bool) -> DataFrame:
-        """Let all nodes move at once.
+        """Let all nodes move at once, and return the new labels.
 
         While communities are tiny, neighbours would only swap places. ``upward_only`` prevents
         that by allowing moves to larger communities alone.
         """
+        others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+        gain = F.col("weight") - chance * F.col("degree") * others
+        place = F.struct("volume", "community")
+        choices = (
+            self._options(labels)
+            .groupBy("node", "degree")
+            .agg(
+                F.max_by(place, F.struct(gain, "is_own", "community")).alias("best"),
+                F.max_by(place, "is_own").alias("own"),
+                F.max("is_closed").alias("is_closed"),
+            )
+        )
+        moves = ~F.col("is_closed")
+        if upward_only:
+            moves &= F.col("best") > F.col("own")
+        community = F.when(moves, F.col("best.community")).otherwise(F.col("own.community"))
+        return materialize(choices.withColumn("community", community).select(*labels.columns))
+
+    def _options(self, labels: DataFrame) -> DataFrame:
+        """Each node's own and neighbouring communities, with their volume and its ties to them."""
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
         placed = salted_join(labels, volumes, ["community"], hot_left=hot_keys(labels, "community"))
         neighbours = placed.selectExpr("node AS other", "community", "volume")
-        offers = salted_join(self.edges.where("node <> other"), neighbours, ["other"], hot_left=self.hot)
+        outward = self.edges.where("node <> other")
+        offers = salted_join(outward, neighbours, ["other"], hot_left=self.hot)
         option = ("node", "degree", "community", "volume")
-        gain = f"weight - {chance!r}D * degree * (volume - if(is_own, degree, 0))"
-        upward = "(best.volume, best.community) > (own.volume, own.community)"
-        moves = f"NOT own.is_closed AND {upward if upward_only else 'true'}"
-        return materialize(
+        return (
             offers.selectExpr(*option, "weight", "false AS is_own", "false AS is_closed")
-            .union(placed.selectExpr(*option, "0", "true", "is_closed"))
+            .union(placed.selectExpr(*option, "0 AS weight", "true AS is_own", "is_closed"))
             .groupBy(*option)
             .agg(
                 F.sum("weight").alias("weight"),
                 F.max("is_own").alias("is_own"),
                 F.max("is_closed").alias("is_closed"),
             )
-            .groupBy("node", "degree")
-            .agg(
-                F.expr(f"max(struct({gain}, is_own, community, volume)) AS best"),
-                F.expr("max(struct(is_own, is_closed, community, volume)) AS own"),
-            )
-            .selectExpr(
-                "node",
-                "degree",
-                "own.is_closed",
-                f"if({moves}, best.community, own.community) AS community",
-            )
         )
 
 
@@ -92,23 +95,23 @@ def find_communities(
     ``edges`` has two node columns and a whole-number weight; direction does not matter. A higher
     ``resolution`` gives smaller communities, and more ``levels`` allow larger ones.
     """
-    both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-    graph = original = _Graph.of(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
-    chance = resolution / (graph.nodes.agg(F.sum("degree")).first()[0] or 1)
+    level = first_level = _Level(both_ways(edges.toDF("first", "second", "weight")))
+    # By chance alone, two nodes are tied by this much times the product of their degrees.
+    chance = resolution / (level.alone.agg(F.sum("degree")).first()[0] or 1)
 
     found = []
     for _ in range(levels):
         if found:
-            graph = graph.contracted(found[-1])
-        labels = graph.nodes
+            level = level.contracted(found[-1])
+        labels = level.alone
         for sweep in range(1, sweeps + 1):
-            labels = graph.sweep(labels, chance, upward_only=sweep < sweeps)
+            labels = level.sweep(labels, chance, upward_only=sweep < sweeps)
         found.append(labels)
 
     labels = found.pop()
     for finer in reversed(found):
         coarser = labels.selectExpr("node AS community", "community AS merged")
         labels = salted_join(finer, coarser, ["community"], hot_left=hot_keys(finer, "community"))
-        labels = materialize(labels.withColumn("community", F.col("merged")).select(*finer.columns))
+        labels = materialize(labels.withColumn("community", F.col("merged")).drop("merged"))
     # Nodes that were merged early with the wrong neighbours get a last chance to move.
-    return original.sweep(labels, chance, upward_only=False).select("node", "community")
+    return first_level.sweep(labels, chance, upward_only=False).select("node", "community")

@@ -1,43 +1,54 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-Each pass merges every node into the neighbour with the lowest hash. The graph shrinks by a
-constant factor each time, so even a long chain takes only logarithmically many passes.
+Each pass merges every node into the lowest-ranked node of its neighbourhood. With ranks drawn anew
+from a hash, the graph shrinks by a constant factor each time, so even a long chain takes only
+logarithmically many passes.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.edges import both_ways, relabelled
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
 from payloom.sources.scratch import materialize, materialize_counted
 
 
+def _leaders(graph: DataFrame, number: int) -> DataFrame:
+    """Each node with the ``component`` that a pass merges it into.
+
+    The first pass ranks nodes by their own value, which ends a star around its least node at once.
+    """
+
+    def rank(end: str) -> Column:
+        draw = F.xxhash64(F.lit(number), end) if number else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+
+    lowest = F.min(F.least(rank("node"), rank("other")))
+    return graph.groupBy("node").agg(lowest["id"].alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of a two-column edge list with an arbitrary node of its ``component``."""
-    both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-    graph = materialize(edges.toDF("a", "b").selectExpr(both_ways))
+    """Label every ``node`` of a two-column edge list with some node of its ``component``."""
+    graph = both_ways(materialize(edges))
     merges = []
-    for attempt in count():
-        hot = hot_keys(graph, "node")
-        ranked = [f"struct(xxhash64({attempt}, {end}), {end} AS id)" for end in ("node", "other")]
-        leaders = materialize(
-            graph.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).id AS component"))
-        )
-        merges.append(leaders)
-        for _ in ("node", "other"):
-            graph = salted_join(graph, leaders, ["node"], hot_left=hot)
-            graph = graph.selectExpr("other AS node", "component AS other")
-        graph, remaining = materialize_counted(graph.where("node <> other").distinct())
+    for number in count():
+        merges.append(materialize(_leaders(graph, number)))
+        merged = relabelled(graph.where("node < other"), merges[-1], hot_keys(graph, "node"))
+        ends = F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")
+        between = merged.where("node <> other").select(*ends).distinct()
+        between, remaining = materialize_counted(between)
         if not remaining:
             break
+        graph = both_ways(between)
 
     labels = merges.pop()
     for leaders in reversed(merges):
-        hot = hot_keys(leaders, "component")
-        onward = salted_join(leaders, labels.toDF("component", "final"), ["component"], "left", hot_left=hot)
-        labels = onward.selectExpr("node", "coalesce(final, component) AS component")
+        onward, hot = labels.toDF("component", "final"), hot_keys(leaders, "component")
+        labels = salted_join(leaders, onward, ["component"], "left", hot_left=hot)
+        labels = labels.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
@@ -46,8 +57,8 @@ def linked_groups(ties: DataFrame) -> DataFrame:
 
     ``ties`` has the columns ``member`` and ``link``; a null link only names the member. The result
     has each ``member`` with its group's least member as ``group_id``, and the group's numbers of
-    ``members`` and ``links``. The holders of a link are tied to one of them, not to each other, so
-    a widely shared link costs as many edges as it has holders.
+    ``members`` and ``links``. The holders of a link are tied to one of them, its anchor, and not
+    to each other, so a widely shared link costs as many edges as it has holders.
     """
     ties = materialize(ties.select("member", "link").distinct())
     anchors = ties.dropna().groupBy("link").agg(F.min("member").alias("anchor"))
@@ -56,7 +67,7 @@ def linked_groups(ties: DataFrame) -> DataFrame:
 
     members = materialize(
         ties.selectExpr("member AS node", "0 AS anchored")
-        .union(anchors.selectExpr("anchor", "1"))
+        .union(anchors.selectExpr("anchor AS node", "1 AS anchored"))
         .groupBy("node")
         .agg(F.sum("anchored").alias("anchored"))
         .join(components, "node", "left")

@@ -7,13 +7,14 @@ from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
 from payloom.sources.scratch import materialize
 
+# The masses are written down after so many steps, which bounds both the plan and lost work.
 STEPS_PER_CUT = 10
 
 # Nodes are numbered from 0, which leaves this state free.
-_POOL = "-1L"
+_POOL = -1
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame, seeds: int, damping: float) -> DataFrame:
+def _transitions(edges: DataFrame, nodes: DataFrame, seed_count: int, damping: float) -> DataFrame:
     """The ``share`` of each ``state``'s mass that one step moves to each ``target``.
 
     Mass that is due to the seeds waits in a pool, which moves on as the average seed would. A step
@@ -23,15 +24,20 @@ def _transitions(edges: DataFrame, nodes: DataFrame, seeds: int, damping: float)
     targets = nodes.selectExpr("node AS dst", "state AS target")
     numbered = salted_join(edges, targets, ["dst"], hot_left=hot_keys(edges, "dst"))
     numbered = salted_join(numbered, sources, ["src"], hot_left=hot_keys(edges, "src"))
-    moves = numbered.selectExpr(
-        "state", "is_seed", "target", f"{damping}D * weight / outflow AS share"
-    ).union(nodes.selectExpr("state", "is_seed", _POOL, f"if(outflow > 0, 1 - {damping}D, 1)"))
-    from_pool = moves.where("is_seed").groupBy("target").agg(F.sum("share").alias("share"))
-    return moves.drop("is_seed").union(from_pool.selectExpr(_POOL, "target", f"share / {seeds}"))
 
+    passed_on = damping * F.col("weight") / F.col("outflow")
+    returned = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)
+    along_edges = numbered.select("state", "is_seed", "target", passed_on.alias("share"))
+    moves = along_edges.union(nodes.select("state", "is_seed", F.lit(_POOL), returned))
+    average = (F.sum("share") / seed_count).alias("share")
+    from_pool = moves.where("is_seed").groupBy("target").agg(average)
+    return moves.drop("is_seed").unionByName(from_pool.withColumn("state", F.lit(_POOL)))
 
-def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, steps: int) -> DataFrame:
-    """Each ``node``'s ``mass`` after exactly ``steps`` steps, and whether it ``is_seed``.
+
+def personalised_pagerank(
+    edges: DataFrame, seeds: DataFrame, damping: float, steps: int
+) -> DataFrame:
+    """Each ``node``, whether it ``is_seed``, and its ``mass`` after exactly ``steps`` steps.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``, and is read several times.
     ``seeds`` is one column of nodes, which start with equal parts of a mass of 1. In a step every
@@ -39,29 +45,29 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, st
     """
     nodes = materialize(
         edges.selectExpr("src AS node", "weight", "false AS is_seed")
-        .union(edges.selectExpr("dst", "0", "false"))
-        .union(seeds.selectExpr("*", "0", "true"))
+        .union(edges.selectExpr("dst AS node", "0 AS weight", "false AS is_seed"))
+        .union(seeds.selectExpr("*", "0 AS weight", "true AS is_seed"))
         .groupBy("node")
         .agg(F.sum("weight").alias("outflow"), F.max("is_seed").alias("is_seed"))
         .withColumn("state", F.monotonically_increasing_id())
     )
     seed_count = nodes.where("is_seed").count()
     if not seed_count:
-        return nodes.selectExpr("node", "is_seed", "0D AS mass")
+        return nodes.select("node", "is_seed", F.lit(0.0).alias("mass"))
 
     transitions = materialize(_transitions(edges, nodes, seed_count, damping))
     hot = hot_keys(transitions, "state")
-    masses = edges.sparkSession.sql(f"SELECT {_POOL} AS state, 1D AS mass")
+    masses = edges.sparkSession.sql(f"SELECT bigint({_POOL}) AS state, double(1) AS mass")
     for step in range(1, steps + 1):
         masses = (
             salted_join(transitions, masses, ["state"], hot_left=hot)
             .groupBy(F.col("target").alias("state"))
-            .agg(F.expr("sum(mass * share) AS mass"))
+            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
         )
         if step % STEPS_PER_CUT == 0 or step == steps:
             masses = materialize(masses)
 
-    per_seed = masses.where(f"state = {_POOL}").first().mass / seed_count
-    return nodes.join(masses, "state", "left").selectExpr(
-        "node", "is_seed", f"coalesce(mass, 0) + if(is_seed, {per_seed!r}D, 0) AS mass"
-    )
+    pooled = masses.where(F.col("state") == _POOL).first().mass
+    from_pool = F.when(F.col("is_seed"), pooled / seed_count).otherwise(0.0)
+    mass = (F.coalesce("mass", F.lit(0.0)) + from_pool).alias("mass")
+    return nodes.join(masses, "state", "left").select("node", "is_seed", mass)

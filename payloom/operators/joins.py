@@ -1,38 +1,61 @@
-"""Equi-joins that spread null and hot keys over all tasks."""
+"""Equi-joins that spread null and hot keys over all tasks.
+
+Rows are spread by the number of their input partition. Unlike a row hash it separates identical
+rows, and unlike a random number it is the same when a lost task runs again.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.columns import all_of
 from payloom.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, is_hot
 from payloom.sources.sizes import is_small, shuffle_width
 
+# The sieve of ``narrowed_to`` has at most this many 64-bit words, whatever the batch. It lets
+# through about 1% of the other keys for a batch of ten million.
+SIEVE_WORDS = 1 << 21
 
-def _with_salt(rows: DataFrame, on: Sequence[str], spread: HotKeys, repeat: HotKeys) -> DataFrame:
-    """Add ``_salt``: varying for null and ``spread`` keys, every value for ``repeat`` keys.
 
-    The input partition serves as the varying salt. Unlike a row hash it separates identical
-    rows, and unlike a random number it is the same when a lost task runs again.
-    """
-    width = shuffle_width(rows.sparkSession)
-    has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in on))
-    varying = F.when(has_null | is_hot(spread, *on), F.spark_partition_id())
-    salt = F.pmod(varying.otherwise(F.hash(*on)), width)
-    if repeat:
-        every_salt = F.sequence(F.lit(0), F.lit(width - 1))
-        salt = F.explode(F.when(is_hot(repeat, *on) & ~has_null, every_salt).otherwise(F.array(salt)))
-    return rows.withColumn("_salt", salt)
+def _is_complete(keys: Sequence[str]) -> Column:
+    return all_of(F.isnotnull(key) for key in keys)
 
 
 def _join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: Column | None
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *conditions: Column
 ) -> DataFrame:
-    if condition is None:
-        return left.join(right, list(on), how)
+    """The left columns, then the right ones except for the keys."""
     twins = {key: f"_right_{key}" for key in on}
-    equal = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
-    return left.join(right.withColumnsRenamed(twins), equal & condition, how).drop(*twins.values())
+    equal = (F.col(key) == F.col(twin) for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), all_of([*equal, *conditions]), how)
+    return joined.drop(*twins.values())
+
+
+def _join_spreading_nulls(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    """Route null keys by stand-in values that are not allowed to match.
+
+    The right side keeps its own keys, so it is not shuffled if it is grouped or bucketed by them.
+    """
+    routes = {key: f"_route_{key}" for key in on}
+    stand_in = F.spark_partition_id().cast("string")
+    routed = left.withColumns(
+        {routes[key]: F.coalesce(key, stand_in.try_cast(left.schema[key].dataType)) for key in on}
+    )
+    right, on_routes = right.withColumnsRenamed(routes), list(routes.values())
+    return _join(routed, right, on_routes, how, _is_complete(on), *conditions).drop(*on_routes)
+
+
+def _with_salt(rows: DataFrame, spread: Column, repeat: Column | None) -> DataFrame:
+    """Add ``_salt``: varying where ``spread`` holds, every value where ``repeat`` does, else 0."""
+    width = shuffle_width(rows.sparkSession)
+    salt = F.when(spread, F.spark_partition_id() % width).otherwise(0)
+    if repeat is not None:
+        every_salt = F.sequence(F.lit(0), F.lit(width - 1))
+        salt = F.explode(F.when(repeat, every_salt).otherwise(F.array(salt)))
+    return rows.withColumn("_salt", salt)
 
 
 def salted_join(
@@ -48,41 +71,56 @@ def salted_join(
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on equal keys and an optional condition.
 
     The rows of a hot key are spread over many tasks, and their partners on the other side are
-    sent to each of those. ``hot_right`` must come from ``right`` itself and is allowed for inner
-    joins and for left joins without a condition.
+    sent to each of those. ``hot_right`` is for inner joins and for left joins without a condition.
     """
     hot_right -= hot_left
     if hot_right and not (how == "inner" or (how == "left" and condition is None)):
         raise ValueError("this kind of join cannot spread the keys of its right side")
-    if how in ("inner", "semi") and not hot_left and not hot_right:
-        return _join(left, right, on, how, condition)
-
-    left = _with_salt(left, on, spread=hot_left, repeat=hot_right)
-    right = _with_salt(right.dropna(subset=list(on)), on, spread=hot_right, repeat=hot_left)
-    if how != "left" or not hot_right:
-        return _join(left, right, [*on, "_salt"], how, condition).drop("_salt")
-
-    # A repeated left row has partners under some salt; under the others it is not "unmatched".
-    joined = left.join(right.withColumn("_found", F.lit(True)), [*on, "_salt"], how)
-    repeated = is_hot(hot_right, *on) & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in on))
-    return joined.where(F.col("_found").isNotNull() | ~repeated).drop("_salt", "_found")
+    conditions = [] if condition is None else [condition]
+    if not hot_left and not hot_right:
+        join = _join_spreading_nulls if how in ("left", "anti") else _join
+        return join(left, right, on, how, *conditions)
+
+    repeated = is_hot(hot_right, *on) if hot_right else None
+    repeats_outer_rows = how == "left" and bool(hot_right)
+    if repeats_outer_rows:
+        # Only rows that are sure of a partner are repeated, so the salts under which they find
+        # none can be left out. The broadcast has one row per hot key.
+        right = right.withColumn("_found", F.lit(True))
+        present = right.where(repeated).selectExpr(*on, "true AS _repeated").distinct()
+        left, repeated = _join(left, F.broadcast(present), on, "left"), F.col("_repeated")
+
+    left = _with_salt(left, is_hot(hot_left, *on) | ~_is_complete(on), repeated)
+    right = right.where(_is_complete(on))
+    right = _with_salt(right, is_hot(hot_right, *on), is_hot(hot_left, *on) if hot_left else None)
+    joined = _join(left, right, [*on, "_salt"], how, *conditions)
+    if repeats_outer_rows:
+        joined = joined.where("_found OR _repeated IS NULL")
+    return joined.drop("_salt", "_found", "_repeated")
 
 
 def lookup_join(
     left: DataFrame, table: DataFrame, on: Sequence[str], condition: Column | None = None
 ) -> DataFrame:
     """Left-join a code table: by broadcast while it is small, by a salted shuffle beyond that."""
-    if is_small(table):
-        return _join(left, F.broadcast(table), on, "left", condition)
-    return salted_join(left, table, on, "left", hot_left=hot_keys(left, *on), condition=condition)
+    if not is_small(table):
+        hot = hot_keys(left, *on)
+        return salted_join(left, table, on, "left", hot_left=hot, condition=condition)
+    conditions = [] if condition is None else [condition]
+    return _join(left, F.broadcast(table), on, "left", *conditions)
 
 
-def narrowed_to(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least the rows of ``history`` whose key occurs in ``batch``.
+def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All rows of ``history`` whose key occurs in ``batch``, and a few others.
 
-    If the batch is small and the history is not, the batch's keys filter the history as it is
-    scanned, so that an incremental run does not shuffle all of it.
+    A Bloom filter of the batch's keys sieves the history as it is scanned, so that an incremental
+    run shuffles about as many rows as its batch has. Each key sets three bits of one word.
     """
-    if is_small(history) or not is_small(batch):
+    if is_small(history):
         return history
-    return history.join(F.broadcast(batch.select(*on).distinct()), list(on), "semi")
+    digest = f"xxhash64({key})"
+    word = F.expr(f"pmod({digest} >> 18, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return history.join(F.broadcast(sieve), passes, "semi")

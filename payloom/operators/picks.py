@@ -1,37 +1,23 @@
-"""One row, or a few, per key. Each task reduces its own rows before anything is shuffled."""
+"""One row, or a few, per key.
 
-from collections.abc import Callable, Sequence
+Spark applies a rank limit of up to 1,000 inside each task before the shuffle (``WindowGroupLimit``
+in the plan). However many rows a key has, only a few per task travel, and no task sees them all.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable, by: Column | str) -> DataFrame:
-    others = F.expr(f"struct({', '.join(name for name in rows.columns if name not in keys)})")
-    return rows.groupBy(*keys).agg(choose(others, by).alias("_row")).select(*keys, "_row.*")
-
-
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
-    """Per key, the whole row with the greatest ``by``, which must not be null."""
-    return _pick(rows, keys, F.max_by, by)
-
-
-def least_per_key(rows: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
-    """Per key, the whole row with the least ``by``, which must not be null."""
-    return _pick(rows, keys, F.min_by, by)
-
-
-def nulls_last(*names: str) -> Column:
-    """An ordering value for ``least_per_key`` that prefers any value to null in each column."""
-    return F.expr(f"struct({', '.join(f'{name} IS NULL, {name}' for name in names)})")
-
-
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], *order: Column | str, count: int
 ) -> DataFrame:
-    """Per key, the first ``count`` rows, numbered from 1 in ``place``.
-
-    Spark applies a rank limit of up to 1,000 before the shuffle, so no task sees a whole group.
-    """
+    """Per key, the first ``count`` rows in the given order, numbered from 1 in ``place``."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Per key, the whole row that comes first in the given order."""
+    return top_per_key(rows, keys, *order, count=1).drop("place")

@@ -1,7 +1,7 @@
 """Finding the keys that are too frequent for one task.
 
-The answer only steers how work is divided: joins salt these keys and ordered operations slice
-them. Results are the same whichever keys are named.
+The answer only steers how work is divided: joins salt these keys and windows slice them. Results
+are the same whichever keys are named.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,35 +14,37 @@ from payloom.sources.sizes import is_small, shuffle_width
 HOT_ROWS_SETTING = "spark.payloom.hotKeyRows"
 MIN_HOT_ROWS = 20_000
 
-# A key outside the most frequent 10,000 holds less than 0.01% of the rows.
+# A key outside the most frequent 10,000 holds under 0.01% of the rows and needs no special care.
 MAX_HOT_KEYS = 10_000
 
 # How often a key at the limit is expected in the sample.
 _SAMPLED_ROWS = 25
 
+# Keys are held as hashes, which keeps account numbers and ids out of query plans and logs.
 HotKeys = frozenset[int]
 NO_HOT_KEYS: HotKeys = frozenset()
 
 
 def hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
-    """Hashes of the most frequent keys without nulls, from a sample of the key columns.
+    """The most frequent keys without nulls, estimated from a sample of the key columns.
 
     Pass the plain feed rather than a frame that is costly to compute. Small inputs are not read.
     """
     if is_small(rows):
         return NO_HOT_KEYS
-    fixed = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
-    limit = int(fixed or MIN_HOT_ROWS)
+    fixed_limit = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+    limit = int(fixed_limit or MIN_HOT_ROWS)
     sample = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS / limit), seed=0).dropna()
-    counts = dict(
+    frequent = (
         sample.rollup(F.xxhash64(*sample.columns))
         .count()
         .where(F.col("count") >= min(limit, _SAMPLED_ROWS))
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
     )
-    fair_share = counts.pop(None, 0) / shuffle_width(rows.sparkSession)
-    return frozenset(key for key, count in counts.items() if fixed or count > fair_share)
+    counts = dict(frequent.take(MAX_HOT_KEYS + 1))
+    sample_size = counts.pop(None, 0)
+    fair_share = 0 if fixed_limit else sample_size / shuffle_width(rows.sparkSession)
+    return frozenset(key for key, count in counts.items() if count > fair_share)
 
 
 def is_hot(hot: HotKeys, *keys: str) -> Column:

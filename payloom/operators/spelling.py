@@ -6,87 +6,90 @@ pieces, and only texts in one bucket are compared. A bucket that is still crowde
 company names, is divided again in the same way by the text of its damaged pieces.
 """
 
+import json
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.joins import salted_join
+from payloom.operators.skew import hot_keys
 from payloom.sources.scratch import materialize, materialize_counted
 
 
-def _into_buckets(texts: DataFrame, name: str, edits: int, resized: bool) -> DataFrame:
+def _each_of(options: Iterable[tuple[int, ...]]) -> Column:
+    """One row per option, as an array."""
+    return F.explode(F.from_json(F.lit(json.dumps(list(options))), "array<array<int>>"))
+
+
+def _into_buckets(texts: DataFrame, edits: int, max_growth: int) -> DataFrame:
     """Divide each ``bucket`` by the intact part of ``rest``; the damaged part is the new ``rest``.
 
-    With ``resized`` the text is taken as the edited one, whose damaged pieces may have grown or
-    shrunk.
+    Pieces are cut from the unedited text, whose length is ``size``. For the edited side every way
+    is tried in which the damaged pieces can have grown or shrunk, by ``max_growth`` in all.
     """
-    pieces, holes = 3 * edits, range(edits)
-    sizes = range(-edits, edits + 1) if resized else [0]
-    growths = [each for each in product(sizes, repeat=edits) if sum(map(abs, each)) <= edits]
-    fields = [f"piece{hole}" for hole in holes] + [f"growth{hole}" for hole in holes]
-    choices = ", ".join(
-        f"struct({', '.join(map('{} AS {}'.format, damaged + growth, fields))})"
-        for damaged in combinations(range(pieces), edits)
-        for growth in growths
+    pieces = 3 * edits
+    growths = product(range(-max_growth, max_growth + 1), repeat=edits)
+    length, growth = F.length("rest").cast("long"), F.col("growth")
+    choices = (
+        texts.withColumn("damaged", _each_of(combinations(range(pieces), edits)))
+        .withColumn("growth", _each_of(way for way in growths if sum(map(abs, way)) <= max_growth))
+        .withColumn("size", length - sum(growth[nth] for nth in range(edits)))
+        .where("size >= 0")
     )
 
-    def grown(count: int) -> str:
-        return " + ".join(["0", *(f"growth{hole}" for hole in range(count))])
+    intact, damaged = [], []
+    previous_end = grown = F.lit(0)
+    for nth in range(edits):
+        piece = F.col("damaged")[nth]
+        start = F.floor(piece * F.col("size") / pieces) + grown
+        grown += growth[nth]
+        end = F.floor((piece + 1) * F.col("size") / pieces) + grown
+        choices = choices.where(start <= end)
+        intact.append(F.substr("rest", previous_end + 1, start - previous_end))
+        damaged.append(F.substr("rest", start + 1, end - start))
+        previous_end = end
+    intact.append(F.substr("rest", previous_end + 1))
 
-    def between(starts: list[str], ends: list[str]) -> str:
-        return ", ".join(f"substr(rest, {a} + 1, {b} - {a})" for a, b in zip(starts, ends))
-
-    starts, ends = [f"start{hole}" for hole in holes], [f"end{hole}" for hole in holes]
-    intact = between(["0", *ends], [*starts, "length(rest)"])
-    return (
-        texts.selectExpr("*", f"inline(array({choices}))")
-        .selectExpr("*", f"bigint(length(rest)) - ({grown(edits)}) AS size")
-        .selectExpr(
-            "*",
-            *(f"piece{h} * size DIV {pieces} + {grown(h)} AS start{h}" for h in holes),
-            *(f"(piece{h} + 1) * size DIV {pieces} + {grown(h + 1)} AS end{h}" for h in holes),
-        )
-        .where(" AND ".join(["size >= 0", *(f"{a} <= {b}" for a, b in zip(starts, ends))]))
-        .selectExpr(
-            name,
-            f"xxhash64(bucket, size, {', '.join(fields[:edits])}, {intact}) AS bucket",
-            f"concat({between(starts, ends)}) AS rest",
-            "size",
-        )
-    )
+    bucket = F.xxhash64("bucket", "size", "damaged", *intact)
+    return choices.select("text", bucket.alias("bucket"), F.concat(*damaged).alias("rest"), "size")
 
 
 def near_spellings(
     texts: DataFrame, targets: DataFrame, max_distance: int, crowd: int = 64
 ) -> DataFrame:
-    """All pairs of a text and a target at most ``max_distance`` edits apart, with ``distance``.
+    """Each ``text`` and ``target`` at most ``max_distance`` edits apart, with their ``distance``.
 
-    Both inputs are one column of distinct values, differently named; ``targets`` should be the
-    smaller. A bucket with more than ``crowd`` targets is divided before anything is compared.
+    Both inputs are one column of distinct values, and ``targets`` should be the smaller. A bucket
+    with more than ``crowd`` targets is divided before anything in it is compared.
     """
-    (text,), (target,) = texts.columns, targets.columns
     edits = max(max_distance, 1)
-    left = texts.selectExpr(text, "0L AS bucket", f"{text} AS rest")
-    right = targets.selectExpr(target, "0L AS bucket", f"{target} AS rest")
+    texts, targets = (
+        side.toDF("text").selectExpr("text", "0L AS bucket", "text AS rest")
+        for side in (texts, targets)
+    )
     candidates = []
     while True:
-        left = _into_buckets(left, text, edits, resized=False)
-        right = _into_buckets(right, target, edits, resized=True)
-        divisible = right.where(F.col("size") > edits).groupBy("bucket").count()
-        crowded, count = materialize_counted(divisible.where(F.col("count") > crowd))
-        settled = right.join(crowded, "bucket", "anti") if count else right
-        candidates.append(left.join(settled.select("bucket", target), "bucket").select(text, target))
-        if not count:
+        texts = _into_buckets(texts, edits, max_growth=0)
+        targets = _into_buckets(targets, edits, max_growth=edits)
+        divisible = targets.where(F.col("size") > edits).groupBy("bucket").count()
+        crowded, any_crowded = materialize_counted(divisible.where(F.col("count") > crowd))
+        settled = targets.join(crowded, "bucket", "anti") if any_crowded else targets
+        settled = settled.selectExpr("bucket", "text AS target")
+        met = salted_join(texts, settled, ["bucket"], hot_left=hot_keys(texts, "bucket"))
+        candidates.append(met.select("text", "target"))
+        if not any_crowded:
             break
-        left, right = (
+        texts, targets = (
             materialize(side.join(crowded, "bucket", "semi").drop("size").distinct())
-            for side in (left, right)
+            for side in (texts, targets)
         )
 
     return (
         reduce(DataFrame.union, candidates)
-        .withColumn("distance", F.levenshtein(text, target, max_distance))
+        .withColumn("distance", F.levenshtein("text", "target", max_distance))
         .where("distance >= 0")
         .distinct()
     )

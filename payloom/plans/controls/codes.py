@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.config import DEFAULT_PROCESSING_DATE, UNKNOWN
+from payloom.functions.columns import holds
 from payloom.operators.joins import lookup_join
 from payloom.plans.enrichment.codes import flatten_codes, in_force, is_bank_row, match_codes
 from payloom.sources.feeds import Feeds
@@ -21,7 +22,7 @@ def restated_names(reports: DataFrame, codes: DataFrame, before: date, after: da
     Only the payer's lookup depends on the date, so only reports from banks with a row that came
     into force or lapsed in between are looked up twice.
     """
-    was, now = (F.coalesce(in_force(F.lit(day)), F.lit(False)) for day in (before, after))
+    was, now = (holds(in_force(F.lit(day))) for day in (before, after))
     changed = (
         flatten_codes(codes)
         .where(is_bank_row() & (was != now))

@@ -1,54 +1,55 @@
 """Disagreement between reports and their bookings on the fields that both carry."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.keys import match_key
+from payloom.functions.text import strip_zeros
 from payloom.operators.skew import hot_keys, is_hot
-from payloom.plans.enrichment.ledger import SHARED_FIELDS, keyed_bookings
+from payloom.plans.enrichment.ledger import SHARED_FIELDS
 from payloom.sources.feeds import Feeds
 
-# Ever stricter ways for two values to agree, as the form in which they must be equal.
-_AGREEMENTS = {
-    "paired": "''",
-    "present": "if({0} IS NULL, NULL, '')",
-    "unpadded": "trim(LEADING '0' FROM {0})",
-    "exact": "{0}",
+# Ever stricter levels at which two values can agree, and the form in which they must be equal.
+_FORMS: dict[str, Callable[[Column], Column]] = {
+    "paired": lambda value: F.lit(""),
+    "present": lambda value: F.when(value.isNotNull(), ""),
+    "unpadded": strip_zeros,
+    "exact": lambda value: value,
 }
-_TESTS = [(field, level, form) for field in SHARED_FIELDS for level, form in _AGREEMENTS.items()]
+
+_CELL = ("source_system_cd", "field_number")
 
 
 def _by_comparing(reported: DataFrame, booked: DataFrame) -> DataFrame:
-    """Count agreements pair by pair, which is cheapest where a key has few rows."""
-    counts = [
-        F.expr(f"count_if({form.format(field)} = {form.format('l_' + field)})")
-        for field, _, form in _TESTS
-    ]
+    """Count the agreeing pairs one by one, which is cheapest where a key has few rows."""
+    pairs = reported.join(booked.withColumnRenamed("values", "booked_values"), "match_key")
+    value, booked_value = F.col("value"), F.col("booked_values")[F.col("field_number")]
+    counts = (F.count_if(form(value) == form(booked_value)) for form in _FORMS.values())
     return (
-        reported.join(booked, "match_key")
-        .groupBy("l_source_system_cd")
+        pairs.select("*", F.posexplode("values").alias("field_number", "value"))
+        .groupBy(*_CELL)
         .agg(F.array(*counts).alias("counts"))
-        .selectExpr("l_source_system_cd", "posexplode(counts) AS (test, agreeing)")
+        .select(*_CELL, F.posexplode("counts").alias("level", "agreeing"))
     )
 
 
 def _by_multiplying(reported: DataFrame, booked: DataFrame) -> DataFrame:
-    """Count agreements as products of how often each side has a value, without forming pairs."""
+    """Count them as products of how often each side has a value, without forming any pair."""
+    alike = ["match_key", "field_number", "level", "form"]
+    forms = F.array(*(form(F.col("value")) for form in _FORMS.values()))
 
-    def frequencies(rows: DataFrame, prefix: str, *by: str) -> DataFrame:
-        forms = ", ".join(form.format(prefix + field) for field, _, form in _TESTS)
+    def in_forms(rows: DataFrame) -> DataFrame:
         return (
-            rows.selectExpr("match_key", *by, f"posexplode(array({forms})) AS (test, form)")
+            rows.select("*", F.posexplode("values").alias("field_number", "value"))
+            .select("*", F.posexplode(forms).alias("level", "form"))
             .where("form IS NOT NULL")
-            .groupBy("match_key", "test", "form", *by)
-            .agg(F.count("*").alias(f"{prefix}rows"))
         )
 
-    return (
-        frequencies(reported, "")
-        .join(frequencies(booked, "l_", "l_source_system_cd"), ["match_key", "test", "form"])
-        .selectExpr("l_source_system_cd", "test", "rows * l_rows AS agreeing")
-    )
+    reports = in_forms(reported).groupBy(*alike).agg(F.count("*").alias("reports"))
+    bookings = in_forms(booked).groupBy(*alike, "source_system_cd").count()
+    return reports.join(bookings, alike).selectExpr(*_CELL, "level", "reports * count AS agreeing")
 
 
 def field_conflicts(reports: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -56,21 +57,29 @@ def field_conflicts(reports: DataFrame, ledger: DataFrame) -> DataFrame:
 
     A pair is ``missing`` a value, the ``same``, different in ``zeros_only``, or ``conflicting``.
     """
-    keyed = reports.select("report_id", match_key(), *SHARED_FIELDS).where("match_key IS NOT NULL")
-    booked = keyed_bookings(ledger, ("source_system_cd", *SHARED_FIELDS))
-    hot = hot_keys(keyed, "match_key") | hot_keys(booked, "match_key")
+    values = F.array(*SHARED_FIELDS).alias("values")
+    reported = reports.select(match_key(), "report_id", values).where("match_key IS NOT NULL")
+    booked = ledger.select(
+        F.col("source_transaction_id").alias("match_key"), "source_system_cd", values
+    ).where("match_key IS NOT NULL")
+
+    hot = hot_keys(reported, "match_key") | hot_keys(booked, "match_key")
     crowded = is_hot(hot, "match_key")
-    counts = _by_comparing(keyed.where(~crowded).distinct(), booked.where(~crowded))
+    counts = _by_comparing(reported.where(~crowded).distinct(), booked.where(~crowded))
     if hot:
-        counts = counts.union(_by_multiplying(keyed.where(crowded).distinct(), booked.where(crowded)))
+        products = _by_multiplying(reported.where(crowded).distinct(), booked.where(crowded))
+        counts = counts.unionByName(products)
 
-    tests = ", ".join(f"struct('{field}' AS field, '{level}' AS level)" for field, level, _ in _TESTS)
+    by_level = (
+        F.sum(F.when(F.col("level") == level, F.col("agreeing")).otherwise(0)).alias(name)
+        for level, name in enumerate(_FORMS)
+    )
     return (
-        counts.selectExpr("*", f"array({tests})[test] AS of")
-        .groupBy("l_source_system_cd", "of.field")
-        .agg(*(F.expr(f"sum(if(of.level = '{name}', agreeing, 0)) AS {name}") for name in _AGREEMENTS))
+        counts.groupBy(*_CELL)
+        .agg(*by_level)
+        .withColumn("field", F.lit(list(SHARED_FIELDS))[F.col("field_number")])
         .selectExpr(
-            "l_source_system_cd AS source_system_cd",
+            "source_system_cd",
             "field",
             "paired AS pairs",
             "paired - present AS missing",

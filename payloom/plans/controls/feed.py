@@ -1,4 +1,4 @@
-"""Completeness, content and timeliness of the report feed."""
+"""Completeness and timeliness of the report feed."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payloom.functions.dates import DAY, posting_date, seconds_between
 from payloom.functions.keys import direction_code
 from payloom.functions.money import to_cents, total
-from payloom.operators.picks import least_per_key
+from payloom.operators.picks import first_per_key
 from payloom.sources.feeds import Feeds
 
 
@@ -39,36 +39,6 @@ def control_totals(reports: DataFrame) -> DataFrame:
     )
 
 
-def profile_text_columns(rows: DataFrame) -> DataFrame:
-    """Exact counts, the longest length and the most frequent value of each text column.
-
-    All columns are profiled in one scan, and only distinct values are shuffled.
-    """
-    names = [name for name, kind in rows.dtypes if kind == "string"]
-    values = (
-        rows.selectExpr(f"posexplode(array({', '.join(names)})) AS (column, value)")
-        .groupBy("column", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    # Each column gets its row even if the table is empty.
-    zeros = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL", "0")
-    top = "min(if(value IS NULL, NULL, struct(-n AS rank, value)))"
-    return (
-        values.union(zeros)
-        .groupBy("column")
-        .agg(
-            F.expr("sum(if(value IS NULL, n, 0)) AS null_rows"),
-            F.expr("sum(if(trim(value) = '', n, 0)) AS blank_rows"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("max(length(value)) AS max_length"),
-            F.expr(f"{top}.value AS top_value"),
-            F.expr(f"coalesce(-{top}.rank, 0) AS top_rows"),
-        )
-        .select(F.lit(names)[F.col("column")].alias("column_name"), "*")
-        .drop("column")
-    )
-
-
 def arrival_lags(reports: DataFrame) -> DataFrame:
     """Per posting date, exact percentiles of the seconds until a payment was first reported.
 
@@ -80,11 +50,13 @@ def arrival_lags(reports: DataFrame) -> DataFrame:
         posting_date().alias("posting_date"),
         seconds_between("acceptance_date_time", "received_at").alias("lag"),
     )
-    counts = least_per_key(timed, ["src_txn_id"], "report_id").groupBy("posting_date", "lag").count()
+    first_reports = first_per_key(timed, ["src_txn_id"], "report_id")
     ascending = Window.partitionBy("posting_date").orderBy("lag")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        counts.withColumns({"rank": F.sum("count").over(ascending), "n": F.sum("count").over(whole)})
+        first_reports.groupBy("posting_date", "lag")
+        .count()
+        .withColumns({"rank": F.sum("count").over(ascending), "n": F.sum("count").over(whole)})
         .groupBy("posting_date")
         .agg(
             F.expr("max(n) AS payments"),
@@ -102,11 +74,6 @@ def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(Feeds(spark, data_dir).reports)
 
 
-def report_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each text field of the report feed holds."""
-    return profile_text_columns(Feeds(spark, data_dir).reports)
-
-
 def report_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each posting date's payments took to arrive, to tell when a day can be closed."""
     return arrival_lags(Feeds(spark, data_dir).reports)

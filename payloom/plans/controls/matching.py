@@ -22,7 +22,7 @@ from payloom.plans.enrichment.ledger import (
     hot_report_keys,
     keyed_bookings,
 )
-from payloom.plans.payments import current_payments
+from payloom.plans.payments import latest_reports
 from payloom.sources.feeds import Feeds
 
 _REFERENCE = "account_servicer_reference"
@@ -131,7 +131,7 @@ def breaks(reports: DataFrame, ledger: DataFrame) -> DataFrame:
             F.expr("max(l_orig_curr_cd) AS last_currency"),
         )
     )
-    payments = current_payments(reports.select("*", match_key()), "match_key", "amount", "currency")
+    payments = latest_reports(reports.select("*", match_key()))
     reported = to_cents("amount")
     other_currency = "coalesce(currency <> first_currency OR currency <> last_currency, false)"
     return (

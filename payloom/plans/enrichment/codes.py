@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom import config
+from payloom.functions.columns import holds
 from payloom.functions.dates import parse_date
 from payloom.operators.joins import lookup_join
 from payloom.sources.feeds import Feeds
@@ -84,11 +85,12 @@ def match_one_code(reports: DataFrame, codes: DataFrame, day: date) -> DataFrame
     The payee's agent goes first. Bank rows in force are preferred, then the latest start.
     """
     flat = flatten_codes(codes)
-    current = F.coalesce(is_bank_row() & in_force(F.lit(day)), F.lit(False))
+    current = holds(is_bank_row() & in_force(F.lit(day)))
     row = F.struct(current.alias("is_current"), "valid_from", F.struct("*").alias("code"))
     best = flat.groupBy("fl_num").agg(F.max(row))
-    found = lookup_join(reports, best.toDF("instructed_agent_fi", "_payee"), ["instructed_agent_fi"])
-    found = lookup_join(found, best.toDF("instructing_agent_fi", "_payer"), ["instructing_agent_fi"])
+    found = reports
+    for agent, side in (("instructed_agent_fi", "_payee"), ("instructing_agent_fi", "_payer")):
+        found = lookup_join(found, best.toDF(agent, side), [agent])
     choice = "coalesce(_payee.code, if(_payer.is_current, _payer.code, NULL)) AS _code"
     return found.selectExpr("*", choice).selectExpr(*reports.columns, "_code.*")
 
@@ -115,8 +117,8 @@ def _with_bank_names(reports: DataFrame, names: DataFrame, valid: Column | None)
 
 def name_banks_on(reports: DataFrame, codes: DataFrame, day: date) -> DataFrame:
     """Add the payer's and the payee's bank as named on one day, without multiplying reports."""
-    names = _named_banks(codes).where(in_force(F.lit(day))).groupBy("fl_num").agg(_prevailing_name())
-    return _with_bank_names(reports, names, None)
+    banks = _named_banks(codes).where(in_force(F.lit(day)))
+    return _with_bank_names(reports, banks.groupBy("fl_num").agg(_prevailing_name()), None)
 
 
 def name_banks_over_time(reports: DataFrame, codes: DataFrame, day: Column) -> DataFrame:

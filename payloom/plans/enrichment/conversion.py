@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from payloom.config import HOME_CURRENCY
 from payloom.functions.money import RATE, parse_number, to_cents
-from payloom.operators.ordered import as_of
 from payloom.operators.skew import hot_keys
+from payloom.operators.timeline import as_of
 from payloom.sources.feeds import Feeds
 
 
@@ -26,7 +26,7 @@ def convert_to_cad(reports: DataFrame, ledger: DataFrame) -> DataFrame:
 
     asking = reported.where(foreign)
     hot = hot_keys(asking, "currency") | hot_keys(booked, "currency")
-    quoted = as_of(asking.distinct(), booked.where("rate > 0"), "currency", "at", "rate", hot)
+    quoted = as_of(asking.distinct(), booked.where("rate > 0"), ["currency"], "at", "rate", hot)
     at_par = F.when(F.col("currency") == HOME_CURRENCY, 1).cast(RATE)
     rated = quoted.unionByName(reported.where(~foreign).distinct().withColumn("rate", at_par))
     converted = to_cents(to_cents("amount") * F.col("rate"))

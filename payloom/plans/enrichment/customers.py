@@ -51,7 +51,7 @@ def find_customers(reports: DataFrame, parties: DataFrame, openings: DataFrame)
     asked = reports.select("report_id", *unpadded_account(), "party_key")
     rows = salted_join(asked.distinct(), by_party, party, "left", hot_left=hot_keys(asked, *party))
     rows = salted_join(rows, by_account, ACCOUNT, "left", hot_left=hot_keys(asked, *ACCOUNT))
-    return rows.selectExpr("report_id", "coalesce(as_party, as_holder, as_opener) AS best").selectExpr(
+    return rows.withColumn("best", F.coalesce("as_party", "as_holder", "as_opener")).selectExpr(
         "report_id",
         "best.customer AS ecif_composite_key",
         "best.level AS found_in",

@@ -1,38 +1,80 @@
-"""The statuses that each payment went through."""
+"""How the successive reports on a payment change its status and its particulars."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.operators.ordered import in_sequence
-from payloom.operators.skew import hot_keys
+from payloom.config import OPEN_STATUSES
+from payloom.functions.columns import holds
+from payloom.operators.skew import HotKeys, hot_keys
+from payloom.operators.windows import with_sequence
 from payloom.sources.feeds import Feeds
 
+CORRECTABLE_FIELDS = ("amount", "creditor_account", "acceptance_date_time")
+
+_PAYMENT = ("src_txn_id",)
+
+
+def _in_arrival_order(reports: DataFrame, fields: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Each report once, placed in its payment's sequence beside its neighbours' fields."""
+    order = ("received_at", "report_id")
+    arrivals = reports.where("src_txn_id IS NOT NULL").select(*_PAYMENT, *order, *fields).distinct()
+    return with_sequence(arrivals, _PAYMENT, order, shown=("report_id", *fields), hot=hot)
+
 
 def status_periods(reports: DataFrame) -> DataFrame:
     """One numbered row per run of reports that give a payment the same status, in arrival order.
 
     A period lasts until the next one starts; the last has no ``valid_to``.
     """
-    payment, hot = ["src_txn_id"], hot_keys(reports, "src_txn_id")
-    arrivals = (
-        reports.where("src_txn_id IS NOT NULL")
-        .select("src_txn_id", "received_at", "report_id", "payment_status")
-        .distinct()
-    )
+    hot = hot_keys(reports, *_PAYMENT)
     changes = (
-        in_sequence(arrivals, payment, ["received_at", "report_id"], ["payment_status"], hot)
+        _in_arrival_order(reports, ["payment_status"], hot)
         .where("position = 1 OR payment_status IS DISTINCT FROM previous.payment_status")
-        .selectExpr(*payment, "payment_status", "received_at", "position AS nth", "length AS total")
+        .selectExpr(*_PAYMENT, "payment_status", "received_at", "position AS nth", "length AS last")
     )
-    return in_sequence(changes, payment, ["nth"], ["received_at", "nth"], hot).selectExpr(
+    return with_sequence(changes, _PAYMENT, ["nth"], ["received_at", "nth"], hot).selectExpr(
         "src_txn_id",
         "int(position) AS version",
         "payment_status",
         "received_at AS valid_from",
         "following.received_at AS valid_to",
-        "coalesce(following.nth, total + 1) - nth AS reports",
+        "coalesce(following.nth, last + 1) - nth AS reports",
+    )
+
+
+def corrections(reports: DataFrame) -> DataFrame:
+    """The reports that differ from the one before in a correctable field, named in ``changed``.
+
+    ``after_final`` tells whether that earlier report had already given a final status.
+    """
+    changed = (
+        F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name)
+        for name in CORRECTABLE_FIELDS
+    )
+    fields = ("payment_status", *CORRECTABLE_FIELDS)
+    return (
+        _in_arrival_order(reports, fields, hot_keys(reports, *_PAYMENT))
+        .where("position > 1")
+        .select(
+            "src_txn_id",
+            "report_id",
+            F.col("previous.report_id").alias("previous_report_id"),
+            F.concat_ws(",", *changed).alias("changed"),
+            holds(~F.col("previous.payment_status").isin(*OPEN_STATUSES)).alias("after_final"),
+            *(F.col(f"previous.{name}").alias(f"previous_{name}") for name in CORRECTABLE_FIELDS),
+            *CORRECTABLE_FIELDS,
+        )
+        .where("changed <> ''")
     )
 
 
 def payment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment's status periods with their validity times."""
     return status_periods(Feeds(spark, data_dir).reports)
+
+
+def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of changed amounts, payee accounts and times, which can reveal diversions."""
+    return corrections(Feeds(spark, data_dir).reports)

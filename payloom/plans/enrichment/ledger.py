@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.keys import match_key
 from payloom.operators.joins import narrowed_to, salted_join
-from payloom.operators.picks import least_per_key, nulls_last
+from payloom.operators.picks import first_per_key
 from payloom.operators.skew import HotKeys, hot_keys
 from payloom.sources.feeds import Feeds
 from payloom.sources.schemas import LEDGER, REPORT
@@ -35,13 +35,18 @@ def keyed_bookings(ledger: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def match_ledger(reports: DataFrame, ledger: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per report and matching booking; unmatched reports stay, with null ``l_`` fields."""
-    keyed = reports.select("*", match_key())
-    bookings = narrowed_to(keyed_bookings(ledger, fields), keyed, ON_MATCH_KEY)
+def match_ledger(
+    reports: DataFrame, ledger: DataFrame, fields: Sequence[str], incremental: bool = False
+) -> DataFrame:
+    """One row per report and matching booking; unmatched reports stay, with null ``l_`` fields.
+
+    ``incremental`` says that the reports concern a small part of the ledger, so that it pays to
+    sieve out the rest before the shuffle.
+    """
+    keyed, bookings = reports.select("*", match_key()), keyed_bookings(ledger, fields)
     return salted_join(
         keyed,
-        bookings,
+        narrowed_to(bookings, keyed, "match_key") if incremental else bookings,
         ON_MATCH_KEY,
         "left",
         hot_left=hot_report_keys(reports),
@@ -56,10 +61,9 @@ def match_first_booking(
 
     ``fields`` must include the booking time. A hash of the row settles ties, so reruns agree.
     """
-    keyed = reports.select("*", match_key())
-    bookings = narrowed_to(keyed_bookings(ledger, fields), keyed, ON_MATCH_KEY)
-    order = F.struct(nulls_last("l_execution_local_date_time"), F.xxhash64("*"))
-    earliest = least_per_key(bookings, ON_MATCH_KEY, order)
+    keyed, bookings = reports.select("*", match_key()), keyed_bookings(ledger, fields)
+    order = F.asc_nulls_last("l_execution_local_date_time"), F.xxhash64(*bookings.columns)
+    earliest = first_per_key(bookings, ON_MATCH_KEY, *order)
     return salted_join(keyed, earliest, ON_MATCH_KEY, "left", hot_left=hot)
 
 

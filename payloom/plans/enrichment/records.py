@@ -11,12 +11,12 @@ from payloom.errors import ControlTotalError
 from payloom.functions.dates import posting_date, utc_date
 from payloom.plans.enrichment.codes import match_codes, name_banks_over_time, name_source_system
 from payloom.plans.enrichment.ledger import hot_report_keys, match_first_booking, match_ledger
-from payloom.plans.enrichment.rules import LEDGER_INPUTS, UNUSED_REPORT_FIELDS, record_fields
-from payloom.plans.payments import current_payments
+from payloom.plans.enrichment.rules import LEDGER_INPUTS, record_fields
+from payloom.plans.payments import latest_reports
 from payloom.sources.feeds import Feeds
+from payloom.sources.parquet import stored
 from payloom.sources.schemas import LEDGER
 from payloom.sources.scratch import new_folder
-from payloom.sources.tables import write_by_date
 
 
 def enrich(
@@ -25,16 +25,19 @@ def enrich(
     codes: DataFrame,
     processing_date: date | Column | None = None,
     keep: Sequence[str] = (),
+    incremental: bool = False,
 ) -> DataFrame:
     """One record per report, matching booking and matching code row.
 
     A report without a match on either side still gives a record, and several matches multiply.
     ``processing_date`` is a date or an expression over the report and defaults to today in UTC.
-    The report columns in ``keep`` are put before the record's fields.
+    The report columns in ``keep`` are put before the record's fields. ``incremental`` speeds up a
+    batch of reports that concerns a small part of the ledger.
     """
     day = utc_date(F.current_timestamp()) if processing_date is None else F.lit(processing_date)
-    matched = match_ledger(reports, ledger, LEDGER_INPUTS).withColumn("processing_date", day)
-    return match_codes(matched, codes).select(*keep, *record_fields(*LEDGER.names))
+    booked = match_ledger(reports, ledger, LEDGER_INPUTS, incremental)
+    coded = match_codes(booked.withColumn("processing_date", day), codes)
+    return coded.select(*keep, *record_fields(*LEDGER.names))
 
 
 def enrich_payments(
@@ -45,9 +48,10 @@ def enrich_payments(
     It is built from the payment's latest report and earliest booking. Each side's bank is named
     as it was on the posting date.
     """
-    payments = current_payments(reports.drop(*UNUSED_REPORT_FIELDS))
+    payments = latest_reports(reports)
     rows = match_first_booking(payments, ledger, LEDGER_INPUTS, hot_report_keys(reports))
-    rows = name_source_system(name_banks_over_time(rows, codes, posting_date()), codes, processing_date)
+    rows = name_banks_over_time(rows, codes, posting_date())
+    rows = name_source_system(rows, codes, processing_date)
     looked_up = {
         "cust1_bank_name": "cust1_bank_name",
         "cust2_bank_name": "cust2_bank_name",
@@ -66,8 +70,7 @@ def enrich_payments(
 def write_payment_records(feeds: Feeds, path: str, processing_date: date) -> DataFrame:
     """Write one record per payment, divided by posting date, and prove that none is lost."""
     records = enrich_payments(feeds.reports, feeds.ledger, feeds.codes, processing_date)
-    write_by_date(records, path, "posting_date")
-    written = feeds.spark.read.schema(records.schema).parquet(path)
+    written = stored(records, path, partition_by="posting_date")
     payments = feeds.reports.select(F.count_distinct("src_txn_id")).first()[0]
     if (count := written.count()) != payments:
         raise ControlTotalError(f"{count} records were written for {payments} payments")

@@ -9,8 +9,8 @@ from payloom.functions.dates import micros, micros_between
 from payloom.functions.keys import match_key
 from payloom.functions.money import parse_number, to_cents
 from payloom.operators.joins import salted_join
-from payloom.operators.ordered import nearest
 from payloom.operators.skew import hot_keys
+from payloom.operators.timeline import nearest
 from payloom.plans.enrichment.ledger import ON_MATCH_KEY
 from payloom.sources.feeds import Feeds
 

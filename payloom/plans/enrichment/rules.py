@@ -44,16 +44,6 @@ FROM_REPORT = {
     "debtor_id": "debtor_id",
 }
 
-# Report fields that no rule reads.
-UNUSED_REPORT_FIELDS = (
-    "received_at",
-    "party_key",
-    "account_number",
-    "holding_branch_key",
-    "product_type_code",
-    "relation_type_cd",
-)
-
 # Fields that the record takes over from the matched booking under the same name.
 CARRIED = (
     "card_number",

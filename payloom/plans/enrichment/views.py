@@ -112,7 +112,9 @@ def ref_lookup_or(
     )
 
 
-def bank_names(spark: SparkSession, data_dir: str, day: date = DEFAULT_PROCESSING_DATE) -> DataFrame:
+def bank_names(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_PROCESSING_DATE
+) -> DataFrame:
     """The record's three bank name fields, per report and matching code row."""
     return _view(_coded(Feeds(spark, data_dir), day), *_BANK_FIELDS)
 

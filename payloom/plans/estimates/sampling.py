@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import posting_month
-from payloom.operators.picks import first_per_key
-from payloom.plans.payments import current_payments
-from payloom.sources.feeds import Feeds
+from payloom.operators.picks import top_per_key
+from payloom.plans.payments import Payments
 
 _STRATUM = ("month_start", "fraud_check_action")
 
 
-def draw_sample(reports: DataFrame, per_stratum: int = 25, seed: int = 0) -> DataFrame:
+def draw_sample(payments: Payments, per_stratum: int = 25, seed: int = 0) -> DataFrame:
     """Equally many payments per month and fraud check outcome, with weights to scale them up.
 
     The draw takes the lowest seeded hashes of the payment ids, so it depends on neither the order
     nor the layout of the feed.
     """
-    payments = current_payments(reports.withColumn("month_start", posting_month()), *_STRATUM)
+    pool = payments.rows.withColumn("month_start", posting_month()).select("src_txn_id", *_STRATUM)
     lot = F.xxhash64(F.lit(seed), "src_txn_id")
-    drawn = first_per_key(payments, _STRATUM, [lot, "src_txn_id"], per_stratum)
-    sizes = payments.groupBy(*_STRATUM).count()
+    drawn = top_per_key(pool, _STRATUM, lot, "src_txn_id", count=per_stratum)
+    # The window sees only a stratum's drawn payments and the one row with its size.
+    sizes = pool.groupBy(*_STRATUM).count()
     size = F.max("count").over(Window.partitionBy(*_STRATUM))
     return (
         drawn.unionByName(sizes, allowMissingColumns=True)
@@ -32,4 +32,4 @@ def draw_sample(reports: DataFrame, per_stratum: int = 25, seed: int = 0) -> Dat
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-five random payments for each month and outcome of the fraud check."""
-    return draw_sample(Feeds(spark, data_dir).reports)
+    return draw_sample(Payments.from_folder(spark, data_dir))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import posting_date
 from payloom.functions.money import is_finite
-from payloom.plans.payments import current_payments
+from payloom.plans.payments import Payments
 from payloom.sources.feeds import Feeds
-from payloom.sources.scratch import new_folder, write_new
+from payloom.sources.parquet import stored
+from payloom.sources.scratch import new_folder
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 HLL_PRECISION = 14
@@ -48,13 +49,12 @@ def payers_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(reports: DataFrame) -> DataFrame:
+def amount_quantiles(payments: Payments) -> DataFrame:
     """The median, 90th and 99th percentile of payment amounts per currency and type."""
     group = ("currency", "transaction_type")
     quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        current_payments(reports, *group, "amount")
-        .where(is_finite("amount"))
+        payments.rows.where(is_finite("amount"))
         .groupBy(*group)
         .agg(F.count("*").alias("payments"), quantiles.alias("q"))
         .selectExpr(*group, "payments", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
@@ -68,15 +68,16 @@ def dominant_values(rows: DataFrame, fields: Sequence[str], share: float = 0.005
     feeds frequent-item sketches, and only these are shuffled.
     """
     cut = 0.9 * share
-    cells = ", ".join(f"'{name}', {name}" for name in fields)
+    sketch = F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})")
+    merged_sketch = F.expr(f"approx_top_k_combine(top, {TRACKED_VALUES})")
     return (
-        rows.selectExpr(f"stack({len(fields)}, {cells}) AS (field, value)")
+        rows.unpivot([], list(fields), "field", "value")
         .where("value IS NOT NULL")
         .withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("field", "part")
-        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS top"))
+        .agg(F.count("*").alias("n"), sketch.alias("top"))
         .groupBy("field")
-        .agg(F.expr("sum(n) AS n"), F.expr(f"approx_top_k_combine(top, {TRACKED_VALUES}) AS top"))
+        .agg(F.sum("n").alias("n"), merged_sketch.alias("top"))
         .selectExpr("field", "n", f"inline(approx_top_k_estimate(top, {ceil(2 / cut)}))")
         .where(F.col("count") >= F.col("n") * cut)
         .selectExpr("field", "item AS value", "count AS estimated_rows")
@@ -89,12 +90,12 @@ def approx_distinct_payers(
     """Store the daily payer sketches and estimate monthly and overall payers from them alone."""
     sketches = daily_payer_sketches(Feeds(spark, data_dir).reports)
     path = f"{out_dir or new_folder(spark, 'payer-sketches')}/daily_payer_sketches"
-    return payers_from_sketches(write_new(sketches, path))
+    return payers_from_sketches(stored(sketches, path))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high amounts by currency and type, for setting thresholds."""
-    return amount_quantiles(Feeds(spark, data_dir).reports)
+    return amount_quantiles(Payments.from_folder(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

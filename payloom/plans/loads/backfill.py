@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import posting_date
 from payloom.operators.joins import narrowed_to
-from payloom.plans.payments import current_payments
+from payloom.plans.payments import latest_reports
 from payloom.sources.feeds import Feeds
 from payloom.sources.scratch import materialize, new_folder
 from payloom.sources.tables import StoredTable
@@ -26,12 +26,12 @@ def apply_reports(table: StoredTable, reports: DataFrame) -> None:
     A correction may move a payment to another date, so both the date it leaves and the date it
     joins are written. All other dates keep their files, and old news writes nothing at all.
     """
-    offered = current_payments(reports).withColumn("posting_date", posting_date())
+    offered = latest_reports(reports).withColumn("posting_date", posting_date())
     if not table.version:
         table.append(offered)
         return
 
-    held = narrowed_to(table.read(), reports, ["src_txn_id"]).selectExpr(
+    held = narrowed_to(table.read(), reports, "src_txn_id").selectExpr(
         "src_txn_id", "report_id AS held_id", "posting_date AS held_on"
     )
     news = materialize(

@@ -56,6 +56,7 @@ class DailyEnrichment:
             self.feeds.codes,
             processing_date=arrival,
             keep=["report_id"],
+            incremental=True,
         )
         complete = sorted(day.isoformat() for day in self.complete_days.union(days))
         self.target.replace(records, days, complete_days=complete)
@@ -66,6 +67,19 @@ class DailyEnrichment:
         return self.feeds.reports.where(span)
 
 
+def daily_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    first: date = date.min,
+    last: date = date.max,
+) -> DataFrame:
+    """Add the unfinished days of a range to the daily target, and return all of its records."""
+    job = DailyEnrichment(Feeds(spark, data_dir), f"{out_dir}/records")
+    job.run(first, last)
+    return job.target.read()
+
+
 def daily_enrichment_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -74,14 +88,10 @@ def daily_enrichment_restart(
     The first run ends halfway through the pending days. The second is given the whole range and
     finds out from the target what is left.
     """
-    feeds = Feeds(spark, data_dir)
-    path = f"{out_dir or new_folder(spark, 'daily-enrichment')}/records"
-    first_run = DailyEnrichment(feeds, path)
+    out_dir = out_dir or new_folder(spark, "daily-enrichment")
+    first_run = DailyEnrichment(Feeds(spark, data_dir), f"{out_dir}/records")
     days = first_run.pending_days()
     first_run.process(days[: len(days) // 2])
 
-    restarted = DailyEnrichment(feeds, path)
-    restarted.run()
-    return restarted.target.read().select(
-        "report_id", "processing_date", "card_number", "cust1_bank_name"
-    )
+    records = daily_enrichment(spark, data_dir, out_dir)
+    return records.select("report_id", "processing_date", "card_number", "cust1_bank_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.operators.joins import narrowed_to
-from payloom.operators.picks import greatest_per_key
+from payloom.operators.picks import first_per_key
 from payloom.sources.feeds import Feeds
 from payloom.sources.messages import POSITION, parse_messages
 from payloom.sources.schemas import MESSAGES, REPORT_BODY
@@ -15,7 +15,8 @@ _KEY = ["src_txn_id"]
 _USABLE = "id_is_text AND amount_is_number"
 
 # The greatest arrival wins; "report" sorts after "message".
-_RANK = "struct(arrived_at, origin, position)"
+_ORDER = ("arrived_at", "origin", "position")
+_RANK = f"struct({', '.join(_ORDER)})"
 
 
 class MergedPayments:
@@ -67,10 +68,10 @@ class MergedPayments:
 
     def _newer(self, arrivals: DataFrame) -> DataFrame:
         """Each payment's best arrival, if it beats the stored row."""
-        best = greatest_per_key(arrivals, _KEY, F.expr(_RANK))
+        best = first_per_key(arrivals, _KEY, *map(F.desc, _ORDER))
         if not self.payments.version:
             return best
-        held = narrowed_to(self.payments.read(), arrivals, _KEY).selectExpr(
+        held = narrowed_to(self.payments.read(), arrivals, "src_txn_id").selectExpr(
             *_KEY, f"{_RANK} AS held", "in_feed AS was_in_feed"
         )
         return (
@@ -84,7 +85,7 @@ class MergedPayments:
 def message_report_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each payment's latest state over both channels; ``in_feed`` is false if the feed missed it."""
+    """Each payment's latest state over both channels, and whether the report feed has it."""
     feeds = Feeds(spark, data_dir)
     merged = MergedPayments(spark, out_dir or new_folder(spark, "message-merge"))
     merged.merge_reports(feeds.reports)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from payloom.config import DEFAULT_PROCESSING_DATE
 from payloom.functions.accounts import is_well_formed
+from payloom.functions.columns import holds
 from payloom.functions.dates import parse_date, parse_utc_time
 from payloom.functions.keys import is_credit, is_debit
 from payloom.functions.money import RATE, is_finite, parse_number
 from payloom.functions.text import matches
 from payloom.plans.enrichment.codes import flatten_codes, in_force
 from payloom.sources.feeds import Feeds
-from payloom.sources.scratch import new_folder, write_new
+from payloom.sources.parquet import stored
+from payloom.sources.scratch import new_folder
 
 AGENT_CODE = "CA[0-9]{6}"
 
@@ -75,17 +77,16 @@ def ledger_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ref_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code table as delivered, with its two nested fields laid flat."""
-    return Feeds(spark, data_dir).codes.select("*", "source_json.*", "target_json.*").drop(
-        "source_json", "target_json"
-    )
+    codes = Feeds(spark, data_dir).codes
+    return codes.select("*", "source_json.*", "target_json.*").drop("source_json", "target_json")
 
 
 def report_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store good reports in ``staging`` and bad ones in ``quarantine``; return every verdict."""
     checked = with_faults(Feeds(spark, data_dir).reports)
     out_dir = out_dir or new_folder(spark, "report-load")
-    staged = write_new(checked.where("faults = ''").drop("faults"), f"{out_dir}/staging")
-    refused = write_new(checked.where("faults <> ''"), f"{out_dir}/quarantine")
+    staged = stored(checked.where("faults = ''").drop("faults"), f"{out_dir}/staging")
+    refused = stored(checked.where("faults <> ''"), f"{out_dir}/quarantine")
     return staged.selectExpr("report_id", "true AS accepted", "'' AS faults").union(
         refused.selectExpr("report_id", "false AS accepted", "faults")
     )
@@ -94,8 +95,8 @@ def report_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def ledger_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the typed ledger and return its ids, typed values and counts of unreadable ones."""
     typed = type_ledger(Feeds(spark, data_dir).ledger)
-    stored = write_new(typed, f"{out_dir or new_folder(spark, 'ledger-load')}/typed_ledger")
-    return stored.select("txn_id", "source_transaction_id", *LEDGER_PARSERS, "unreadable")
+    loaded = stored(typed, f"{out_dir or new_folder(spark, 'ledger-load')}/typed_ledger")
+    return loaded.select("txn_id", "source_transaction_id", *LEDGER_PARSERS, "unreadable")
 
 
 def ref_feed_load(
@@ -106,5 +107,5 @@ def ref_feed_load(
 ) -> DataFrame:
     """Store and return the flat code table, marking the rows in force on the processing date."""
     flat = flatten_codes(Feeds(spark, data_dir).codes)
-    marked = flat.withColumn("in_force", F.coalesce(in_force(F.lit(day)), F.lit(False)))
-    return write_new(marked, f"{out_dir or new_folder(spark, 'code-load')}/flat_codes")
+    marked = flat.withColumn("in_force", holds(in_force(F.lit(day))))
+    return stored(marked, f"{out_dir or new_folder(spark, 'code-load')}/flat_codes")

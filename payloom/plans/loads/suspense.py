@@ -17,7 +17,7 @@ from payloom.sources.tables import KeyedTable
 
 
 def _with_clearing_date(waiting: DataFrame, ledger: DataFrame) -> DataFrame:
-    bookings = narrowed_to(keyed_bookings(ledger, ["processing_date"]), waiting, ON_MATCH_KEY)
+    bookings = narrowed_to(keyed_bookings(ledger, ["processing_date"]), waiting, "match_key")
     first = bookings.groupBy(*ON_MATCH_KEY).agg(F.min("l_processing_date").alias("cleared_on"))
     hot = hot_keys(waiting, *ON_MATCH_KEY)
     return salted_join(waiting, first, ON_MATCH_KEY, "left", hot_left=hot)

@@ -9,11 +9,11 @@ from payloom.config import DEFAULT_PROCESSING_DATE
 from payloom.functions.dates import utc_midnight
 from payloom.functions.keys import record_id
 from payloom.operators.joins import salted_join
-from payloom.operators.picks import greatest_per_key
+from payloom.operators.picks import first_per_key
 from payloom.operators.skew import hot_keys
 from payloom.plans.enrichment.codes import match_one_code
 from payloom.plans.enrichment.ledger import hot_report_keys, match_first_booking
-from payloom.plans.enrichment.rules import LEDGER_INPUTS, UNUSED_REPORT_FIELDS, record_fields
+from payloom.plans.enrichment.rules import LEDGER_INPUTS, record_fields
 from payloom.sources.feeds import Feeds
 from payloom.sources.schemas import LEDGER
 from payloom.sources.scratch import new_folder
@@ -30,7 +30,7 @@ def ledger_records(
     It comes from the id's latest report, its earliest booking and one of its code rows.
     """
     named = reports.withColumn("_id", record_id()).where("_id IS NOT NULL")
-    latest = greatest_per_key(named.drop(*UNUSED_REPORT_FIELDS), ["_id"], "report_id")
+    latest = first_per_key(named, ["_id"], F.desc("report_id"))
     booked = match_first_booking(latest, ledger, LEDGER_INPUTS, hot_report_keys(reports))
     return (
         match_one_code(booked, codes, processing_date)
@@ -48,7 +48,8 @@ def merge_reports(
     If the target is divided by a date, only the dates that lose a row are rewritten.
     """
     before = target.read()
-    ids, hot = reports.select(record_id().alias("txn_id")).dropna().distinct(), hot_keys(before, *_ON_ID)
+    ids = reports.select(record_id().alias("txn_id")).dropna().distinct()
+    hot = hot_keys(before, *_ON_ID)
     dates = target.dates_of(salted_join(before, ids, _ON_ID, "semi", hot_left=hot))
     kept = salted_join(target.read(dates), ids, _ON_ID, "anti", hot_left=hot)
     target.replace(ledger_records(reports, ledger, codes, day).unionByName(kept), dates)
@@ -76,7 +77,8 @@ def ledger_upsert(
 
     actions = merge_reports(ledger, feeds.reports, feeds.ledger, feeds.codes, day)
     merged = ledger.read()
-    return salted_join(merged, actions, _ON_ID, "left", hot_left=hot_keys(merged, *_ON_ID)).selectExpr(
+    hot = hot_keys(merged, *_ON_ID)
+    return salted_join(merged, actions, _ON_ID, "left", hot_left=hot).selectExpr(
         "txn_id",
         "coalesce(action, 'kept') AS action",
         "txn_status_code",

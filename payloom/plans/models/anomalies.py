@@ -5,17 +5,18 @@ negative logarithm of that chance. The less a payer has paid, the more its peers
 for its own. Peers are payers that pay about as often, within a factor of two.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.config import HOME_CURRENCY
+from payloom.functions.columns import holds
 from payloom.functions.dates import is_night
 from payloom.functions.keys import match_key
-from payloom.functions.money import to_cents
+from payloom.functions.money import TOO_LARGE, to_cents
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
 from payloom.plans.enrichment.ledger import ON_MATCH_KEY
-from payloom.plans.payments import current_payments
+from payloom.plans.payments import Payments
 from payloom.sources.feeds import Feeds
 from payloom.sources.scratch import materialize
 
@@ -25,43 +26,43 @@ PEER_WEIGHT = 5
 # Keeps a payer with one fixed amount from making every cent of difference an anomaly.
 MIN_VARIANCE = 0.05
 
-# Amounts too large for cents count as this much.
-_LARGEST = 1e16
-
+# What is averaged per payer and per peer group. Size is the logarithm of the amount.
 _HABITS = ("size", "size_squared", "not_positive", "at_night", "foreign", "one_off_payee")
 
 
-def _expected(habit: str) -> str:
+def _expected(habit: str) -> Column:
     """The habit's mean over the payer's other payments, blended with the peers' mean."""
-    others = f"coalesce(own_{habit} - {habit}, 0)"
-    return f"({others} + {PEER_WEIGHT} * peer_{habit}) / (coalesce(payments - 1, 0) + {PEER_WEIGHT})"
+    others_sum = F.coalesce(F.col(f"own_{habit}") - F.col(habit), F.lit(0))
+    others = F.coalesce(F.col("payments") - 1, F.lit(0))
+    return (others_sum + PEER_WEIGHT * F.col(f"peer_{habit}")) / (others + PEER_WEIGHT)
 
 
-def _amount_surprise(mean: str, mean_square: str) -> str:
+def _amount_surprise(mean: Column, mean_square: Column) -> Column:
     """Surprise under a t distribution with four degrees of freedom, as amounts have heavy tails."""
-    variance = f"greatest({mean_square} - pow({mean}, 2), {MIN_VARIANCE})"
-    return f"2.5 * log1p(pow(size - {mean}, 2) / {variance} / 4)"
+    variance = F.greatest(mean_square - mean**2, F.lit(MIN_VARIANCE))
+    return 2.5 * F.log1p((F.col("size") - mean) ** 2 / variance / 4)
 
 
-def _event_surprise(habit: str) -> str:
-    return f"if({habit} = 1, greatest(-ln({_expected(habit)}), 0), 0)"
+def _event_surprise(habit: str) -> Column:
+    return F.when(F.col(habit) == 1, F.greatest(-F.ln(_expected(habit)), F.lit(0.0))).otherwise(0.0)
 
 
-_SURPRISES = {
-    "amount_for_payer": _amount_surprise(_expected("size"), _expected("size_squared")),
-    "amount_for_peers": _amount_surprise("peer_size", "peer_size_squared"),
-    "sign": _event_surprise("not_positive"),
-    "night": _event_surprise("at_night"),
-    "currency": _event_surprise("foreign"),
-    "payee": _event_surprise("one_off_payee"),
-    "device": "coalesce(device_rarity, 0)",
-}
+def _surprises() -> dict[str, Column]:
+    return {
+        "amount_for_payer": _amount_surprise(_expected("size"), _expected("size_squared")),
+        "amount_for_peers": _amount_surprise(F.col("peer_size"), F.col("peer_size_squared")),
+        "sign": _event_surprise("not_positive"),
+        "night": _event_surprise("at_night"),
+        "currency": _event_surprise("foreign"),
+        "payee": _event_surprise("one_off_payee"),
+        "device": F.coalesce("device_rarity", F.lit(0.0)),
+    }
 
 
 def device_rarities(ledger: DataFrame) -> DataFrame:
     """Per match key, how much rarer its booking's address and device are than the user's usual."""
-    device = ("user_id", "ip_address", "user_device_type")
-    uses = ledger.selectExpr(*device, "source_transaction_id AS match_key").dropna(subset=list(device))
+    device = ["user_id", "ip_address", "user_device_type"]
+    uses = ledger.selectExpr(*device, "source_transaction_id AS match_key").dropna(subset=device)
     counts = uses.groupBy(*device).count()
     usual = counts.groupBy("user_id").agg(F.max("count").alias("usual"))
     rated = salted_join(counts, usual, ["user_id"], hot_left=hot_keys(uses, "user_id"))
@@ -72,65 +73,70 @@ def device_rarities(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _observed(reports: DataFrame) -> DataFrame:
+def _observed(payments: Payments) -> DataFrame:
     """Each payment with its value of every habit."""
     pair = ("debtor_id", "creditor_id")
-    cents = to_cents("amount")
-    described = reports.select(
-        "src_txn_id",
-        "report_id",
-        *pair,
-        match_key(),
-        cents.alias("amount"),
-        F.log1p(F.coalesce(F.abs(cents), F.lit(_LARGEST))).alias("size"),
-        F.expr("int(amount <= 0) AS not_positive"),
-        is_night().cast("int").alias("at_night"),
-        F.expr(f"coalesce(int(currency <> '{HOME_CURRENCY}'), 0) AS foreign"),
+    described = materialize(
+        payments.rows.select(
+            "src_txn_id",
+            *pair,
+            match_key(),
+            to_cents("amount").alias("amount"),
+            F.log1p(F.least(F.abs("amount"), F.lit(TOO_LARGE))).alias("size"),
+            (F.col("amount") <= 0).cast("int").alias("not_positive"),
+            is_night().cast("int").alias("at_night"),
+            holds(F.col("currency") != HOME_CURRENCY).cast("int").alias("foreign"),
+        )
     )
-    payments = materialize(current_payments(described))
-    regular = payments.groupBy(*pair).count().where("count > 1")
-    paired = salted_join(payments, regular, pair, "left", hot_left=hot_keys(payments, *pair))
+    regular = described.groupBy(*pair).count().where("count > 1")
+    paired = salted_join(described, regular, pair, "left", hot_left=hot_keys(described, *pair))
     return paired.selectExpr(
-        *payments.columns,
+        *described.columns,
         "size * size AS size_squared",
         "int(count IS NULL AND debtor_id IS NOT NULL AND creditor_id IS NOT NULL) AS one_off_payee",
     )
 
 
-def score_anomalies(reports: DataFrame, ledger: DataFrame) -> DataFrame:
+def score_anomalies(payments: Payments, ledger: DataFrame) -> DataFrame:
     """One row per payment with the surprise of each aspect, their sum and the largest's name.
 
     Payments of unknown payers are held against payers with a single payment.
     """
-    payments = materialize(_observed(reports))
-    peer_group = "int(log2(coalesce(payments, 1))) AS peer_group"
-    own = payments.groupBy("debtor_id").agg(
+    observed = materialize(_observed(payments))
+    peer_group = F.floor(F.log2(F.coalesce("payments", F.lit(1)))).cast("int").alias("peer_group")
+    own = observed.groupBy("debtor_id").agg(
         F.count("*").alias("rows"),
-        F.expr("nullif(count(debtor_id), 0) AS payments"),
+        F.nullif(F.count("debtor_id"), F.lit(0)).alias("payments"),
         *(F.sum(habit).alias(f"own_{habit}") for habit in _HABITS),
     )
-    # One row per power of two, 64 at most.
-    peers = own.groupBy(F.expr(peer_group)).agg(
-        *(F.expr(f"sum(own_{habit}) / sum(rows) AS peer_{habit}") for habit in _HABITS)
+    # One row per power of two, so 64 at most.
+    peers = own.groupBy(peer_group).agg(
+        *((F.sum(f"own_{habit}") / F.sum("rows")).alias(f"peer_{habit}") for habit in _HABITS)
     )
 
-    hot = hot_keys(payments, *ON_MATCH_KEY)
-    rows = salted_join(payments, device_rarities(ledger), ON_MATCH_KEY, "left", hot_left=hot)
-    rows = salted_join(rows, own, ["debtor_id"], "left", hot_left=hot_keys(payments, "debtor_id"))
-    subject = ("src_txn_id", "debtor_id", "amount", "peer_group")
-    parts = [f"{name}_surprise" for name in _SURPRISES]
-    ranked = ", ".join(f"struct({name}_surprise AS size, '{name}' AS name)" for name in _SURPRISES)
-    return (
-        rows.selectExpr("*", peer_group)
-        .join(F.broadcast(peers), "peer_group")
-        .selectExpr(*subject, *(f"{sql} AS {name}_surprise" for name, sql in _SURPRISES.items()))
-        .selectExpr(
-            *subject, f"{' + '.join(parts)} AS score", f"greatest({ranked}).name AS main_reason", *parts
-        )
+    hot = hot_keys(observed, *ON_MATCH_KEY)
+    rows = salted_join(observed, device_rarities(ledger), ON_MATCH_KEY, "left", hot_left=hot)
+    rows = salted_join(rows, own, ["debtor_id"], "left", hot_left=hot_keys(observed, "debtor_id"))
+    rows = rows.select("*", peer_group).join(F.broadcast(peers), "peer_group")
+
+    surprises = _surprises()
+    parts = {aspect: f"{aspect}_surprise" for aspect in surprises}
+    ranked = (
+        F.struct(F.col(part).alias("surprise"), F.lit(aspect).alias("aspect"))
+        for aspect, part in parts.items()
+    )
+    return rows.withColumns({parts[aspect]: value for aspect, value in surprises.items()}).select(
+        "src_txn_id",
+        "debtor_id",
+        "amount",
+        "peer_group",
+        sum(map(F.col, parts.values())).alias("score"),
+        F.greatest(*ranked)["aspect"].alias("main_reason"),
+        *parts.values(),
     )
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is for its payer and the payer's peers, and why."""
     feeds = Feeds(spark, data_dir)
-    return score_anomalies(feeds.reports, feeds.ledger)
+    return score_anomalies(Payments.from_reports(feeds.reports), feeds.ledger)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import DAY, posting_date
-from payloom.plans.payments import current_payments
-from payloom.sources.feeds import Feeds
+from payloom.plans.payments import Payments
 from payloom.sources.scratch import materialize
 
 DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY = date(2024, 3, 1), date(2024, 6, 16)
@@ -17,7 +16,7 @@ _AGENT = "instructing_agent_fi"
 
 
 def forecast_volumes(
-    reports: DataFrame, first: date, last: date, horizon: int = 14, half_life_days: float = 21
+    payments: Payments, first: date, last: date, horizon: int = 14, half_life_days: float = 21
 ) -> DataFrame:
     """Forecast and actual payments per agent for the ``horizon`` days after ``last``.
 
@@ -27,7 +26,7 @@ def forecast_volumes(
     """
     day = F.col("posting_date")
     daily = materialize(
-        current_payments(reports.withColumn("posting_date", posting_date()), _AGENT, "posting_date")
+        payments.rows.withColumn("posting_date", posting_date())
         .where(F.isnotnull(_AGENT) & day.between(first, last + horizon * DAY))
         .groupBy(_AGENT, "posting_date")
         .agg(F.count("*").alias("actual"))
@@ -36,6 +35,7 @@ def forecast_volumes(
     history = daily.where(day <= last)
     weighted = F.sum(F.col("actual") * F.pow(decay, F.datediff(F.lit(last), day))).alias("weighted")
 
+    # Seven rows at most: all agents' traffic by weekday, to be divided by the weight of those days.
     traffic = dict(history.groupBy(F.weekday(day)).agg(weighted).collect())
     exposure = Counter()
     for age in range((last - first).days + 1):
@@ -61,7 +61,10 @@ def forecast_volumes(
 
 
 def daily_volume_forecast(
-    spark: SparkSession, data_dir: str, first: date = DEFAULT_FIRST_DAY, last: date = DEFAULT_LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: date = DEFAULT_FIRST_DAY,
+    last: date = DEFAULT_LAST_DAY,
 ) -> DataFrame:
     """Two weeks of expected and actual daily payments for each sending bank."""
-    return forecast_volumes(Feeds(spark, data_dir).reports, first, last)
+    return forecast_volumes(Payments.from_folder(spark, data_dir), first, last)

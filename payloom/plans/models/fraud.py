@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.config import ALLOWED, BLOCKED, HELD, HOME_CURRENCY
+from payloom.functions.columns import holds
 from payloom.functions.dates import is_night
 from payloom.functions.money import to_cents
-from payloom.plans.payments import current_payments
-from payloom.sources.feeds import Feeds
+from payloom.plans.payments import ACCEPTED_AT, Payments
 from payloom.sources.scratch import materialize, new_folder
 
 DEFAULT_TRAINING_END = datetime(2024, 6, 1, 5, tzinfo=UTC)
@@ -20,7 +20,7 @@ DEFAULT_TRAINING_END = datetime(2024, 6, 1, 5, tzinfo=UTC)
 _FEATURES = ["size", "size_over_1000", "odd_amount", "at_night", "foreign", "kind"]
 
 
-def describe_payments(reports: DataFrame) -> DataFrame:
+def describe_payments(payments: Payments) -> DataFrame:
     """Each payment's time, ``label`` and features. None is null, and none tells the outcome.
 
     The features take few distinct values, so that any amount of history folds into a small table
@@ -28,16 +28,15 @@ def describe_payments(reports: DataFrame) -> DataFrame:
     """
     action, cents = F.col("fraud_check_action"), to_cents("amount")
     size = F.round(F.log10(F.greatest(F.abs(cents), F.lit(1))) * 20) / 20
-    fields = ("acceptance_date_time", "fraud_check_action", "amount", "currency", "transaction_type")
-    return current_payments(reports, *fields).select(
+    return payments.rows.select(
         "src_txn_id",
-        "acceptance_date_time",
+        ACCEPTED_AT,
         F.when(action.isin(HELD, BLOCKED), 1).when(action == ALLOWED, 0).alias("label"),
         size.alias("size"),
         F.greatest(size - 3, F.lit(0.0)).alias("size_over_1000"),
         F.coalesce(cents <= 0, F.lit(True)).cast("double").alias("odd_amount"),
         is_night().cast("double").alias("at_night"),
-        F.expr(f"double(coalesce(currency NOT RLIKE '(?i)^ *{HOME_CURRENCY} *$', false)) AS foreign"),
+        holds(F.upper(F.trim("currency")) != HOME_CURRENCY).cast("double").alias("foreign"),
         F.coalesce("transaction_type", F.lit("")).alias("kind"),
     )
 
@@ -71,9 +70,9 @@ def fraud_action_model(
     training_end: datetime = DEFAULT_TRAINING_END,
 ) -> DataFrame:
     """Fit and save a model on the payments before a cut-off; score the later ones with it."""
-    described = describe_payments(Feeds(spark, data_dir).reports)
+    described = describe_payments(Payments.from_folder(spark, data_dir))
     path = f"{out_dir or new_folder(spark, 'fraud-model')}/model"
-    accepted = F.col("acceptance_date_time")
+    accepted = F.col(ACCEPTED_AT)
     fit_model(described.where(accepted < training_end)).save(path)
     saved = LogisticRegressionModel.load(path)
     return score_payments(described.where(accepted >= training_end), saved)

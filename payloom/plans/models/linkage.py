@@ -17,8 +17,8 @@ from payloom.functions.keys import match_key
 from payloom.functions.money import parse_number, to_cents
 from payloom.functions.text import strip_zeros
 from payloom.operators.joins import salted_join
-from payloom.operators.ordered import nearest
 from payloom.operators.skew import hot_keys
+from payloom.operators.timeline import nearest
 from payloom.plans.enrichment.ledger import ON_MATCH_KEY, hot_report_keys, keyed_bookings
 from payloom.sources.feeds import Feeds
 from payloom.sources.scratch import materialize
@@ -101,7 +101,7 @@ def link_rates(counts: DataFrame) -> DataFrame:
     ``counts`` tells how many past candidates were ``seen`` and how many truly ``linked``. A rare
     combination leans on the coarser ones that it refines, and these lean towards no link.
     """
-    cells = counts.groupBy(*_EVIDENCE).agg(*(F.sum(name).alias(name) for name in ("seen", "linked")))
+    cells = counts.groupBy(*_EVIDENCE).sum("seen", "linked").toDF(*_EVIDENCE, "seen", "linked")
     score = F.lit(0.0)
     for depth in range(len(_AGREEMENT), len(_EVIDENCE) + 1):
         alike = Window.partitionBy(*_EVIDENCE[:depth])

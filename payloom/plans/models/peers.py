@@ -5,8 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.plans.payments import valued_payments
-from payloom.sources.feeds import Feeds
+from payloom.plans.payments import Payments
 from payloom.sources.scratch import materialize
 
 _AXES = ("ln(payments)", "ln(mean_amount)", "ln(payees + 1)")
@@ -15,10 +14,10 @@ _AXES = ("ln(payments)", "ln(mean_amount)", "ln(payees + 1)")
 _MIN_SPREAD = 1e-9
 
 
-def payer_profiles(reports: DataFrame) -> DataFrame:
+def payer_profiles(payments: Payments) -> DataFrame:
     """How often, how much and to how many payees each payer pays."""
     return (
-        valued_payments(reports, "debtor_id", optional=("creditor_id",))
+        payments.valued("debtor_id", optional=["creditor_id"])
         .groupBy("debtor_id")
         .agg(
             F.expr("count(*) AS payments"),
@@ -31,19 +30,19 @@ def payer_profiles(reports: DataFrame) -> DataFrame:
 def assign_peer_groups(profiles: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:
     """Add ``peer_group`` by k-means on the standardised logarithms of the profile."""
     profiles = materialize(profiles)
-    moments = profiles.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)).first()
+    moments = profiles.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES))
     coordinates = [
         (F.expr(axis) - mean) / spread
-        for axis, (mean, spread) in zip(_AXES, moments)
+        for axis, (mean, spread) in zip(_AXES, moments.first())
         if spread and spread > _MIN_SPREAD
     ]
     if not coordinates:
         return profiles.withColumn("peer_group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, predictionCol="peer_group").fit(points)
-    return model.transform(points).drop("features")
+    learner = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, predictionCol="peer_group")
+    return learner.fit(points).transform(points).drop("features")
 
 
 def payer_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payer's profile and one of six peer groups."""
-    return assign_peer_groups(payer_profiles(Feeds(spark, data_dir).reports))
+    return assign_peer_groups(payer_profiles(Payments.from_folder(spark, data_dir)))

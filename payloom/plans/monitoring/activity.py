@@ -9,21 +9,24 @@ from payloom.functions.dates import posting_date, posting_month
 from payloom.functions.keys import is_credit, is_debit
 from payloom.functions.money import TOTAL, total
 from payloom.operators.joins import salted_join
-from payloom.operators.picks import first_per_key
+from payloom.operators.picks import top_per_key
 from payloom.operators.skew import hot_keys
-from payloom.plans.payments import valued_payments
+from payloom.plans.payments import ACCEPTED_AT, Payments
 from payloom.sources.feeds import Feeds
-from payloom.sources.scratch import new_folder, write_new
+from payloom.sources.parquet import stored
+from payloom.sources.scratch import new_folder
 
-_TIME = "acceptance_date_time"
 
+def daily_flows(payments: Payments) -> DataFrame:
+    """What each proper account sent and received per active day, and in the 30 days up to it.
 
-def daily_flows(reports: DataFrame) -> DataFrame:
-    """What each proper account sent and received per active day, and in the 30 days up to it."""
-    sides = valued_payments(reports, _TIME, optional=("debtor_account", "creditor_account")).select(
+    The window runs over daily sums, so the busiest account gives it one row per calendar day.
+    """
+    accounts = ("debtor_account", "creditor_account")
+    sides = payments.valued(ACCEPTED_AT, optional=accounts).select(
         posting_date().alias("posting_date"),
         "amount",
-        F.posexplode(F.array("debtor_account", "creditor_account")).alias("side", "account"),
+        F.posexplode(F.array(*accounts)).alias("side", "account"),
     )
     sends = F.col("side") == 0
     month = Window.partitionBy("account").orderBy(F.unix_date("posting_date")).rangeBetween(-29, 0)
@@ -45,13 +48,13 @@ def daily_flows(reports: DataFrame) -> DataFrame:
     )
 
 
-def monthly_activity(reports: DataFrame, parties: DataFrame) -> DataFrame:
+def monthly_activity(payments: Payments, parties: DataFrame) -> DataFrame:
     """Each customer's payments per month, over all accounts that the customer holds or shares.
 
     Payments are summed per account first, so an account's holders multiply months, not payments.
     """
     by_account = (
-        valued_payments(reports, "account_key", _TIME, optional=("cr_dr_ind",))
+        payments.valued("account_key", ACCEPTED_AT, optional=["cr_dr_ind"])
         .groupBy("account_key", posting_month().alias("month_start"))
         .agg(
             F.count("*").alias("payments"),
@@ -75,12 +78,12 @@ def monthly_activity(reports: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
-def net_positions(reports: DataFrame) -> DataFrame:
+def net_positions(payments: Payments) -> DataFrame:
     """Settled amounts each way between two banks, and their net, per posting date and currency."""
     payer, payee = "instructing_agent_fi", "instructed_agent_fi"
     from_a = F.col(payer) < F.col(payee)
     return (
-        valued_payments(reports, payer, payee, "currency", "payment_status", _TIME)
+        payments.valued(payer, payee, "currency", "payment_status", ACCEPTED_AT)
         .where((F.col("payment_status") == SETTLED) & (F.col(payer) != F.col(payee)))
         .groupBy(
             posting_date().alias("posting_date"),
@@ -97,15 +100,14 @@ def net_positions(reports: DataFrame) -> DataFrame:
     )
 
 
-def largest_payees(reports: DataFrame, places: int = 3) -> DataFrame:
+def largest_payees(payments: Payments, places: int = 3) -> DataFrame:
     """Each payer's largest payees by amount, with their share of all that the payer sent."""
-    pairs = (
-        valued_payments(reports, "debtor_id", "creditor_id")
-        .groupBy("debtor_id", "creditor_id")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("total_amount"))
+    valued = payments.valued("debtor_id", "creditor_id")
+    outflows = valued.groupBy("debtor_id").agg(F.sum("amount").alias("outflow"))
+    pairs = valued.groupBy("debtor_id", "creditor_id").agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("total_amount")
     )
-    outflows = pairs.groupBy("debtor_id").agg(F.sum("total_amount").alias("outflow"))
-    largest = first_per_key(pairs, ["debtor_id"], [F.desc("total_amount"), "creditor_id"], places)
+    largest = top_per_key(pairs, ["debtor_id"], F.desc("total_amount"), "creditor_id", count=places)
     return largest.join(outflows, "debtor_id").selectExpr(
         "debtor_id",
         "place",
@@ -116,23 +118,25 @@ def largest_payees(reports: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
-def account_daily_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def account_daily_flows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store and return the daily flows of every account."""
-    flows = daily_flows(Feeds(spark, data_dir).reports)
-    return write_new(flows, f"{out_dir or new_folder(spark, 'daily-flows')}/daily_flows")
+    flows = daily_flows(Payments.from_folder(spark, data_dir))
+    return stored(flows, f"{out_dir or new_folder(spark, 'daily-flows')}/daily_flows")
 
 
 def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures per customer, for periodic review."""
     feeds = Feeds(spark, data_dir)
-    return monthly_activity(feeds.reports, feeds.parties)
+    return monthly_activity(Payments.from_reports(feeds.reports), feeds.parties)
 
 
 def interbank_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pair of banks owes each other per day."""
-    return net_positions(Feeds(spark, data_dir).reports)
+    return net_positions(Payments.from_folder(spark, data_dir))
 
 
 def top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest payees of every payer."""
-    return largest_payees(Feeds(spark, data_dir).reports)
+    return largest_payees(Payments.from_folder(spark, data_dir))

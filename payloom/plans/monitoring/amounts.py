@@ -10,27 +10,25 @@ from payloom.config import REPORTING_LIMIT
 from payloom.functions.dates import DAY, TICK, posting_date
 from payloom.functions.money import TOTAL, total
 from payloom.operators.joins import salted_join
-from payloom.operators.ordered import sessionize, trailing_totals
 from payloom.operators.skew import hot_keys
-from payloom.plans.payments import account_transfers, valued_payments
-from payloom.sources.feeds import Feeds
-
-_TIME = "acceptance_date_time"
+from payloom.operators.timeline import sessionize, trailing_totals
+from payloom.plans.payments import ACCEPTED_AT, Payments
+from payloom.sources.scratch import materialize
 
 
 def large_transfers(
-    reports: DataFrame, limit: int = REPORTING_LIMIT, span: timedelta = DAY
+    payments: Payments, limit: int = REPORTING_LIMIT, span: timedelta = DAY
 ) -> DataFrame:
     """Payments with which a payer's total over less than ``span`` reaches the limit."""
-    payments = valued_payments(reports, "debtor_id", _TIME)
-    ages, hot = (timedelta(), span - TICK), hot_keys(reports, "debtor_id")
+    sent = payments.valued("debtor_id", ACCEPTED_AT)
+    ages = (timedelta(), span - TICK)
     return (
-        trailing_totals(payments, payments, "debtor_id", _TIME, ages, hot)
+        trailing_totals(sent, sent, "debtor_id", ACCEPTED_AT, ages, payments.hot("debtor_id"))
         .where(F.col("recent_amount") >= limit)
         .selectExpr(
             "src_txn_id",
             "debtor_id",
-            _TIME,
+            ACCEPTED_AT,
             "recent_events AS window_payments",
             "recent_amount AS window_amount",
         )
@@ -38,21 +36,21 @@ def large_transfers(
 
 
 def structured_series(
-    reports: DataFrame,
+    payments: Payments,
     floor: int = 9_000,
     limit: int = REPORTING_LIMIT,
     gap: timedelta = timedelta(hours=72),
     min_payments: int = 3,
 ) -> DataFrame:
     """Series of a payer's payments just under the limit, each within ``gap`` of the one before."""
-    payments = valued_payments(reports, "debtor_id", _TIME, optional=("creditor_id",))
-    just_under = (F.col("amount") >= floor) & (F.col("amount") < limit)
-    hot = hot_keys(reports.where(just_under), "debtor_id")
+    is_just_under = (F.col("amount") >= floor) & (F.col("amount") < limit)
+    sent = payments.valued("debtor_id", ACCEPTED_AT, optional=["creditor_id"]).where(is_just_under)
+    hot = hot_keys(payments.source.where(is_just_under), "debtor_id")
     return (
-        sessionize(payments.where(just_under), "debtor_id", _TIME, gap, hot)
+        sessionize(materialize(sent) if hot else sent, "debtor_id", ACCEPTED_AT, gap, hot)
         .groupBy("debtor_id", "started_at")
         .agg(
-            F.max(_TIME).alias("ended_at"),
+            F.max(ACCEPTED_AT).alias("ended_at"),
             F.count("*").alias("payments"),
             total("amount").alias("total_amount"),
             F.count_distinct("creditor_id").alias("payees"),
@@ -62,19 +60,19 @@ def structured_series(
 
 
 def passed_on(
-    reports: DataFrame,
+    payments: Payments,
     min_amount: int = 1_000,
     min_share: Decimal = Decimal("0.8"),
     span: timedelta = DAY,
 ) -> DataFrame:
-    """Payments of most, but not more than all, of what the account received in the last ``span``."""
-    transfers = account_transfers(reports)
+    """Payments of most, but no more than all, of what the account received in the last ``span``."""
+    transfers = payments.between_accounts()
     outgoing = transfers.where(F.col("amount") >= min_amount).drop("creditor_account")
-    incoming = transfers.selectExpr("creditor_account AS debtor_account", _TIME, "amount")
-    hot = hot_keys(reports, "debtor_account") | hot_keys(reports, "creditor_account")
+    incoming = transfers.selectExpr("creditor_account AS debtor_account", ACCEPTED_AT, "amount")
+    hot = payments.hot("debtor_account") | payments.hot("creditor_account")
     received = F.col("recent_amount")
     return (
-        trailing_totals(outgoing, incoming, "debtor_account", _TIME, (TICK, span), hot)
+        trailing_totals(outgoing, incoming, "debtor_account", ACCEPTED_AT, (TICK, span), hot)
         .where(F.col("amount").between(received * min_share, received))
         .selectExpr(
             "src_txn_id",
@@ -87,7 +85,7 @@ def passed_on(
 
 
 def spikes(
-    reports: DataFrame, factor: int = 5, history_days: int = 90, min_history: int = 5
+    payments: Payments, factor: int = 5, history_days: int = 90, min_history: int = 5
 ) -> DataFrame:
     """Payments of at least ``factor`` times the payer's mean over the preceding posting dates.
 
@@ -95,25 +93,29 @@ def spikes(
     spike are joined back to their payments.
     """
     day = ("debtor_id", "posting_date")
-    payments = valued_payments(reports, "debtor_id", _TIME).withColumn("posting_date", posting_date())
+    sent = payments.valued("debtor_id", ACCEPTED_AT).withColumn("posting_date", posting_date())
     before = Window.partitionBy("debtor_id").orderBy(F.unix_date("posting_date"))
     before = before.rangeBetween(-history_days, -1)
     is_spike = F.col("amount") * F.col("history_payments") >= F.col("history_amount") * factor
     spiking_days = (
-        payments.groupBy(*day)
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("sent"), F.max("amount").alias("amount"))
+        sent.groupBy(*day)
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("amount").alias("total"),
+            F.max("amount").alias("amount"),
+        )
         .select(
             *day,
             "amount",
-            F.sum("n").over(before).alias("history_payments"),
-            F.sum("sent").over(before).cast(TOTAL).alias("history_amount"),
+            F.sum("payments").over(before).alias("history_payments"),
+            F.sum("total").over(before).cast(TOTAL).alias("history_amount"),
         )
         .where((F.col("history_payments") >= min_history) & is_spike)
         .drop("amount")
     )
-    hot = hot_keys(reports, "debtor_id", posting_date().alias("posting_date"))
+    hot = payments.hot("debtor_id", posting_date().alias("posting_date"))
     return (
-        salted_join(payments, spiking_days, day, hot_left=hot)
+        salted_join(sent, spiking_days, day, hot_left=hot)
         .where(is_spike)
         .select("src_txn_id", *day, "amount", "history_payments", "history_amount")
     )
@@ -121,19 +123,19 @@ def spikes(
 
 def large_transfers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that bring a payer to the reporting limit within 24 hours."""
-    return large_transfers(Feeds(spark, data_dir).reports)
+    return large_transfers(Payments.from_folder(spark, data_dir))
 
 
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per series of three or more payments that stay just under the reporting limit."""
-    return structured_series(Feeds(spark, data_dir).reports)
+    return structured_series(Payments.from_folder(spark, data_dir))
 
 
 def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that forward 80% to 100% of their account's inflow of the last 24 hours."""
-    return passed_on(Feeds(spark, data_dir).reports)
+    return passed_on(Payments.from_folder(spark, data_dir))
 
 
 def amount_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of five times their payer's 90-day mean or more."""
-    return spikes(Feeds(spark, data_dir).reports)
+    return spikes(Payments.from_folder(spark, data_dir))

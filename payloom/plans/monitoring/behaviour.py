@@ -12,27 +12,25 @@ from payloom.functions.dates import (
     micros,
     micros_between,
     posting_date,
+    posting_week,
     seconds_between,
     shifted,
 )
 from payloom.functions.money import to_cents, total
-from payloom.operators.ordered import in_sequence, running
 from payloom.operators.skew import hot_keys
-from payloom.plans.payments import member_transfers, valued_payments
+from payloom.operators.windows import Running, with_running, with_sequence
+from payloom.plans.payments import ACCEPTED_AT, Payments
 from payloom.sources.feeds import Feeds
 
-_TIME = "acceptance_date_time"
 
-
-def funnels(reports: DataFrame, min_new_payers: int = 5) -> DataFrame:
+def funnels(payments: Payments, min_new_payers: int = 5) -> DataFrame:
     """The weeks, from Monday, in which a payee is paid by many members for the first time."""
-    week = F.trunc(posting_date(), "week").alias("week_start")
-    pair = Window.partitionBy("creditor_id", "debtor_id")
+    weeks_of_pair = Window.partitionBy("creditor_id", "debtor_id")
     return (
-        member_transfers(reports, _TIME)
-        .groupBy("creditor_id", "debtor_id", week)
+        payments.between_members(ACCEPTED_AT)
+        .groupBy("creditor_id", "debtor_id", posting_week().alias("week_start"))
         .agg(F.sum("amount").alias("amount"))
-        .withColumn("is_new", F.col("week_start") == F.min("week_start").over(pair))
+        .withColumn("is_new", F.col("week_start") == F.min("week_start").over(weeks_of_pair))
         .groupBy("creditor_id", "week_start")
         .agg(
             F.count_if("is_new").alias("new_payers"),
@@ -43,19 +41,20 @@ def funnels(reports: DataFrame, min_new_payers: int = 5) -> DataFrame:
     )
 
 
-def reactivations(reports: DataFrame, min_idle_days: int = 60) -> DataFrame:
+def reactivations(payments: Payments, min_idle_days: int = 60) -> DataFrame:
     """The days on which an account pays again after a long time without paying."""
-    previous = F.lag("posting_date").over(Window.partitionBy("debtor_account").orderBy("posting_date"))
+    active_days = Window.partitionBy("debtor_account").orderBy("posting_date")
     return (
-        valued_payments(reports, "debtor_account", _TIME)
+        payments.valued("debtor_account", ACCEPTED_AT)
         .where(is_proper("debtor_account"))
         .groupBy("debtor_account", posting_date().alias("posting_date"))
         .agg(F.count("*").alias("payments"), total("amount").alias("total_amount"))
+        .withColumn("previous_date", F.lag("posting_date").over(active_days))
         .select(
             "debtor_account",
             "posting_date",
-            previous.alias("previous_date"),
-            F.datediff("posting_date", previous).alias("idle_days"),
+            "previous_date",
+            F.datediff("posting_date", "previous_date").alias("idle_days"),
             "payments",
             "total_amount",
         )
@@ -63,36 +62,38 @@ def reactivations(reports: DataFrame, min_idle_days: int = 60) -> DataFrame:
     )
 
 
-def doubles(reports: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
+def doubles(payments: Payments, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Payments that closely follow another with the same accounts, currency and amount."""
     route = ("debtor_account", "creditor_account", "currency")
-    payments = valued_payments(reports, *route, _TIME).where(
+    sent = payments.valued(*route, ACCEPTED_AT).where(
         is_proper("debtor_account") & is_proper("creditor_account")
     )
-    order = (_TIME, "src_txn_id")
-    hot = hot_keys(reports, *route, to_cents("amount").alias("amount"))
+    order, previous_time = (ACCEPTED_AT, "src_txn_id"), f"previous.{ACCEPTED_AT}"
+    hot = payments.hot(*route, to_cents("amount").alias("amount"))
     return (
-        in_sequence(payments, (*route, "amount"), order, order, hot)
-        .where(micros_between(f"previous.{_TIME}", _TIME) <= micros(within))
+        with_sequence(sent, (*route, "amount"), order, shown=order, hot=hot)
+        .where(micros_between(previous_time, ACCEPTED_AT) <= micros(within))
         .select(
             "src_txn_id",
             F.col("previous.src_txn_id").alias("previous_txn_id"),
             "amount",
-            seconds_between(f"previous.{_TIME}", _TIME).alias("gap_seconds"),
+            seconds_between(previous_time, ACCEPTED_AT).alias("gap_seconds"),
         )
     )
 
 
-def debits_from_new_devices(ledger: DataFrame, established: timedelta = timedelta(days=7)) -> DataFrame:
+def debits_from_new_devices(
+    ledger: DataFrame, established: timedelta = timedelta(days=7)
+) -> DataFrame:
     """Pairs of address and device type that an established user first uses for a debit."""
-    seen = ledger.selectExpr(
+    uses = ledger.select(
         "user_id",
         "ip_address",
-        "upper(trim(user_device_type)) AS device",
-        "execution_local_date_time AS at",
-        f"cr_dr_code <=> '{SHORT_DEBIT}' AS is_debit",
+        F.upper(F.trim("user_device_type")).alias("device"),
+        F.col("execution_local_date_time").alias("at"),
+        F.col("cr_dr_code").eqNullSafe(SHORT_DEBIT).alias("is_debit"),
     ).dropna()
-    devices = seen.groupBy("user_id", "ip_address", "device").agg(
+    devices = uses.groupBy("user_id", "ip_address", "device").agg(
         F.expr("min(at) AS first_seen"), F.expr("min(at) FILTER (WHERE is_debit) AS first_debit")
     )
     # A device is judged at its first use, and counts as known from just after it.
@@ -100,11 +101,12 @@ def debits_from_new_devices(ledger: DataFrame, established: timedelta = timedelt
         F.struct(F.col("first_seen").alias("at"), F.lit(0).alias("learned")),
         F.struct(shifted("first_seen", TICK).alias("at"), F.lit(1).alias("learned")),
     )
-    timeline = devices.select("*", F.inline(moments)).where("learned = 1 OR first_debit = first_seen")
-    history = {"user_since": ("min", "first_seen"), "known_devices": ("sum", "learned")}
+    timeline = devices.select("*", F.inline(moments))
+    timeline = timeline.where("learned = 1 OR first_debit = first_seen")
+    history = {"user_since": Running.min("first_seen"), "known_devices": Running.sum("learned")}
     is_established = micros_between("user_since", "first_seen") >= micros(established)
     return (
-        running(timeline, ["user_id"], "at", history, hot_keys(ledger, "user_id"))
+        with_running(timeline, ["user_id"], "at", history, hot_keys(ledger, "user_id"))
         .where((F.col("learned") == 0) & is_established)
         .select("user_id", "ip_address", "device", "first_seen", "user_since", "known_devices")
     )
@@ -112,17 +114,17 @@ def debits_from_new_devices(ledger: DataFrame, established: timedelta = timedelt
 
 def funnel_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payees with five or more first-time payers in a week, as mule accounts have."""
-    return funnels(Feeds(spark, data_dir).reports)
+    return funnels(Payments.from_folder(spark, data_dir))
 
 
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that resume paying after 60 idle days or more."""
-    return reactivations(Feeds(spark, data_dir).reports)
+    return reactivations(Payments.from_folder(spark, data_dir))
 
 
 def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that were probably sent twice within five minutes."""
-    return doubles(Feeds(spark, data_dir).reports)
+    return doubles(Payments.from_folder(spark, data_dir))
 
 
 def new_device_debits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,26 @@
-"""Rules on payee names."""
+"""Rules on the names that a payment carries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.config import BLOCKED
-from payloom.functions.columns import computed_once
+from payloom.functions.accounts import is_proper
+from payloom.functions.columns import all_of, computed_once, holds
+from payloom.functions.dates import posting_month
 from payloom.functions.text import folded_name, sorted_words
 from payloom.operators.spelling import near_spellings
-from payloom.plans.payments import current_payments
+from payloom.plans.payments import ACCEPTED_AT, Payments
 from payloom.sources.feeds import Feeds
 from payloom.sources.scratch import materialize
 
 
-def name_mismatches(reports: DataFrame, tolerated_share: float = 0.25) -> DataFrame:
+def name_mismatches(payments: Payments, tolerated_share: float = 0.25) -> DataFrame:
     """Payments whose typed and legal payee names differ in more than a share of their letters.
 
     Case, word order, separators and legal suffixes do not count.
     """
     names = (
-        current_payments(reports, "creditor_name", "creditor_legal_name")
-        .where("creditor_name <> creditor_legal_name")
+        payments.rows.where("creditor_name <> creditor_legal_name")
         .select(
             "src_txn_id",
             computed_once(
@@ -28,11 +29,10 @@ def name_mismatches(reports: DataFrame, tolerated_share: float = 0.25) -> DataFr
             ),
         )
         .where("typed_name <> legal_name AND typed_name <> '' AND legal_name <> ''")
+        .select("*", computed_once(F.levenshtein("typed_name", "legal_name").alias("distance")))
     )
     longer = F.greatest(F.length("typed_name"), F.length("legal_name"))
-    return names.withColumn("distance", F.levenshtein("typed_name", "legal_name")).where(
-        F.col("distance") > longer * tolerated_share
-    )
+    return names.where(F.col("distance") > longer * tolerated_share)
 
 
 def screen_names(reports: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -42,16 +42,50 @@ def screen_names(reports: DataFrame, max_distance: int = 2) -> DataFrame:
         .agg(F.bool_or(F.col("fraud_check_action") == BLOCKED).alias("is_listed"))
         .where("name <> ''")
     )
-    payees = names.selectExpr("name AS payee_name")
-    listed = names.where("is_listed").selectExpr("name AS listed_name")
-    return near_spellings(payees, listed, max_distance)
+    listed = names.where("is_listed")
+    hits = near_spellings(names.select("name"), listed.select("name"), max_distance)
+    return hits.toDF("payee_name", "listed_name", "distance")
+
+
+def _is_given(name: str) -> Column:
+    return F.trim(name) != ""
+
+
+def missing_party_details(payments: Payments, min_amount: int = 1_000) -> DataFrame:
+    """Per sending bank and month, how many larger payments fail to identify a party.
+
+    Each side must come with a name that is not blank and with a proper account.
+    """
+    details = {
+        "no_payer_name": ("debtor_name", _is_given),
+        "no_payer_account": ("debtor_account", is_proper),
+        "no_payee_name": ("creditor_name", _is_given),
+        "no_payee_account": ("creditor_account", is_proper),
+    }
+    present = {gap: holds(test(field)) for gap, (field, test) in details.items()}
+    fields = ["instructing_agent_fi", ACCEPTED_AT, *(field for field, _ in details.values())]
+    return (
+        payments.valued(optional=fields)
+        .where(F.col("amount") >= min_amount)
+        .groupBy("instructing_agent_fi", posting_month().alias("month_start"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_if(~all_of(present.values())).alias("incomplete"),
+            *(F.count_if(~is_present).alias(gap) for gap, is_present in present.items()),
+        )
+    )
 
 
 def payee_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments addressed to a name that is far from the account's legal name."""
-    return name_mismatches(Feeds(spark, data_dir).reports)
+    return name_mismatches(Payments.from_folder(spark, data_dir))
 
 
 def blocked_name_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payee names that equal, or nearly equal, the name on a blocked payment."""
     return screen_names(Feeds(spark, data_dir).reports)
+
+
+def travel_rule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which banks send payments of 1,000 or more without both parties' names and accounts."""
+    return missing_party_details(Payments.from_folder(spark, data_dir))

@@ -2,25 +2,26 @@
 
 Following every path would pair all that a hub receives with all that it sends. Instead each trip
 is cut open at its busiest member (Chiba and Nishizeki, 1985). Its two halves then pass only through
-quieter members, and they are joined on both of their ends at once.
+quieter members, and they are joined on both of their ends at once. Every join also has a period of
+time in its key, so legs that lie far apart never meet.
 """
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.dates import micros
+from payloom.functions.dates import micros, micros_between, period_number
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
-from payloom.plans.payments import member_transfers
-from payloom.sources.feeds import Feeds
+from payloom.plans.payments import ACCEPTED_AT, Payments
 from payloom.sources.scratch import materialize
 
-# So many of the busiest members are told apart; all others count as equally quiet.
-RANKED_MEMBERS = 10_000
+_MAX_LEGS = 4
 
 
 @dataclass(frozen=True)
@@ -28,109 +29,152 @@ class TripRule:
     """A trip opens with ``min_amount`` or more and ends within ``span``.
 
     Each further payment is later than the one before and carries ``min_share`` to all of it.
+    The methods take the names of struct columns that each hold one payment, or leg.
     """
 
     min_amount: int = 1_000
     min_share: Decimal = Decimal("0.9")
     span: timedelta = timedelta(hours=72)
 
-    def follows(self, leg: str, earlier: str) -> str:
-        """The condition that ``leg`` can come right after ``earlier``."""
-        return f"""{leg}.at - {earlier}.at BETWEEN 1 AND {micros(self.span)}
-            AND {leg}.amount BETWEEN {self.min_share} * {earlier}.amount AND {earlier}.amount"""
+    def follows(self, leg: str, earlier: str, steps: int = 1) -> Column:
+        """Whether ``leg`` can come up to ``steps`` payments after ``earlier``."""
+        carried = F.col(f"{earlier}.amount")
+        in_time = micros_between(f"{earlier}.at", f"{leg}.at").between(1, micros(self.span))
+        return in_time & F.col(f"{leg}.amount").between(carried * self.min_share**steps, carried)
 
-    def closes(self, last: str, first: str) -> str:
-        """The condition that a trip of up to four legs can run from ``first`` to ``last``."""
-        return f"""{first}.amount >= {self.min_amount}
-            AND {last}.at - {first}.at BETWEEN 1 AND {micros(self.span)}
-            AND {last}.amount BETWEEN {self.min_share**3} * {first}.amount AND {first}.amount"""
+    def closes(self, last: str, first: str) -> Column:
+        """Whether a trip can run from ``first`` to ``last``."""
+        opens = F.col(f"{first}.amount") >= self.min_amount
+        return opens & self.follows(last, first, steps=_MAX_LEGS - 1)
 
+    def period(self, leg: str, also: int = 0) -> Column:
+        """The leg's ``period``, and ``also`` a second row for the one before (-1) or after (1)."""
+        number = period_number(f"{leg}.at", self.span)
+        return (F.explode(F.array(number, number + also)) if also else number).alias("period")
 
-def _legs(reports: DataFrame, rule: TripRule) -> DataFrame:
-    """The payments large enough for a trip, each as a struct ``leg`` with its members' loads."""
+
+DEFAULT_RULE = TripRule()
+
+
+def _paired(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+    hot_left, hot_right = hot_keys(left, *on), hot_keys(right, *on)
+    return salted_join(left, right, on, hot_left=hot_left, hot_right=hot_right)
+
+
+def _legs(payments: Payments, rule: TripRule) -> DataFrame:
+    """The payments that can be part of a trip, as a struct ``leg`` with their members' loads.
+
+    They must be large enough, and both members must pay as well as receive such payments.
+    """
     legs = materialize(
-        member_transfers(reports, "acceptance_date_time")
-        .where(F.col("amount") >= rule.min_amount * rule.min_share**3)
-        .selectExpr(
-            "src_txn_id AS id",
-            "debtor_id AS payer",
-            "creditor_id AS payee",
-            "unix_micros(acceptance_date_time) AS at",
-            "amount",
-        )
+        payments.between_members(ACCEPTED_AT)
+        .where(F.col("amount") >= rule.min_amount * rule.min_share ** (_MAX_LEGS - 1))
+        .withColumnsRenamed({"debtor_id": "payer", "creditor_id": "payee", ACCEPTED_AT: "at"})
+    )
+    loads = (
+        legs.unpivot([], ["payer", "payee"], "side", "member")
+        .groupBy("member")
+        .agg(F.count("*").alias("load"), F.count_if(F.col("side") == "payer").alias("sent"))
+        .where("sent > 0 AND sent < load")
+        .drop("sent")
     )
-    loads = legs.selectExpr("explode(array(payer, payee)) AS member").groupBy("member").count()
-    busiest = loads.orderBy(F.desc("count"), "member").limit(RANKED_MEMBERS)
+    loaded = legs
     for side in ("payer", "payee"):
-        legs = legs.join(F.broadcast(busiest.toDF(side, f"{side}_load")), side, "left")
-    return materialize(legs.fillna(0, ["payer_load", "payee_load"])).selectExpr("struct(*) AS leg")
+        hot = hot_keys(legs, side)
+        loaded = salted_join(loaded, loads.toDF(side, f"{side}_load"), [side], hot_left=hot)
+    return materialize(loaded).select(F.struct("*").alias("leg"))
 
 
-def _meetings(legs: DataFrame, rule: TripRule, busier: str, direction: int) -> DataFrame:
-    """Legs ``a`` into and ``b`` out of one member, where an outer end's load is ``busier``.
+def _meetings(legs: DataFrame, rule: TripRule, is_busier: Callable, direction: int) -> DataFrame:
+    """An ``arrival`` at and a ``departure`` from one ``member``, if an outer end is the busier.
 
-    The load test and the period of time are part of the join key, so pairs that fail them are
-    never formed. ``b`` lies in the period of ``a`` or in the next one in ``direction``.
+    The load test is part of the join key, so pairs that fail it are never formed. The departure
+    lies in the arrival's period or in the next one in ``direction``.
     """
-    period = f"leg.at DIV {micros(rule.span)}"
-    arriving = legs.selectExpr(
-        "leg AS a",
-        "leg.payee AS member",
-        f"leg.payer_load {busier} leg.payee_load AS from_busier",
-        f"explode(array({period}, {period} + {direction})) AS period",
+    payer_load, payee_load = F.col("leg.payer_load"), F.col("leg.payee_load")
+    arrivals = legs.select(
+        F.col("leg").alias("arrival"),
+        F.col("leg.payee").alias("member"),
+        is_busier(payer_load, payee_load).alias("from_busier"),
+        rule.period("leg", also=direction),
     )
-    leaving = legs.selectExpr(
-        "leg AS b",
-        "leg.payer AS member",
-        f"""explode(if(leg.payee_load {busier} leg.payer_load, array(true, false), array(true)))
-            AS from_busier""",
-        f"{period} AS period",
+    accepted = F.when(is_busier(payee_load, payer_load), F.lit([True, False]))
+    departures = legs.select(
+        F.col("leg").alias("departure"),
+        F.col("leg.payer").alias("member"),
+        F.explode(accepted.otherwise(F.lit([True]))).alias("from_busier"),
+        rule.period("leg"),
     )
-    on = ("member", "from_busier", "period")
-    hot = {"hot_left": hot_keys(arriving, *on), "hot_right": hot_keys(leaving, *on)}
-    return salted_join(arriving, leaving, on, **hot).where("a.payer <> b.payee")
+    met = _paired(arrivals, departures, "member", "from_busier", "period")
+    return met.where("arrival.payer <> departure.payee").select("arrival", "departure", "member")
 
 
-def find_round_trips(reports: DataFrame, rule: TripRule = TripRule()) -> DataFrame:
-    """Each payment that opens a trip on which no payer repeats, with fewest legs and first end."""
-    legs = _legs(reports, rule)
-    hops = materialize(
-        _meetings(legs, rule, ">=", 1)
-        .where(rule.follows("b", "a"))
-        .selectExpr("a AS first", "b AS last", "member AS via", "2 AS legs")
+def _out_and_back(paths: DataFrame, rule: TripRule) -> DataFrame:
+    """Trips cut at their opener: all of two or three legs, and some of four."""
+    out = paths.select(
+        F.struct("*").alias("out"),
+        F.col("first.payer").alias("opener"),
+        F.col("last.payee").alias("turn"),
+        rule.period("first", also=1),
+    )
+    back = paths.select(
+        F.struct("*").alias("back"),
+        F.col("last.payee").alias("opener"),
+        F.col("first.payer").alias("turn"),
+        rule.period("last"),
     )
-    paths = hops.union(legs.selectExpr("leg", "leg", "NULL", "1"))
-
-    # Out and back by one or two legs each. That finds all trips of two or three legs, and those
-    # of four whose busiest member is the opener or the one opposite.
-    out_and_back = paths.alias("out").join(
-        paths.alias("back"),
-        F.expr(
-            f"""out.last.payee = back.first.payer AND back.last.payee = out.first.payer
-            AND coalesce(out.via <> back.via, true)
-            AND {rule.follows("back.first", "out.last")} AND {rule.closes("back.last", "out.first")}"""
-        ),
+    return (
+        _paired(out, back, "opener", "turn", "period")
+        .where("coalesce(out.via <> back.via, true)")
+        .where(rule.follows("back.first", "out.last") & rule.closes("back.last", "out.first"))
+        .selectExpr("out.first AS opening", "out.legs + back.legs AS legs", "back.last.at")
     )
-    # The other trips of four: the last and first leg meet at the opener, the middle two opposite.
-    ends = _meetings(legs, rule, ">", -1).where(rule.closes("a", "b"))
-    across = ends.join(
-        hops,
-        F.expr(
-            f"""b.payee = first.payer AND last.payee = a.payer AND member <> via
-            AND {rule.follows("first", "b")} AND {rule.follows("a", "last")}"""
-        ),
+
+
+def _across(legs: DataFrame, hops: DataFrame, rule: TripRule) -> DataFrame:
+    """Trips of four whose busiest member is next to the opener, cut at those two neighbours."""
+    ends = (
+        _meetings(legs, rule, operator.gt, direction=-1)
+        .where(rule.closes("arrival", "departure"))
+        .selectExpr("departure AS opening", "arrival AS closing")
+    )
+    ends = materialize(ends).select(
+        "*",
+        F.col("opening.payee").alias("second"),
+        F.col("closing.payer").alias("fourth"),
+        rule.period("opening", also=1),
+    )
+    middles = hops.select(
+        "*",
+        F.col("first.payer").alias("second"),
+        F.col("last.payee").alias("fourth"),
+        rule.period("first"),
+    )
+    return (
+        _paired(ends, middles, "second", "fourth", "period")
+        .where("opening.payer <> via")
+        .where(rule.follows("first", "opening") & rule.follows("closing", "last"))
+        .selectExpr("opening", f"{_MAX_LEGS} AS legs", "closing.at")
+    )
+
+
+def find_round_trips(payments: Payments, rule: TripRule = DEFAULT_RULE) -> DataFrame:
+    """Each payment that opens a trip on which no payer repeats, with fewest legs and first end."""
+    legs = _legs(payments, rule)
+    hops = materialize(
+        _meetings(legs, rule, operator.ge, direction=1)
+        .where(rule.follows("departure", "arrival"))
+        .selectExpr("arrival AS first", "departure AS last", "member AS via", "2 AS legs")
     )
-    trips = out_and_back.selectExpr(
-        "out.first.id AS src_txn_id",
-        "out.first.payer AS debtor_id",
-        "out.legs + back.legs AS legs",
-        "back.last.at AS closed_at",
-    ).union(across.selectExpr("b.id", "b.payer", "4", "a.at"))
-    return trips.groupBy("src_txn_id", "debtor_id").agg(
-        F.min("legs").alias("legs"), F.timestamp_micros(F.min("closed_at")).alias("closed_at")
+    paths = hops.union(legs.selectExpr("leg AS first", "leg AS last", "NULL AS via", "1 AS legs"))
+    return (
+        _out_and_back(paths, rule)
+        .union(_across(legs, hops, rule))
+        .groupBy("opening.src_txn_id", F.col("opening.payer").alias("debtor_id"))
+        .agg(F.min("legs").alias("legs"), F.min("at").alias("closed_at"))
     )
 
 
 def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of 1,000 or more that come back to their payer, nearly whole, within three days."""
-    return find_round_trips(Feeds(spark, data_dir).reports)
+    return find_round_trips(Payments.from_folder(spark, data_dir))

@@ -7,21 +7,20 @@ from payloom.config import BLOCKED
 from payloom.operators.diffusion import personalised_pagerank
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
-from payloom.plans.payments import account_transfers, member_transfers
-from payloom.sources.feeds import Feeds
+from payloom.plans.payments import Payments
 from payloom.sources.scratch import materialize
 
 _IS_BLOCKED = f"fraud_check_action <=> '{BLOCKED}'"
 
 
-def propagate_risk(reports: DataFrame, passed_on: float = 0.85, steps: int = 20) -> DataFrame:
+def propagate_risk(payments: Payments, passed_on: float = 0.85, steps: int = 20) -> DataFrame:
     """Each member's part of a total risk of 1 that starts at the payees of blocked payments.
 
     In each step members pass a share of their risk to their payees, in proportion to the amounts
     paid. The rest returns to the suspects. Without suspects every risk is 0.
     """
     flows = materialize(
-        member_transfers(reports, optional=("fraud_check_action",))
+        payments.between_members(optional=["fraud_check_action"])
         .groupBy(F.col("debtor_id").alias("src"), F.col("creditor_id").alias("dst"))
         .agg(F.expr("double(sum(amount)) AS weight"), F.expr(f"any({_IS_BLOCKED}) AS blocked"))
     )
@@ -30,14 +29,14 @@ def propagate_risk(reports: DataFrame, passed_on: float = 0.85, steps: int = 20)
     return risks.toDF("member_id", "suspect", "risk")
 
 
-def trace_funds(reports: DataFrame, max_hops: int = 4) -> DataFrame:
+def trace_funds(payments: Payments, max_hops: int = 4) -> DataFrame:
     """The accounts that money can have reached, by ever later payments, from a blocked one.
 
     Chains are never listed. Whatever can follow an arrival can also follow an earlier one, so each
     hop keeps only the earliest arrival per account.
     """
     transfers = materialize(
-        account_transfers(reports, optional=("fraud_check_action",)).selectExpr(
+        payments.between_accounts(optional=["fraud_check_action"]).selectExpr(
             "debtor_account AS account",
             "creditor_account AS payee",
             "acceptance_date_time AS at",
@@ -46,8 +45,8 @@ def trace_funds(reports: DataFrame, max_hops: int = 4) -> DataFrame:
     )
     hot = hot_keys(transfers, "account")
 
-    def arrivals(payments: DataFrame) -> DataFrame:
-        return payments.groupBy(F.col("payee").alias("account")).agg(F.min("at").alias("reached_at"))
+    def arrivals(sent: DataFrame) -> DataFrame:
+        return sent.groupBy(F.col("payee").alias("account")).agg(F.min("at").alias("reached_at"))
 
     frontier = arrivals(transfers.where("blocked"))
     reached = frontier.withColumn("hops", F.lit(0))
@@ -62,9 +61,9 @@ def trace_funds(reports: DataFrame, max_hops: int = 4) -> DataFrame:
 
 def member_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members ranked by how much of the suspects' money flows their way."""
-    return propagate_risk(Feeds(spark, data_dir).reports)
+    return propagate_risk(Payments.from_folder(spark, data_dir))
 
 
 def funds_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts up to four payments downstream of an account to which a payment was blocked."""
-    return trace_funds(Feeds(spark, data_dir).reports)
+    return trace_funds(Payments.from_folder(spark, data_dir))

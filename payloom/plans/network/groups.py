@@ -10,7 +10,7 @@ from payloom.operators.components import linked_groups
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
 from payloom.plans.enrichment.customers import account_ties
-from payloom.plans.payments import member_transfers
+from payloom.plans.payments import Payments
 from payloom.sources.feeds import Feeds
 from payloom.sources.scratch import materialize
 
@@ -40,21 +40,22 @@ def households(parties: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
-def communities(reports: DataFrame, resolution: float = 1.0) -> DataFrame:
+def communities(payments: Payments, resolution: float = 1.0) -> DataFrame:
     """Each paying or paid member with its community, named after the community's least member.
 
     Ties weigh by their number of payments. ``internal_share`` tells how closed a community is: the
     share of its members' payments, sent or received, whose other side is in it too.
     """
-    pairs = materialize(member_transfers(reports).groupBy("debtor_id", "creditor_id").count())
+    pairs = materialize(payments.between_members().groupBy("debtor_id", "creditor_id").count())
     labels = find_communities(pairs, resolution=resolution)
-    for side in ("debtor_id", "creditor_id"):
-        hot = hot_keys(reports, side)
-        pairs = salted_join(pairs, labels.toDF(side, f"{side}_in"), [side], hot_left=hot)
+    placed = pairs
+    for side, place in (("debtor_id", "payer_in"), ("creditor_id", "payee_in")):
+        hot = hot_keys(pairs, side)
+        placed = salted_join(placed, labels.toDF(side, place), [side], hot_left=hot)
     closure = (
-        pairs.selectExpr("*", "explode(array(debtor_id_in, creditor_id_in)) AS community")
+        placed.withColumn("community", F.explode(F.array("payer_in", "payee_in")))
         .groupBy("community")
-        .agg(F.expr("sum(if(debtor_id_in = creditor_id_in, count, 0)) / sum(count) AS internal_share"))
+        .agg(F.expr("sum(if(payer_in = payee_in, count, 0)) / sum(count) AS internal_share"))
     )
     summary = (
         labels.groupBy("community")
@@ -62,7 +63,9 @@ def communities(reports: DataFrame, resolution: float = 1.0) -> DataFrame:
         .join(closure, "community")
     )
     members = salted_join(labels, summary, ["community"], hot_left=hot_keys(labels, "community"))
-    return members.selectExpr("node AS member_id", "community_id", "community_size", "internal_share")
+    return members.selectExpr(
+        "node AS member_id", "community_id", "community_size", "internal_share"
+    )
 
 
 def payee_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +81,4 @@ def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members grouped with those they mostly pay and are paid by, to review rings as a whole."""
-    return communities(Feeds(spark, data_dir).reports)
+    return communities(Payments.from_folder(spark, data_dir))

@@ -1,40 +1,70 @@
-"""From reports to payments: the starting point of most jobs."""
+"""From reports to payments: the starting point of monitoring, network and model jobs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.functions.accounts import is_proper
-from payloom.functions.money import to_cents
-from payloom.operators.picks import greatest_per_key
+from payloom.functions.money import is_positive_in_cents, to_cents
+from payloom.operators.picks import first_per_key
+from payloom.operators.skew import HotKeys, hot_keys
+from payloom.sources.feeds import Feeds
+
+ACCEPTED_AT = "acceptance_date_time"
 
 
-def current_payments(reports: DataFrame, *fields: str) -> DataFrame:
-    """One row per ``src_txn_id`` with the given fields of its latest report, by default all.
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """One row per ``src_txn_id``: its report with the greatest ``report_id``.
 
     Filter afterwards, not before: a correction must be able to take a payment out of a result.
     """
-    if fields:
-        reports = reports.selectExpr("src_txn_id", "report_id", *fields)
-    latest = greatest_per_key(reports.where("src_txn_id IS NOT NULL"), ["src_txn_id"], "report_id")
-    return latest.drop("report_id") if fields else latest
+    identified = reports.where("src_txn_id IS NOT NULL")
+    return first_per_key(identified, ["src_txn_id"], F.desc("report_id"))
+
+
+@dataclass(frozen=True)
+class Payments:
+    """``rows`` has each payment's latest report; ``source`` is like it, but cheap to sample."""
+
+    rows: DataFrame
+    source: DataFrame
+
+    @classmethod
+    def from_reports(cls, reports: DataFrame) -> "Payments":
+        """Payments worked out from the feed, which costs each job one shuffle of its columns."""
+        return cls(latest_reports(reports), reports)
+
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> "Payments":
+        """Payments from a stored table of latest reports, which spares each job that shuffle."""
+        return cls(rows, rows)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Payments":
+        """Payments worked out from the report feed in a folder."""
+        return cls.from_reports(Feeds(spark, data_dir).reports)
 
-def valued_payments(reports: DataFrame, *required: str, optional: tuple[str, ...] = ()) -> DataFrame:
-    """Current payments with a positive ``amount`` in cents and no null in a required field."""
-    payments = current_payments(reports, "amount", *required, *optional)
-    usable = " AND ".join(["amount > 0", *(f"{name} IS NOT NULL" for name in required)])
-    return payments.withColumn("amount", to_cents("amount")).where(usable)
+    def hot(self, *keys: Column | str) -> HotKeys:
+        """The values of a key that very many payments share."""
+        return hot_keys(self.source, *keys)
 
+    def valued(self, *required: str, optional: Sequence[str] = ()) -> DataFrame:
+        """The id, the ``amount`` in cents and the named fields of the payments that move money.
 
-def member_transfers(reports: DataFrame, *required: str, optional: tuple[str, ...] = ()) -> DataFrame:
-    """Valued payments from one known member to another."""
-    payments = valued_payments(reports, "debtor_id", "creditor_id", *required, optional=optional)
-    return payments.where("debtor_id <> creditor_id")
+        Those are the payments with a positive amount and no null in a required field.
+        """
+        usable = self.rows.where(is_positive_in_cents("amount")).dropna(subset=list(required))
+        return usable.select("src_txn_id", to_cents("amount").alias("amount"), *required, *optional)
 
+    def between_members(self, *required: str, optional: Sequence[str] = ()) -> DataFrame:
+        """Valued payments from one known member to another."""
+        valued = self.valued("debtor_id", "creditor_id", *required, optional=optional)
+        return valued.where("debtor_id <> creditor_id")
 
-def account_transfers(reports: DataFrame, optional: tuple[str, ...] = ()) -> DataFrame:
-    """Valued payments with a time, from one proper account to another."""
-    payments = valued_payments(
-        reports, "debtor_account", "creditor_account", "acceptance_date_time", optional=optional
-    )
-    proper = is_proper("debtor_account") & is_proper("creditor_account")
-    return payments.where("debtor_account <> creditor_account").where(proper)
+    def between_accounts(self, optional: Sequence[str] = ()) -> DataFrame:
+        """Valued payments with a time, from one proper account to another."""
+        valued = self.valued("debtor_account", "creditor_account", ACCEPTED_AT, optional=optional)
+        proper = is_proper("debtor_account") & is_proper("creditor_account")
+        return valued.where("debtor_account <> creditor_account").where(proper)

@@ -1,14 +1,28 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Session settings that suit these jobs. They affect speed only, never a result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+WRITE_SETTINGS = {
+    # The JVM never compiles a method above 8,000 bytes, and a 64-field row generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The default type has no statistics, so a filter on time could not skip any file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Wide reports need no sorting for a join whose other side proves this small per task.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterations and micro-batches share generated classes instead of compiling them again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +32,19 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Results do not depend on these settings; any session will do."""
+    """Start or join a session; without ``master`` that is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("payloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, supply those of the settings that the session leaves open."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

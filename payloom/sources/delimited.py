@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from payloom.session import WRITE_SETTINGS, default_settings
+
 # Files with quoted line breaks cannot be split among readers, so each is kept to a task's size.
 RECORDS_PER_FILE = 500_000
 
@@ -27,7 +29,8 @@ _DIALECT = {
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
     """Write the rows to a new folder, each file with a header."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

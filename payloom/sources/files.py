@@ -1,4 +1,4 @@
-"""Small control files on whichever file system the cluster uses."""
+"""Folders and small control files on whichever file system the cluster uses."""
 
 import json
 import uuid
@@ -28,6 +28,15 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that lasts as long as the application."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a JSON file, or None if there is no such file."""
     system, location = _locate(spark, path)

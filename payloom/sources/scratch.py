@@ -3,15 +3,19 @@
 import tempfile
 import uuid
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.sources import files
+from payloom.sources.parquet import stored
+
 
 @cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own, removed when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="payloom-", ignore_cleanup_errors=True)
+def _temporary_folder_in(parent: str) -> str:
+    """This application's own folder in ``parent``."""
+    return files.temporary_folder(SparkSession.active(), parent)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,27 +25,22 @@ def _shared_root(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root().name
+    return _temporary_folder_in(Path(tempfile.gettempdir()).as_uri())
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below ``spark.checkpoint.dir``."""
+    """An unused path below ``spark.checkpoint.dir``, for a job that is given no output folder."""
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    """Write Parquet to a path that must not exist yet, and return the written rows."""
-    rows.write.options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a copy on shared storage.
+    """Compute the rows once and continue from a copy below ``spark.checkpoint.dir``.
 
-    Unlike an RDD checkpoint, the copy has a known size and its columns can be pruned.
+    Unlike an RDD checkpoint, the copy has a known size and its columns can be pruned. It is
+    removed when the application ends.
     """
-    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    return write_new(rows, new_folder(rows.sparkSession, "stage"), **no_marker)
+    folder = _temporary_folder_in(_shared_root(rows.sparkSession))
+    return stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

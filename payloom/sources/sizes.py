@@ -6,15 +6,19 @@ SMALL_INPUT_SETTING = "spark.payloom.smallInputBytes"
 SMALL_INPUT_BYTES = 8 << 20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together stay within the small-input limit.
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all inputs of ``rows``, whatever is filtered or projected later.
 
-    Inputs count with their whole stored size, whatever is filtered or projected later, and an
-    input of unknown size counts as large.
+    An input of unknown size counts as huge.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
+    return sum(int(inputs.apply(nth).stats().sizeInBytes()) for nth in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the inputs of ``rows`` together stay within the small-input limit."""
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
+    return input_bytes(rows) <= int(limit)
 
 
 def shuffle_width(spark: SparkSession) -> int:

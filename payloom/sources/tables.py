@@ -1,40 +1,36 @@
-"""Parquet tables that jobs can update and be stopped at any moment.
+"""Parquet tables that stay whole when the job that updates them is stopped.
 
 Each change writes new files and then publishes a numbered list of the folders that make up the
 table, together with the job's progress. Readers follow the latest list, so they see the old or
-the new table and never a mix. Nothing is overwritten or deleted. A table has one writer at a time.
+the new table and never a mix. Nothing is overwritten or deleted. A table has one writer at a time;
+a second one fails when it comes to publish.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payloom.operators.picks import greatest_per_key
+from payloom.functions.columns import all_of
+from payloom.operators.picks import first_per_key
 from payloom.sources import files
-from payloom.sources.sizes import is_small
+from payloom.sources.parquet import write_parquet
 
 Dates = Collection[date | None] | None
 
+# So many appended folders are folded into one, and so many of those into one again.
+FOLD_WIDTH = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
-    return spark.range(0).selectExpr(*nulls).limit(0)
-
-
-def write_by_date(rows: DataFrame, path: str, column: str) -> None:
-    """Write a new folder divided by a date, with few files per date and no task per large date."""
-    if is_small(rows):
-        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    else:
-        spread = rows.hint("rebalance", column)
-    spread.write.partitionBy(column).parquet(path)
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 class StoredTable:
@@ -45,7 +41,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path, partition_by
-        self._state = {"version": 0, "folders": [], "progress": {}}
+        self._state = {"version": 0, "folders": {}, "progress": {}}
         if versions := files.list_names(spark, f"{path}/versions"):
             self._state = files.read_json(spark, f"{path}/versions/{versions[-1]}")
             self.partition_by = self._state["partition_by"]
@@ -63,7 +59,7 @@ class StoredTable:
     @property
     def folders(self) -> list[str]:
         """The folders below ``<path>/data`` that hold the current rows, oldest first."""
-        return self._state["folders"]
+        return list(self._state["folders"])
 
     def read(self, dates: Dates = None) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned frame."""
@@ -78,7 +74,11 @@ class StoredTable:
             return no_rows(self.spark, schema)
         root = f"{self.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        return reader.parquet(*(f"{root}/{name}" for name in folders)).selectExpr(*schema.names)
+
+    def split_at_last_append(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that an undivided table had before its latest ``append``, and those added."""
+        return self.read_folders(self.folders[:-1]), self.read_folders(self.folders[-1:])
 
     def dates_of(self, rows: DataFrame) -> Dates:
         """The partitions in which the given rows lie: one value per calendar day at most."""
@@ -88,12 +88,24 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **progress) -> None:
         """Add rows."""
-        self._commit(rows, self.folders, progress)
+        self._commit(rows, replaced=(), progress=progress)
 
     def replace(self, rows: DataFrame, dates: Dates = None, **progress) -> None:
         """Put rows in place of the given dates. A date without new rows ends up empty."""
-        replaced = set(self._folders_of(dates))
-        self._commit(rows, [folder for folder in self.folders if folder not in replaced], progress)
+        self._commit(rows, replaced=set(self._folders_of(dates)), progress=progress)
+
+    def fold(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the newest folders of an undivided table once enough of one size have piled up.
+
+        Called before every append, this keeps both the number of folders and the times that a row
+        is rewritten logarithmic in the number of appends.
+        """
+        while not self.partition_by:
+            newest = self.folders[-FOLD_WIDTH:]
+            folds = {self._state["folders"][name] for name in newest}
+            if len(newest) < FOLD_WIDTH or len(folds) > 1:
+                break
+            self._commit(reduce(self.read_folders(newest)), newest, {}, folds=folds.pop() + 1)
 
     def _folders_of(self, dates: Dates) -> list[str]:
         if dates is None:
@@ -101,21 +113,23 @@ class StoredTable:
         names = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
-    def _commit(self, rows: DataFrame, kept: list[str], progress: dict) -> None:
+    def _commit(
+        self, rows: DataFrame, replaced: Collection[str], progress: dict, folds: int = 0
+    ) -> None:
+        """Publish the next version. The list notes how many ``folds`` each folder has behind it."""
         version = self.version + 1
         change = f"change=v{version}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/data/{change}"
+        write_parquet(rows, target, self.partition_by)
+        written = [change]
         if self.partition_by:
-            write_by_date(rows, target, self.partition_by)
             written = [f"{change}/{name}" for name in files.list_names(self.spark, target)]
-        else:
-            rows.write.parquet(target)
-            written = [change]
+        kept = {name: self._state["folders"][name] for name in self.folders if name not in replaced}
         state = {
             "version": version,
             "partition_by": self.partition_by,
             "schema": rows.schema.jsonValue(),
-            "folders": kept + written,
+            "folders": kept | dict.fromkeys(written, folds),
             "progress": self.progress | progress,
         }
         files.publish_json(self.spark, f"{self.path}/versions/{version:012d}.json", state)
@@ -125,12 +139,11 @@ class StoredTable:
 class KeyedTable:
     """A stored table with one row per key, where an upsert costs only the rows it changes.
 
-    Changes are appended and reading keeps each key's newest row. Once ``max_changes`` have piled
-    up, they are folded into one.
+    Changes are appended, and reading keeps each key's newest row. Null is a key like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 64):
-        self.keys, self.max_changes = list(keys), max_changes
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.keys = list(keys)
         self._log = StoredTable(spark, path)
 
     @property
@@ -145,25 +158,24 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current().drop("_version", "_removed")
+        folders = self._log.folders
+        # The oldest folder is the largest and has no key twice, so only the others are sorted.
+        rows = self._log.read_folders(folders[:1])
+        if folders[1:]:
+            later = self._log.read_folders(folders[1:])
+            same_key = all_of(F.expr(f"old.{key} <=> new.{key}") for key in self.keys)
+            unchanged = rows.alias("old").join(later.alias("new"), same_key, "anti")
+            rows = unchanged.unionByName(self._newest(later) if folders[2:] else later)
+        return rows.where("NOT _removed").drop("_version", "_removed")
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **progress) -> None:
         """Set the given rows and take out the keys in ``remove``; no key may occur twice."""
-        if len(self._log.folders) >= self.max_changes:
-            self._log.replace(self._current())
+        self._log.fold(self._newest)
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._log.append(changes.withColumn("_version", F.lit(self.version + 1)), **progress)
 
-    def _current(self) -> DataFrame:
-        """The oldest folder has most rows and no key twice, so only the later ones are reduced."""
-        folders = self._log.folders
-        rows = self._log.read_folders(folders[:1])
-        if folders[1:]:
-            later = self._log.read_folders(folders[1:])
-            same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
-            unchanged = rows.alias("old").join(later.alias("new"), same_key, "anti")
-            rows = unchanged.unionByName(greatest_per_key(later, self.keys, "_version"))
-        return rows.where("NOT _removed")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, F.desc("_version"))

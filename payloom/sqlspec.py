@@ -1,9 +1,10 @@
 """The jobs restated in plain DuckDB SQL, as readable definitions and as independent checks.
 
 A job's statement lies in the ``sql`` folder beside its code and reads the feeds as views under
-their own names. It may use the common table expressions of ``common_tables.sql``.
+their own names. It may also read the tables of ``common_tables.sql`` and other jobs' results.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -12,7 +13,12 @@ _PACKAGE = Path(__file__).parent
 def statements() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
     common = (_PACKAGE / "common_tables.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{common}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("**/sql/*.sql"))
-    }
+    paths = sorted(_PACKAGE.glob("**/sql/*.sql"))
+    bodies = {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+    def complete(body: str) -> str:
+        jobs_read = sorted(bodies.keys() & re.findall(r"FROM (\w+)", body))
+        results = "".join(f", {name} AS (\n{bodies[name]})\n" for name in jobs_read)
+        return f"{common}{results}SELECT * FROM (\n{body})"
+
+    return {name: complete(body) for name, body in bodies.items()}

@@ -100,7 +100,8 @@ def stream_current_payments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The current state of every payment, from the report stream."""
-    return CurrentPayments(spark, out_dir).catch_up(Feeds(spark, data_dir).stream("payment_reports"))
+    reports = Feeds(spark, data_dir).stream("payment_reports")
+    return CurrentPayments(spark, out_dir).catch_up(reports)
 
 
 def stream_hourly_totals(

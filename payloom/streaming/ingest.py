@@ -11,8 +11,9 @@ from payloom.sources.feeds import Feeds
 from payloom.sources.messages import POSITION, parse_messages
 from payloom.sources.schemas import MESSAGES, REPORT_BODY
 from payloom.sources.scratch import materialize
+from payloom.sources.sizes import input_bytes
 from payloom.sources.tables import StoredTable
-from payloom.streaming.job import StreamJob, lacks
+from payloom.streaming.job import StreamJob, append_once
 
 _VERDICT = """CASE WHEN NOT is_object THEN 'malformed'
                    WHEN NOT amount_is_number THEN 'bad_amount'
@@ -38,11 +39,10 @@ class MessageIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        if lacks(self.quarantine, batch_id):
-            refused = batch.where("verdict <> 'ok'").select(*MESSAGES.names, "verdict")
-            self.quarantine.append(refused, batch_id=batch_id)
-        good = batch.where("verdict = 'ok'").selectExpr(*POSITION, "published_at", *REPORT_BODY.names)
-        self.table.append(good, batch_id=batch_id)
+        refused = batch.where("verdict <> 'ok'").select(*MESSAGES.names, "verdict")
+        good = batch.where("verdict = 'ok'").select(*POSITION, "published_at", *REPORT_BODY.names)
+        append_once(self.quarantine, refused, batch_id)
+        append_once(self.table, good, batch_id)
 
     def result(self) -> DataFrame:
         """Every position with its verdict, and with the report's fields if that is ``ok``."""
@@ -54,7 +54,9 @@ class MessageIngest(StreamJob):
 class ContinuousEnrichment(StreamJob):
     """Appends the records of arriving reports; without a date they are stamped with the day's."""
 
-    def __init__(self, feeds: Feeds, folder: str | None = None, processing_date: date | None = None):
+    def __init__(
+        self, feeds: Feeds, folder: str | None = None, processing_date: date | None = None
+    ):
         super().__init__(feeds.spark, folder)
         self.feeds, self.processing_date = feeds, processing_date
 
@@ -63,15 +65,17 @@ class ContinuousEnrichment(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         ledger, codes = self.feeds.read("ledger_txns"), self.feeds.read("ref_codes")
-        records = enrich(batch, ledger, codes, self.processing_date, keep=["report_id"])
-        self.table.append(records, batch_id=batch_id)
+        incremental = input_bytes(batch) < input_bytes(ledger)
+        records = enrich(batch, ledger, codes, self.processing_date, ["report_id"], incremental)
+        append_once(self.table, records, batch_id)
 
 
 def stream_message_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Ingest the broker messages; return each one's verdict and its main report fields."""
-    judged = MessageIngest(spark, out_dir).catch_up(Feeds(spark, data_dir).stream("report_messages"))
+    messages = Feeds(spark, data_dir).stream("report_messages")
+    judged = MessageIngest(spark, out_dir).catch_up(messages)
     return judged.select(
         *POSITION, "verdict", "src_txn_id", "acceptance_date_time", "amount", "creditor_memo"
     )

@@ -1,13 +1,12 @@
 """What all continuous jobs share: checkpoints, triggers and exactly-once storing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from payloom.session import WRITE_SETTINGS, default_settings
 from payloom.sources.scratch import new_folder
 from payloom.sources.tables import KeyedTable, StoredTable, no_rows
 
@@ -21,24 +20,18 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open, just while a query takes its copy."""
-    left_open = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)
-
-
 def lacks(table: StoredTable | KeyedTable, batch_id: int) -> bool:
     """Whether a micro-batch has yet to be stored in the table."""
     return not table.version or table.progress["batch_id"] < batch_id
 
 
+def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch's rows unless an earlier attempt did."""
+    if lacks(table, batch_id):
+        table.fold()
+        table.append(rows, batch_id=batch_id)
+
+
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in one folder.
 
@@ -81,7 +74,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_once)
         )
-        with _state_defaults(self.spark):
+        # The query takes its own copy of the settings as it starts.
+        with default_settings(self.spark, STATE_SETTINGS | WRITE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

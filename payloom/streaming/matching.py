@@ -1,18 +1,20 @@
-"""Matching the stream of reports with the stream of bookings, whichever comes first."""
+"""Matching the stream of reports with the stream of bookings, whichever comes first.
+
+Times are held in the column ``at`` as microseconds since 1970.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import DAY, micros
 from payloom.functions.keys import match_key
 from payloom.operators.joins import narrowed_to, salted_join
 from payloom.operators.skew import hot_keys
-from payloom.plans.enrichment.ledger import ON_MATCH_KEY
 from payloom.sources.feeds import Feeds
 from payloom.sources.tables import StoredTable
-from payloom.streaming.job import StreamJob, lacks
+from payloom.streaming.job import StreamJob, append_once
 
 _IS_REPORT = "report_id IS NOT NULL"
 _BEGINNING = -(2**63)
@@ -24,7 +26,8 @@ class LedgerMatch(StreamJob):
     A report without a booking is appended to ``released`` once stream time, the latest arrival of
     any report, has gone ``reach`` past it. If its booking still turns up, the match takes the
     released row's place in the result. Spark's own outer stream join would have to drop such a
-    booking, so both sides are kept in a table of ``arrivals`` instead.
+    booking, so both sides are kept in a table of ``arrivals`` instead. A batch reads only the part
+    of it that is within reach of the new rows, and shuffles only the keys that these have.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, reach: timedelta = DAY):
@@ -46,64 +49,76 @@ class LedgerMatch(StreamJob):
         return keyed.unionByName(bookings, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.arrivals, batch_id):
-            self.arrivals.append(batch.withColumn("batch", F.lit(batch_id)), batch_id=batch_id)
-        arrivals, is_new = self.arrivals.read(), F.col("batch") == batch_id
-        new = arrivals.where(is_new)
+        append_once(self.arrivals, batch, batch_id)
+        earlier, new = self.arrivals.split_at_last_append()
         first, last, now = new.selectExpr(
             "coalesce(min(at), 0)", "coalesce(max(at), 0)", f"max(at) FILTER (WHERE {_IS_REPORT})"
         ).first()
-        if lacks(self.matches, batch_id):
-            near = arrivals.where(F.col("at").between(first - self.reach, last + self.reach))
-            pairs = self._pairs(narrowed_to(near, batch, ON_MATCH_KEY), batch_id)
-            self.matches.append(pairs, batch_id=batch_id)
-        self._release(None if now is None else now - self.reach, is_new, batch_id)
+        near = earlier.where(F.col("at").between(first - self.reach, last + self.reach))
+        append_once(self.matches, self._pairs(narrowed_to(near, new, "match_key"), new), batch_id)
+
+        done = self._released_before
+        before = done if now is None else max(done, now - self.reach)
+        waiting = earlier.where(F.col("at") >= done).union(new)
+        self._release(waiting, min(done, first), before, batch_id)
 
     def release_rest(self) -> None:
         """At the end of the streams, release the reports that are still waiting."""
-        (last,) = self.arrivals.read().where(_IS_REPORT).agg(F.max("at") + 1).first()
-        self._release(last, F.lit(False), self.table.progress["batch_id"])
+        done = self._released_before
+        waiting = self.arrivals.read().where(F.col("at") >= done).where(_IS_REPORT)
+        if (last := waiting.agg(F.max("at")).first()[0]) is not None:
+            self._release(waiting, done, last + 1, self.table.progress["batch_id"])
 
     def result(self) -> DataFrame:
         """One row per report row and booking, and one with nulls per released, unmatched row."""
         matches = self.matches.read()
         unmatched = _without(self.table.read(), matches)
-        return matches.unionByName(unmatched, allowMissingColumns=True).drop("at", "batch")
+        return matches.unionByName(unmatched, allowMissingColumns=True).drop("at")
+
+    @property
+    def _released_before(self) -> int:
+        return self.table.progress.get("released_before", _BEGINNING)
 
-    def _pairs(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+    def _pairs(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
         """The matches in which at least one side is new. Only rows close in time are paired."""
+        rows = earlier.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
         width = 2 * self.reach
-        report = ("report_id", "match_key", "at", "batch")
-        reports = arrivals.where(_IS_REPORT).selectExpr(*report, f"at DIV {width} AS period")
+        report = ("report_id", "match_key", "at")
+        reports = rows.where(_IS_REPORT).selectExpr(*report, "is_new", f"at DIV {width} AS period")
         periods = f"sequence((at - {self.reach}) DIV {width}, (at + {self.reach}) DIV {width})"
-        bookings = arrivals.where(f"NOT {_IS_REPORT}").selectExpr(
-            "match_key", "l_txn_id", "at AS l_at", "batch AS l_batch", f"explode({periods}) AS period"
+        bookings = rows.where(f"NOT {_IS_REPORT}").selectExpr(
+            "match_key",
+            "l_txn_id",
+            "at AS l_at",
+            "is_new AS l_is_new",
+            f"explode({periods}) AS period",
         )
         on = ("match_key", "period")
-        hot = {"hot_left": hot_keys(reports, *on), "hot_right": hot_keys(bookings, *on)}
+        hot_reports, hot_bookings = hot_keys(reports, *on), hot_keys(bookings, *on)
         return (
-            salted_join(reports, bookings, on, **hot)
-            .where(f"{batch_id} IN (batch, l_batch) AND abs(l_at - at) <= {self.reach}")
+            salted_join(reports, bookings, on, hot_left=hot_reports, hot_right=hot_bookings)
+            .where(f"(is_new OR l_is_new) AND abs(l_at - at) <= {self.reach}")
             .selectExpr(*report, "l_txn_id", "timestamp_micros(l_at) AS booked_at")
         )
 
-    def _release(self, before: int | None, is_new: Column, batch_id: int) -> None:
-        """Release the unmatched reports received before a time, unless an earlier call did."""
-        done = self.table.progress.get("released_before", _BEGINNING)
-        before = done if before is None else max(before, done)
-        unreleased = (F.col("at") < before) & (is_new | (F.col("at") >= done))
-        due = self.arrivals.read().where(_IS_REPORT).where(unreleased)
-        unmatched = _without(due.select("report_id", "match_key", "at"), self.matches.read().where(unreleased))
+    def _release(self, waiting: DataFrame, since: int, before: int, batch_id: int) -> None:
+        """Release the unmatched reports up to a time; none of ``waiting`` predates ``since``."""
+        is_due = (F.col("at") >= since) & (F.col("at") < before)
+        due = waiting.where(_IS_REPORT).where(is_due).select("report_id", "match_key", "at")
+        unmatched = _without(due, self.matches.read().where(is_due))
+        self.table.fold()
         self.table.append(unmatched, batch_id=batch_id, released_before=before)
 
 
 def _without(reports: DataFrame, matches: DataFrame) -> DataFrame:
-    matched = matches.select("report_id").distinct()
-    return salted_join(reports, matched, ["report_id"], "anti", hot_left=hot_keys(reports, "report_id"))
+    matched, hot = matches.select("report_id").distinct(), hot_keys(reports, "report_id")
+    return salted_join(reports, matched, ["report_id"], "anti", hot_left=hot)
 
 
-def stream_ledger_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each report with its bookings within 24 hours of its arrival, once both streams have ended."""
+def stream_ledger_match(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each report with its bookings within 24 hours of its arrival, once both streams end."""
     feeds = Feeds(spark, data_dir)
     job = LedgerMatch(spark, out_dir)
     job.catch_up(feeds.stream("payment_reports"), feeds.stream("ledger_txns"))

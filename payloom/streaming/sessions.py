@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.config import SHORT_DEBIT
 from payloom.functions.dates import shifted
-from payloom.operators.joins import salted_join
-from payloom.operators.ordered import sessionize
+from payloom.operators.joins import narrowed_to, salted_join
 from payloom.operators.skew import hot_keys
+from payloom.operators.timeline import sessionize
 from payloom.sources.feeds import Feeds
 from payloom.sources.scratch import materialize
 from payloom.sources.tables import KeyedTable, StoredTable
-from payloom.streaming.job import StreamJob, lacks
+from payloom.streaming.job import StreamJob, append_once
 
 _SESSION = ["user_id", "started_at"]
 
@@ -45,31 +45,31 @@ class UserSessions(StreamJob):
         ).dropna(subset=["user_id", "at"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.activity, batch_id):
-            self.activity.append(batch, batch_id=batch_id)
+        append_once(self.activity, batch, batch_id)
+        _, new = self.activity.split_at_last_append()
         if not self.table.version:
-            activity = self.activity.read()
-            self.table.upsert(self._sessions(activity, activity), batch_id=batch_id)
+            self.table.upsert(self._sessions(new), batch_id=batch_id)
             return
 
-        earliest = batch.groupBy("user_id").agg(F.min("at").alias("since"))
+        earliest = new.groupBy("user_id").agg(F.min("at").alias("since"))
         touched = materialize(
             self.table.read()
+            .where(F.col("ended_at") >= shifted(_least(new, "at"), -self.gap))
             .join(earliest, "user_id")
-            .where(shifted("ended_at", self.gap) >= F.col("since"))
+            .where(F.col("ended_at") >= shifted("since", -self.gap))
             .select(*_SESSION)
         )
         reach = earliest.union(touched).groupBy("user_id").agg(F.min("since").alias("since"))
-        # One bound for all users lets the scan skip the files of older activity.
-        oldest = reach.agg(F.unix_micros(F.min("since"))).first()[0]
-        recent = self.activity.read().where(F.col("at") >= F.timestamp_micros(F.lit(oldest or 0)))
-        affected = salted_join(recent, reach, ["user_id"], hot_left=hot_keys(recent, "user_id"))
-        rebuilt = materialize(self._sessions(affected.where("at >= since"), recent))
+        recent = self.activity.read().where(F.col("at") >= _least(reach, "since"))
+        hot = hot_keys(recent, "user_id")
+        joined = salted_join(narrowed_to(recent, new, "user_id"), reach, ["user_id"], hot_left=hot)
+        affected = materialize(joined.where("at >= since"))
+        rebuilt = materialize(self._sessions(affected))
         self.table.upsert(rebuilt, touched.join(rebuilt, _SESSION, "anti"), batch_id=batch_id)
 
-    def _sessions(self, activity: DataFrame, taken_from: DataFrame) -> DataFrame:
+    def _sessions(self, activity: DataFrame) -> DataFrame:
         return (
-            sessionize(activity, "user_id", "at", self.gap, hot_keys(taken_from, "user_id"))
+            sessionize(activity, "user_id", "at", self.gap, hot_keys(activity, "user_id"))
             .groupBy(*_SESSION)
             .agg(
                 F.max("at").alias("ended_at"),
@@ -80,6 +80,12 @@ class UserSessions(StreamJob):
         )
 
 
+def _least(rows: DataFrame, time: str) -> Column:
+    """The earliest time as a constant, with which a scan can skip the files of older rows."""
+    least = rows.agg(F.unix_micros(F.min(time))).first()[0]
+    return F.timestamp_micros(F.lit(least).cast("long"))
+
+
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,26 @@
 """Building feeds for tests and comparing results."""
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from payloom.operators.skew import HOT_ROWS_SETTING
+from payloom.sources import files
 from payloom.sources.schemas import FEEDS
 from payloom.sources.sizes import SMALL_INPUT_SETTING
 from payloom.sqlspec import statements
@@ -57,6 +63,49 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(marker: str) -> Iterator[None]:
+    """Stop the job inside the block just before it publishes a path that contains ``marker``."""
+    publish = files.publish_json
+
+    def publish_or_stop(spark: SparkSession, path: str, content: dict) -> None:
+        if marker in path:
+            raise Stopped(f"stopped before {marker}")
+        publish(spark, path, content)
+
+    with mock.patch.object(files, "publish_json", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped before"):
+            yield
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Tuples as a frame with a schema such as ``key string, amount long``."""
+    layout = StructType.fromDDL(schema)
+    named = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(layout)), layout)
+
+
+def feed(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of a feed as a frame."""
+    return spark.createDataFrame(arrow_feed(name, rows), FEEDS[name])
+
+
+def dicts(rows: DataFrame) -> list[dict]:
+    """The rows as dictionaries, with times in UTC."""
+    return rows.toArrow().to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def arrow_feed(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a feed; fields left out are null, except those that a report always has."""
     rows = list(rows)
@@ -64,18 +113,18 @@ def arrow_feed(name: str, rows: Iterable[Mapping]) -> pa.Table:
     assert not unknown, unknown
     if name == "payment_reports":
         rows = [
-            {"report_id": number, "src_txn_id": f"p{number}", "received_at": START, "amount": 1.0, **row}
-            for number, row in enumerate(rows, start=1)
+            {"report_id": nth, "src_txn_id": f"p{nth}", "received_at": START, "amount": 1.0, **row}
+            for nth, row in enumerate(rows, start=1)
         ]
     return pa.Table.from_pylist(rows, to_arrow_schema(FEEDS[name]))
 
 
 def land(folder: Path, name: str, rows: pa.Table | Iterable[Mapping]) -> None:
     """Deliver one more file to a feed."""
-    feed = folder / f"{name}.parquet"
-    feed.mkdir(parents=True, exist_ok=True)
+    target = folder / f"{name}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_feed(name, rows)
-    pq.write_table(table, feed / f"part-{len(list(feed.iterdir())):03d}.parquet")
+    pq.write_table(table, target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def write_feeds(folder: Path, **feeds: Iterable[Mapping]) -> str:
@@ -118,12 +167,12 @@ def assert_rows(actual, expected) -> None:
     actual, expected = bag(actual), bag(expected)
     surplus, missing = list(actual - expected), list(expected - actual)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(surplus)} surplus, like {surplus[:3]}; {len(missing)} missing, like {missing[:3]}"
     )
 
 
-def assert_meets_statement(result: DataFrame, name: str, folder: str) -> None:
-    """The result has the columns, types and rows that the job's SQL statement gives."""
+def assert_meets_statement(result: DataFrame, name: str, folder: str) -> int:
+    """The result has the columns, types and rows of the job's SQL statement; tells how many."""
     actual, expected = result.toArrow(), query(folder, STATEMENTS[name])
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -131,3 +180,4 @@ def assert_meets_statement(result: DataFrame, name: str, folder: str) -> None:
 
     assert columns(actual) == columns(expected)
     assert_rows(actual, expected)
+    return len(actual)
