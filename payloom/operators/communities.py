@@ -5,7 +5,8 @@ node of a smaller graph and the same is done there. Modularity discounts the tie
 have by chance, so hubs do not pull everybody into one community.
 
 On a large graph modularity alone would go on to merge distinct small communities over a single
-stray tie. A community that already keeps most of its weight inside therefore joins no other.
+stray tie. A community that is closed, keeping most of its weight inside, therefore joins another
+only if their tie matters to both.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
 from payloom.sources.scratch import materialize
 
+# The share of two communities' joint weight from which their tie matters.
+STRONG_TIE = 0.05
+
 
 class _Level:
     """The graph of one level.
@@ -35,12 +39,12 @@ class _Level:
             )
         )
         self.hot = hot_keys(edges, "node")
-        degrees = self.alone.select("node", "degree")
-        self.edges = materialize(salted_join(edges, degrees, ["node"], hot_left=self.hot))
+        nodes = self.alone.drop("community")
+        self.edges = materialize(salted_join(edges, nodes, ["node"], hot_left=self.hot))
 
     def contracted(self, labels: DataFrame) -> "_Level":
         """The next level, whose nodes are the labelled communities."""
-        ties = self.edges.drop("degree")
+        ties = self.edges.select("node", "other", "weight")
         return _Level(relabelled(ties, labels.select("node", "community"), self.hot))
 
     def sweep(self, labels: DataFrame, chance: float, upward_only: bool) -> DataFrame:
@@ -51,21 +55,19 @@ class _Level:
         """
         others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
         gain = F.col("weight") - chance * F.col("degree") * others
+        is_strong = F.col("weight") >= STRONG_TIE * (F.col("degree") + F.col("volume"))
         place = F.struct("volume", "community")
         choices = (
             self._options(labels)
-            .groupBy("node", "degree")
+            .where(F.col("is_own") | ~F.col("is_closed") | is_strong)
+            .groupBy("node", "degree", "is_closed")
             .agg(
                 F.max_by(place, F.struct(gain, "is_own", "community")).alias("best"),
                 F.max_by(place, "is_own").alias("own"),
-                F.max("is_closed").alias("is_closed"),
             )
         )
-        moves = ~F.col("is_closed")
-        if upward_only:
-            moves &= F.col("best") > F.col("own")
-        community = F.when(moves, F.col("best.community")).otherwise(F.col("own.community"))
-        return materialize(choices.withColumn("community", community).select(*labels.columns))
+        chosen = F.greatest("best", "own") if upward_only else F.col("best")
+        return materialize(choices.withColumn("community", chosen["community"]).drop("best", "own"))
 
     def _options(self, labels: DataFrame) -> DataFrame:
         """Each node's own and neighbouring communities, with their volume and its ties to them."""
@@ -74,16 +76,12 @@ class _Level:
         neighbours = placed.selectExpr("node AS other", "community", "volume")
         outward = self.edges.where("node <> other")
         offers = salted_join(outward, neighbours, ["other"], hot_left=self.hot)
-        option = ("node", "degree", "community", "volume")
+        option = ("node", "degree", "is_closed", "community", "volume")
         return (
-            offers.selectExpr(*option, "weight", "false AS is_own", "false AS is_closed")
-            .union(placed.selectExpr(*option, "0 AS weight", "true AS is_own", "is_closed"))
+            offers.selectExpr(*option, "weight", "false AS is_own")
+            .union(placed.selectExpr(*option, "0 AS weight", "true AS is_own"))
             .groupBy(*option)
-            .agg(
-                F.sum("weight").alias("weight"),
-                F.max("is_own").alias("is_own"),
-                F.max("is_closed").alias("is_closed"),
-            )
+            .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
         )
 
 
@@ -105,7 +103,9 @@ def find_communities(
             level = level.contracted(found[-1])
         labels = level.alone
         for sweep in range(1, sweeps + 1):
-            labels = level.sweep(labels, chance, upward_only=sweep < sweeps)
+            # Whole communities that swapped places would stay apart, so they only move upward.
+            upward_only = sweep < sweeps or level is not first_level
+            labels = level.sweep(labels, chance, upward_only)
         found.append(labels)
 
     labels = found.pop()

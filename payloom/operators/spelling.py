@@ -14,6 +14,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.columns import computed_once
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
 from payloom.sources.scratch import materialize, materialize_counted
@@ -24,18 +25,23 @@ def _each_of(options: Iterable[tuple[int, ...]]) -> Column:
     return F.explode(F.from_json(F.lit(json.dumps(list(options))), "array<array<int>>"))
 
 
+def _growths(edits: int, max_growth: int) -> list[tuple[int, ...]]:
+    """The ways in which ``edits`` damaged pieces can grow or shrink by ``max_growth`` in all."""
+    ways = product(range(-max_growth, max_growth + 1), repeat=edits)
+    return [way for way in ways if sum(map(abs, way)) <= max_growth]
+
+
 def _into_buckets(texts: DataFrame, edits: int, max_growth: int) -> DataFrame:
     """Divide each ``bucket`` by the intact part of ``rest``; the damaged part is the new ``rest``.
 
     Pieces are cut from the unedited text, whose length is ``size``. For the edited side every way
-    is tried in which the damaged pieces can have grown or shrunk, by ``max_growth`` in all.
+    is tried in which the damaged pieces can have grown or shrunk.
     """
     pieces = 3 * edits
-    growths = product(range(-max_growth, max_growth + 1), repeat=edits)
     length, growth = F.length("rest").cast("long"), F.col("growth")
     choices = (
         texts.withColumn("damaged", _each_of(combinations(range(pieces), edits)))
-        .withColumn("growth", _each_of(way for way in growths if sum(map(abs, way)) <= max_growth))
+        .withColumn("growth", _each_of(_growths(edits, max_growth)))
         .withColumn("size", length - sum(growth[nth] for nth in range(edits)))
         .where("size >= 0")
     )
@@ -53,8 +59,27 @@ def _into_buckets(texts: DataFrame, edits: int, max_growth: int) -> DataFrame:
         previous_end = end
     intact.append(F.substr("rest", previous_end + 1))
 
-    bucket = F.xxhash64("bucket", "size", "damaged", *intact)
-    return choices.select("text", bucket.alias("bucket"), F.concat(*damaged).alias("rest"), "size")
+    bucket = F.xxhash64("bucket", "size", "damaged", *intact).alias("bucket")
+    return choices.select("text", computed_once(bucket), F.concat(*damaged).alias("rest"), "size")
+
+
+def _crowded(texts: DataFrame, targets: DataFrame, edits: int, crowd: int) -> DataFrame | None:
+    """The buckets that are cheaper to divide than to compare, or None if there are none.
+
+    Dividing multiplies the targets more than the texts, so it pays only where many targets meet
+    still more texts. In all other buckets one side is bounded, and comparing is linear.
+    """
+
+    def fuller_than(rows: DataFrame, limit: int) -> DataFrame | None:
+        full = rows.groupBy("bucket").count().where(F.col("count") > limit).select("bucket")
+        buckets, count = materialize_counted(full)
+        return buckets if count else None
+
+    many_targets = fuller_than(targets.where(F.col("size") > edits), crowd)
+    if many_targets is None:
+        return None
+    ways = len(_growths(edits, max_growth=edits))
+    return fuller_than(texts.join(many_targets, "bucket", "semi"), crowd * ways)
 
 
 def near_spellings(
@@ -63,7 +88,7 @@ def near_spellings(
     """Each ``text`` and ``target`` at most ``max_distance`` edits apart, with their ``distance``.
 
     Both inputs are one column of distinct values, and ``targets`` should be the smaller. A bucket
-    with more than ``crowd`` targets is divided before anything in it is compared.
+    of up to ``crowd`` targets is never divided.
     """
     edits = max(max_distance, 1)
     texts, targets = (
@@ -74,13 +99,12 @@ def near_spellings(
     while True:
         texts = _into_buckets(texts, edits, max_growth=0)
         targets = _into_buckets(targets, edits, max_growth=edits)
-        divisible = targets.where(F.col("size") > edits).groupBy("bucket").count()
-        crowded, any_crowded = materialize_counted(divisible.where(F.col("count") > crowd))
-        settled = targets.join(crowded, "bucket", "anti") if any_crowded else targets
+        crowded = _crowded(texts, targets, edits, crowd)
+        settled = targets if crowded is None else targets.join(crowded, "bucket", "anti")
         settled = settled.selectExpr("bucket", "text AS target")
         met = salted_join(texts, settled, ["bucket"], hot_left=hot_keys(texts, "bucket"))
         candidates.append(met.select("text", "target"))
-        if not any_crowded:
+        if crowded is None:
             break
         texts, targets = (
             materialize(side.join(crowded, "bucket", "semi").drop("size").distinct())

@@ -10,9 +10,14 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def common_tables() -> str:
+    """The ``WITH`` clause that every statement starts with."""
+    return (_PACKAGE / "common_tables.sql").read_text(encoding="utf-8")
+
+
 def statements() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
-    common = (_PACKAGE / "common_tables.sql").read_text(encoding="utf-8")
+    common = common_tables()
     paths = sorted(_PACKAGE.glob("**/sql/*.sql"))
     bodies = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 

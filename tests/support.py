@@ -16,14 +16,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payloom.operators.skew import HOT_ROWS_SETTING
+from payloom.operators.skew import HOT_ROWS_SETTING, HotKeys
 from payloom.sources import files
 from payloom.sources.schemas import FEEDS
 from payloom.sources.sizes import SMALL_INPUT_SETTING
-from payloom.sqlspec import statements
+from payloom.sqlspec import common_tables, statements
 
 STATEMENTS = statements()
 
@@ -99,6 +100,13 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def hashes(spark: SparkSession, *keys: str) -> HotKeys:
+    """Text keys in the form in which hot keys are named."""
+    if not keys:
+        return frozenset()
+    return frozenset(spark.range(1).select(*(F.xxhash64(F.lit(key)) for key in keys)).first())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
@@ -145,6 +153,12 @@ def query(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def common_query(folder: str, sql: str) -> list[tuple]:
+    """The rows of a query that may read the statements' common tables."""
+    result = query(folder, common_tables() + sql)
+    return list(zip(*(column.to_pylist() for column in result.columns)))
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.12g}")
@@ -179,5 +193,8 @@ def assert_meets_statement(result: DataFrame, name: str, folder: str) -> int:
         return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
     assert columns(actual) == columns(expected)
-    assert_rows(actual, expected)
+    order = [(column, "ascending") for column in actual.column_names]
+    if actual.sort_by(order).cast(expected.schema) != expected.sort_by(order):
+        # The slower comparison allows for rounding in doubles and shows what differs.
+        assert_rows(actual, expected)
     return len(actual)
