@@ -1,48 +1,73 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-Each pass merges every node into the lowest-ranked node of its neighbourhood. With ranks drawn anew
-from a hash, the graph shrinks by a constant factor each time, so even a long chain takes only
+Each pass merges every node into the lowest-ranked node that it is seen to be connected with: its
+neighbours, and whatever the edges of one task link it to. With ranks drawn anew from a hash, the
+graph shrinks by at least a constant factor each time, so even a long chain takes only
 logarithmically many passes.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.edges import both_ways, relabelled
+from payloom.operators.edges import relabelled
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
 from payloom.sources.scratch import materialize, materialize_counted
 
+# A task holds this many Arrow batches of edges at a time, two million edges by default.
+BATCHES_IN_MEMORY = 200
 
-def _leaders(graph: DataFrame, number: int) -> DataFrame:
-    """Each node with the ``component`` that a pass merges it into.
 
-    The first pass ranks nodes by their own value, which ends a star around its least node at once.
-    """
+def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+    """Each node with the ``component`` that one pass merges it into."""
+
+    # Nested, so that it is sent to the executors whole and they do not need this package.
+    def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in batched(batches, BATCHES_IN_MEMORY):
+            edges = pa.concat_batches(held)
+            ends = pa.concat_arrays([edges["node"], edges["other"]]).dictionary_encode()
+            numbers = ends.indices.to_numpy().reshape(2, -1)
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[numbers] = edges["node_rank"].to_numpy(), edges["other_rank"].to_numpy()
+
+            # With nodes renumbered by rank, hang each edge's higher tree under its lower one.
+            by_rank = ranks.argsort()
+            links, parent = by_rank.argsort()[numbers], np.arange(len(ranks))
+            while links.size:
+                np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
+                while (parent != parent[parent]).any():
+                    parent = parent[parent]
+                links = parent[links]
+                links = links[:, links[0] != links[1]]
 
-    def rank(end: str) -> Column:
-        draw = F.xxhash64(F.lit(number), end) if number else F.lit(0)
-        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+            leaders = by_rank[parent]
+            columns = [ends.dictionary.take(by_rank), ends.dictionary.take(leaders), ranks[leaders]]
+            yield pa.record_batch(columns, ["node", "other", "other_rank"])
 
-    lowest = F.min(F.least(rank("node"), rank("other")))
-    return graph.groupBy("node").agg(lowest["id"].alias("component"))
+    draws = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    ranked = graph.withColumns(draws)
+    offers = ranked.mapInArrow(local_leaders, ranked.drop("node_rank").schema)
+    lowest = F.min(F.struct("other_rank", "other"))
+    return offers.groupBy("node").agg(lowest["other"].alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of a two-column edge list with some node of its ``component``."""
-    graph = both_ways(materialize(edges))
+    graph = materialize(edges.toDF("node", "other"))
+    in_order = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     merges = []
-    for number in count():
-        merges.append(materialize(_leaders(graph, number)))
-        merged = relabelled(graph.where("node < other"), merges[-1], hot_keys(graph, "node"))
-        ends = F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")
-        between = merged.where("node <> other").select(*ends).distinct()
-        between, remaining = materialize_counted(between)
+    for seed in count():
+        merges.append(materialize(_leaders(graph, seed)))
+        hot = hot_keys(graph, F.explode(F.array("node", "other")))
+        between = relabelled(graph, merges[-1], hot).where("node <> other")
+        graph, remaining = materialize_counted(between.select(*in_order).distinct())
         if not remaining:
             break
-        graph = both_ways(between)
 
     labels = merges.pop()
     for leaders in reversed(merges):

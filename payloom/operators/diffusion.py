@@ -59,8 +59,9 @@ def personalised_pagerank(
     hot = hot_keys(transitions, "state")
     masses = edges.sparkSession.sql(f"SELECT bigint({_POOL}) AS state, double(1) AS mass")
     for step in range(1, steps + 1):
+        # A task's masses are two numbers per node; hashing them spares sorting the edges.
         masses = (
-            salted_join(transitions, masses, ["state"], hot_left=hot)
+            salted_join(transitions, masses.hint("shuffle_hash"), ["state"], hot_left=hot)
             .groupBy(F.col("target").alias("state"))
             .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
         )

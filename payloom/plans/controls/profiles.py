@@ -1,6 +1,6 @@
 """What the fields of the feed and of the records hold, and how that shifts over time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.config import UNKNOWN
@@ -11,8 +11,6 @@ from payloom.sources.feeds import Feeds
 
 DRIFT_FIELDS = ("currency", "transaction_type", "fraud_check_action", "instructing_agent_fi")
 
-_STATES = ("filled", "missing", "blank", "unknown")
-
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """Exact counts, the longest length and the most frequent value of each text column.
@@ -41,30 +39,24 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def _state(name: str, kind: str) -> Column:
-    """The first letter of the field's state."""
-    cases = f"WHEN {name} IS NULL THEN 'm'"
-    if kind == "string":
-        cases += f" WHEN trim({name}) = '' THEN 'b' WHEN {name} = '{UNKNOWN}' THEN 'u'"
-    return F.expr(f"CASE {cases} ELSE 'f' END")
-
-
 def field_completeness(records: DataFrame) -> DataFrame:
-    """Per field, the records in which it is filled, missing (null), blank, or an unknown code.
-
-    Records are first counted by their pattern of states, of which there are far fewer.
-    """
-    pattern = F.concat(*(_state(name, kind) for name, kind in records.dtypes))
-    counts = (
-        F.sum(F.when(F.col("state") == state[0], F.col("count")).otherwise(0)).alias(state)
-        for state in _STATES
+    """Per field, the records in which it is filled, missing (null), blank, or an unknown code."""
+    texts = (
+        name if kind == "string" else f"if({name} IS NULL, NULL, '{kind}')"
+        for name, kind in records.dtypes
     )
     return (
-        records.groupBy(pattern.alias("pattern"))
-        .count()
-        .select("count", F.posexplode(F.split("pattern", "")).alias("number", "state"))
-        .groupBy(F.lit(records.columns)[F.col("number")].alias("field"))
-        .agg(F.sum("count").alias("records"), *counts)
+        records.selectExpr(f"posexplode(array({', '.join(texts)})) AS (number, value)")
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.count_if(F.trim("value") == "").alias("blank"),
+            F.count_if(F.col("value") == UNKNOWN).alias("unknown"),
+        )
+        .withColumn("field", F.lit(records.columns)[F.col("number")])
+        .withColumn("filled", F.expr("records - missing - blank - unknown"))
+        .select("field", "records", "filled", "missing", "blank", "unknown")
     )
 
 

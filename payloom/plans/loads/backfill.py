@@ -38,7 +38,7 @@ def apply_reports(table: StoredTable, reports: DataFrame) -> None:
         offered.join(held, "src_txn_id", "left").where("held_id IS NULL OR report_id > held_id")
     )
     touched = "if(held_id IS NULL, array(posting_date), array(posting_date, held_on))"
-    if dates := table.dates_of(news.selectExpr(f"explode({touched}) AS posting_date")):
+    if dates := {day for (day,) in news.selectExpr(f"explode({touched})").distinct().collect()}:
         staying = table.read(dates).join(news.select("src_txn_id"), "src_txn_id", "anti")
         rows = staying.unionByName(news.drop("held_id", "held_on"))
         table.replace(rows.selectExpr(*offered.columns), dates)

@@ -3,7 +3,7 @@
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.errors import ControlTotalError
@@ -25,6 +25,10 @@ class Handover:
     records: int
 
 
+def _is_due() -> Column:
+    return F.col(LOADED_FLAG).eqNullSafe("N")
+
+
 def _write_files(rows: DataFrame, batch_folder: str) -> Handover:
     handover = Handover(f"{batch_folder}/files-{uuid.uuid4().hex[:12]}", rows.count())
     write_delimited(rows, handover.folder)
@@ -35,26 +39,24 @@ def _write_files(rows: DataFrame, batch_folder: str) -> Handover:
 
 
 def hand_over(ledger: StoredTable, outbox: str) -> Handover:
-    """Export the rows not loaded yet, then mark them as loaded.
+    """Export the rows not loaded yet, then mark them, rewriting only the folders they lie in.
 
     A batch is named after the ledger version it was taken from and counts only once its
     ``control.json`` exists. A run that finds this file was stopped before it could mark the rows,
     and marks them without exporting them again.
     """
-    is_due = F.col(LOADED_FLAG) == "N"
-    due = ledger.read().where(is_due)
     batch_folder = f"{outbox}/batch-{ledger.version:012d}"
     control_file = f"{batch_folder}/control.json"
     if control := files.read_json(ledger.spark, control_file):
         handover = Handover(**control)
     else:
-        handover = _write_files(due, batch_folder)
+        handover = _write_files(ledger.read().where(_is_due()), batch_folder)
         files.publish_json(ledger.spark, control_file, asdict(handover))
 
     if handover.records:
-        dates = ledger.dates_of(due)
-        flag = F.when(is_due, "Y").otherwise(F.col(LOADED_FLAG))
-        ledger.replace(ledger.read(dates).withColumn(LOADED_FLAG, flag), dates)
+        folders = ledger.folders_holding(lambda rows: rows.where(_is_due()))
+        flag = F.when(_is_due(), "Y").otherwise(F.col(LOADED_FLAG))
+        ledger.replace_folders(folders, ledger.read_folders(folders).withColumn(LOADED_FLAG, flag))
     return handover
 
 
@@ -63,7 +65,9 @@ def monitoring_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "monitoring-extract")
     ledger = StoredTable(spark, f"{out_dir}/ledger")
     if not ledger.version:
-        ledger.append(Feeds(spark, data_dir).ledger)
+        # With the due rows stored apart, marking them leaves the bulk of the ledger untouched.
+        rows = Feeds(spark, data_dir).ledger
+        ledger.append(rows.where(~_is_due()), rows.where(_is_due()))
     handover = hand_over(ledger, f"{out_dir}/outbox")
     return read_delimited(spark, handover.folder, LEDGER).select(
         "txn_id",

@@ -1,6 +1,7 @@
 """Merging enriched reports back into the ledger."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,19 +44,26 @@ def ledger_records(
 def merge_reports(
     target: StoredTable, reports: DataFrame, ledger: DataFrame, codes: DataFrame, day: date
 ) -> DataFrame:
-    """Put each id's record in place of all target rows with that id; return each id's ``action``.
+    """Put each id's record in place of all target rows with that id.
 
-    If the target is divided by a date, only the dates that lose a row are rewritten.
+    Only the folders that lose a row are rewritten. Returns the rows of the new table, each with
+    its ``action``: ``updated``, ``inserted`` or ``kept``.
     """
-    before = target.read()
+    known = target.read().select(*_ON_ID)
     ids = reports.select(record_id().alias("txn_id")).dropna().distinct()
-    hot = hot_keys(before, *_ON_ID)
-    dates = target.dates_of(salted_join(before, ids, _ON_ID, "semi", hot_left=hot))
-    kept = salted_join(target.read(dates), ids, _ON_ID, "anti", hot_left=hot)
-    target.replace(ledger_records(reports, ledger, codes, day).unionByName(kept), dates)
+    meet_ids = partial(salted_join, right=ids, on=_ON_ID, hot_left=hot_keys(known, *_ON_ID))
+    touched = target.folders_holding(partial(meet_ids, how="semi"))
+    staying = meet_ids(target.read_folders(touched), how="anti")
+    records = ledger_records(reports, ledger, codes, day)
+    _, merged = target.replace_folders(touched, staying, records)
 
-    known = before.selectExpr(*_ON_ID, "'updated' AS action").distinct()
-    return ids.join(known, list(_ON_ID), "left").fillna({"action": "inserted"})
+    kept = target.read_folders([name for name in target.folders if name not in merged])
+    return (
+        target.read_folders(merged)
+        .join(known.distinct().withColumn("action", F.lit("updated")), list(_ON_ID), "left")
+        .fillna({"action": "inserted"})
+        .unionByName(kept.withColumn("action", F.lit("kept")))
+    )
 
 
 def ledger_upsert(
@@ -75,14 +83,6 @@ def ledger_upsert(
         ledger.append(feeds.ledger)
     StoredTable(spark, f"{out_dir}/without_id").replace(feeds.reports.where(record_id().isNull()))
 
-    actions = merge_reports(ledger, feeds.reports, feeds.ledger, feeds.codes, day)
-    merged = ledger.read()
-    hot = hot_keys(merged, *_ON_ID)
-    return salted_join(merged, actions, _ON_ID, "left", hot_left=hot).selectExpr(
-        "txn_id",
-        "coalesce(action, 'kept') AS action",
-        "txn_status_code",
-        "orig_curr_cd",
-        "cr_dr_code",
-        "processing_date",
+    return merge_reports(ledger, feeds.reports, feeds.ledger, feeds.codes, day).select(
+        "txn_id", "action", "txn_status_code", "orig_curr_cd", "cr_dr_code", "processing_date"
     )

@@ -77,7 +77,8 @@ class Feeds:
 
         The layout is checked on the files that are there already, if any.
         """
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        # By default Spark would skip a file that is dated a week before the newest one.
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
         if name in self.tables:
             return conform(reader.table(self.tables[name]), FEEDS[name])
         path = self.path(name)

@@ -9,6 +9,7 @@ a second one fails when it comes to publish.
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,30 +70,33 @@ class StoredTable:
         """The rows in some of the table's ``folders``."""
         if not self.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(self._state["schema"])
         if not folders:
-            return no_rows(self.spark, schema)
-        root = f"{self.path}/data"
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{name}" for name in folders)).selectExpr(*schema.names)
+            return no_rows(self.spark, self._schema)
+        return self._scan(folders).selectExpr(*self._schema.names)
 
     def split_at_last_append(self) -> tuple[DataFrame, DataFrame]:
         """The rows that an undivided table had before its latest ``append``, and those added."""
         return self.read_folders(self.folders[:-1]), self.read_folders(self.folders[-1:])
 
-    def dates_of(self, rows: DataFrame) -> Dates:
-        """The partitions in which the given rows lie: one value per calendar day at most."""
-        if not self.partition_by:
-            return None
-        return {day for (day,) in rows.select(self.partition_by).distinct().collect()}
+    def folders_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders to rewrite for a change to the rows that ``select`` picks from the table."""
+        if len(self.folders) < 2:
+            return self.folders
+        folder = F.regexp_extract("_metadata.file_path", "^.*/(change=.*)/", 1)
+        picked = select(self._scan(self.folders).withColumn("_folder", folder))
+        return [name for (name,) in picked.select("_folder").distinct().collect()]
 
-    def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows."""
-        self._commit(rows, replaced=(), progress=progress)
+    def append(self, *parts: DataFrame, **progress) -> None:
+        """Add rows. Each part gets folders of its own."""
+        self._commit(parts, replaced=(), progress=progress)
 
     def replace(self, rows: DataFrame, dates: Dates = None, **progress) -> None:
         """Put rows in place of the given dates. A date without new rows ends up empty."""
-        self._commit(rows, replaced=set(self._folders_of(dates)), progress=progress)
+        self._commit([rows], replaced=self._folders_of(dates), progress=progress)
+
+    def replace_folders(self, folders: Collection[str], *parts: DataFrame) -> list[list[str]]:
+        """Put rows in place of the given folders, and return the new folders of each part."""
+        return self._commit(parts, replaced=folders, progress={})
 
     def fold(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge the newest folders of an undivided table once enough of one size have piled up.
@@ -105,7 +109,16 @@ class StoredTable:
             folds = {self._state["folders"][name] for name in newest}
             if len(newest) < FOLD_WIDTH or len(folds) > 1:
                 break
-            self._commit(reduce(self.read_folders(newest)), newest, {}, folds=folds.pop() + 1)
+            self._commit([reduce(self.read_folders(newest))], newest, {}, folds=folds.pop() + 1)
+
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._state["schema"])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        root = f"{self.path}/data"
+        reader = self.spark.read.schema(self._schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in folders))
 
     def _folders_of(self, dates: Dates) -> list[str]:
         if dates is None:
@@ -113,27 +126,32 @@ class StoredTable:
         names = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
-    def _commit(
-        self, rows: DataFrame, replaced: Collection[str], progress: dict, folds: int = 0
-    ) -> None:
-        """Publish the next version. The list notes how many ``folds`` each folder has behind it."""
-        version = self.version + 1
-        change = f"change=v{version}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame) -> list[str]:
+        change = f"change=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/data/{change}"
         write_parquet(rows, target, self.partition_by)
-        written = [change]
-        if self.partition_by:
-            written = [f"{change}/{name}" for name in files.list_names(self.spark, target)]
-        kept = {name: self._state["folders"][name] for name in self.folders if name not in replaced}
+        if not self.partition_by:
+            return [change]
+        return [f"{change}/{name}" for name in files.list_names(self.spark, target)]
+
+    def _commit(
+        self, parts: Sequence[DataFrame], replaced: Collection[str], progress: dict, folds: int = 0
+    ) -> list[list[str]]:
+        """Publish the next version. The list notes how many ``folds`` each folder has behind it."""
+        written = [self._write(rows) for rows in parts]
+        folders = self._state["folders"] | dict.fromkeys(chain(*written), folds)
+        for name in replaced:
+            del folders[name]
         state = {
-            "version": version,
+            "version": self.version + 1,
             "partition_by": self.partition_by,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | dict.fromkeys(written, folds),
+            "schema": parts[0].schema.jsonValue(),
+            "folders": folders,
             "progress": self.progress | progress,
         }
-        files.publish_json(self.spark, f"{self.path}/versions/{version:012d}.json", state)
+        files.publish_json(self.spark, f"{self.path}/versions/{state['version']:012d}.json", state)
         self._state = state
+        return written
 
 
 class KeyedTable:

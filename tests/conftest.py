@@ -6,9 +6,6 @@ from payloom import build_session
 from tests import awkward
 from tests.support import AS_IF_LARGE, land, settings, write_feeds
 
-# Thousands of tiny queries end sooner than the optimising compiler pays off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # An unusual offset with daylight saving shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",

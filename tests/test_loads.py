@@ -163,6 +163,18 @@ def test_the_extract_hands_each_row_over_once(spark, tmp_path, ledger_copy, stop
     assert_rows(ledger_copy.read().select("loaded_to_cerebro"), zip(["Y", "Y", "Y", "n", None]))
 
 
+def test_marking_rewrites_only_the_dates_with_due_rows(spark, tmp_path):
+    flags = {DAYS[0]: "Y", DAYS[1]: "N", None: "N"}
+    rows = [{"processing_date": day, "loaded_to_cerebro": flag} for day, flag in flags.items()]
+    ledger = StoredTable(spark, f"{tmp_path}/ledger", partition_by="processing_date")
+    ledger.append(feed(spark, "ledger_txns", rows))
+    untouched = ledger.read([DAYS[0]]).inputFiles()
+
+    assert extract.hand_over(ledger, f"{tmp_path}/outbox").records == 2
+    assert ledger.read([DAYS[0]]).inputFiles() == untouched
+    assert_rows(ledger.read().select(*rows[0]), [(day, "Y") for day in flags])
+
+
 def test_a_short_extract_marks_nothing_as_loaded(tmp_path, ledger_copy, monkeypatch):
     write = extract.write_delimited
     monkeypatch.setattr(extract, "write_delimited", lambda rows, path: write(rows.limit(1), path))

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from payloom.operators.components import linked_groups
+from payloom.operators import components
 from payloom.plans.network.cycles import round_trips
 from payloom.plans.network.exposure import member_risk_propagation, propagate_risk
 from payloom.plans.network.groups import communities
@@ -28,16 +28,17 @@ def transfers(spark, pairs):
     return Payments.from_reports(feed(spark, "payment_reports", reports))
 
 
-def test_groups_span_long_chains_and_widely_shared_links(spark):
+@pytest.mark.parametrize("edges_in_memory", [5, 10_000])
+def test_groups_span_long_chains_and_widely_shared_links(spark, monkeypatch, edges_in_memory):
+    monkeypatch.setattr(components, "BATCHES_IN_MEMORY", 1)
     chain = random.Random(0).sample(range(200), 200)
     ties = [(member, f"c{pair}") for pair in pairwise(chain) for member in pair]
     ties += [(member, "shared") for member in range(300, 600)] + [(700, None), (701, "own")] * 2
     expected = [(member, 0, 200, 199) for member in chain]
     expected += [(member, 300, 300, 1) for member in range(300, 600)]
-    assert_rows(
-        linked_groups(frame(spark, ties, "member long, link string")),
-        [*expected, (700, 700, 1, 0), (701, 701, 1, 1)],
-    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_in_memory)}):
+        groups = components.linked_groups(frame(spark, ties, "member long, link string"))
+    assert_rows(groups, [*expected, (700, 700, 1, 0), (701, 701, 1, 1)])
 
 
 def test_risk_equals_twenty_plain_steps(spark, either_size, awkward_dir):

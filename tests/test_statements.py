@@ -1,19 +1,41 @@
-"""Every job that has an SQL statement gives exactly the statement's rows."""
+"""Every job that has an SQL statement gives exactly the statement's rows.
+
+The shared data takes the plain paths, and the awkward data those for large, skewed input.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from payloom.catalog import jobs
-from tests.support import STATEMENTS, assert_meets_statement, data_dir
+from tests.support import AS_IF_LARGE, STATEMENTS, assert_meets_statement, data_dir, settings
 
 JOBS = jobs()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_shared_data(spark, name):
-    folder = data_dir("sf0.01")
-    assert assert_meets_statement(JOBS[name](spark, folder), name, folder) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Runs the selected comparisons ahead, several at a time, as each leaves most cores idle."""
+    setups = {"shared": (data_dir("sf0.01"), {}), "awkward": (awkward_dir, AS_IF_LARGE)}
+
+    def compare(name, data):
+        session, (folder, values) = spark.newSession(), setups[data]
+        with settings(session, values):
+            return assert_meets_statement(JOBS[name](session, folder), name, folder)
+
+    batch, streams, running = ThreadPoolExecutor(4), ThreadPoolExecutor(1), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, data = item.callspec.params["name"], item.callspec.params["data"]
+            pool = streams if name.startswith("stream_") else batch
+            running[name, data] = pool.submit(compare, name, data)
+    yield running
+    for pool in (batch, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_data_on_the_paths_for_skew(spark, as_if_large, awkward_dir, name):
-    assert assert_meets_statement(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
+@pytest.mark.parametrize("data", ["shared", "awkward"])
+def test_job_meets_its_statement(comparisons, name, data):
+    rows_compared = comparisons[name, data].result()
+    assert rows_compared > 0
