@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -49,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("payloom").setLevel(logging.INFO)
     options = {option.name: getattr(given, option.name) for option in options_of(given.job)}
     result = given.job(build_session(given.master), given.data_dir, **options)
     if given.result:

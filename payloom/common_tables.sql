@@ -30,7 +30,8 @@ ledger_numbers AS (
         TRY_CAST(replace(trim(written, ' '), ',', '') AS DECIMAL(18, 6)) AS as_rate
     FROM (
         SELECT DISTINCT
-            unnest([acct_curr_amount, orig_curr_amount, cad_equivalent_amt, txn_to_cad_rate]) AS written
+            unnest([acct_curr_amount, orig_curr_amount, cad_equivalent_amt, txn_to_cad_rate])
+                AS written
         FROM ledger_txns
     )
     WHERE regexp_full_match(written, ' *-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)? *')

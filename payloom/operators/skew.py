@@ -4,6 +4,8 @@ The answer only steers how work is divided: joins salt these keys and windows sl
 are the same whichever keys are named.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ _SAMPLED_ROWS = 25
 HotKeys = frozenset[int]
 NO_HOT_KEYS: HotKeys = frozenset()
 
+_log = logging.getLogger(__name__)
+
 
 def hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
     """The most frequent keys without nulls, estimated from a sample of the key columns.
@@ -44,7 +48,10 @@ def hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
     counts = dict(frequent.take(MAX_HOT_KEYS + 1))
     sample_size = counts.pop(None, 0)
     fair_share = 0 if fixed_limit else sample_size / shuffle_width(rows.sparkSession)
-    return frozenset(key for key, count in counts.items() if count > fair_share)
+    hot = frozenset(key for key, count in counts.items() if count > fair_share)
+    if hot:
+        _log.info("found %d hot values of %s", len(hot), ", ".join(sample.columns))
+    return hot
 
 
 def is_hot(hot: HotKeys, *keys: str) -> Column:

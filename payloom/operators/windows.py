@@ -2,7 +2,7 @@
 
 A plain window gives all rows of a key to one task. Here the keys named as hot are cut into
 consecutive slices of about equal size. Each slice is worked on by itself and then corrected from
-a summary with one row per slice. Without hot keys each operation is a single plain window.
+a summary with one row per slice. All other keys go through a single plain window.
 
 Keys and ordering columns must not be null.
 """
@@ -42,25 +42,25 @@ class Running(NamedTuple):
 
 
 class _Slices:
-    """``rows`` with a ``_slice`` that rises with the order in a hot key and is constant in others.
+    """The ``rows`` of the hot keys, with a ``_slice`` that rises with the order inside each key.
 
-    Even rows that tie in the order are divided. The range bounds come from a sample, so the slices
-    are written down once, and every later reader sees the same ones.
+    Even rows that tie in the order are divided, by the partition they come from. The range bounds
+    are sampled, so the slices are written down once and every later reader sees the same ones.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys):
-        position = F.when(is_hot(hot, *keys), F.struct(*order, "_origin"))
-        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-            shuffle_width(rows.sparkSession), F.xxhash64(*keys), position
+        ranged = (
+            rows.where(is_hot(hot, *keys))
+            .withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_origin")
         )
         self.rows = materialize(ranged.drop("_origin").withColumn("_slice", F.spark_partition_id()))
-        self.hot_rows = self.rows.where(is_hot(hot, *keys))
-        self.id = [*keys, "_slice"]
+        self.keys, self.id = keys, [*keys, "_slice"]
         self.in_order = Window.partitionBy(*keys).orderBy("_slice")
 
     def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Add a summary of the hot slices, which number ``len(hot) + shuffle_width`` at most."""
-        return rows.join(F.broadcast(summary), self.id, "left")
+        """Add a summary of the slices, which number ``len(hot) + shuffle_width`` at most."""
+        return rows.join(F.broadcast(summary), self.id)
 
 
 def with_running(
@@ -76,8 +76,9 @@ def with_running(
         so_far = Window.partitionBy(*partition).orderBy(order)
         return {name: value.aggregate(value.column).over(so_far) for name, value in values.items()}
 
+    plain = rows.where(~is_hot(hot, *keys)).withColumns(within(keys))
     if not hot:
-        return rows.withColumns(within(keys))
+        return plain
 
     slices = _Slices(rows, keys, [order], hot)
     local = slices.rows.withColumns(within(slices.id))
@@ -87,7 +88,8 @@ def with_running(
         so_far = value.combine(F.col(f"_earlier_{name}"), F.col(name))
         whole = value.combine(so_far, F.when(ties_with_next_slice, F.col(f"_tied_{name}")))
         corrected.append(whole.cast(local.schema[name].dataType).alias(name))
-    return slices.attach(local, _carried(slices, order, values)).select(*rows.columns, *corrected)
+    sliced = slices.attach(local, _carried(slices, order, values)).select(*rows.columns, *corrected)
+    return plain.unionByName(sliced)
 
 
 def _carried(slices: _Slices, order: str, values: Mapping[str, Running]) -> DataFrame:
@@ -96,16 +98,16 @@ def _carried(slices: _Slices, order: str, values: Mapping[str, Running]) -> Data
     ``_earlier_<name>`` covers all earlier slices. ``_tied_<name>`` covers the rows of later slices
     that stand at ``_next_start``, the first order value of the next slice.
     """
-    starts = slices.hot_rows.groupBy(*slices.id).agg(F.min(order).alias("_start"))
+    starts = slices.rows.groupBy(*slices.id).agg(F.min(order).alias("_start"))
     at_start = F.col(order) == F.col("_start")
     parts = []
     for name, (column, aggregate, _) in values.items():
         parts.append(aggregate(column).alias(f"_whole_{name}"))
         parts.append(aggregate(F.when(at_start, F.col(column))).alias(f"_head_{name}"))
-    summary = slices.attach(slices.hot_rows, starts).groupBy(*slices.id, "_start").agg(*parts)
+    summary = slices.attach(slices.rows, starts).groupBy(*slices.id, "_start").agg(*parts)
 
     earlier = slices.in_order.rowsBetween(Window.unboundedPreceding, -1)
-    same_start_onward = Window.partitionBy(*slices.id[:-1], "_start").orderBy(F.desc("_slice"))
+    same_start_onward = Window.partitionBy(*slices.keys, "_start").orderBy(F.desc("_slice"))
     carried = [F.lead("_start").over(slices.in_order).alias("_next_start")]
     for name, (_, aggregate, _) in values.items():
         head = f"_head_{name}"
@@ -139,11 +141,12 @@ def with_sequence(
             "following": F.lead(face).over(window),
         }
 
+    plain = rows.where(~is_hot(hot, *keys)).withColumns(within(keys))
     if not hot:
-        return rows.withColumns(within(keys))
+        return plain
 
     slices = _Slices(rows, keys, order, hot)
-    summary = slices.hot_rows.groupBy(*slices.id).agg(
+    summary = slices.rows.groupBy(*slices.id).agg(
         F.count("*").alias("_rows"),
         F.min_by(face, F.struct(*order)).alias("_first"),
         F.max_by(face, F.struct(*order)).alias("_last"),
@@ -155,13 +158,14 @@ def with_sequence(
         F.lag("_last").over(slices.in_order).alias("_previous"),
         F.lead("_first").over(slices.in_order).alias("_following"),
     )
-    return slices.attach(slices.rows.withColumns(within(slices.id)), carried).selectExpr(
+    sliced = slices.attach(slices.rows.withColumns(within(slices.id)), carried).selectExpr(
         *rows.columns,
-        "position + coalesce(_earlier, 0) AS position",
-        "coalesce(_length, length) AS length",
+        "position + _earlier AS position",
+        "_length AS length",
         "coalesce(previous, _previous) AS previous",
         "coalesce(following, _following) AS following",
     )
+    return plain.unionByName(sliced)
 
 
 def with_surrounding(
@@ -178,13 +182,17 @@ def with_surrounding(
             "after": F.expr(f"lead({first}) IGNORE NULLS").over(window),
         }
 
+    def within(partition: Sequence[str]) -> dict[str, Column]:
+        return around(column, column, Window.partitionBy(*partition).orderBy(order))
+
+    plain = rows.where(~is_hot(hot, *keys)).withColumns(within(keys))
     if not hot:
-        return rows.withColumns(around(column, column, Window.partitionBy(*keys).orderBy(order)))
+        return plain
 
     slices = _Slices(rows, keys, [order], hot)
     order_if_filled = F.when(F.isnotnull(column), F.col(order))
     carried = (
-        slices.hot_rows.groupBy(*slices.id)
+        slices.rows.groupBy(*slices.id)
         .agg(
             F.min_by(column, order_if_filled).alias("_first"),
             F.max_by(column, order_if_filled).alias("_last"),
@@ -192,7 +200,7 @@ def with_surrounding(
         .withColumns(around("_last", "_first", slices.in_order))
         .selectExpr(*slices.id, "before AS _before", "after AS _after")
     )
-    local = around(column, column, Window.partitionBy(*slices.id).orderBy(order))
-    return slices.attach(slices.rows.withColumns(local), carried).selectExpr(
+    sliced = slices.attach(slices.rows.withColumns(within(slices.id)), carried).selectExpr(
         *rows.columns, "coalesce(before, _before) AS before", "coalesce(after, _after) AS after"
     )
+    return plain.unionByName(sliced)

@@ -1,5 +1,6 @@
 SELECT p.src_txn_id, count(*) AS bookings, p.cents AS reported,
-    CAST(CASE WHEN bool_and(as_money IS NOT NULL) THEN sum(as_money) END AS DECIMAL(28, 2)) AS booked,
+    CAST(CASE WHEN bool_and(as_money IS NOT NULL) THEN sum(as_money) END AS DECIMAL(28, 2))
+        AS booked,
     CAST(booked - reported AS DECIMAL(28, 2)) AS difference,
     coalesce(bool_or(l.orig_curr_cd <> p.currency), false) AS currency_differs
 FROM latest_reports p

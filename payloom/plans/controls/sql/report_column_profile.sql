@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT column_name, cell, count(*) AS n
-    FROM (SELECT * EXCLUDE (report_id, received_at, acceptance_date_time, amount) FROM payment_reports)
+    FROM (SELECT * EXCLUDE (report_id, received_at, acceptance_date_time, amount)
+        FROM payment_reports)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )

@@ -8,7 +8,8 @@ SELECT r.record_id AS txn_id, l.card_number,
     CAST(r.cents AS VARCHAR) AS cad_equivalent_amt, '0.00' AS orig_curr_cash_amount,
     '0.00' AS case_cad_equivalent_amt, '1' AS acct_to_cad_rate, '1' AS txn_to_acct_rate,
     '1' AS txn_to_cad_rate, 'TXN' AS txn_curr_rate_ind, l.ecif_compisite_key, l.ip_address,
-    l.orph_ind, 'YYYY-MM-DD' AS orig_process_date, 'N' AS loaded_to_cerebro, 'Y' AS loaded_to_hunter,
+    l.orph_ind, 'YYYY-MM-DD' AS orig_process_date, 'N' AS loaded_to_cerebro, 'Y'
+        AS loaded_to_hunter,
     ltrim(string_split(r.creditor_account, '-')[3], '0') AS opp_account_number,
     ltrim(string_split(r.creditor_account, '-')[2], '0') AS opp_branch_key,
     '0.00' AS rules_cash_cad_equivalent_amt, l.operation_type, r.payment_status AS txn_status_code,

@@ -1,5 +1,6 @@
 """The enrichment as a restartable job over days of arrival."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 from itertools import batched
@@ -13,6 +14,8 @@ from payloom.sources.feeds import Feeds
 from payloom.sources.scratch import new_folder
 from payloom.sources.tables import StoredTable
 
+_log = logging.getLogger(__name__)
+
 
 class DailyEnrichment:
     """Enriches each report as of the UTC day it arrived, into a target divided by that day.
@@ -41,6 +44,7 @@ class DailyEnrichment:
         """Process and return the pending days of a range. A stop loses one step's work at most."""
         pending = self.pending_days(first, last)
         for days in batched(pending, days_per_step):
+            _log.info("enriching %d pending days from %s to %s", len(days), days[0], days[-1])
             self.process(days)
         if not self.target.version:
             self.process([])

@@ -1,5 +1,6 @@
 """Handing ledger rows over to the monitoring system, each exactly once."""
 
+import logging
 import uuid
 from dataclasses import asdict, dataclass
 
@@ -16,6 +17,8 @@ from payloom.sources.tables import StoredTable
 
 LOADED_FLAG = "loaded_to_cerebro"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Handover:
@@ -57,6 +60,7 @@ def hand_over(ledger: StoredTable, outbox: str) -> Handover:
         folders = ledger.folders_holding(lambda rows: rows.where(_is_due()))
         flag = F.when(_is_due(), "Y").otherwise(F.col(LOADED_FLAG))
         ledger.replace_folders(folders, ledger.read_folders(folders).withColumn(LOADED_FLAG, flag))
+    _log.info("handed over %d records in %s", handover.records, handover.folder)
     return handover
 
 

@@ -6,6 +6,7 @@ SELECT ecif_composite_key, CAST(date_trunc('month', posted_on) AS DATE) AS month
         AS debit_amount,
     max(cents) AS largest_amount
 FROM valued
-JOIN (SELECT DISTINCT amount_key, ecif_composite_key FROM party_products) ON amount_key = account_key
+JOIN (SELECT DISTINCT amount_key, ecif_composite_key FROM party_products)
+    ON amount_key = account_key
 WHERE ecif_composite_key IS NOT NULL AND posted_on IS NOT NULL
 GROUP BY 1, 2

@@ -6,7 +6,9 @@ WITH settled AS (
         AND instructing_agent_fi <> instructed_agent_fi
 )
 SELECT posted_on AS posting_date, currency, agent_a, agent_b, count(*) AS payments,
-    CAST(coalesce(sum(cents) FILTER (instructing_agent_fi = agent_a), 0) AS DECIMAL(28, 2)) AS a_to_b,
-    CAST(coalesce(sum(cents) FILTER (instructing_agent_fi = agent_b), 0) AS DECIMAL(28, 2)) AS b_to_a,
+    CAST(coalesce(sum(cents) FILTER (instructing_agent_fi = agent_a), 0) AS DECIMAL(28, 2))
+        AS a_to_b,
+    CAST(coalesce(sum(cents) FILTER (instructing_agent_fi = agent_b), 0) AS DECIMAL(28, 2))
+        AS b_to_a,
     CAST(a_to_b - b_to_a AS DECIMAL(28, 2)) AS net_a_to_b
 FROM settled GROUP BY 1, 2, 3, 4

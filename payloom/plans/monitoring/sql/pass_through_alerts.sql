@@ -1,5 +1,6 @@
 WITH transfers AS (
-    SELECT * FROM valued WHERE proper_debtor AND proper_creditor AND debtor_account <> creditor_account
+    SELECT * FROM valued WHERE proper_debtor AND proper_creditor
+        AND debtor_account <> creditor_account
 )
 SELECT p.src_txn_id, p.debtor_account, p.cents AS amount, count(*) AS inflows,
     CAST(sum(i.cents) AS DECIMAL(28, 2)) AS inflow_amount

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, accepted_us - lag(accepted_us) OVER (PARTITION BY debtor_id ORDER BY accepted_us) AS gap
+    SELECT *, accepted_us - lag(accepted_us) OVER (PARTITION BY debtor_id ORDER BY accepted_us)
+        AS gap
     FROM valued
     WHERE debtor_id IS NOT NULL AND accepted_us IS NOT NULL AND cents >= 9000 AND cents < 10000
 ),

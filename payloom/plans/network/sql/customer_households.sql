@@ -14,5 +14,6 @@ reach(who, other) AS (
 )
 SELECT r.who AS ecif_composite_key, min(r.other) AS household_id,
     count(DISTINCT r.other) AS customers,
-    count(DISTINCT (branch, account)) FILTER (branch IS NOT NULL AND account IS NOT NULL) AS accounts
+    count(DISTINCT (branch, account)) FILTER (branch IS NOT NULL AND account IS NOT NULL)
+        AS accounts
 FROM reach r JOIN ties t ON t.who = r.other GROUP BY r.who

@@ -4,7 +4,8 @@ WITH RECURSIVE transfers AS (
         AND accepted_us IS NOT NULL
 ),
 chains(account, steps, arrived) AS (
-    SELECT creditor_account, 0, acceptance_date_time FROM transfers WHERE fraud_check_action = 'BLOCK'
+    SELECT creditor_account, 0, acceptance_date_time FROM transfers
+        WHERE fraud_check_action = 'BLOCK'
     UNION
     SELECT t.creditor_account, c.steps + 1, t.acceptance_date_time
     FROM chains c JOIN transfers t ON t.debtor_account = c.account

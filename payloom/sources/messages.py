@@ -16,9 +16,9 @@ _TEXT_FIELDS = [name for name in REPORT_BODY.names if name not in ("amount", _TI
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed report fields of each payload, and flags that tell what could be read.
 
-    ``is_object``: the payload is exactly one valid JSON object. ``id_is_text`` and
-    ``amount_is_number``: these fields have their proper JSON type, so ``"12"`` is no amount.
-    ``time_is_readable``: the time is absent or a real ISO 8601 instant.
+    ``is_object``: the payload is exactly one valid JSON object, with no field named twice.
+    ``id_is_text`` and ``amount_is_number``: these fields have their proper JSON type, so ``"12"``
+    is no amount. ``time_is_readable``: the time is absent or a real ISO 8601 instant.
     """
     # Spark's parser stops after the first value and ignores what follows it. Inside an array that
     # must end with the payload's own hash, anything after the object fails the parse or the seal.

@@ -6,6 +6,7 @@ the new table and never a mix. Nothing is overwritten or deleted. A table has on
 a second one fails when it comes to publish.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -27,6 +28,8 @@ FOLD_WIDTH = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -151,6 +154,7 @@ class StoredTable:
         }
         files.publish_json(self.spark, f"{self.path}/versions/{state['version']:012d}.json", state)
         self._state = state
+        _log.info("published version %d of %s", self.version, self.path)
         return written
 
 

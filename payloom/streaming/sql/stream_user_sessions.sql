@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM ledger_txns WHERE user_id IS NOT NULL AND execution_local_date_time IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY booked_us) AS nth
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY booked_us)
+        AS nth
     FROM gaps
 )
 SELECT user_id, min(execution_local_date_time) AS started_at,

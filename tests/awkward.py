@@ -19,14 +19,16 @@ AMOUNTS = (10.0, 100.0, 729.0, 800.0, 810.0, 900.0, 1000.0, 1000.0, 9000.0, 9500
 ODD_AMOUNTS = (0.0, -0.001, 0.004, 0.005, 1.005, 2.675, -12.5, 999.995, 8999.995, 9999.995, 5e4)
 HUGE_AMOUNTS = (1e16, -1e16, float("inf"), float("nan"))
 NUMBERS = ("10", "100.00", " 900.0 ", "1,000.00", "1000", "-1000", "-100", "9,000", "999.995")
-ODD_NUMBERS = ("12,50", "1e3", "+5", ".5", "5.", "", "n/a", "1,0000", "9" * 17, "10\n", "\t10", "１０")
+ODD_NUMBERS = ("12,50", "1e3", "+5", ".5", "5.", "", "n/a", "1,0000", "9" * 17)
+ODD_NUMBERS += ("10\n", "\t10", "１０")
 RATES = ("1", "1.0000", "1.3456785", "1.35", "0.9", "0", "-1", "0.0000004", "9" * 13, "x")
 DATES = ("2020-01-01", "2024-03-05", "2024-04-01", " 2024-06-02 ", "2024-07-01", "9999-12-31")
 ODD_DATES = ("2024-02-30", "2024-7-1", "31/05/2024", "0000-00-00", "", "2024-07-01T00:00")
 CLOCKS = ("2024-03-10 02:30:00", " 2024-04-07 03:00:00 ", "2024-03-04 24:00:00", "2024-03-04 1:00")
 AGENTS = ("CA000010", "CA000010", "CA000020", "CA000030", "CA000040", "CA000050")
 ODD_AGENTS = ("ca000020", " CA000030", "", "CA0000400", "CA000099")
-ODD_ACCOUNTS = ("", "010-00162", "010-000-000", "1-2-3-4", " 010-1-2", "010--7", "010-1-2\n", "a-0b-c")
+ODD_ACCOUNTS = ("", "010-00162", "010-000-000", "1-2-3-4", " 010-1-2", "010--7")
+ODD_ACCOUNTS += ("010-1-2\n", "a-0b-c")
 NAMES = (
     "Ana Vel",
     "VEL,  ana",
@@ -40,7 +42,11 @@ NAMES = (
     "Ltd.",
     "",
 )
-TEXTS = ("plain", "", " ", " padded ", 'say "hi"', "a,b;c|d", "two\nlines\r\n", "back\\", "🙂", "UNKN")
+TEXTS = ("plain", "", " ", " padded ", 'say "hi"', "a,b;c|d")
+TEXTS += ("two\nlines\r\n", "back\\", "🙂", "UNKN")
+STATUSES = ("PENDING", "ACCEPTED", "SETTLED")
+RARE_ACTIONS = ("HOLD", "SKIPPED", "block") * 8 + ("BLOCK",)
+BANK_NAMES = ("North", "South", "Ère", "UNKN")
 ISO_TIMES = (
     "2024-03-04T12:00:00Z",
     "2024-03-04T08:00:00.123456-04:00",
@@ -83,7 +89,8 @@ class _Draw(random.Random):
 
     def contact(self, member: int) -> str | None:
         shared = member + self.choice([0] * 30 + [1])
-        usual = [f"m{shared}@example.test", f" M{shared}@EXAMPLE.TEST ", f"+1 (555) 000-{shared:04d}"]
+        address = f"m{shared}@example.test"
+        usual = [address, f" {address.upper()} ", f"+1 (555) 000-{shared:04d}"]
         return self.value(usual, ["0000000000", "555"])
 
     def report(self, report_id: int) -> dict:
@@ -107,21 +114,23 @@ class _Draw(random.Random):
             "acceptance_date_time": self.value([self.instant()]),
             "currency": self.value(("CAD", "CAD", "CAD", "USD"), ("EUR", "cad", "JPY")),
             "amount": self.choice(amounts),
-            "payment_status": self.value(("PENDING", "ACCEPTED", "SETTLED"), ("RETURNED", "pending")),
+            "payment_status": self.value(STATUSES, ("RETURNED", "pending")),
             "creditor_name": self.value(NAMES),
             "creditor_legal_name": self.value(NAMES),
             "creditor_mobile_no": self.contact(payee),
             "creditor_email_phone": self.contact(payee),
             "instructing_agent_fi": self.value(AGENTS, ODD_AGENTS),
             "instructed_agent_fi": self.value(AGENTS, ODD_AGENTS),
-            "fraud_check_action": self.value(["ALLOW"], ["HOLD", "SKIPPED", "block"] * 8 + ["BLOCK"]),
+            "fraud_check_action": self.value(["ALLOW"], RARE_ACTIONS),
         }
 
     def booking(self) -> dict:
         own, booked_at = self.number(30), self.instant()
         return {name: self.value(TEXTS) for name in LEDGER.names} | {
             "txn_id": self.key("P", 3_000),
-            "source_transaction_id": self.choice((self.key("K", 700), self.key("K", 900), "UNLINKED")),
+            "source_transaction_id": self.choice(
+                (self.key("K", 700), self.key("K", 900), "UNLINKED")
+            ),
             "account_number": self.padded(own),
             "holding_branch_key": self.padded(own % 3),
             "account_key": self.value([f"A{own}"]),
@@ -156,7 +165,7 @@ class _Draw(random.Random):
             "effective_to": self.value(DATES[1:], ODD_DATES),
             "effectibve_to": self.value(DATES[3:]),
             "source_json": self.value([{"fl_num": self.value(AGENTS, ODD_AGENTS[:3])}]),
-            "target_json": self.value([{"full_name": self.value(("North", "South", "Ère", "UNKN"))}]),
+            "target_json": self.value([{"full_name": self.value(BANK_NAMES)}]),
         }
 
     def holder(self) -> dict:

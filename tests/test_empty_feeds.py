@@ -1,5 +1,7 @@
 """A day without any input is no error."""
 
+import re
+
 import pytest
 
 from payloom.catalog import jobs, options_of
@@ -7,14 +9,19 @@ from payloom.catalog import jobs, options_of
 JOBS = jobs()
 
 # The other jobs are single queries, which Spark answers for empty input like for any other.
-WITH_STEPS = ("loads", "network", "models", "estimates", "streaming")
-ALSO = ("payment_records", "blocked_name_screening", "alert_cases")
-
-
-@pytest.mark.parametrize(
-    "name",
-    [name for name, job in JOBS.items() if name in ALSO or {*job.__module__.split(".")} & {*WITH_STEPS}],
-)
+WITH_STEPS = [
+    "payment_records",
+    "blocked_name_screening",
+    "alert_cases",
+    *(
+        name
+        for name, job in JOBS.items()
+        if re.search("loads|network|models|estimates|streaming", job.__module__)
+    ),
+]
+
+
+@pytest.mark.parametrize("name", WITH_STEPS)
 def test_no_input_gives_no_rows(spark, empty_dir, tmp_path, name):
     stores = any(option.name == "out_dir" for option in options_of(JOBS[name]))
     options = {"out_dir": str(tmp_path)} if stores else {}

@@ -97,7 +97,7 @@ def test_iso_times_need_an_offset(spark):
 
 def test_names_reduce_to_sorted_words(spark):
     # These names are made up.
-    cases = {"Vel-Orz,  ANÄ Ltd.": "anä orz vel", "b Inc b 7": "7 b b", "Incline": "incline", "&": ""}
+    cases = {"Vel-Orz,  ANÄ Ltd.": "anä orz vel", "b Inc b 7": "7 b b", "Inch": "inch", "&": ""}
     assert_maps(spark, text.sorted_words, "string", cases)
 
 

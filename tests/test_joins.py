@@ -30,8 +30,8 @@ def sides(spark):
 @pytest.mark.parametrize("hot", [(), ("a", "left only", "right only")])
 def test_hot_left_keys_with_a_condition(spark, as_if_large, sides, how, hot):
     left, right = sides
-    condition = F.expr("x + 3 < y")
-    joined = salted_join(left, right, ["key"], how, hot_left=hashes(spark, *hot), condition=condition)
+    condition, hot = F.expr("x + 3 < y"), hashes(spark, *hot)
+    joined = salted_join(left, right, ["key"], how, hot_left=hot, condition=condition)
     expected = left.join(right, (left.key == right.key) & condition, how).drop(right.key)
     assert_rows(joined, expected)
 

@@ -75,7 +75,8 @@ def test_the_daily_run_resumes_with_the_unfinished_days_and_can_redo_one(spark,
 
 def test_the_upsert_is_all_or_nothing_and_repeatable(spark, tmp_path):
     ledger = [{"txn_id": txn_id, "card_number": "old"} for txn_id in ("p1", "p1", "other", None)]
-    folder = write_feeds(tmp_path, payment_reports=[{}, {}, {"src_txn_id": None}], ledger_txns=ledger)
+    reports = [{}, {}, {"src_txn_id": None}]
+    folder = write_feeds(tmp_path, payment_reports=reports, ledger_txns=ledger)
 
     def stored(name):
         return StoredTable(spark, f"{tmp_path}/out/{name}").read()
@@ -106,13 +107,14 @@ def test_the_upsert_rewrites_only_the_dates_that_lose_a_row(spark, tmp_path):
     assert_rows(target.read().select("txn_id", "processing_date"), [("p1", DAYS[2]), *bookings[1:]])
 
 
-def test_the_backfill_rewrites_only_the_dates_that_a_correction_touches(spark, tmp_path, either_size):
+def test_the_backfill_rewrites_only_the_dates_that_change(spark, tmp_path, either_size):
     def reports(*rows):
         fields = ("report_id", "src_txn_id", "acceptance_date_time")
         return feed(spark, "payment_reports", [dict(zip(fields, row)) for row in rows])
 
     table = open_payments_table(spark, str(tmp_path))
-    apply_reports(table, reports((5, "moves", at()), (6, "stays", at(days=1)), (7, "untimed", None)))
+    first = reports((5, "moves", at()), (6, "stays", at(days=1)), (7, "untimed", None))
+    apply_reports(table, first)
     untouched = table.read([DAYS[1]]).inputFiles()
     late = reports((8, "moves", None), (8, "moves", None), (1, "stays", at(days=2)))
     with stopping_at("versions"):
@@ -124,7 +126,8 @@ def test_the_backfill_rewrites_only_the_dates_that_a_correction_touches(spark, t
     assert table.version == 2
     assert table.read([DAYS[1]]).inputFiles() == untouched
     assert table.read().columns == [*REPORT.names, "posting_date"]
-    assert_rows(table.read().select("report_id", "posting_date"), [(8, None), (6, DAYS[1]), (7, None)])
+    placed = table.read().select("report_id", "posting_date")
+    assert_rows(placed, [(8, None), (6, DAYS[1]), (7, None)])
 
 
 def test_rules_can_run_on_the_stored_payments(spark, awkward_dir, tmp_path):
@@ -200,6 +203,7 @@ def test_merges_can_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     merged.merge_messages(feeds.messages)
 
     shown = ("src_txn_id", "origin", "arrived_at", "payment_status", "amount", "in_feed")
-    assert_meets_statement(merged.payments.read().select(*shown), "message_report_merge", awkward_dir)
+    payments = merged.payments.read().select(*shown)
+    assert_meets_statement(payments, "message_report_merge", awkward_dir)
     assert_rows(merged.unusable.read(), set_aside)
     assert set_aside.where("payload = '[]'").count() > 0

@@ -1,7 +1,7 @@
 """The models are judged on payments that they did not learn from."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -34,6 +34,28 @@ def test_fraud_scores_rank_later_payments_well(spark, folder, record_property):
     assert area >= (0.8 if scored.label.sum() >= 300 else 0.75)
 
 
+def test_the_fraud_model_learns_a_planted_rule(spark, tmp_path):
+    draw, reports = random.Random(0), []
+    for _ in range(2_000):
+        amount, currency = 10 ** draw.uniform(1, 4), draw.choice(["CAD"] * 8 + ["USD", None])
+        is_risky = (amount > 3_000 or currency == "USD") != (draw.random() < 0.02)
+        reports.append(
+            {
+                "amount": amount,
+                "currency": currency,
+                "fraud_check_action": "HOLD" if is_risky else "ALLOW",
+                "acceptance_date_time": at(hours=draw.randrange(24 * 118)),
+            }
+        )
+    unseen = {"acceptance_date_time": at(days=100), "transaction_type": "NEW", "amount": -1e300}
+    folder = write_feeds(tmp_path, payment_reports=[*reports, unseen])
+    scored = fraud.fraud_action_model(spark, folder, f"{tmp_path}/out").toPandas()
+
+    assert (tmp_path / "out" / "model").is_dir()
+    assert scored.score.between(0, 1).all()
+    assert area_under_roc(scored.dropna().label, scored.dropna().score) > 0.9
+
+
 def test_fraud_scores_cover_odd_payments_and_ignore_their_outcome(spark, awkward_dir, tmp_path):
     is_scored = F.col("acceptance_date_time") >= fraud.DEFAULT_TRAINING_END
     hidden = {
@@ -55,7 +77,9 @@ def test_fraud_scores_cover_odd_payments_and_ignore_their_outcome(spark, awkward
     assert [row.score for row in blind] == pytest.approx([row.score for row in scored], abs=1e-6)
 
 
-def test_peer_groups_are_tight(spark, folder, record_property):
+@pytest.mark.parametrize("data", ["awkward", "sf0.01", "sf0.1"])
+def test_peer_groups_are_tight(spark, awkward_dir, data, record_property):
+    folder = awkward_dir if data == "awkward" else data_dir(data)
     grouped = payer_peer_groups(spark, folder)
     profiles = common_query(
         folder,
@@ -81,7 +105,8 @@ def test_peer_groups_are_tight(spark, folder, record_property):
 @pytest.mark.parametrize("amounts", [(5.0,), (5.0, 5.0), (5.0, 5.0, 80.0)])
 def test_fewer_kinds_of_payer_than_groups(spark, amounts):
     rows = [(1, amount, 1) for amount in amounts]
-    grouped = assign_peer_groups(frame(spark, rows, "payments long, mean_amount double, payees long"))
+    profiles = frame(spark, rows, "payments long, mean_amount double, payees long")
+    grouped = assign_peer_groups(profiles)
     assert len({row.peer_group for row in grouped.collect()}) == len(set(amounts))
 
 
@@ -89,7 +114,8 @@ def test_the_forecast_beats_the_recent_mean(spark, folder, record_property):
     counts = common_query(
         folder,
         """SELECT instructing_agent_fi, posted_on, count(*) FROM latest_reports
-           WHERE instructing_agent_fi IS NOT NULL AND posted_on >= DATE '2024-03-01' GROUP BY ALL""",
+           WHERE instructing_agent_fi IS NOT NULL AND posted_on >= DATE '2024-03-01'
+           GROUP BY ALL""",
     )
     actual = {(agent, day): count for agent, day, count in counts}
     recent_mean = {agent: 0 for agent, day in actual if day <= date(2024, 6, 16)}
@@ -109,6 +135,8 @@ def test_the_forecast_beats_the_recent_mean(spark, folder, record_property):
 def test_the_forecast_repeats_a_steady_week_whatever_happens_later(spark):
     days = [day for day in range(28) for _ in range(day % 7)] + [28] * 50
     reports = [{"instructing_agent_fi": "A", "acceptance_date_time": at(days=day)} for day in days]
+    reports += [{"instructing_agent_fi": "A"}, {"acceptance_date_time": at()}]
+    reports += [reports[0] | {"src_txn_id": None}, reports[0] | {"src_txn_id": "p1"}]
     payments = Payments.from_reports(feed(spark, "payment_reports", reports))
     week = sorted(forecast_volumes(payments, at().date(), at(days=27).date(), horizon=7).collect())
     assert [row.forecast for row in week] == pytest.approx(range(7))
@@ -125,6 +153,30 @@ def test_linkage_finds_the_keyed_booking(spark, folder, record_property):
     assert links.score.dropna().between(0, 1).all()
 
 
+def test_linkage_copes_with_a_busy_account_and_damaged_bookings(spark, tmp_path):
+    draw, reports, ledger = random.Random(0), [], []
+    for number in range(1_500):
+        account, amount = draw.choice(["busy", f"a{number % 90}"]), draw.randrange(1, 400)
+        accepted = at(minutes=draw.randrange(60 * 24 * 118))
+        times = {"acceptance_date_time": accepted, "received_at": accepted}
+        report = {"transaction_id": f"k{number}", "account_key": account, "amount": float(amount)}
+        booking = {
+            "source_transaction_id": f"k{number}",
+            "account_key": account,
+            "orig_curr_amount": str(amount),
+            "execution_local_date_time": accepted + timedelta(seconds=draw.randrange(200)),
+        }
+        damage = draw.choice([{}] * 8 + [{"account_key": None}, {"orig_curr_amount": "n/a"}])
+        reports.append(report | times)
+        ledger += [booking | damage] * draw.choice((0, 1, 1, 1, 2))
+    folder = write_feeds(tmp_path, payment_reports=reports, ledger_txns=ledger)
+
+    links = linkage.learned_ledger_linkage(spark, folder).toPandas()
+    is_booked = links.true_key.notna()
+    assert (links.predicted_key == links.true_key)[is_booked].mean() > 0.95
+    assert links.predicted_key[~is_booked].isna().mean() > 0.95
+
+
 def test_linkage_lists_each_recent_report_once(spark, as_if_large, awkward_dir):
     expected = common_query(
         awkward_dir,

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 
 import pytest
 
 from payloom.operators import components
 from payloom.plans.network.cycles import round_trips
 from payloom.plans.network.exposure import member_risk_propagation, propagate_risk
-from payloom.plans.network.groups import communities
+from payloom.plans.network.groups import communities, payment_communities
 from payloom.plans.payments import Payments
 from tests.support import (
     assert_meets_statement,
@@ -19,6 +19,7 @@ from tests.support import (
     dicts,
     feed,
     frame,
+    settings,
     write_feeds,
 )
 
@@ -88,6 +89,20 @@ def test_planted_rings_are_found_despite_a_hub_and_stray_payments(spark, either_
         assert row["internal_share"] > 0.7 or "payroll" in members
 
 
+def test_every_member_of_odd_payments_gets_one_community_with_its_true_share(spark, awkward_dir):
+    result = payment_communities(spark, awkward_dir).collect()
+    pairs = common_query(
+        awkward_dir, "SELECT debtor_id, creditor_id FROM valued WHERE debtor_id <> creditor_id"
+    )
+    assert sorted(row.member_id for row in result) == sorted({*chain(*pairs)})
+
+    place = {row.member_id: row.community_id for row in result}
+    ends = Counter(place[member] for member in chain(*pairs))
+    inside = Counter(place[payer] for payer, payee in pairs if place[payer] == place[payee])
+    for _, community, _, share in result:
+        assert share == pytest.approx(2 * inside[community] / ends[community])
+
+
 @pytest.mark.parametrize("members", [5, 25])
 def test_trips_in_a_dense_graph_equal_following_every_path(spark, tmp_path, members):
     draw = random.Random(members)
@@ -108,8 +123,8 @@ def test_trips_in_a_dense_graph_equal_following_every_path(spark, tmp_path, memb
 
 def test_a_trip_among_equally_busy_members_is_found(spark, tmp_path):
     reports = [
-        {"debtor_id": payer, "creditor_id": payee, "amount": 1e3, "acceptance_date_time": at(days=n)}
-        for n, (payer, payee) in enumerate(pairwise("abcda"))
+        {"debtor_id": by, "creditor_id": to, "amount": 1000.0, "acceptance_date_time": at(days=day)}
+        for day, (by, to) in enumerate(pairwise("abcda"))
     ]
     trips = round_trips(spark, write_feeds(tmp_path, payment_reports=reports))
     assert_rows(trips, [("p1", "a", 4, at(days=3))])

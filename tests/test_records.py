@@ -110,7 +110,7 @@ def test_only_short_credits_from_other_banks_without_an_id_match_by_reference(sp
 
 
 def test_only_long_credits_from_other_banks_are_filed_under_the_reference(spark):
-    cases = [("CRDT", "CA000020"), ("CRDT", "CA000010"), ("CRDT", None), ("C", "CA1"), ("DBIT", "CA1")]
+    cases = [("CRDT", "CA1"), ("CRDT", "CA000010"), ("CRDT", None), ("C", "CA1"), ("DBIT", "CA1")]
     reports = [
         {"cr_dr_ind": indicator, "instructing_agent_fi": agent, "account_servicer_reference": "r"}
         for indicator, agent in cases

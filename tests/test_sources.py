@@ -22,7 +22,8 @@ from tests.support import START, arrow_feed, assert_rows, dicts, feed, frame, la
 def test_field_names_match_in_any_case_and_order(spark, tmp_path):
     rows = arrow_feed("payment_reports", [{"currency": "CAD"}])
     delivered = rows.select(rows.column_names[::-1]).append_column("extra", [["x"]])
-    land(tmp_path, "payment_reports", delivered.rename_columns([*map(str.upper, delivered.column_names)]))
+    in_capitals = [name.upper() for name in delivered.column_names]
+    land(tmp_path, "payment_reports", delivered.rename_columns(in_capitals))
     reports = Feeds(spark, str(tmp_path)).reports
     assert reports.schema == REPORT
     assert_rows(reports, rows)
@@ -54,7 +55,8 @@ def test_a_feed_can_be_a_catalog_table(spark):
 
 
 def parsed(spark, payloads):
-    return dicts(parse_messages(feed(spark, "report_messages", [{"payload": one} for one in payloads])))
+    messages = feed(spark, "report_messages", [{"payload": payload} for payload in payloads])
+    return dicts(parse_messages(messages))
 
 
 def test_a_payload_gives_back_all_report_fields(spark):
@@ -66,8 +68,9 @@ def test_a_payload_gives_back_all_report_fields(spark):
 
 def test_only_exactly_one_json_object_counts(spark):
     # These payloads are damaged on purpose.
-    broken = [None, "", " ", "null", "1", '"{}"', "[{}]", "{", '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
-    broken += ['{"a": 01}', '{"a": "\n"}', "{}{}", "{},{}", "{} x", "{}]", '{},1]', '{},{"a":[']
+    broken = [None, "", " ", "null", "1", '"{}"', "[{}]", "{", '{"a": 1,}', "{'a': 1}"]
+    broken += ['{"a": NaN}', '{"a": 01}', '{"a": "\n"}']
+    broken += ["{}{}", "{},{}", "{} x", "{}]", "{},1]", '{},{"a":[']
     assert [message["is_object"] for message in parsed(spark, ["{}", *broken])] == [
         True,
         *[False] * len(broken),
@@ -84,10 +87,11 @@ def test_amounts_and_ids_must_have_their_json_type(spark):
 
 def test_delimited_files_give_back_any_text_and_time(spark, tmp_path):
     # The texts are made up from the characters that delimited formats treat specially.
-    draw, letters = random.Random(0), ' ,"\\\n\r\t#\0﻿ a🙂'
+    draw, letters = random.Random(0), ' ,"\\\n\r\t#\0\ufeff a🙂'
     texts = [None, "", '""', "null", "\\N", "x" * 100_000, *letters]
     texts += ["".join(draw.choices(letters, k=draw.randint(2, 6))) for _ in range(3_000)]
-    times = [None, datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(1500, 1, 1, tzinfo=UTC)]
+    times = [None, datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)]
+    times.append(datetime(1500, 1, 1, tzinfo=UTC))
     days = [None, date.min, date.max]
     rows = [(text, draw.choice(times), draw.choice(days), draw.choice(texts)) for text in texts]
     rows += [(None, None, None, text) for text in texts]

@@ -51,7 +51,8 @@ def test_a_running_query_takes_files_as_they_land(spark, tmp_path):
     report = {"acceptance_date_time": at(minutes=59), "amount": 2.5}
     feeds = Feeds(spark, write_feeds(tmp_path, payment_reports=[report]))
     job = HourlyTotals(spark, f"{tmp_path}/out")
-    running = job.start(feeds.stream("payment_reports", batch_bytes=1), every=timedelta(seconds=0.1))
+    file_by_file = feeds.stream("payment_reports", batch_bytes=1)
+    running = job.start(file_by_file, every=timedelta(seconds=0.1))
     try:
         running.processAllAvailable()
         land(tmp_path, "payment_reports", [report])
@@ -69,7 +70,8 @@ def test_an_alert_is_raised_by_time_alone_then_closed_or_withdrawn(spark, tmp_pa
         land(tmp_path, "payment_reports", [dict(zip(fields, report)) for report in reports])
         return stream_stuck_payments(spark, str(tmp_path), f"{tmp_path}/out")
 
-    assert_rows(after(("a", "PENDING", at()), ("b", "ACCEPTED", at()), (None, None, at(hours=1))), [])
+    at_deadline = after(("a", "PENDING", at()), ("b", "ACCEPTED", at()), (None, None, at(hours=1)))
+    assert_rows(at_deadline, [])
     assert_rows(after(("c", "SETTLED", at(minutes=61))), [("a", at(), None), ("b", at(), None)])
     closed = after(("a", "SETTLED", at(hours=2)), ("b", "SETTLED", at(hours=1)))
     assert_rows(closed, [("a", at(), at(hours=2))])

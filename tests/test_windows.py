@@ -55,7 +55,7 @@ def test_running_values_include_ties(probes, hot):
         known = [amount for amount in so_far if amount is not None]
         return (number, sum(known), min(known), max(known)) if known else (number, None, None, None)
 
-    values = {"sum": Running.sum("amount"), "min": Running.min("amount"), "max": Running.max("amount")}
+    values = {kind: getattr(Running, kind)("amount") for kind in ("sum", "min", "max")}
     result = with_running(probes, ["key"], "at", values, hot)
     assert_rows(result.select("id", *values), [expected(*row) for row in PROBES])
 
