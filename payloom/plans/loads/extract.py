@@ -13,6 +13,7 @@ from payloom.sources.delimited import read_delimited, write_delimited
 from payloom.sources.feeds import Feeds
 from payloom.sources.schemas import LEDGER
 from payloom.sources.scratch import new_folder
+from payloom.sources.sizes import shared_out
 from payloom.sources.tables import StoredTable
 
 LOADED_FLAG = "loaded_to_cerebro"
@@ -71,7 +72,7 @@ def monitoring_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not ledger.version:
         # With the due rows stored apart, marking them leaves the bulk of the ledger untouched.
         rows = Feeds(spark, data_dir).ledger
-        ledger.append(rows.where(~_is_due()), rows.where(_is_due()))
+        ledger.append(shared_out(rows.where(~_is_due())), rows.where(_is_due()))
     handover = hand_over(ledger, f"{out_dir}/outbox")
     return read_delimited(spark, handover.folder, LEDGER).select(
         "txn_id",

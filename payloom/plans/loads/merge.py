@@ -9,6 +9,7 @@ from payloom.sources.feeds import Feeds
 from payloom.sources.messages import POSITION, parse_messages
 from payloom.sources.schemas import MESSAGES, REPORT_BODY
 from payloom.sources.scratch import materialize, new_folder
+from payloom.sources.sizes import shared_out
 from payloom.sources.tables import KeyedTable
 
 _KEY = ["src_txn_id"]
@@ -55,7 +56,8 @@ class MergedPayments:
     def merge_messages(self, messages: DataFrame) -> None:
         """Merge the messages that name a payment and an amount, and set the others aside."""
         raw_if_unusable = F.expr(f"if({_USABLE}, NULL, payload)")
-        parsed = materialize(parse_messages(messages).withColumn("payload", raw_if_unusable))
+        parsed = parse_messages(shared_out(messages))
+        parsed = materialize(parsed.withColumn("payload", raw_if_unusable))
         arrivals = parsed.where(_USABLE).selectExpr(
             *REPORT_BODY.names,
             "published_at AS arrived_at",

@@ -17,6 +17,7 @@ from payloom.plans.enrichment.codes import flatten_codes, in_force
 from payloom.sources.feeds import Feeds
 from payloom.sources.parquet import stored
 from payloom.sources.scratch import new_folder
+from payloom.sources.sizes import shared_out
 
 AGENT_CODE = "CA[0-9]{6}"
 
@@ -94,7 +95,7 @@ def report_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def ledger_feed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the typed ledger and return its ids, typed values and counts of unreadable ones."""
-    typed = type_ledger(Feeds(spark, data_dir).ledger)
+    typed = type_ledger(shared_out(Feeds(spark, data_dir).ledger))
     loaded = stored(typed, f"{out_dir or new_folder(spark, 'ledger-load')}/typed_ledger")
     return loaded.select("txn_id", "source_transaction_id", *LEDGER_PARSERS, "unreadable")
 

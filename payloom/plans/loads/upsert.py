@@ -18,6 +18,7 @@ from payloom.plans.enrichment.rules import LEDGER_INPUTS, record_fields
 from payloom.sources.feeds import Feeds
 from payloom.sources.schemas import LEDGER
 from payloom.sources.scratch import new_folder
+from payloom.sources.sizes import shared_out
 from payloom.sources.tables import StoredTable
 
 _ON_ID = ("txn_id",)
@@ -80,7 +81,7 @@ def ledger_upsert(
     out_dir = out_dir or new_folder(spark, "ledger-upsert")
     ledger = StoredTable(spark, f"{out_dir}/ledger")
     if not ledger.version:
-        ledger.append(feeds.ledger)
+        ledger.append(shared_out(feeds.ledger))
     StoredTable(spark, f"{out_dir}/without_id").replace(feeds.reports.where(record_id().isNull()))
 
     return merge_reports(ledger, feeds.reports, feeds.ledger, feeds.codes, day).select(

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_INPUT_SETTING = "spark.payloom.smallInputBytes"
 SMALL_INPUT_BYTES = 8 << 20
 
+# So much compressed input is worth a task of its own when each row is costly.
+_BYTES_PER_TASK = 256 << 10
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all inputs of ``rows``, whatever is filtered or projected later.
@@ -21,6 +24,15 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(limit)
 
 
+def shared_out(rows: DataFrame) -> DataFrame:
+    """Spread a small input, which one task or two would read, before costly work on every row."""
+    if not is_small(rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(input_bytes(rows) // _BYTES_PER_TASK, cores)
+    return rows.repartition(tasks) if tasks > 2 else rows
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from payloom.functions.money import to_cents, total
 from payloom.sources.feeds import Feeds
 from payloom.sources.tables import KeyedTable
 from payloom.streaming.job import StreamJob
+from payloom.streaming.repeats import without_repeats
 
 _TIME = "acceptance_date_time"
 
@@ -37,7 +38,7 @@ class CurrentPayments(_LiveTable):
         return (
             stream.where("src_txn_id IS NOT NULL")
             .select("src_txn_id", "report_id", "received_at", state)
-            .dropDuplicates(["report_id"])
+            .transform(without_repeats, "report_id")
             .groupBy(*self.keys)
             .agg(
                 F.max("state").alias("latest"),
@@ -58,7 +59,7 @@ class HourlyTotals(_LiveTable):
             stream.where(F.isnotnull(_TIME))
             .withColumn("hour_start", period_start(_TIME, HOUR))
             .select("report_id", *self.keys, "fraud_check_action", "amount")
-            .dropDuplicates(["report_id"])
+            .transform(without_repeats, "report_id")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("reports"),
@@ -89,7 +90,7 @@ class VelocityAlerts(_LiveTable):
         return (
             stream.dropna(subset=["debtor_id", "src_txn_id", _TIME])
             .select("debtor_id", F.window(_TIME, *spans).start.alias("window_start"), "src_txn_id")
-            .dropDuplicates()
+            .transform(without_repeats, *self.keys, "src_txn_id")
             .groupBy(*self.keys)
             .agg(F.count("*").alias("payments"))
             .where(F.col("payments") >= self.min_payments)

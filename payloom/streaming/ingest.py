@@ -11,9 +11,10 @@ from payloom.sources.feeds import Feeds
 from payloom.sources.messages import POSITION, parse_messages
 from payloom.sources.schemas import MESSAGES, REPORT_BODY
 from payloom.sources.scratch import materialize
-from payloom.sources.sizes import input_bytes
+from payloom.sources.sizes import input_bytes, shared_out
 from payloom.sources.tables import StoredTable
 from payloom.streaming.job import StreamJob, append_once
+from payloom.streaming.repeats import without_repeats
 
 _VERDICT = """CASE WHEN NOT is_object THEN 'malformed'
                    WHEN NOT amount_is_number THEN 'bad_amount'
@@ -32,9 +33,8 @@ class MessageIngest(StreamJob):
         return StoredTable(self.spark, f"{self.folder}/staging")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        judged = parse_messages(stream.dropDuplicates(list(POSITION))).withColumn(
-            "verdict", F.expr(_VERDICT)
-        )
+        messages = parse_messages(without_repeats(stream, *POSITION))
+        judged = messages.withColumn("verdict", F.expr(_VERDICT))
         return judged.withColumn("payload", F.expr("if(verdict = 'ok', NULL, payload)"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,8 +65,14 @@ class ContinuousEnrichment(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         ledger, codes = self.feeds.read("ledger_txns"), self.feeds.read("ref_codes")
-        incremental = input_bytes(batch) < input_bytes(ledger)
-        records = enrich(batch, ledger, codes, self.processing_date, ["report_id"], incremental)
+        records = enrich(
+            shared_out(batch),
+            ledger,
+            codes,
+            self.processing_date,
+            keep=["report_id"],
+            incremental=input_bytes(batch) < input_bytes(ledger),
+        )
         append_once(self.table, records, batch_id)
 
 

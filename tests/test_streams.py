@@ -64,6 +64,18 @@ def test_a_running_query_takes_files_as_they_land(spark, tmp_path):
     assert_rows(job.result(), [(at(), None, None, 2, 0, 5)])
 
 
+def test_a_flood_of_one_report_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    flood = [{"report_id": 1, "acceptance_date_time": at()}] * 30_000
+    feeds = Feeds(spark, write_feeds(tmp_path, payment_reports=flood))
+    job = HourlyTotals(spark, f"{tmp_path}/out")
+    query = job.start(feeds.stream("payment_reports"))
+    query.awaitTermination()
+
+    states = {state.operatorName: state for state in query.lastProgress.stateOperators}
+    assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert_rows(job.result(), [(at(), None, None, 1, 0, 1)])
+
+
 def test_an_alert_is_raised_by_time_alone_then_closed_or_withdrawn(spark, tmp_path):
     def after(*reports):
         fields = ("src_txn_id", "payment_status", "received_at")
