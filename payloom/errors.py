@@ -7,3 +7,7 @@ class LayoutError(ValueError):
 
 class ControlTotalError(RuntimeError):
     """What was written does not add up to what was read."""
+
+
+class LostCheckpointError(RuntimeError):
+    """A stream has stored rows, but no longer knows which of its input it has read."""

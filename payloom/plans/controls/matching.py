@@ -66,13 +66,10 @@ def outcomes_by_route(reports: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def fanout(reports: DataFrame, ledger: DataFrame, codes: DataFrame, day: date) -> DataFrame:
     """Reports by their numbers of copies, bookings and code rows, and the records these give."""
-    per_agent = (
-        flatten_codes(codes)
-        .groupBy("fl_num")
-        .agg(F.count("*"), F.count_if(is_bank_row() & in_force(F.lit(day))))
-    )
-    as_payee = per_agent.toDF("instructed_agent_fi", "payee_rows", "unused").drop("unused")
-    as_payer = per_agent.toDF("instructing_agent_fi", "unused", "payer_rows").drop("unused")
+    flat = flatten_codes(codes)
+    current = flat.where(is_bank_row() & in_force(F.lit(day)))
+    as_payee = flat.groupBy("fl_num").count().toDF("instructed_agent_fi", "payee_rows")
+    as_payer = current.groupBy("fl_num").count().toDF("instructing_agent_fi", "payer_rows")
     coded = lookup_join(reports, as_payee, ["instructed_agent_fi"])
     coded = lookup_join(coded, as_payer, ["instructing_agent_fi"])
     code_rows = F.expr(

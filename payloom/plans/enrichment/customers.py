@@ -1,6 +1,6 @@
 """Finding the customer behind each report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.accounts import unpadded_account
@@ -19,6 +19,12 @@ def account_ties(parties: DataFrame, openings: DataFrame) -> DataFrame:
     return holders.union(openings.select(*opened, customer, F.lit(False)))
 
 
+def _finding(level: str, customer: Column) -> Column:
+    """Aggregate: the least of distinct customer keys and their number; null if there is none."""
+    least, candidates = F.min(customer).alias("customer"), F.count(customer).alias("candidates")
+    return F.when(F.count(customer) > 0, F.struct(least, F.lit(level).alias("level"), candidates))
+
+
 def find_customers(reports: DataFrame, parties: DataFrame, openings: DataFrame) -> DataFrame:
     """One row per report with its customer key, from the most specific source that knows it.
 
@@ -26,25 +32,21 @@ def find_customers(reports: DataFrame, parties: DataFrame, openings: DataFrame)
     and ``opening`` for whoever opened it. Of several ``candidates`` the least key is taken.
     Reports that nobody knows are orphans.
     """
-
-    def finding(level: str, customer: str) -> str:
-        return f"""CASE WHEN min({customer}) IS NOT NULL THEN named_struct(
-            'customer', min({customer}), 'level', '{level}', 'candidates', count({customer})) END"""
-
+    customer, is_holder = F.col("customer"), F.col("is_holder")
     party = (*ACCOUNT, "party_key")
     by_party = (
         parties.select(*unpadded_account(), "party_key", "ecif_composite_key")
         .distinct()
         .groupBy(*party)
-        .agg(F.expr(finding("party", "ecif_composite_key")).alias("as_party"))
+        .agg(_finding("party", F.col("ecif_composite_key")).alias("as_party"))
     )
     by_account = (
         account_ties(parties, openings)
         .distinct()
         .groupBy(*ACCOUNT)
         .agg(
-            F.expr(finding("account", "if(is_holder, customer, NULL)")).alias("as_holder"),
-            F.expr(finding("opening", "if(is_holder, NULL, customer)")).alias("as_opener"),
+            _finding("account", F.when(is_holder, customer)).alias("as_holder"),
+            _finding("opening", F.when(~is_holder, customer)).alias("as_opener"),
         )
     )
 

@@ -21,22 +21,24 @@ class DailyEnrichment:
     """Enriches each report as of the UTC day it arrived, into a target divided by that day.
 
     Days are marked complete in the same step that publishes their records, so a stop at any
-    moment neither loses nor doubles a day.
+    moment neither loses nor doubles a day. A day that gains reports afterwards is pending again.
     """
 
     def __init__(self, feeds: Feeds, target_path: str):
         self.feeds = feeds
         self.target = StoredTable(feeds.spark, target_path, partition_by="processing_date")
+        self._reports_on: dict[date, int] = {}
 
     @property
-    def complete_days(self) -> set[date]:
-        """The days whose records are in the target."""
-        return {date.fromisoformat(day) for day in self.target.progress.get("complete_days", ())}
+    def complete_days(self) -> dict[date, int]:
+        """The days whose records are in the target, with the number of reports behind each."""
+        recorded = self.target.progress.get("complete_days", {})
+        return {date.fromisoformat(day): reports for day, reports in recorded.items()}
 
     def pending_days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The days from ``first`` through ``last`` that have reports and are not complete."""
-        days = self._arrived(first, last).select(utc_date("received_at")).distinct()
-        return sorted({day for (day,) in days.collect()} - self.complete_days)
+        counts, complete = self._count_reports(first, last), self.complete_days
+        return sorted(day for day, reports in counts.items() if reports > complete.get(day, 0))
 
     def run(
         self, first: date = date.min, last: date = date.max, days_per_step: int = 92
@@ -52,18 +54,27 @@ class DailyEnrichment:
 
     def process(self, days: Collection[date]) -> None:
         """Enrich the given days, complete or not, replacing their records and no others."""
+        first, last = min(days, default=date.max), max(days, default=date.min)
+        if any(day not in self._reports_on for day in days):
+            self._count_reports(first, last)
         arrival = utc_date("received_at")
-        reports = self._arrived(min(days, default=date.max), max(days, default=date.min))
         records = enrich(
-            reports.where(arrival.isin(*days)),
+            self._arrived(first, last).where(arrival.isin(*days)),
             self.feeds.ledger,
             self.feeds.codes,
             processing_date=arrival,
             keep=["report_id"],
             incremental=True,
         )
-        complete = sorted(day.isoformat() for day in self.complete_days.union(days))
-        self.target.replace(records, days, complete_days=complete)
+        complete = self.complete_days | {day: self._reports_on.get(day, 0) for day in days}
+        recorded = {day.isoformat(): complete[day] for day in sorted(complete)}
+        self.target.replace(records, days, complete_days=recorded)
+
+    def _count_reports(self, first: date, last: date) -> dict[date, int]:
+        """Reports per day. The counts stay true, as a run keeps to the files it saw first."""
+        counts = dict(self._arrived(first, last).groupBy(utc_date("received_at")).count().collect())
+        self._reports_on |= counts
+        return counts
 
     def _arrived(self, first: date, last: date) -> DataFrame:
         """Bounds on the stored column itself let the scan skip the files of other days."""

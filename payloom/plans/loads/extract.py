@@ -47,7 +47,8 @@ def hand_over(ledger: StoredTable, outbox: str) -> Handover:
 
     A batch is named after the ledger version it was taken from and counts only once its
     ``control.json`` exists. A run that finds this file was stopped before it could mark the rows,
-    and marks them without exporting them again.
+    and marks them without exporting them again. A stopped run must therefore be repeated before
+    another job changes the ledger.
     """
     batch_folder = f"{outbox}/batch-{ledger.version:012d}"
     control_file = f"{batch_folder}/control.json"

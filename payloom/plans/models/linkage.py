@@ -32,6 +32,9 @@ _EVIDENCE = (*_AGREEMENT, "gap_band", "same_counterparty")
 # So many candidates' worth of belief is borrowed from the next coarser kind of evidence.
 _PRIOR_WEIGHT = 2
 
+# One fingerprint for account and amount together.
+_BOTH_FIELDS = "account ^ amount"
+
 
 def _fingerprint(value: Column | str) -> Column:
     """A number that stands for a value in tests of equality; null for null."""
@@ -40,7 +43,7 @@ def _fingerprint(value: Column | str) -> Column:
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """Each row once per ``block`` it can meet others in: by both fields, and by either."""
-    blocks = "explode(array(account ^ amount, account, amount)) AS block"
+    blocks = f"explode(array({_BOTH_FIELDS}, account, amount)) AS block"
     return rows.selectExpr("*", blocks).where("block IS NOT NULL AND at IS NOT NULL")
 
 
@@ -62,7 +65,10 @@ def describe_reports(reports: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def candidate_links(described: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The described reports, once per candidate booking, with its ``key`` and the evidence."""
+    """The described reports, once per candidate booking, with its ``key`` and the evidence.
+
+    Each ``same_`` column is 1 where the two sides agree, 0 where they differ and -1 if unknown.
+    """
     reported = _in_blocks(described)
     booked = _in_blocks(
         ledger.select(
@@ -91,7 +97,8 @@ def candidate_links(described: DataFrame, ledger: DataFrame) -> DataFrame:
             "coalesce(int(amount = nearest.amount), -1) AS same_amount",
             "coalesce(int(nearest.counterparty IN (payer, payee)), -1) AS same_counterparty",
         )
-        .where("same_account + same_amount < 2 OR block = account ^ amount")
+        # A booking that agrees in both fields can be the nearest in all three blocks.
+        .where(f"same_account + same_amount < 2 OR block = {_BOTH_FIELDS}")
     )
 
 

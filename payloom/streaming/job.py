@@ -6,7 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from payloom.errors import LostCheckpointError
 from payloom.session import WRITE_SETTINGS, default_settings
+from payloom.sources import files
 from payloom.sources.scratch import new_folder
 from payloom.sources.tables import KeyedTable, StoredTable, no_rows
 
@@ -64,13 +66,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume; without ``every`` the query ends when it has caught up."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not lacks(self.table, 0) and not files.list_names(self.spark, checkpoint):
+            raise LostCheckpointError(f"{checkpoint} is gone; restore it or start in a new folder")
         trigger = {"availableNow": True}
         if every is not None:
             trigger = {"processingTime": f"{every.total_seconds()} seconds"}
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._store_once)
         )

@@ -9,7 +9,7 @@ from payloom.errors import ControlTotalError
 from payloom.plans.enrichment import records
 from payloom.plans.loads import extract
 from payloom.plans.loads.backfill import apply_reports, open_payments_table
-from payloom.plans.loads.daily import DailyEnrichment
+from payloom.plans.loads.daily import DailyEnrichment, daily_enrichment
 from payloom.plans.loads.merge import MergedPayments
 from payloom.plans.loads.staging import ledger_feed_load, report_feed_load
 from payloom.plans.loads.suspense import Suspense
@@ -25,6 +25,7 @@ from tests.support import (
     assert_rows,
     at,
     feed,
+    land,
     stopping_at,
     write_feeds,
 )
@@ -58,7 +59,7 @@ def test_the_daily_run_resumes_with_the_unfinished_days_and_can_redo_one(spark,
         DailyEnrichment(feeds, path).run(days_per_step=1)
 
     job = DailyEnrichment(feeds, path)
-    assert job.complete_days == {DAYS[0]}
+    assert job.complete_days == {DAYS[0]: 1}
     assert job.run(last=DAYS[2]) == DAYS[1:3]
     assert job.run(last=DAYS[2]) == []
 
@@ -73,6 +74,14 @@ def test_the_daily_run_resumes_with_the_unfinished_days_and_can_redo_one(spark,
     )
 
 
+def test_a_day_that_was_run_too_early_is_run_again(spark, tmp_path):
+    folder = write_feeds(tmp_path, payment_reports=[{}])
+    daily_enrichment(spark, folder, f"{tmp_path}/out")
+    land(tmp_path, "payment_reports", [{"report_id": 2, "received_at": at(hours=1)}])
+    records = daily_enrichment(spark, folder, f"{tmp_path}/out")
+    assert_rows(records.select("report_id", "processing_date"), [(1, DAYS[0]), (2, DAYS[0])])
+
+
 def test_the_upsert_is_all_or_nothing_and_repeatable(spark, tmp_path):
     ledger = [{"txn_id": txn_id, "card_number": "old"} for txn_id in ("p1", "p1", "other", None)]
     reports = [{}, {}, {"src_txn_id": None}]

@@ -1,11 +1,13 @@
 """Streams give the batch result however rows are ordered, batched or interrupted."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
 
 from payloom import Feeds
 from payloom.catalog import jobs
+from payloom.errors import LostCheckpointError
 from payloom.sources import tables
 from payloom.sources.schemas import LEDGER, REPORT_BODY
 from payloom.streaming.aggregates import HourlyTotals
@@ -76,6 +78,14 @@ def test_a_flood_of_one_report_is_thinned_out_before_it_reaches_the_state(spark,
     assert_rows(job.result(), [(at(), None, None, 1, 0, 1)])
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    reports = Feeds(spark, write_feeds(tmp_path, payment_reports=[{}])).stream("payment_reports")
+    HourlyTotals(spark, f"{tmp_path}/out").catch_up(reports)
+    shutil.copytree(tmp_path / "out/hourly_totals", tmp_path / "restored/hourly_totals")
+    with pytest.raises(LostCheckpointError):
+        HourlyTotals(spark, f"{tmp_path}/restored").catch_up(reports)
+
+
 def test_an_alert_is_raised_by_time_alone_then_closed_or_withdrawn(spark, tmp_path):
     def after(*reports):
         fields = ("src_txn_id", "payment_status", "received_at")
