@@ -1,8 +1,9 @@
 """Linking reports to bookings by what they say about the payment, for when the keys are lost.
 
-A report and its booking agree on the account, the amount or both. Among bookings that agree in the
-same way, the nearest in time is the most plausible, so each report has up to three candidates. The
-model is the share of true links among past candidates with the same evidence.
+A report and its booking agree on the account, the amount or both, and often on the counterparty.
+Among bookings that agree in the same way, the nearest in time is the most plausible, so a report
+has one candidate for each way of agreeing. The model is the share of true links among past
+candidates with the same evidence.
 """
 
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from payloom.functions.accounts import number_of
 from payloom.functions.columns import computed_once
 from payloom.functions.dates import seconds_between
-from payloom.functions.keys import match_key
+from payloom.functions.keys import is_credit, match_key
 from payloom.functions.money import parse_number, to_cents
 from payloom.functions.text import strip_zeros
 from payloom.operators.joins import salted_join
@@ -25,40 +26,45 @@ from payloom.sources.scratch import materialize
 
 DEFAULT_TRAINING_END = datetime(2024, 6, 1, tzinfo=UTC)
 
-# The evidence, from what matters most. Together these columns have under 1,000 combinations.
+# The evidence, from what matters most. Together these columns have under 1,500 combinations.
 _AGREEMENT = ("same_account", "same_amount")
 _EVIDENCE = (*_AGREEMENT, "gap_band", "same_counterparty")
 
 # So many candidates' worth of belief is borrowed from the next coarser kind of evidence.
 _PRIOR_WEIGHT = 2
 
-# One fingerprint for account and amount together.
-_BOTH_FIELDS = "account ^ amount"
 
-
-def _fingerprint(value: Column | str) -> Column:
+def _fingerprint(value: Column) -> Column:
     """A number that stands for a value in tests of equality; null for null."""
-    return F.when(F.isnotnull(value), F.xxhash64(value))
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def _particulars(amount: Column, counterparty: Column) -> Column:
+    """Select the fingerprints that a report and its booking should share."""
+    spelled_out = F.concat("holding_branch_key", F.lit("-"), "account_number")
+    return computed_once(
+        _fingerprint(F.coalesce("account_key", spelled_out)).alias("account"),
+        _fingerprint(amount).alias("amount"),
+        _fingerprint(counterparty).alias("counterparty"),
+    )
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Each row once per ``block`` it can meet others in: by both fields, and by either."""
-    blocks = f"explode(array({_BOTH_FIELDS}, account, amount)) AS block"
-    return rows.selectExpr("*", blocks).where("block IS NOT NULL AND at IS NOT NULL")
+def _in_blocks(rows: DataFrame, *narrow_blocks: str) -> DataFrame:
+    """Each row once per ``block`` it can meet others in: by account, by amount and the given."""
+    blocks = F.explode(F.array("account", "amount", *map(F.expr, narrow_blocks)))
+    return rows.withColumn("block", blocks).where("block IS NOT NULL AND at IS NOT NULL")
 
 
 def describe_reports(reports: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each report once, with what it says and its ``true_key`` if the ledger knows its key."""
     known = keyed_bookings(ledger).distinct().withColumn("true_key", F.col("match_key"))
+    other_side = F.when(is_credit(), F.col("debtor_account")).otherwise(F.col("creditor_account"))
     described = reports.select(
         "report_id",
         "received_at",
         match_key(),
-        _fingerprint("account_key").alias("account"),
-        _fingerprint(to_cents("amount")).alias("amount"),
         F.coalesce("acceptance_date_time", "received_at").alias("at"),
-        number_of("debtor_account").alias("payer"),
-        number_of("creditor_account").alias("payee"),
+        _particulars(to_cents("amount"), number_of(other_side)),
     ).distinct()
     hot = hot_report_keys(reports)
     return salted_join(described, known, ON_MATCH_KEY, "left", hot_left=hot).drop(*ON_MATCH_KEY)
@@ -69,36 +75,34 @@ def candidate_links(described: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Each ``same_`` column is 1 where the two sides agree, 0 where they differ and -1 if unknown.
     """
-    reported = _in_blocks(described)
-    booked = _in_blocks(
-        ledger.select(
-            computed_once(
-                _fingerprint("account_key").alias("account"),
-                _fingerprint(parse_number("orig_curr_amount")).alias("amount"),
-            ),
-            F.coalesce("execution_local_date_time", "posting_date").alias("at"),
-            F.isnull("execution_local_date_time").alias("untimed"),
-            strip_zeros("opp_account_number").alias("counterparty"),
-            F.col("source_transaction_id").alias("key"),
-        )
+    bookings = ledger.select(
+        _particulars(parse_number("orig_curr_amount"), strip_zeros("opp_account_number")),
+        F.coalesce("execution_local_date_time", "posting_date").alias("at"),
+        F.isnull("execution_local_date_time").alias("untimed"),
+        F.col("source_transaction_id").alias("key"),
     )
+    # Fingerprints combine by exclusive or. Many bookings name no counterparty, so a report looks
+    # both among those that name its own and among those that name none.
+    booked = _in_blocks(bookings, "account ^ amount ^ coalesce(counterparty, 0)")
+    reported = _in_blocks(described, "account ^ amount ^ counterparty", "account ^ amount")
     hot = hot_keys(reported, "block") | hot_keys(booked, "block")
+
     gap = seconds_between("at", "nearest.at")
-    # Bands widen fourfold, up to three days either way. Bookings with only a date have their own.
-    band = F.signum(gap) * F.least(F.floor(F.log(4.0, F.abs(gap) + 1)), F.lit(9))
+    # Bands widen fourfold, up to seven weeks either way. Bookings with only a date have their own.
+    band = F.signum(gap) * F.least(F.floor(F.log(4.0, F.abs(gap) + 1)), F.lit(11))
+    evidence = {
+        f"same_{name}": F.expr(f"coalesce(int({name} = nearest.{name}), -1)")
+        for name in ("account", "amount", "counterparty")
+    }
+    evidence["gap_band"] = (band + F.expr("if(nearest.untimed, 100, 0)")).cast("int")
+    # A booking that the report can meet in a narrow block is not counted again in a wide one.
+    is_repeat = """block IN (account, amount) AND counterparty IS NOT NULL
+        AND same_account = 1 AND same_amount = 1 AND same_counterparty <> 0"""
     return (
         nearest(reported, booked, ["block"], "at", hot)
         .where("nearest IS NOT NULL")
-        .withColumn("gap_band", (band + F.expr("if(nearest.untimed, 100, 0)")).cast("int"))
-        .selectExpr(
-            "*",
-            "nearest.key",
-            "coalesce(int(account = nearest.account), -1) AS same_account",
-            "coalesce(int(amount = nearest.amount), -1) AS same_amount",
-            "coalesce(int(nearest.counterparty IN (payer, payee)), -1) AS same_counterparty",
-        )
-        # A booking that agrees in both fields can be the nearest in all three blocks.
-        .where(f"same_account + same_amount < 2 OR block = {_BOTH_FIELDS}")
+        .withColumns({"key": F.col("nearest.key"), **evidence})
+        .where(~F.expr(is_repeat))
     )
 
 

@@ -37,6 +37,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, supply those of the settings that the session leaves open."""

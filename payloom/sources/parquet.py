@@ -6,23 +6,23 @@ from payloom.session import WRITE_SETTINGS, default_settings
 from payloom.sources.sizes import is_small
 
 
+def gathered(rows: DataFrame, column: str | None) -> DataFrame:
+    """Bring a date's rows together so that it gets few files; a large date keeps many tasks."""
+    if column is None:
+        return rows
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a new folder, optionally divided by a date column.
-
-    The rows of a date are brought together so that it gets few files, but a large date is still
-    shared among many tasks.
-    """
-    spark = rows.sparkSession
-    if partition_by and is_small(rows):
-        rows = rows.repartition(spark.sparkContext.defaultParallelism, partition_by)
-    elif partition_by:
-        rows = rows.hint("rebalance", partition_by)
-    with default_settings(spark, WRITE_SETTINGS):
+    """Write a new folder, optionally divided by a date column."""
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.parquet(path, partitionBy=partition_by)
 
 
 def stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new folder and return the rows as read from it."""
-    write_parquet(rows, path, partition_by)
+    write_parquet(gathered(rows, partition_by), path, partition_by)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.selectExpr(*rows.columns) if partition_by else written

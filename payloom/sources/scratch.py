@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.session import is_local
 from payloom.sources import files
 from payloom.sources.parquet import stored
 
@@ -19,11 +20,10 @@ def _temporary_folder_in(parent: str) -> str:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _temporary_folder_in(Path(tempfile.gettempdir()).as_uri())
 

@@ -19,13 +19,16 @@ from pyspark.sql.types import StructType
 from payloom.functions.columns import all_of
 from payloom.operators.picks import first_per_key
 from payloom.sources import files
-from payloom.sources.parquet import write_parquet
+from payloom.sources.parquet import gathered, write_parquet
 
 Dates = Collection[date | None] | None
 
 # So many appended folders are folded into one, and so many of those into one again.
 FOLD_WIDTH = 32
 
+# Up to so many dates, a file per task and date is cheaper than a shuffle of whole rows.
+FEW_DATES = 4
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _log = logging.getLogger(__name__)
@@ -91,15 +94,20 @@ class StoredTable:
 
     def append(self, *parts: DataFrame, **progress) -> None:
         """Add rows. Each part gets folders of its own."""
-        self._commit(parts, replaced=(), progress=progress)
+        self.replace_folders((), *parts, **progress)
 
     def replace(self, rows: DataFrame, dates: Dates = None, **progress) -> None:
         """Put rows in place of the given dates. A date without new rows ends up empty."""
-        self._commit([rows], replaced=self._folders_of(dates), progress=progress)
+        if dates is None or len(dates) > FEW_DATES:
+            rows = gathered(rows, self.partition_by)
+        self._commit([rows], self._folders_of(dates), progress)
 
-    def replace_folders(self, folders: Collection[str], *parts: DataFrame) -> list[list[str]]:
+    def replace_folders(
+        self, folders: Collection[str], *parts: DataFrame, **progress
+    ) -> list[list[str]]:
         """Put rows in place of the given folders, and return the new folders of each part."""
-        return self._commit(parts, replaced=folders, progress={})
+        parts = [gathered(rows, self.partition_by) for rows in parts]
+        return self._commit(parts, folders, progress)
 
     def fold(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge the newest folders of an undivided table once enough of one size have piled up.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.errors import LostCheckpointError
-from payloom.session import WRITE_SETTINGS, default_settings
+from payloom.session import WRITE_SETTINGS, default_settings, is_local
 from payloom.sources import files
 from payloom.sources.scratch import new_folder
 from payloom.sources.tables import KeyedTable, StoredTable, no_rows
@@ -79,8 +79,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_once)
         )
+        settings = STATE_SETTINGS | WRITE_SETTINGS
+        if is_local(self.spark):
+            # Partitions of state are never merged, and Spark's 200 are too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         # The query takes its own copy of the settings as it starts.
-        with default_settings(self.spark, STATE_SETTINGS | WRITE_SETTINGS):
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -177,6 +178,34 @@ def test_linkage_copes_with_a_busy_account_and_damaged_bookings(spark, tmp_path)
     assert links.predicted_key[~is_booked].isna().mean() > 0.95
 
 
+def test_linkage_tells_equal_wages_of_one_instant_apart_by_their_payee(spark, tmp_path):
+    reports, ledger = [], []
+    for week, employee in product(range(17), range(1, 20)):
+        key, payday = f"k{week}-{employee}", at(weeks=week)
+        reports.append(
+            {
+                "transaction_id": key,
+                "account_key": "1-2",
+                "creditor_account": f"010-7-{employee:05d}",
+                "acceptance_date_time": payday,
+                "received_at": payday,
+            }
+        )
+        ledger.append(
+            {
+                "source_transaction_id": key,
+                "holding_branch_key": "1",
+                "account_number": "2",
+                "opp_account_number": str(employee),
+                "orig_curr_amount": "1.00",
+                "execution_local_date_time": payday,
+            }
+        )
+    folder = write_feeds(tmp_path, payment_reports=reports, ledger_txns=ledger)
+    links = linkage.learned_ledger_linkage(spark, folder).collect()
+    assert links and all(link.predicted_key == link.true_key for link in links)
+
+
 def test_linkage_lists_each_recent_report_once(spark, as_if_large, awkward_dir):
     expected = common_query(
         awkward_dir,
