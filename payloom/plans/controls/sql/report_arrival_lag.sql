@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT posted_on, CAST(floor((epoch_us(received_at) - accepted_us) / 1e6) AS BIGINT) AS waited
+    SELECT posted_on, epoch_us(received_at) - accepted_us AS waited_us,
+        waited_us // 1000000 - CAST(waited_us % 1000000 < 0 AS INTEGER) AS waited
     FROM reports WHERE src_txn_id IS NOT NULL AND accepted_us IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY src_txn_id ORDER BY report_id) = 1
 )

@@ -4,7 +4,7 @@ import logging
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.errors import ControlTotalError
@@ -33,13 +33,19 @@ def _is_due() -> Column:
     return F.col(LOADED_FLAG).eqNullSafe("N")
 
 
+def _control_totals(rows: DataFrame) -> Row:
+    """The number of ``records``, and a hash total over all their fields."""
+    hash_total = F.sum(F.xxhash64("*").cast("decimal(28,0)")).alias("hash_total")
+    return rows.agg(F.count("*").alias("records"), hash_total).first()
+
+
 def _write_files(rows: DataFrame, batch_folder: str) -> Handover:
-    handover = Handover(f"{batch_folder}/files-{uuid.uuid4().hex[:12]}", rows.count())
-    write_delimited(rows, handover.folder)
-    read_back = read_delimited(rows.sparkSession, handover.folder, rows.schema).count()
-    if read_back != handover.records:
-        raise ControlTotalError(f"wrote {handover.records} records but read back {read_back}")
-    return handover
+    folder, due = f"{batch_folder}/files-{uuid.uuid4().hex[:12]}", _control_totals(rows)
+    write_delimited(rows, folder)
+    read_back = _control_totals(read_delimited(rows.sparkSession, folder, rows.schema))
+    if read_back != due:
+        raise ControlTotalError(f"wrote {due.asDict()} but read back {read_back.asDict()}")
+    return Handover(folder, due.records)
 
 
 def hand_over(ledger: StoredTable, outbox: str) -> Handover:
@@ -50,18 +56,19 @@ def hand_over(ledger: StoredTable, outbox: str) -> Handover:
     and marks them without exporting them again. A stopped run must therefore be repeated before
     another job changes the ledger.
     """
+    folders = ledger.folders_holding(lambda rows: rows.where(_is_due()))
+    affected = ledger.read_folders(folders)
     batch_folder = f"{outbox}/batch-{ledger.version:012d}"
     control_file = f"{batch_folder}/control.json"
     if control := files.read_json(ledger.spark, control_file):
         handover = Handover(**control)
     else:
-        handover = _write_files(ledger.read().where(_is_due()), batch_folder)
+        handover = _write_files(affected.where(_is_due()), batch_folder)
         files.publish_json(ledger.spark, control_file, asdict(handover))
 
     if handover.records:
-        folders = ledger.folders_holding(lambda rows: rows.where(_is_due()))
         flag = F.when(_is_due(), "Y").otherwise(F.col(LOADED_FLAG))
-        ledger.replace_folders(folders, ledger.read_folders(folders).withColumn(LOADED_FLAG, flag))
+        ledger.replace_folders(folders, affected.withColumn(LOADED_FLAG, flag))
     _log.info("handed over %d records in %s", handover.records, handover.folder)
     return handover
 

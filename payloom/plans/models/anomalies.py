@@ -38,9 +38,13 @@ def _expected(habit: str) -> Column:
 
 
 def _amount_surprise(mean: Column, mean_square: Column) -> Column:
-    """Surprise under a t distribution with four degrees of freedom, as amounts have heavy tails."""
+    """Surprise under a t distribution with four degrees of freedom, as amounts have heavy tails.
+
+    Only an excess counts. Otherwise zero amounts, which move no money, would head the list.
+    """
     variance = F.greatest(mean_square - mean**2, F.lit(MIN_VARIANCE))
-    return 2.5 * F.log1p((F.col("size") - mean) ** 2 / variance / 4)
+    excess = F.greatest(F.col("size") - mean, F.lit(0.0))
+    return 2.5 * F.log1p(excess**2 / variance / 4)
 
 
 def _event_surprise(habit: str) -> Column:

@@ -27,7 +27,7 @@ from payloom.sources.scratch import materialize
 DEFAULT_TRAINING_END = datetime(2024, 6, 1, tzinfo=UTC)
 
 # The evidence, from what matters most. Together these columns have under 1,500 combinations.
-_AGREEMENT = ("same_account", "same_amount")
+_AGREEMENT = ("same_account", "same_amount", "untimed")
 _EVIDENCE = (*_AGREEMENT, "gap_band", "same_counterparty")
 
 # So many candidates' worth of belief is borrowed from the next coarser kind of evidence.
@@ -74,6 +74,7 @@ def candidate_links(described: DataFrame, ledger: DataFrame) -> DataFrame:
     """The described reports, once per candidate booking, with its ``key`` and the evidence.
 
     Each ``same_`` column is 1 where the two sides agree, 0 where they differ and -1 if unknown.
+    An ``untimed`` booking has only a date.
     """
     bookings = ledger.select(
         _particulars(parse_number("orig_curr_amount"), strip_zeros("opp_account_number")),
@@ -88,13 +89,14 @@ def candidate_links(described: DataFrame, ledger: DataFrame) -> DataFrame:
     hot = hot_keys(reported, "block") | hot_keys(booked, "block")
 
     gap = seconds_between("at", "nearest.at")
-    # Bands widen fourfold, up to seven weeks either way. Bookings with only a date have their own.
+    # Bands widen fourfold, up to seven weeks either way.
     band = F.signum(gap) * F.least(F.floor(F.log(4.0, F.abs(gap) + 1)), F.lit(11))
     evidence = {
         f"same_{name}": F.expr(f"coalesce(int({name} = nearest.{name}), -1)")
         for name in ("account", "amount", "counterparty")
     }
-    evidence["gap_band"] = (band + F.expr("if(nearest.untimed, 100, 0)")).cast("int")
+    evidence["gap_band"] = band.cast("int")
+    evidence["untimed"] = F.col("nearest.untimed")
     # A booking that the report can meet in a narrow block is not counted again in a wide one.
     is_repeat = """block IN (account, amount) AND counterparty IS NOT NULL
         AND same_account = 1 AND same_amount = 1 AND same_counterparty <> 0"""
@@ -110,12 +112,16 @@ def link_rates(counts: DataFrame) -> DataFrame:
     """The model: the chance of a true link as ``score``, per combination of evidence.
 
     ``counts`` tells how many past candidates were ``seen`` and how many truly ``linked``. A rare
-    combination leans on the coarser ones that it refines, and these lean towards no link.
+    combination leans on its band of time, that on the bands at least as far apart, and those lean
+    towards no link. So a gap wider than any seen before gives no link.
     """
     cells = counts.groupBy(*_EVIDENCE).sum("seen", "linked").toDF(*_EVIDENCE, "seen", "linked")
     score = F.lit(0.0)
-    for depth in range(len(_AGREEMENT), len(_EVIDENCE) + 1):
-        alike = Window.partitionBy(*_EVIDENCE[:depth])
+    for alike in (
+        Window.partitionBy(*_AGREEMENT).orderBy(F.abs("gap_band").desc()),
+        Window.partitionBy(*_AGREEMENT, "gap_band"),
+        Window.partitionBy(*_EVIDENCE),
+    ):
         linked, seen = F.sum("linked").over(alike), F.sum("seen").over(alike)
         score = (linked + _PRIOR_WEIGHT * score) / (seen + _PRIOR_WEIGHT)
     return cells.select(*_EVIDENCE, score.alias("score"))

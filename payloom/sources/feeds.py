@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from payloom.errors import LayoutError
 from payloom.sources import files
 from payloom.sources.schemas import FEEDS
+from payloom.sources.sizes import input_bytes
 
 # Paths, with their times of change, whose files had exactly the declared layout. Finding that out
 # takes a Spark job, which later reads can spare.
@@ -82,7 +83,7 @@ class Feeds:
         if name in self.tables:
             return conform(reader.table(self.tables[name]), FEEDS[name])
         path = self.path(name)
-        if self.spark.read.schema(FEEDS[name]).parquet(path).inputFiles():
+        if input_bytes(self.spark.read.schema(FEEDS[name]).parquet(path)):
             self.read(name)
         # The file source takes folders and patterns only; a pattern also matches a single file.
         return reader.schema(FEEDS[name]).parquet(f"{path[:-1]}[{path[-1]}]")

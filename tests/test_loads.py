@@ -175,6 +175,12 @@ def test_the_extract_hands_each_row_over_once(spark, tmp_path, ledger_copy, stop
     assert_rows(ledger_copy.read().select("loaded_to_cerebro"), zip(["Y", "Y", "Y", "n", None]))
 
 
+def test_a_second_extract_from_the_same_copy_is_empty(spark, tmp_path):
+    folder = write_feeds(tmp_path, ledger_txns=[{"loaded_to_cerebro": flag} for flag in "NYN"])
+    runs = [extract.monitoring_extract(spark, folder, f"{tmp_path}/out").count() for _ in range(2)]
+    assert runs == [2, 0]
+
+
 def test_marking_rewrites_only_the_dates_with_due_rows(spark, tmp_path):
     flags = {DAYS[0]: "Y", DAYS[1]: "N", None: "N"}
     rows = [{"processing_date": day, "loaded_to_cerebro": flag} for day, flag in flags.items()]
@@ -187,9 +193,14 @@ def test_marking_rewrites_only_the_dates_with_due_rows(spark, tmp_path):
     assert_rows(ledger.read().select(*rows[0]), [(day, "Y") for day in flags])
 
 
-def test_a_short_extract_marks_nothing_as_loaded(tmp_path, ledger_copy, monkeypatch):
+@pytest.mark.parametrize(
+    "damage",
+    [lambda rows: rows.limit(1), lambda rows: rows.replace("t", "u")],
+    ids=["short", "altered"],
+)
+def test_a_damaged_extract_marks_nothing_as_loaded(tmp_path, ledger_copy, monkeypatch, damage):
     write = extract.write_delimited
-    monkeypatch.setattr(extract, "write_delimited", lambda rows, path: write(rows.limit(1), path))
+    monkeypatch.setattr(extract, "write_delimited", lambda rows, path: write(damage(rows), path))
     with pytest.raises(ControlTotalError):
         extract.hand_over(ledger_copy, f"{tmp_path}/outbox")
     assert ledger_copy.version == 1

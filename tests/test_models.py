@@ -1,4 +1,4 @@
-"""The models are judged on payments that they did not learn from."""
+"""The models are measured on payments that they did not learn from."""
 
 import random
 from datetime import date, timedelta
@@ -261,3 +261,5 @@ def test_every_odd_payment_gets_one_finite_anomaly_score(spark, as_if_large, awk
     payments = common_query(awkward_dir, "SELECT src_txn_id FROM latest_reports")
     assert_rows(zip(scored.src_txn_id), payments)
     assert (np.isfinite(scored.score) & (scored.score >= 0)).all()
+    zeros = scored[scored.amount == 0]
+    assert len(zeros) and not zeros.filter(like="amount_for").any(axis=None)

@@ -90,6 +90,7 @@ def test_delimited_files_give_back_any_text_and_time(spark, tmp_path):
     draw, letters = random.Random(0), ' ,"\\\n\r\t#\0\ufeff a🙂'
     texts = [None, "", '""', "null", "\\N", "x" * 100_000, *letters]
     texts += ["".join(draw.choices(letters, k=draw.randint(2, 6))) for _ in range(3_000)]
+    texts += [chr(code) for code in range(0x1_0100) if not 0xD800 <= code < 0xE000]
     times = [None, datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)]
     times.append(datetime(1500, 1, 1, tzinfo=UTC))
     days = [None, date.min, date.max]
