@@ -5,21 +5,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
-
 
 class Carried:
     """A table under neutral column names, so that no working column can clash with its own."""
 
-    def __init__(self, table: DataFrame):
-        self._names = {f"_given_{nth}": name for nth, name in enumerate(table.columns)}
+    def __init__(self, table: DataFrame, label: str = "given"):
+        self._names = {f"_{label}_{nth}": name for nth, name in enumerate(table.columns)}
+        self._neutral = {name.lower(): neutral for neutral, name in reversed(self._names.items())}
         self.rows = table.toDF(*self._names)
 
+    def __contains__(self, name: str) -> bool:
+        return name.lower() in self._neutral
+
     def __getitem__(self, name: str) -> Column:
-        for neutral, given in self._names.items():
-            if given.lower() == name.lower():
-                return F.col(neutral)
-        raise KeyError(f"the table has no column {name!r}")
+        return F.col(self._neutral[name.lower()])
+
+    def showing(self, *names: str) -> DataFrame:
+        """The rows with these columns under their own names as well."""
+        return self.rows.withColumns({name: self[name] for name in names})
 
     def restored(self, rows: DataFrame, **results: Column) -> DataFrame:
         """The table's columns, then the results. A result replaces a column of its name."""

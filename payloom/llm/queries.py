@@ -1,22 +1,74 @@
 """The corpus operators with their production settings, each applied to a whole table of a folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payloom.llm.classifier import fit_quality_model, score_quality
+from payloom.llm.embeddings import similar_vector_groups
+from payloom.llm.extraction import extract_main_text
+from payloom.llm.language_model import score_texts
 from payloom.llm.line_dedup import remove_similar_lines
 from payloom.llm.mixing import mix_sources
+from payloom.llm.near_duplicates import near_duplicate_groups
+from payloom.llm.packing import cut_pieces, pack_pieces
 from payloom.llm.quality_rules import MEASURES, apply_quality_rules
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece's place in the sequences, with a checksum of its ids in place of the ids.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    pieces = cut_pieces(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mix of the corpus's size, with shares by the square root of each source's size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of nine tenths of them, chosen by their ids."""
+    trains = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return score_texts(read_table(spark, data_dir, "documents"), trains)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return similar_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, under a classifier learned from the documents themselves."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_quality(docs, fit_quality_model(docs)).drop("text")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line, and which those were."""
     return remove_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -11,6 +11,8 @@ _SETTINGS = {
     # Once a step's result is on shared storage, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Rows may be megabytes long, so the writer must not wait for a hundred before it looks.
+    "parquet.page.size.row.check.min": "1",
 }
 
 _LINKS_PER_TASK = 1_000_000
