@@ -50,6 +50,18 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], groups
 
 
+def least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``size`` positions, the least one that links between positions connect it to."""
+    leaders = np.arange(size)
+    while len(first):
+        np.minimum.at(leaders, np.maximum(first, second), np.minimum(first, second))
+        while (leaders != leaders[leaders]).any():
+            leaders = leaders[leaders]
+        apart = leaders[first] != leaders[second]
+        first, second = leaders[first[apart]], leaders[second[apart]]
+    return leaders
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,8 @@ _TICKS = float(1 << 36)
 _POINTS_PER_SWEEP = 20_000
 _MOST_STEPS = 256
 
+_MATRIX_CELLS = 1 << 22
+
 
 class Bags(NamedTuple):
     """Each distinct shingle of each of ``texts`` texts, with how often it occurs there."""
@@ -85,3 +87,21 @@ def weighted_jaccard(left: Bags, right: Bags) -> np.ndarray:
     shared = np.bincount(left.owner[here], lesser, left.texts)
     total = np.bincount(left.owner, left.weight) + np.bincount(right.owner, right.weight)
     return shared / (total - shared)
+
+
+def similarity_matrix(bags: Bags) -> np.ndarray:
+    """``weighted_jaccard`` of each text with each, by products of the texts' units of weight."""
+    owner = np.repeat(bags.owner, bags.weight)
+    _, unit = grouped(np.repeat(mixed(bags.shingle), bags.weight) + places(bags.weight).view("u8"))
+    sizes, is_shared = np.bincount(owner), np.bincount(unit) > 1
+    owner, unit = owner[is_shared[unit]], (is_shared.cumsum() - 1)[unit[is_shared[unit]]]
+
+    shared, units = np.zeros((bags.texts, bags.texts)), is_shared.sum()
+    step = _MATRIX_CELLS // bags.texts
+    for start in range(0, units, step):
+        inside = unit // step == start // step
+        held = np.zeros((bags.texts, min(step, units - start)), np.float32)
+        held[owner[inside], unit[inside] - start] = 1
+        shared += held @ held.T
+    np.fill_diagonal(shared, sizes)
+    return shared / (sizes + sizes[:, None] - shared)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.llm.arrays import least_connected
 from payloom.llm.collisions import Search
 from payloom.llm.steps import components_of, saved, saved_with_totals
 from payloom.operators.joins import salted_join
@@ -38,18 +39,6 @@ def _with_cells(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield alike.append_column("cells", pa.array(list(search.cells(_units(alike["vector"])))))
 
 
-def _leaders(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``size`` positions, the least one that the links connect it with."""
-    leaders = np.arange(size)
-    while len(first):
-        np.minimum.at(leaders, np.maximum(first, second), np.minimum(first, second))
-        while (leaders != leaders[leaders]).any():
-            leaders = leaders[leaders]
-        apart = leaders[first] != leaders[second]
-        first, second = leaders[first[apart]], leaders[second[apart]]
-    return leaders
-
-
 def _searched(search: Search, table: int, low: int, high: int, tile: pa.Table) -> pa.Table:
     """Each linked node of a tile, with its number of links there and its local leader."""
     units = _units(tile["vector"].combine_chunks())
@@ -60,7 +49,7 @@ def _searched(search: Search, table: int, low: int, high: int, tile: pa.Table) -
     first, second = here[first], there[second]
     links = np.bincount(first, copies[second], len(nodes))
     links += np.bincount(second, copies[first], len(nodes))
-    leaders = nodes[_leaders(len(nodes), first, second)]
+    leaders = nodes[least_connected(len(nodes), first, second)]
     return pa.table({"node": nodes, "leader": leaders, "links": links.astype(np.int64)}).filter(links > 0)
 
 

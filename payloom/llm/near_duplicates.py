@@ -2,7 +2,8 @@
 
 Groups need connections, not all pairs. So the members of a bucket are first compared with its most
 central member alone. Only those that are then outside the bucket's largest group are compared with
-its other members. No candidate that could join two groups is left out.
+its other members, in tiles of bounded size that report a spanning forest. No candidate that could
+join two groups is left out.
 """
 
 import math
@@ -12,11 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import GOLDEN, mixed, text_blocks
-from payloom.llm.bags import bag_minhash, shingle_bags, weighted_jaccard
+from payloom.llm.arrays import GOLDEN, least_connected, mixed, text_blocks
+from payloom.llm.bags import bag_minhash, shingle_bags, similarity_matrix, weighted_jaccard
 from payloom.llm.columns import Carried, or_empty
 from payloom.llm.steps import components_of, saved, saved_with_totals
 from payloom.operators.joins import narrowed_to, salted_join
@@ -27,6 +29,10 @@ _BLOCK_BYTES = 1 << 20
 # Two bits of each of so many slots travel with a text, to skip candidates that are far off.
 _SKETCH_SLOTS = 128
 
+# A tile pairs two parts of a bucket, each of about so many texts or bytes at most.
+_PART_TEXTS = 600
+_PART_BYTES = 3 << 20
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -63,8 +69,16 @@ def _sign(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _check(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        sides = (shingle_bags(block[side], banding.shingle_words) for side in ("text", "other_text"))
-        yield block.select(["content", "other"]).filter(weighted_jaccard(*sides) >= banding.threshold)
+        bags = (shingle_bags(block[side], banding.shingle_words) for side in ("text", "other_text"))
+        yield block.select(["content", "other"]).filter(weighted_jaccard(*bags) >= banding.threshold)
+
+
+def _bridges_in(banding: Banding, tile: pa.Table) -> pa.Table:
+    """Links between those components that similar texts of a tile connect."""
+    bags = shingle_bags(tile["text"].combine_chunks(), banding.shingle_words)
+    leaders = least_connected(len(tile), *np.nonzero(similarity_matrix(bags) >= banding.threshold))
+    links = pa.table({"content": tile["component"], "other": tile["component"].take(leaders)})
+    return links.filter(pc.not_equal(*links.columns))
 
 
 def _sketches_close(threshold: float) -> Column:
@@ -88,69 +102,106 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return saved(members.selectExpr("bucket", "content", "sketch", meetings))
 
 
+def _spokes(members: DataFrame, spelled: DataFrame, banding: Banding) -> DataFrame:
+    """The verified links between each bucket's members and its centre."""
+    centres = (
+        members.groupBy("bucket")
+        .agg(F.max(F.struct("meetings", "content", "sketch")).alias("centre"))
+        .selectExpr("bucket", "centre.content AS other", "centre.sketch AS other_sketch")
+    )
+    near = F.expr("content <> other") & _sketches_close(banding.threshold)
+    joined = pairs = saved(
+        salted_join(members, centres, ["bucket"], hot_left=hot_keys(members, "bucket"))
+        .where(near)
+        .selectExpr("least(content, other) AS content", "greatest(content, other) AS other")
+        .distinct()
+    )
+    for end, text in (("content", "text"), ("other", "other_text")):
+        joined = salted_join(joined, spelled.toDF(end, text), [end], hot_left=hot_keys(pairs, end))
+    return saved(joined.mapInArrow(partial(_check, banding), pairs.schema))
+
+
+def _tiles(labelled: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold several components, once for each of their tiles.
+
+    Outsiders fill a bucket's first parts and meet all parts; the others meet only those. A bucket
+    of two has been examined already, and of buckets with the same members one is enough.
+    """
+    unsettled = (
+        labelled.groupBy("bucket", "component")
+        .agg(F.count("*"), F.sum("load"), F.bit_xor(F.xxhash64("content")))
+        .toDF("bucket", "component", "texts", "load", "digest")
+        .groupBy("bucket")
+        .agg(
+            F.expr("count(*) > 1 AND sum(texts) > 2 AS is_open"),
+            F.max(F.struct("load", "component")).alias("largest"),
+            F.sum("load").alias("total"),
+            F.bit_xor("digest").alias("digest"),
+        )
+        .where("is_open")
+        .dropDuplicates(["digest"])
+        .selectExpr(
+            "bucket",
+            "if(total > 1, largest.component, NULL) AS insiders",
+            "greatest(ceil(total - largest.load), 1) AS outer_parts",
+            "if(total > 1, ceil(largest.load), 0) AS inner_parts",
+        )
+    )
+    inner, outer = "pmod(hash(content), inner_parts)", "pmod(hash(content), outer_parts)"
+    last_mate = "outer_parts - 1 + if(component = insiders, 0, inner_parts)"
+    return (
+        salted_join(labelled, saved(unsettled), ["bucket"], hot_left=hot_keys(labelled, "bucket"))
+        .selectExpr(
+            "*",
+            f"if(component = insiders, outer_parts + {inner}, {outer}) AS part",
+            f"explode(sequence(0, {last_mate})) AS mate",
+        )
+        .selectExpr("content", "component", "xxhash64(bucket, sort_array(array(part, mate))) AS tile")
+    )
+
+
 def _linked_texts(texts: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
     """The ``component`` of every ``content`` that has a near copy."""
     members = _bucket_members(signed)
-    hot = hot_keys(members, "bucket")
     spelled = narrowed_to(texts.select("content", "text"), members, "content").distinct()
-    spelled = saved(spelled.join(members.select("content").distinct(), "content", "semi"))
-
-    def links(partners: DataFrame, rows: DataFrame, apart: str) -> tuple[DataFrame, int]:
-        near = F.expr(apart) & _sketches_close(banding.threshold)
-        met = salted_join(rows, partners, ["bucket"], hot_left=hot, condition=near)
-        ends = ("least(content, other) AS content", "greatest(content, other) AS other")
-        joined = pairs = saved(met.selectExpr(*ends).distinct())
-        for end, text in (("content", "text"), ("other", "other_text")):
-            joined = salted_join(joined, spelled.toDF(end, text), [end], hot_left=hot_keys(pairs, end))
-        found, totals = saved_with_totals(joined.mapInArrow(partial(_check, banding), pairs.schema))
-        return found, totals["rows"]
-
-    centres = members.groupBy("bucket").agg(F.max(F.struct("meetings", "content", "sketch")).alias("top"))
-    centres = centres.selectExpr("bucket", "top.content AS other", "top.sketch AS other_sketch")
-    spokes, _ = links(centres, members, "content <> other")
+    spelled = saved(spelled.join(members.select("content").distinct(), "content"))
+    spokes = _spokes(members, spelled, banding)
     components = components_of(spokes).toDF("content", "component")
 
-    labelled = members.join(components, "content", "left")
-    labelled = saved(labelled.withColumn("component", F.coalesce("component", "content")))
-    largest = (
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    load = f"greatest(octet_length(text) / {_PART_BYTES}, 1 / {_PART_TEXTS}) AS load"
+    labels = spelled.selectExpr("content", load).join(components, "content", "left")
+    labels = labels.withColumn("component", F.coalesce("component", "content"))
+    bridges, found = saved_with_totals(
+        _tiles(saved(members.select("bucket", "content").join(labels, "content")))
+        .join(spelled, "content")
+        .groupBy("tile")
+        .applyInArrow(lambda tile: _bridges_in(banding, tile), spokes.schema)
     )
-    outsiders = (
-        salted_join(labelled, largest, ["bucket"], hot_left=hot)
-        .where("component <> largest")
-        .select("bucket", "content", "sketch", "component")
-        .toDF("bucket", "other", "other_sketch", "other_component")
-    )
-    bridges, found = links(saved(outsiders), labelled, "component <> other_component")
-    return components_of(spokes.union(bridges)).toDF("content", "component") if found else components
+    if not found["rows"]:
+        return components
+    return components_of(spokes.union(bridges)).toDF("content", "component")
 
 
 def _grouped(docs: DataFrame, banding: Banding) -> DataFrame:
-    texts = docs.select("doc_id", _content(F.col("text")).alias("content"), or_empty("text").alias("text"))
+    text = or_empty("text")
+    texts = docs.select("doc_id", _content(text).alias("content"), text.alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     layout = f"doc_id {id_type}, content binary, buckets array<long>, sketch array<long>"
     signed = saved(texts.mapInArrow(partial(_sign, banding), layout))
+    components, hot = _linked_texts(texts, signed, banding), hot_keys(signed, "content")
+    distinct = signed.select("doc_id", "content").distinct()
     placed = saved(
-        signed.select("doc_id", "content")
-        .distinct()
-        .transform(
-            salted_join,
-            _linked_texts(texts, signed, banding),
-            ["content"],
-            "left",
-            hot_left=hot_keys(signed, "content"),
-        )
-        .selectExpr(
+        salted_join(distinct, components, ["content"], "left", hot_left=hot).selectExpr(
             "struct(doc_id IS NULL AS late, doc_id, content) AS doc",
             "coalesce(component, content) AS component",
         )
     )
-    groups = placed.groupBy("component").agg(F.min("doc").alias("first"), F.count("*").alias("size"))
-    return salted_join(placed, groups, ["component"], hot_left=hot_keys(placed, "component")).selectExpr(
-        "doc.doc_id", "doc.content", "first.doc_id AS group_id", "size AS group_size", "doc = first AS kept"
+    groups = placed.groupBy("component").agg(
+        F.min("doc").alias("first"), F.count("*").alias("group_size")
+    )
+    grouped = salted_join(placed, groups, ["component"], hot_left=hot_keys(placed, "component"))
+    return grouped.selectExpr(
+        "doc.doc_id", "doc.content", "first.doc_id AS group_id", "group_size", "doc = first AS kept"
     )
 
 
