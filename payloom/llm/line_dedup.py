@@ -28,7 +28,7 @@ _CELLS = 16 * _TABLE_LONGS
 # Lines must share one more prefix word for every so many words, as long ones often meet by chance.
 _WORDS_PER_EXTRA_MEETING = 64
 
-_ENTRY = ("line", "size", "position", "low_bits", "high_bits")
+_ENTRY = ("line", "size", "low_bits", "high_bits", "position")
 
 
 def _word_set(line: Column) -> Column:
@@ -89,69 +89,67 @@ def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name if name == "token" else f"other_{name}" for name in rows.columns))
-
-
-def _extra_meetings() -> Column:
-    return F.expr(f"least(size, other_size) div {_WORDS_PER_EXTRA_MEETING}")
+def _extra_meetings(size: Column, other_size: Column) -> Column:
+    return F.floor(F.least(size, other_size) / _WORDS_PER_EXTRA_MEETING)
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """The length, positional and bitmap filters, for two entries of the same token."""
+    """The length, positional and bitmap filters, for the entries ``own`` and ``other``."""
     above, below = threshold.as_integer_ratio()
-    size, other_size = F.col("size").cast("long"), F.col("other_size").cast("long")
+    size, other_size = F.col("own.size").cast("long"), F.col("other.size").cast("long")
     lengths_fit = (size * below >= other_size * above) & (other_size * below >= size * above)
-    words_left = F.least(size - F.col("position"), other_size - F.col("other_position"))
-    enough_left = (words_left + _extra_meetings()) * (below + above) >= (size + other_size) * above
+    words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
+    most_shared = words_left + _extra_meetings(size, other_size)
+    enough_left = most_shared * (below + above) >= (size + other_size) * above
     # Each word flips one bit, so every differing bit stands for a word that only one line has.
-    differing = F.expr("bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)")
-    few_differ = differing.cast("long") * (below + above) <= (size + other_size) * (below - above)
+    low, high = (F.expr(f"bit_count(own.{bits} ^ other.{bits})") for bits in ("low_bits", "high_bits"))
+    few_differ = (low + high) * (below + above) <= (size + other_size) * (below - above)
     return few_differ & lengths_fit & enough_left
 
 
 def _entries_with_partner(distinct: DataFrame, threshold: Fraction) -> tuple[DataFrame, HotKeys]:
     """The prefix entries that pass the filters with any other line, and all those of hot tokens."""
     entries = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.select("token", *_ENTRY)
+    entries = entries.select(*_ENTRY, "token")
     hot = hot_keys(entries, "token")
-    # With the same filter on both sides, the entries are shuffled once.
+    # Both sides have the same columns in the same order, so they share one shuffle.
     cold = entries.where(~is_hot(hot, "token"))
-    for name in entries.columns:
-        cold = cold.where(F.isnotnull(name))
-    partnered = _may_match(threshold) & (F.col("line") != F.col("other_line"))
-    sieved = salted_join(cold, _as_other(cold), ["token"], "semi", condition=partnered)
+    partnered = F.expr("own.token = other.token AND own.line <> other.line") & _may_match(threshold)
+    sieved = cold.alias("own").join(cold.alias("other"), partnered, "semi")
     return sieved.union(entries.where(is_hot(hot, "token"))), hot
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``line`` with the earliest ``match`` among its pairs that reach the threshold."""
-    pairs = saved(pairs.select("line", "other_line", "other_first"))
-    joined = pairs
-    for side, texts in (("other_line", _as_other(spelled)), ("line", spelled)):
-        joined = salted_join(joined, texts, [side], hot_left=hot_keys(pairs, side))
+    joined = pairs = saved(pairs)
+    for end, text in (("other_line", "other_text"), ("line", "text")):
+        joined = salted_join(joined, spelled.toDF(end, text), [end], hot_left=hot_keys(pairs, end))
     words, other_words = _word_set(F.col("text")), _word_set(F.col("other_text"))
     shared = F.size(F.array_intersect(words, other_words)).cast("long")
     total = F.col("size").cast("long") + F.col("other_size")
     above, below = threshold.as_integer_ratio()
     similar = joined.where(shared * (below + above) >= total * above)
-    return saved(similar.groupBy("line").agg(F.min("other_first").alias("match")))
+    return saved(similar.groupBy("line").agg(F.min("match").alias("match")))
 
 
 def _near_matches(texts: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """Every distinct ``line`` that is similar to an earlier one, with such a ``match``."""
     entries, hot = _entries_with_partner(distinct, threshold)
     entries = saved(saved(entries).join(distinct.select("line", "first"), "line"))
-    suspects = entries.select("line", "size").distinct()
     all_lines = texts.select(F.explode(lines_of(F.col("text"))).alias("text"))
-    spelled = narrowed_to(all_lines.withColumn("line", F.xxhash64("text")), entries, "line")
-    spelled = saved(spelled.distinct().join(suspects, "line"))
+    spelled = narrowed_to(all_lines.selectExpr("xxhash64(text) AS line", "text"), entries, "line")
+    spelled = saved(spelled.distinct().join(entries.select("line").distinct(), "line"))
 
     def candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
-        earlier = _may_match(threshold) & (F.col("other_first") < F.col("first"))
-        met = salted_join(_as_other(index), probes, ["token"], hot_left=hot, condition=earlier)
-        pairs = met.groupBy("line", "other_line", "other_first", "size", "other_size").count()
-        return pairs.where(F.col("count") > _extra_meetings())
+        earlier = _may_match(threshold) & F.expr("other.first < own.first")
+        sides = index.alias("other"), probes.alias("own")
+        return (
+            salted_join(*sides, ["token"], hot_left=hot, condition=earlier)
+            .groupBy("own.line", "own.size", "other.line", "other.size", "other.first")
+            .count()
+            .toDF("line", "size", "other_line", "other_size", "match", "meetings")
+            .where(F.col("meetings") > _extra_meetings(F.col("size"), F.col("other_size")))
+        )
 
     earliest = entries.groupBy("token").agg(F.min(F.struct("first", *_ENTRY)).alias("entry"))
     quick = _verified(candidates(entries, earliest.select("token", "entry.*")), spelled, threshold)
