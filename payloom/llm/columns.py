@@ -1,6 +1,8 @@
 """Column expressions on texts, and a way to carry a caller's columns through an operator."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +50,14 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def words_of(text: Column, lower: bool = False) -> Column:
+    """The runs of characters between ASCII white space, in lower case if that is asked for."""
+    # Looking for a character, and splitting at one, costs a fraction of matching a pattern.
+    has_rare_space = reduce(operator.or_, (text.contains(space) for space in "\t\v\f\r"))
+    spaced = F.when(has_rare_space, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(
+        F.replace(text, F.lit("\n"), F.lit(" "))
+    )
+    return F.array_remove(F.split(F.lower(spaced) if lower else spaced, " "), "")
 
 
 def lines_of(text: Column) -> Column:

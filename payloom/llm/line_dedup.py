@@ -32,14 +32,14 @@ _ENTRY = ("line", "size", "low_bits", "high_bits", "position")
 
 
 def _word_set(line: Column) -> Column:
-    return F.array_distinct(words_of(F.lower(line)))
+    return F.array_distinct(words_of(line, lower=True))
 
 
 def _rarity_table(texts: DataFrame) -> DataFrame:
     """One row with the frequency levels of all hash cells, sixteen to a number."""
     cells = (
-        texts.select(F.explode(words_of(F.lower("text"))).alias("word"))
-        .groupBy(F.hash("word").bitwiseAND(_CELLS - 1).alias("cell"))
+        texts.select(F.explode(words_of(F.col("text"), lower=True)).alias("word"))
+        .groupBy(F.xxhash64("word").bitwiseAND(_CELLS - 1).cast("int").alias("cell"))
         .count()
     )
     # Levels step by factors of two among the rare words, and more coarsely up to 2^32.
@@ -56,8 +56,9 @@ def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     A token is a word's frequency level above 27 bits of its hash. Words that share a token stay
     separate entries, so a collision can add a candidate but cannot hide one.
     """
-    level = f"shiftright(levels[(h & {_CELLS - 1}) >> 4], h << 2) & 15"
-    tokens = f"transform(transform(words, w -> hash(w)), h -> (int({level}) << 27) | (h >>> 5))"
+    level = f"(coalesce(levels[(h & {_CELLS - 1}) >> 4], 0) >> (int(h & 15) << 2)) & 15"
+    hashes = "array_distinct(transform(words, word -> xxhash64(word)))"
+    tokens = f"transform({hashes}, h -> int((({level}) << 27) | (h >>> 37)))"
     least_overlap = f"ceil(size * {threshold.numerator}L / {threshold.denominator})"
     prefix_length = f"int(size - {least_overlap} + 1 + size div {_WORDS_PER_EXTRA_MEETING})"
     return (
@@ -66,10 +67,10 @@ def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
         .select(
             F.struct("doc", "line_no").alias("place"),
             F.xxhash64("text").alias("line"),
-            _word_set(F.col("text")).alias("words"),
+            words_of(F.col("text"), lower=True).alias("words"),
             saved(_rarity_table(texts)).scalar().alias("levels"),
         )
-        .selectExpr("place", "line", f"array_compact({tokens}) AS tokens")
+        .selectExpr("place", "line", f"{tokens} AS tokens")
         .selectExpr(
             "place",
             "line",
@@ -184,7 +185,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines are ordered by ``doc_id`` and then by their place in the ``text``; the earlier line may be
     in the same document, and may itself be removed. Every row comes back with its shortened text,
     ``n_removed``, and ``removed``: the number of each lost line, from 0, with the ``match_doc_id``
-    and ``match_line_no`` of a line that it repeats. Equal lines are recognised by a 64-bit hash.
+    and ``match_line_no`` of a line that it repeats. Lines and words are told apart by 64-bit
+    hashes until the final comparison.
 
     Null ids come last, and different texts under one id are ordered by their hash. Rows with the
     same id and text are one document and get the same result. Null texts and lines without a word
