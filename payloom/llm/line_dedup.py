@@ -5,9 +5,9 @@ lines must share a word among their first few (Xiao, Wang, Lin and Yu, 2008). On
 on such a prefix word and pass the length, positional and bitmap filters are compared in full. No
 filter can lose a match, and the order of the words affects the speed alone.
 
-One earlier match is enough to remove a line. So each line first tries the earliest line on each of
-its prefix words, which settles a large group of near copies without forming its pairs. Only lines
-that are still open then try all their candidates.
+One earlier match is enough to remove a line. So each line first tries the closest of the few
+earliest lines on its prefix words, which settles a large group of near copies without forming its
+pairs. Only lines that are still open then try all their candidates.
 """
 
 from fractions import Fraction
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from payloom.llm.columns import Carried, has_word, lines_of, or_empty, without_lines, words_of
 from payloom.llm.steps import saved
 from payloom.operators.joins import narrowed_to, salted_join
+from payloom.operators.picks import first_per_key, top_per_key
 from payloom.operators.skew import HotKeys, hot_keys, is_hot
 
 # All words are counted, in a table of fixed size that every task gets: 2 MB for four million hash
@@ -28,6 +29,9 @@ _CELLS = 16 * _TABLE_LONGS
 # Lines must share one more prefix word for every so many words, as long ones often meet by chance.
 _WORDS_PER_EXTRA_MEETING = 64
 
+# A line's first try is among so many of the earliest lines on each of its prefix words.
+_EARLY_LINES = 8
+
 _ENTRY = ("line", "size", "low_bits", "high_bits", "position")
 
 
@@ -94,6 +98,12 @@ def _extra_meetings(size: Column, other_size: Column) -> Column:
     return F.floor(F.least(size, other_size) / _WORDS_PER_EXTRA_MEETING)
 
 
+def _least_distance() -> Column:
+    """Each word flips one bit, so every differing bit stands for a word that only one line has."""
+    low, high = (F.expr(f"own.{half} ^ other.{half}") for half in ("low_bits", "high_bits"))
+    return F.bit_count(low) + F.bit_count(high)
+
+
 def _may_match(threshold: Fraction) -> Column:
     """The length, positional and bitmap filters, for the entries ``own`` and ``other``."""
     above, below = threshold.as_integer_ratio()
@@ -102,9 +112,7 @@ def _may_match(threshold: Fraction) -> Column:
     words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
     most_shared = words_left + _extra_meetings(size, other_size)
     enough_left = most_shared * (below + above) >= (size + other_size) * above
-    # Each word flips one bit, so every differing bit stands for a word that only one line has.
-    low, high = (F.expr(f"bit_count(own.{bits} ^ other.{bits})") for bits in ("low_bits", "high_bits"))
-    few_differ = (low + high) * (below + above) <= (size + other_size) * (below - above)
+    few_differ = _least_distance() * (below + above) <= (size + other_size) * (below - above)
     return few_differ & lengths_fit & enough_left
 
 
@@ -147,13 +155,13 @@ def _near_matches(texts: DataFrame, distinct: DataFrame, threshold: Fraction) ->
         return (
             salted_join(*sides, ["token"], hot_left=hot, condition=earlier)
             .groupBy("own.line", "own.size", "other.line", "other.size", "other.first")
-            .count()
-            .toDF("line", "size", "other_line", "other_size", "match", "meetings")
+            .agg(F.count("*"), F.min(_least_distance()))
+            .toDF("line", "size", "other_line", "other_size", "match", "meetings", "distance")
             .where(F.col("meetings") > _extra_meetings(F.col("size"), F.col("other_size")))
         )
 
-    earliest = entries.groupBy("token").agg(F.min(F.struct("first", *_ENTRY)).alias("entry"))
-    quick = _verified(candidates(entries, earliest.select("token", "entry.*")), spelled, threshold)
+    early = candidates(entries, top_per_key(entries, ["token"], "first", count=_EARLY_LINES))
+    quick = _verified(first_per_key(early, ["line"], "distance", "match"), spelled, threshold)
     still_open = entries.join(quick, "line", "anti")
     return quick.union(_verified(candidates(still_open, entries), spelled, threshold))
 
