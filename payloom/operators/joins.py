@@ -1,6 +1,6 @@
 """Equi-joins that spread null and hot keys over all tasks.
 
-Rows are spread by the number of their input partition. Unlike a row hash it separates identical
+Rows are dealt by the number of their input partition. Unlike a row hash it separates identical
 rows, and unlike a random number it is the same when a lost task runs again.
 """
 
@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import all_of
-from payloom.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, is_hot
+from payloom.operators.skew import NO_HOT_KEYS, HotKeys, hot_join_keys, hot_keys, is_hot, parts_of
 from payloom.sources.sizes import is_small, shuffle_width
 
 # The sieve of ``narrowed_to`` has at most this many 64-bit words, whatever the batch. It lets
 # through about 1% of the other keys for a batch of ten million.
 SIEVE_WORDS = 1 << 21
 
+_SALTS = ("_left_part", "_right_part")
+
 
 def _is_complete(keys: Sequence[str]) -> Column:
     return all_of(F.isnotnull(key) for key in keys)
@@ -48,14 +50,43 @@ def _join_spreading_nulls(
     return _join(routed, right, on_routes, how, _is_complete(on), *conditions).drop(*on_routes)
 
 
-def _with_salt(rows: DataFrame, spread: Column, repeat: Column | None) -> DataFrame:
-    """Add ``_salt``: varying where ``spread`` holds, every value where ``repeat`` does, else 0."""
-    width = shuffle_width(rows.sparkSession)
-    salt = F.when(spread, F.spark_partition_id() % width).otherwise(0)
-    if repeat is not None:
-        every_salt = F.sequence(F.lit(0), F.lit(width - 1))
-        salt = F.explode(F.when(repeat, every_salt).otherwise(F.array(salt)))
-    return rows.withColumn("_salt", salt)
+def _grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot: tuple[HotKeys, HotKeys],
+    dealers: tuple[Column, Column],
+    *conditions: Column,
+) -> DataFrame:
+    """Deal each side's hot keys into parts, and join every left part with every right part."""
+    hot_left, hot_right = hot
+    width = shuffle_width(left.sparkSession)
+    left_parts, right_parts = parts_of(hot_left, *on), parts_of(hot_right, *on)
+    repeats, repeats_outer_rows = right_parts, how == "left" and bool(hot_right)
+    if repeats_outer_rows:
+        # Only rows that are sure of a partner are repeated, so the parts in which they find none
+        # can be left out. The broadcast has one row per hot key.
+        right = right.withColumn("_found", F.lit(True))
+        present = right.where(is_hot(hot_right, *on)).selectExpr(*on, "true AS _repeated")
+        left = _join(left, F.broadcast(present.distinct()), on, "left")
+        repeats = F.when(F.col("_repeated"), right_parts).otherwise(1)
+
+    def every(parts: Column, keys: HotKeys) -> Column:
+        return F.explode(F.sequence(F.lit(0), parts - 1)) if keys else F.lit(0)
+
+    own_part = F.pmod(dealers[0], F.when(_is_complete(on), left_parts).otherwise(width))
+    left = left.withColumns(dict(zip(_SALTS, (own_part, every(repeats, hot_right)))))
+    right_salts = every(left_parts, hot_left), F.pmod(dealers[1], right_parts)
+    right = right.where(_is_complete(on)).withColumns(dict(zip(_SALTS, right_salts)))
+    keys = [*on, *_SALTS] if hot_right else [*on, _SALTS[0]]
+    if hot_left.keys() & hot_right.keys():
+        # Few bytes can make many pairs, and Spark would merge such partitions again.
+        left, right = left.repartition(width, *keys), right.repartition(width, *keys)
+    joined = _join(left, right, keys, how, *conditions)
+    if repeats_outer_rows:
+        joined = joined.where("_found OR _repeated IS NULL")
+    return joined.drop(*_SALTS, "_found", "_repeated")
 
 
 def salted_join(
@@ -70,33 +101,47 @@ def salted_join(
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on equal keys and an optional condition.
 
-    The rows of a hot key are spread over many tasks, and their partners on the other side are
-    sent to each of those. ``hot_right`` is for inner joins and for left joins without a condition.
+    The rows of a hot key are dealt into as many parts as its size calls for, and their partners on
+    the other side are sent to each of those. ``hot_right`` is for inner joins and for left joins
+    without a condition.
     """
-    hot_right -= hot_left
     if hot_right and not (how == "inner" or (how == "left" and condition is None)):
         raise ValueError("this kind of join cannot spread the keys of its right side")
     conditions = [] if condition is None else [condition]
     if not hot_left and not hot_right:
         join = _join_spreading_nulls if how in ("left", "anti") else _join
         return join(left, right, on, how, *conditions)
+    dealers = F.spark_partition_id(), F.spark_partition_id()
+    return _grid_join(left, right, on, how, (hot_left, hot_right), dealers, *conditions)
 
-    repeated = is_hot(hot_right, *on) if hot_right else None
-    repeats_outer_rows = how == "left" and bool(hot_right)
-    if repeats_outer_rows:
-        # Only rows that are sure of a partner are repeated, so the salts under which they find
-        # none can be left out. The broadcast has one row per hot key.
-        right = right.withColumn("_found", F.lit(True))
-        present = right.where(repeated).selectExpr(*on, "true AS _repeated").distinct()
-        left, repeated = _join(left, F.broadcast(present), on, "left"), F.col("_repeated")
 
-    left = _with_salt(left, is_hot(hot_left, *on) | ~_is_complete(on), repeated)
-    right = right.where(_is_complete(on))
-    right = _with_salt(right, is_hot(hot_right, *on), is_hot(hot_left, *on) if hot_left else None)
-    joined = _join(left, right, [*on, "_salt"], how, *conditions)
-    if repeats_outer_rows:
-        joined = joined.where("_found OR _repeated IS NULL")
-    return joined.drop("_salt", "_found", "_repeated")
+def multiplying_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    left_id: str,
+    sieve: bool = False,
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which a key may have many rows on both sides.
+
+    A key is split by its number of pairs. Left rows are dealt by a hash of the column ``left_id``,
+    and those with a null key go around the join, so filters on the result reach the left scan.
+    With ``sieve``, the right side is first ``narrowed_to`` the left one's values of the first key.
+    """
+    hot = hot_join_keys(left, right, on)
+    keyed = left.where(_is_complete(on))
+    if sieve:
+        right = narrowed_to(right, keyed, on[0])
+    if any(hot):
+        dealers = F.hash(left_id), F.hash(F.spark_partition_id(), *right.columns)
+        joined = _grid_join(keyed, right, on, how, hot, dealers)
+    else:
+        joined = _join(keyed, right, on, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(left.where(~_is_complete(on)), allowMissingColumns=True)
 
 
 def lookup_join(

@@ -5,6 +5,8 @@ are the same whichever keys are named.
 """
 
 import logging
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +18,31 @@ from payloom.sources.sizes import is_small, shuffle_width
 HOT_ROWS_SETTING = "spark.payloom.hotKeyRows"
 MIN_HOT_ROWS = 20_000
 
+# In a join that multiplies rows, a key is also hot once it makes this many times as many pairs.
+PAIRS_PER_HOT_ROW = 50
+
 # A key outside the most frequent 10,000 holds under 0.01% of the rows and needs no special care.
 MAX_HOT_KEYS = 10_000
 
 # How often a key at the limit is expected in the sample.
 _SAMPLED_ROWS = 25
 
-# Keys are held as hashes, which keeps account numbers and ids out of query plans and logs.
-HotKeys = frozenset[int]
-NO_HOT_KEYS: HotKeys = frozenset()
+# Parts are made smaller than a task's share, because several may fall to the same task.
+_PARTS_PER_SHARE = 4
+
+# Each hot key with the number of parts that its rows are dealt into. Keys are held as hashes,
+# which keeps account numbers and ids out of query plans and logs.
+HotKeys = dict[int, int]
+NO_HOT_KEYS: HotKeys = {}
 
 _log = logging.getLogger(__name__)
 
 
+def _parts(wanted: float, width: int) -> int:
+    """Rounded up to a power of two, so that a plan has few cases to tell apart."""
+    return min(1 << math.ceil(math.log2(max(wanted, 1))), width)
+
+
 def hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
     """The most frequent keys without nulls, estimated from a sample of the key columns.
 
@@ -37,26 +51,70 @@ def hot_keys(rows: DataFrame, *keys: Column | str) -> HotKeys:
     if is_small(rows):
         return NO_HOT_KEYS
     fixed_limit = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
-    limit = int(fixed_limit or MIN_HOT_ROWS)
-    sample = rows.select(*keys).sample(min(1.0, _SAMPLED_ROWS / limit), seed=0).dropna()
+    limit, width = int(fixed_limit or MIN_HOT_ROWS), shuffle_width(rows.sparkSession)
+    least = min(limit, _SAMPLED_ROWS)
+    sample = rows.select(*keys).sample(least / limit, seed=0).dropna()
     frequent = (
         sample.rollup(F.xxhash64(*sample.columns))
         .count()
-        .where(F.col("count") >= min(limit, _SAMPLED_ROWS))
+        .where(F.col("count") >= least)
         .orderBy(F.desc("count"))
     )
     counts = dict(frequent.take(MAX_HOT_KEYS + 1))
     sample_size = counts.pop(None, 0)
-    fair_share = 0 if fixed_limit else sample_size / shuffle_width(rows.sparkSession)
-    hot = frozenset(key for key, count in counts.items() if count > fair_share)
+    fair_share = 0 if fixed_limit else sample_size / width
+    hot = {
+        key: _parts(_PARTS_PER_SHARE * count / max(fair_share, least), width)
+        for key, count in counts.items()
+        if count > fair_share
+    }
     if hot:
         _log.info("found %d hot values of %s", len(hot), ", ".join(sample.columns))
     return hot
 
 
-def is_hot(hot: HotKeys, *keys: str) -> Column:
+def hot_join_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+    """The hot keys of each side of a join in which both may have many rows per key.
+
+    A key counts by its rows on either side and by their product. No input is too small for a large
+    product, so small ones are sampled too, in a single task.
+    """
+    spark = left.sparkSession
+    limit, width = int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), shuffle_width(spark)
+    most_pairs = PAIRS_PER_HOT_ROW * limit
+    rate = min(1.0, _SAMPLED_ROWS / min(limit, math.sqrt(most_pairs)))
+    both = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false"))
+    sample = (both.coalesce(1) if is_small(both) else both).sample(rate, seed=0).dropna()
+    sizes = (F.count_if(side) / rate for side in (F.col("_left"), ~F.col("_left")))
+    load = F.expr(f"greatest(own / {limit}, other / {limit}, own * other / {most_pairs})")
+    counts = sample.groupBy(F.xxhash64(*on)).agg(*sizes).toDF("key", "own", "other")
+
+    hot: tuple[HotKeys, HotKeys] = ({}, {})
+    for key, *rows in counts.where(load >= 1).orderBy(load.desc()).take(MAX_HOT_KEYS):
+        cells = _PARTS_PER_SHARE * math.prod(rows) / most_pairs
+        for side, own, other in zip(hot, rows, reversed(rows)):
+            wanted = _PARTS_PER_SHARE * own / limit if own >= limit else 1
+            if cells >= _PARTS_PER_SHARE:
+                # Square cells repeat the fewest rows, and a few per task are enough.
+                grid = min(cells, _PARTS_PER_SHARE * width)
+                wanted = min(max(math.sqrt(grid * own / other), 2), grid / 2)
+            if wanted > 1:
+                side[key] = _parts(wanted, width)
+    return hot
+
+
+def is_hot(hot: Collection[int], *keys: str) -> Column:
     """Whether the row's key is one of ``hot``."""
     if not hot:
         return F.lit(False)
     hashes = ", ".join(f"{value}L" for value in sorted(hot))
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+
+
+def parts_of(hot: HotKeys, *keys: str) -> Column:
+    """Into how many parts the rows of the row's key are dealt; 1 unless it is hot."""
+    cases = (
+        F.when(is_hot([key for key in hot if hot[key] == parts], *keys), parts)
+        for parts in sorted(set(hot.values()))
+    )
+    return F.coalesce(*cases, F.lit(1))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from payloom.functions.keys import match_key
 from payloom.functions.text import strip_zeros
-from payloom.operators.skew import hot_keys, is_hot
 from payloom.plans.enrichment.ledger import SHARED_FIELDS
 from payloom.sources.feeds import Feeds
 
@@ -20,42 +19,26 @@ _FORMS: dict[str, Callable[[Column], Column]] = {
 }
 
 _CELL = ("source_system_cd", "field_number")
+_ALIKE = ["match_key", "field_number", "level", "form"]
 
 
-def _by_comparing(reported: DataFrame, booked: DataFrame) -> DataFrame:
-    """Count the agreeing pairs one by one, which is cheapest where a key has few rows."""
-    pairs = reported.join(booked.withColumnRenamed("values", "booked_values"), "match_key")
-    value, booked_value = F.col("value"), F.col("booked_values")[F.col("field_number")]
-    counts = (F.count_if(form(value) == form(booked_value)) for form in _FORMS.values())
+def _forms_counted(rows: DataFrame, *by: str) -> DataFrame:
+    """How many rows each match key has with each form of each field's value."""
+    forms = F.array(*(form(F.col("value")) for form in _FORMS.values()))
     return (
-        pairs.select("*", F.posexplode("values").alias("field_number", "value"))
-        .groupBy(*_CELL)
-        .agg(F.array(*counts).alias("counts"))
-        .select(*_CELL, F.posexplode("counts").alias("level", "agreeing"))
+        rows.select("*", F.posexplode("values").alias("field_number", "value"))
+        .select("*", F.posexplode(forms).alias("level", "form"))
+        .where("form IS NOT NULL")
+        .groupBy(*_ALIKE, *by)
+        .count()
     )
 
 
-def _by_multiplying(reported: DataFrame, booked: DataFrame) -> DataFrame:
-    """Count them as products of how often each side has a value, without forming any pair."""
-    alike = ["match_key", "field_number", "level", "form"]
-    forms = F.array(*(form(F.col("value")) for form in _FORMS.values()))
-
-    def in_forms(rows: DataFrame) -> DataFrame:
-        return (
-            rows.select("*", F.posexplode("values").alias("field_number", "value"))
-            .select("*", F.posexplode(forms).alias("level", "form"))
-            .where("form IS NOT NULL")
-        )
-
-    reports = in_forms(reported).groupBy(*alike).agg(F.count("*").alias("reports"))
-    bookings = in_forms(booked).groupBy(*alike, "source_system_cd").count()
-    return reports.join(bookings, alike).selectExpr(*_CELL, "level", "reports * count AS agreeing")
-
-
 def field_conflicts(reports: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per booking system and shared field, how the pairs of a report and its bookings compare.
 
     A pair is ``missing`` a value, the ``same``, different in ``zeros_only``, or ``conflicting``.
+    No pair is formed: those that agree number the product of how often each side has the value.
     """
     values = F.array(*SHARED_FIELDS).alias("values")
     reported = reports.select(match_key(), "report_id", values).where("match_key IS NOT NULL")
@@ -63,13 +46,10 @@ def field_conflicts(reports: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("source_transaction_id").alias("match_key"), "source_system_cd", values
     ).where("match_key IS NOT NULL")
 
-    hot = hot_keys(reported, "match_key") | hot_keys(booked, "match_key")
-    crowded = is_hot(hot, "match_key")
-    counts = _by_comparing(reported.where(~crowded).distinct(), booked.where(~crowded))
-    if hot:
-        products = _by_multiplying(reported.where(crowded).distinct(), booked.where(crowded))
-        counts = counts.unionByName(products)
-
+    report_counts = _forms_counted(reported.distinct()).withColumnRenamed("count", "reports")
+    counts = report_counts.join(_forms_counted(booked, "source_system_cd"), _ALIKE).selectExpr(
+        *_CELL, "level", "reports * count AS agreeing"
+    )
     by_level = (
         F.sum(F.when(F.col("level") == level, F.col("agreeing")).otherwise(0)).alias(name)
         for level, name in enumerate(_FORMS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.keys import match_key
-from payloom.operators.joins import narrowed_to, salted_join
+from payloom.operators.joins import multiplying_join, salted_join
 from payloom.operators.picks import first_per_key
 from payloom.operators.skew import HotKeys, hot_keys
 from payloom.sources.feeds import Feeds
@@ -44,13 +44,8 @@ def match_ledger(
     sieve out the rest before the shuffle.
     """
     keyed, bookings = reports.select("*", match_key()), keyed_bookings(ledger, fields)
-    return salted_join(
-        keyed,
-        narrowed_to(bookings, keyed, "match_key") if incremental else bookings,
-        ON_MATCH_KEY,
-        "left",
-        hot_left=hot_report_keys(reports),
-        hot_right=hot_ledger_keys(ledger),
+    return multiplying_join(
+        keyed, bookings, ON_MATCH_KEY, "left", left_id="report_id", sieve=incremental
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import DAY, micros
 from payloom.functions.keys import match_key
-from payloom.operators.joins import narrowed_to, salted_join
+from payloom.operators.joins import multiplying_join, narrowed_to, salted_join
 from payloom.operators.skew import hot_keys
 from payloom.sources.feeds import Feeds
 from payloom.sources.tables import StoredTable
@@ -93,10 +93,8 @@ class LedgerMatch(StreamJob):
             "is_new AS l_is_new",
             f"explode({periods}) AS period",
         )
-        on = ("match_key", "period")
-        hot_reports, hot_bookings = hot_keys(reports, *on), hot_keys(bookings, *on)
         return (
-            salted_join(reports, bookings, on, hot_left=hot_reports, hot_right=hot_bookings)
+            multiplying_join(reports, bookings, ("match_key", "period"), left_id="report_id")
             .where(f"(is_new OR l_is_new) AND abs(l_at - at) <= {self.reach}")
             .selectExpr(*report, "l_txn_id", "timestamp_micros(l_at) AS booked_at")
         )

@@ -100,11 +100,17 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-def hashes(spark: SparkSession, *keys: str) -> HotKeys:
+def hashes(spark: SparkSession, *keys: str, parts: int = 4) -> HotKeys:
     """Text keys in the form in which hot keys are named."""
     if not keys:
-        return frozenset()
-    return frozenset(spark.range(1).select(*(F.xxhash64(F.lit(key)) for key in keys)).first())
+        return {}
+    digests = spark.range(1).select(*(F.xxhash64(F.lit(key)) for key in keys)).first()
+    return dict.fromkeys(digests, parts)
+
+
+def task_loads(rows: DataFrame) -> list[int]:
+    """How many of the rows each task produces."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -3,10 +3,22 @@
 import pytest
 from pyspark.sql import functions as F
 
-from payloom.operators.joins import lookup_join, narrowed_to, salted_join
-from payloom.operators.skew import hot_keys
+from payloom.operators.joins import lookup_join, multiplying_join, narrowed_to, salted_join
+from payloom.operators.skew import hot_join_keys, hot_keys
+from payloom.plans.controls.conflicts import shared_field_conflicts
+from payloom.plans.enrichment.ledger import ledger_match
 from payloom.sources.sizes import SMALL_INPUT_SETTING
-from tests.support import assert_rows, frame, hashes, plan_of, settings
+from payloom.streaming.matching import stream_ledger_match
+from tests.support import (
+    assert_rows,
+    at,
+    frame,
+    hashes,
+    plan_of,
+    settings,
+    task_loads,
+    write_feeds,
+)
 
 # Digits are also what null keys are routed by, and must not match those.
 KEYS = ["a"] * 7 + ["b"] * 3 + [None] * 4 + ["", "0", "1", "2"]
@@ -58,7 +70,7 @@ def skewed(spark, dominant):
 
 def test_sampling_finds_the_dominant_key_and_no_other(spark):
     with settings(spark, UNMERGED_SHUFFLES):
-        assert hot_keys(skewed(spark, "hub"), "key") == hashes(spark, "hub")
+        assert hot_keys(skewed(spark, "hub"), "key") == hashes(spark, "hub", parts=16)
         assert not hot_keys(skewed(spark, None), "key")
 
 
@@ -70,10 +82,55 @@ def test_no_task_gets_a_dominant_or_null_key_alone(spark, left_third, right_thir
         left, right = skewed(spark, left_third), skewed(spark, right_third)
         hot = {"hot_left": hot_keys(left, "key"), "hot_right": hot_keys(right, "key")}
         joined = salted_join(left, right, ["key"], "left", **hot)
-        loads = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+        loads = task_loads(joined)
     assert max(loads) < 0.15 * sum(loads)
 
 
+def test_the_number_of_parts_follows_the_size_of_the_key(spark):
+    key = "CASE WHEN id < 200000 THEN 'large' WHEN id < 236000 THEN 'medium' ELSE string(id) END"
+    rows = spark.range(300_000).selectExpr(f"{key} AS key")
+    large, medium = hashes(spark, "large", "medium")
+    with settings(spark, UNMERGED_SHUFFLES | {"spark.sql.shuffle.partitions": "128"}):
+        one_sided, (paired, partner) = hot_keys(rows, "key"), hot_join_keys(rows, rows.limit(0), ["key"])
+    for hot in (one_sided, paired):
+        assert hot.keys() == {large, medium}
+        assert 1 < hot[medium] < hot[large] < 128
+    assert not partner
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_multiplying_join_gives_every_pair_once(either_size, sides, how):
+    left, right = (side.union(side).union(side) for side in sides)
+    joined = multiplying_join(left, right, ["key"], how, left_id="x")
+    assert_rows(joined, left.join(right, "key", how).select("x", "key", "y"))
+
+
+def one_crowded_key(folder, rows):
+    booking = {"source_transaction_id": "k", "execution_local_date_time": at(), "debtor_id": "07"}
+    return write_feeds(
+        folder,
+        payment_reports=[{"transaction_id": "k", "debtor_id": "7"}] * rows,
+        ledger_txns=[booking | {"txn_id": f"t{nth}"} for nth in range(rows)],
+    )
+
+
+def test_a_key_with_3000_rows_on_each_side_is_shared_among_tasks(spark, tmp_path):
+    folder = one_crowded_key(tmp_path, 3_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        streamed = stream_ledger_match(spark, folder).where("l_txn_id IS NOT NULL")
+        files = spark.read.parquet(*(name for name in streamed.inputFiles() if "/matches/" in name))
+        per_file = [count for _, count in files.groupBy(F.input_file_name()).count().collect()]
+        for loads in (task_loads(ledger_match(spark, folder)), per_file):
+            assert sum(loads) == 9_000_000
+            assert max(loads) < 0.2 * sum(loads)
+
+
+def test_conflicts_are_counted_without_forming_pairs(spark, tmp_path):
+    conflicts = shared_field_conflicts(spark, one_crowded_key(tmp_path, 50_000))
+    pairs = 50_000**2
+    assert_rows(conflicts.where("field = 'debtor_id'"), [(None, "debtor_id", pairs, 0, 0, pairs, 0)])
+
+
 def test_a_code_table_is_broadcast_only_while_it_is_small(spark, sides):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "BroadcastHashJoin" in plan_of(lookup_join(*sides, ["key"]))

@@ -6,10 +6,14 @@ import pytest
 
 from payloom import Feeds
 from payloom.catalog import jobs, options_of
+from payloom.operators.skew import HOT_ROWS_SETTING
 from payloom.plans.enrichment.ledger import match_ledger
 from payloom.plans.payments import latest_reports
+from payloom.sources.sizes import SMALL_INPUT_SETTING
 from tests.support import data_dir, plan_of, settings
 
+ONLY_CODES_SMALL = {SMALL_INPUT_SETTING: "50000", HOT_ROWS_SETTING: "4"}
+
 JOBS = jobs()
 READING_JOBS = [
     name
@@ -45,6 +49,22 @@ def test_the_enrichment_shuffles_each_large_feed_once_and_broadcasts_only_codes(
     assert [len(columns) for columns in columns_read(plan)[:2]] == [29, 14]
 
 
+@pytest.mark.parametrize(
+    ("name", "condition", "pushed"),
+    [
+        ("ledger_match", "report_id = 5", "EqualTo(report_id,5)"),
+        ("enriched_transactions", "orig_curr_cd = 'USD'", "EqualTo(currency,USD)"),
+    ],
+)
+@pytest.mark.parametrize("setup", [{}, ONLY_CODES_SMALL], ids=["small", "large"])
+def test_filters_reach_every_scan_of_the_reports(spark, setup, name, condition, pushed):
+    with settings(spark, setup):
+        plan = plan_of(JOBS[name](spark, data_dir("sf0.01")).where(condition))
+    assert ("_right_part" in plan) == bool(setup)
+    scans = [line for line in plan.splitlines() if "payment_reports.parquet" in line]
+    assert scans and all(pushed in scan.partition("PushedFilters")[2] for scan in scans)
+
+
 def test_a_view_without_lookups_is_one_pruned_scan(spark):
     plan = job_plan(spark, "account_segments")
     assert "Exchange" not in plan
