@@ -1,4 +1,4 @@
-"""Run a payments job on a folder of feeds, and show its result or write it as Parquet."""
+"""Run a payments job on feeds in a folder or a catalog, and show its result or write it as Parquet."""
 
 import argparse
 import inspect
@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from payloom.catalog import Job, jobs, options_of
+from payloom.config import DEFAULT_PROCESSING_DATE
 from payloom.session import build_session
+from payloom.sources.feeds import TABLE_SETTING
 from payloom.sources.parquet import write_parquet
+from payloom.sources.schemas import FEEDS
 
 
 def instant(text: str) -> datetime:
@@ -17,20 +20,38 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def feed_table(text: str) -> tuple[str, str]:
+    """A feed's name and its catalog table, written ``FEED=DATABASE.TABLE``."""
+    name, _, table = text.partition("=")
+    if name not in FEEDS or not table:
+        raise argparse.ArgumentTypeError(f"expected FEED=TABLE with one of {', '.join(FEEDS)}")
+    return name, table
+
+
 _READERS = {date: date.fromisoformat, datetime: instant}
 
 
 def _describe(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("data_dir", help="the folder that holds the feeds")
+    command.add_argument("data_dir", nargs="?", help="the folder of the feeds without --table")
+    command.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=feed_table,
+        metavar="FEED=DATABASE.TABLE",
+        help="take a feed from the catalog; may be repeated",
+    )
     command.add_argument("--result", help="a new folder for the result; by default it is shown")
     command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     for option in options_of(job):
-        required = option.default is option.empty
+        required, default = option.default is option.empty, option.default
+        if default is DEFAULT_PROCESSING_DATE:
+            default = datetime.now(UTC).date()
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=_READERS.get(option.annotation, str),
             required=required,
-            default=option.default,
+            default=default,
             help=None if required else "default: %(default)s",
         )
     command.set_defaults(job=job)
@@ -53,7 +74,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("payloom").setLevel(logging.INFO)
     options = {option.name: getattr(given, option.name) for option in options_of(given.job)}
-    result = given.job(build_session(given.master), given.data_dir, **options)
+    spark = build_session(given.master)
+    for name, table in given.table:
+        spark.conf.set(TABLE_SETTING + name, table)
+    result = given.job(spark, given.data_dir, **options)
     if given.result:
         write_parquet(result, given.result)
     else:

@@ -38,4 +38,5 @@ POSTING_OFFSET = timedelta(hours=-5)
 REPORTING_LIMIT = 10_000
 
 # Processing date of a job whose caller names none, fixed so that runs are repeatable.
+# Commands use today's date instead.
 DEFAULT_PROCESSING_DATE = date(2024, 7, 1)

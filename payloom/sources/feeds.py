@@ -1,45 +1,24 @@
 """Access to the input feeds, each held to its declared layout."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from payloom.errors import LayoutError
-from payloom.sources import files
+from payloom.sources.layouts import CheckedFiles, checked_table, conform
 from payloom.sources.schemas import FEEDS
-from payloom.sources.sizes import input_bytes
 
-# Paths, with their times of change, whose files had exactly the declared layout. Finding that out
-# takes a Spark job, which later reads can spare.
-_verified: set[tuple[str, int]] = set()
+# Followed by a feed's name, the session setting that gives the feed's catalog table.
+TABLE_SETTING = "spark.payloom.table."
 
 
-def _deviations(found: StructType, declared: StructType, prefix: str = "") -> Iterator[str]:
-    types = {column.name.lower(): column.dataType for column in found}
-    for column in declared:
-        name, wanted, actual = prefix + column.name, column.dataType, types.get(column.name)
-        if actual is None:
-            yield f"{name} is missing"
-        elif isinstance(wanted, StructType) and isinstance(actual, StructType):
-            yield from _deviations(actual, wanted, f"{name}.")
-        elif actual != wanted:
-            yield f"{name} is {actual.simpleString()}, not {wanted.simpleString()}"
+@dataclass(frozen=True)
+class FeedStream:
+    """A feed's streaming ``rows``, and a ``check`` of the files that have landed since the last."""
 
-
-def conform(rows: DataFrame, layout: StructType) -> DataFrame:
-    """Return the declared fields in their order, matching names in any case.
-
-    Further fields are left out. A missing or mistyped one raises ``LayoutError``, where Spark
-    by itself would fill in nulls.
-    """
-    if rows.schema == layout:
-        return rows
-    if deviations := list(_deviations(rows.schema, layout)):
-        raise LayoutError("; ".join(deviations))
-    return rows.to(layout)
+    rows: DataFrame
+    check: Callable[[], object] = lambda: None
 
 
 @dataclass
@@ -47,7 +26,8 @@ class Feeds:
     """The feeds of one run.
 
     A feed lies at ``<folder>/<name>.parquet``, as one file or a folder of files, unless
-    ``tables`` maps its name to a catalog table such as ``staging.reports``.
+    ``tables`` or the setting ``spark.payloom.table.<name>`` gives it a catalog table such as
+    ``staging.reports``. A missing or mistyped field in any file raises ``LayoutError``.
     """
 
     spark: SparkSession
@@ -60,33 +40,28 @@ class Feeds:
             raise LookupError(f"neither a folder nor a table is given for {name}")
         return f"{self.folder}/{name}.parquet"
 
+    def table(self, name: str) -> str | None:
+        """The catalog table of a feed, if it has one."""
+        return self.tables.get(name) or self.spark.conf.get(TABLE_SETTING + name, None)
+
     def read(self, name: str) -> DataFrame:
         """The whole feed."""
-        if name in self.tables:
-            return conform(self.spark.table(self.tables[name]), FEEDS[name])
-        path = self.path(name)
-        state = (path, files.modified_at(self.spark, path))
-        if state in _verified:
-            return self.spark.read.schema(FEEDS[name]).parquet(path)
-        rows = self.spark.read.parquet(path)
-        if rows.schema == FEEDS[name]:
-            _verified.add(state)
-        return conform(rows, FEEDS[name])
-
-    def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
-        """The feed as a stream of landing files, about ``batch_bytes`` of them per micro-batch.
-
-        The layout is checked on the files that are there already, if any.
-        """
+        if table := self.table(name):
+            return checked_table(self.spark, table, FEEDS[name])
+        return CheckedFiles(self.spark, self.path(name), FEEDS[name]).read()
+
+    def stream(self, name: str, batch_bytes: int = 64 << 30) -> FeedStream:
+        """The feed as a stream of landing files, about ``batch_bytes`` of them per micro-batch."""
         # By default Spark would skip a file that is dated a week before the newest one.
         reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-        if name in self.tables:
-            return conform(reader.table(self.tables[name]), FEEDS[name])
+        if table := self.table(name):
+            return FeedStream(conform(reader.table(table), FEEDS[name]), lambda: self.read(name))
         path = self.path(name)
-        if input_bytes(self.spark.read.schema(FEEDS[name]).parquet(path)):
-            self.read(name)
+        landed = CheckedFiles(self.spark, path, FEEDS[name])
+        landed.read()
         # The file source takes folders and patterns only; a pattern also matches a single file.
-        return reader.schema(FEEDS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
+        pattern = f"{path[:-1]}[{path[-1]}]"
+        return FeedStream(reader.schema(FEEDS[name]).parquet(pattern), landed.read)
 
     @cached_property
     def reports(self) -> DataFrame:

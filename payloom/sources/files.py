@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without hidden ones; empty if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -20,14 +27,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(path)
-    return system.getFileStatus(location).getModificationTime()
-
-
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that lasts as long as the application."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"
@@ -37,6 +36,20 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+class OwnFolder:
+    """A new, uniquely named folder. Only through this handle can anything in it be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark, self.name = spark, f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        """Remove the folder's entries, except those named."""
+        for name in set(list_names(self._spark, self.path)) - set(kept):
+            system, location = _locate(self._spark, f"{self.path}/{name}")
+            system.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a JSON file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from payloom.errors import LostCheckpointError
+from payloom.errors import LayoutError, LostCheckpointError
 from payloom.session import WRITE_SETTINGS, default_settings, is_local
 from payloom.sources import files
+from payloom.sources.feeds import FeedStream
 from payloom.sources.scratch import new_folder
 from payloom.sources.tables import KeyedTable, StoredTable, no_rows
 
@@ -38,7 +40,8 @@ class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in one folder.
 
     After a failure Spark delivers the last micro-batch again. Every table records the batch's id
-    in the same step as its rows, so a repeated batch is recognised and skipped.
+    in the same step as its rows, so a repeated batch is recognised and skipped. No batch is stored
+    before the layout of every file that has landed is checked.
     """
 
     output_mode = "append"
@@ -47,6 +50,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
         self.table = self.open_table()
+        self._refusal: LayoutError | None = None
 
     @abstractmethod
     def open_table(self) -> StoredTable | KeyedTable:
@@ -64,20 +68,20 @@ class StreamJob(ABC):
         """What the job has stored so far."""
         return self.table.read()
 
-    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, *streams: FeedStream, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume; without ``every`` the query ends when it has caught up."""
-        checkpoint = f"{self.folder}/checkpoint"
+        checkpoint, self._refusal = f"{self.folder}/checkpoint", None
         if not lacks(self.table, 0) and not files.list_names(self.spark, checkpoint):
             raise LostCheckpointError(f"{checkpoint} is gone; restore it or start in a new folder")
         trigger = {"availableNow": True}
         if every is not None:
             trigger = {"processingTime": f"{every.total_seconds()} seconds"}
         writer = (
-            self.transform(*streams)
+            self.transform(*(stream.rows for stream in streams))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self._store_once)
+            .foreachBatch(lambda batch, batch_id: self._store_once(batch, batch_id, *streams))
         )
         settings = STATE_SETTINGS | WRITE_SETTINGS
         if is_local(self.spark):
@@ -88,14 +92,27 @@ class StreamJob(ABC):
         with default_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: FeedStream) -> DataFrame:
         """Process all that has landed since the last run and return the result."""
-        self.start(*streams).awaitTermination()
+        try:
+            self.start(*streams).awaitTermination()
+        except StreamingQueryException as failure:
+            if self._refusal:
+                raise self._refusal from failure
+            raise
         if not self.table.version:
-            self.store(no_rows(self.spark, self.transform(*streams).schema), -1)
+            layout = self.transform(*(stream.rows for stream in streams)).schema
+            self.store(no_rows(self.spark, layout), -1)
         return self.result()
 
-    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
+    def _store_once(self, batch: DataFrame, batch_id: int, *streams: FeedStream) -> None:
+        try:
+            for stream in streams:
+                stream.check()
+        except LayoutError as refusal:
+            # Spark passes on only the text of an error.
+            self._refusal = refusal
+            raise
         if lacks(self.table, batch_id):
             self.store(batch, batch_id)
         else:

@@ -7,12 +7,12 @@ import pytest
 
 from payloom import cli
 from payloom.catalog import jobs
-from tests.support import assert_rows, write_feeds
+from tests.support import assert_rows, feed, write_feeds
 
 
 @pytest.fixture
 def folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master: spark.newSession())
     return write_feeds(tmp_path, payment_reports=[{}])
 
 
@@ -21,6 +21,21 @@ def test_options_reach_the_job_and_the_result_is_written(spark, folder):
     assert_rows(spark.read.parquet(f"{folder}/result"), [(1, date(2025, 1, 2))])
 
 
+def test_the_day_is_today_for_a_command_and_fixed_for_a_call(spark, folder):
+    before = datetime.now(UTC).date()
+    cli.main(["processing_date", folder, "--result", f"{folder}/result"])
+    assert before <= spark.read.parquet(f"{folder}/result").first()[1] <= datetime.now(UTC).date()
+    assert_rows(jobs()["processing_date"](spark, folder), [(1, date(2024, 7, 1))])
+
+
+def test_a_command_takes_its_feeds_from_catalog_tables(spark, folder, capsys):
+    feed(spark, "payment_reports", [{"src_txn_id": "listed"}]).write.saveAsTable("listed_reports")
+    cli.main(["txn_id_rule", "--table", "payment_reports=default.listed_reports"])
+    assert "listed" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["txn_id_rule", "--table", "no_such_feed=default.listed_reports"])
+
+
 def test_without_a_result_folder_the_rows_are_shown(folder, capsys):
     cli.main(["txn_id_rule", folder])
     assert "p1" in capsys.readouterr().out

@@ -2,21 +2,25 @@
 
 import json
 import random
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from payloom import Feeds
 from payloom.errors import LayoutError
+from payloom.plans.loads.staging import ledger_feed_load, ref_feed_load, report_feed_load
 from payloom.sources.delimited import read_delimited, write_delimited
 from payloom.sources.messages import parse_messages
 from payloom.sources.schemas import REPORT, REPORT_BODY
 from payloom.sources.scratch import materialize, new_folder
-from tests.support import START, arrow_feed, assert_rows, dicts, feed, frame, land
+from payloom.streaming.aggregates import HourlyTotals
+from tests.support import START, arrow_feed, assert_rows, dicts, feed, frame, land, settings
 
 
 def test_field_names_match_in_any_case_and_order(spark, tmp_path):
@@ -45,6 +49,63 @@ def test_nested_fields_are_checked_too(spark, tmp_path):
         Feeds(spark, str(tmp_path)).read("ref_codes")
 
 
+@pytest.mark.parametrize(
+    ("load", "name", "field", "value", "complaint"),
+    [
+        (report_feed_load, "payment_reports", "debtor_account", None, "debtor_account is missing"),
+        (report_feed_load, "payment_reports", "amount", "1", "amount is string, not double"),
+        (ledger_feed_load, "ledger_txns", "cad_equivalent_amt", None, "_amt is missing"),
+        (ref_feed_load, "ref_codes", "effective_to", None, "effective_to is missing"),
+        (ref_feed_load, "ref_codes", "source_json", {"other": "x"}, "json.fl_num is missing"),
+        (ref_feed_load, "ref_codes", "source_json", {"fl_num": 1}, "json.fl_num is bigint"),
+    ],
+)
+def test_one_deviating_file_among_good_ones_stops_a_load(
+    spark, tmp_path, load, name, field, value, complaint
+):
+    good = arrow_feed(name, [{}])
+    land(tmp_path, name, good)
+    Feeds(spark, str(tmp_path)).read(name)
+    bad = good.drop_columns(field)
+    land(tmp_path, name, bad if value is None else bad.append_column(field, pa.array([value])))
+    land(tmp_path, name, good)
+    with pytest.raises(LayoutError, match=f"part-001.parquet: .*{complaint}"):
+        load(spark, str(tmp_path))
+
+
+def test_files_in_a_store_that_only_spark_can_open_are_checked(spark, tmp_path):
+    rows = arrow_feed("ref_codes", [{}])
+    land(tmp_path / "with space", "ref_codes", rows)
+    land(tmp_path / "with space", "ref_codes", rows.drop_columns("typ"))
+    with settings(spark, {"fs.viewfs.mounttable.feeds.link./in": tmp_path.as_uri()}):
+        with pytest.raises(LayoutError, match="typ is missing"):
+            Feeds(spark, "viewfs://feeds/in/with space").read("ref_codes")
+
+
+def test_a_field_may_be_the_name_of_a_folder(spark, tmp_path):
+    rows = arrow_feed("ledger_txns", [{"processing_date": date(2024, 3, day)} for day in (1, 2)])
+    pq.write_to_dataset(rows, tmp_path / "ledger_txns.parquet", ["processing_date"])
+    assert_rows(Feeds(spark, str(tmp_path)).ledger, rows)
+
+
+def test_a_deviating_file_stops_a_running_stream_before_it_is_stored(spark, tmp_path):
+    rows = arrow_feed("payment_reports", [{"acceptance_date_time": START}] * 2)
+    land(tmp_path, "payment_reports", rows[:1])
+    stream = Feeds(spark, str(tmp_path)).stream("payment_reports")
+    job = HourlyTotals(spark, f"{tmp_path}/out")
+    running = job.start(stream, every=timedelta(seconds=0.1))
+    try:
+        running.processAllAvailable()
+        land(tmp_path, "payment_reports", rows[1:].drop_columns("currency"))
+        with pytest.raises(StreamingQueryException, match="LayoutError.*currency is missing"):
+            running.awaitTermination(120)
+    finally:
+        running.stop()
+    with pytest.raises(LayoutError, match="currency is missing"):
+        job.catch_up(stream)
+    assert job.table.progress == {"batch_id": 0}
+
+
 def test_a_feed_can_be_a_catalog_table(spark):
     reports = feed(spark, "payment_reports", [{}, {}])
     reports.createOrReplaceGlobalTempView("staged")
