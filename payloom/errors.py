@@ -9,5 +9,9 @@ class ControlTotalError(RuntimeError):
     """What was written does not add up to what was read."""
 
 
+class TableReservedError(RuntimeError):
+    """A stopped job has to finish its work on a table before another may change it."""
+
+
 class LostCheckpointError(RuntimeError):
     """A stream has stored rows, but no longer knows which of its input it has read."""

@@ -51,24 +51,23 @@ def _write_files(rows: DataFrame, batch_folder: str) -> Handover:
 def hand_over(ledger: StoredTable, outbox: str) -> Handover:
     """Export the rows not loaded yet, then mark them, rewriting only the folders they lie in.
 
-    A batch is named after the ledger version it was taken from and counts only once its
-    ``control.json`` exists. A run that finds this file was stopped before it could mark the rows,
-    and marks them without exporting them again. A stopped run must therefore be repeated before
-    another job changes the ledger.
+    A batch counts only once its ``control.json`` exists. Before that is written, the ledger is
+    reserved for the batch and refuses all other changes until the rows are marked. A run that
+    finds such a reservation finishes that batch and exports nothing else.
     """
     folders = ledger.folders_holding(lambda rows: rows.where(_is_due()))
     affected = ledger.read_folders(folders)
-    batch_folder = f"{outbox}/batch-{ledger.version:012d}"
-    control_file = f"{batch_folder}/control.json"
-    if control := files.read_json(ledger.spark, control_file):
-        handover = Handover(**control)
-    else:
-        handover = _write_files(affected.where(_is_due()), batch_folder)
-        files.publish_json(ledger.spark, control_file, asdict(handover))
-
-    if handover.records:
-        flag = F.when(_is_due(), "Y").otherwise(F.col(LOADED_FLAG))
-        ledger.replace_folders(folders, affected.withColumn(LOADED_FLAG, flag))
+    if not ledger.progress.get("reserved"):
+        batch_folder = f"{outbox}/batch-{ledger.version:012d}"
+        written = _write_files(affected.where(_is_due()), batch_folder)
+        ledger.reserve(handover=asdict(written), control_file=f"{batch_folder}/control.json")
+
+    task = ledger.progress["reserved"]
+    handover = Handover(**task["handover"])
+    if not files.read_json(ledger.spark, task["control_file"]):
+        files.publish_json(ledger.spark, task["control_file"], task["handover"])
+    flag = F.when(_is_due(), "Y").otherwise(F.col(LOADED_FLAG))
+    ledger.replace_folders(folders, affected.withColumn(LOADED_FLAG, flag), reserved=None)
     _log.info("handed over %d records in %s", handover.records, handover.folder)
     return handover
 

@@ -18,7 +18,6 @@ from payloom.plans.enrichment.rules import LEDGER_INPUTS, record_fields
 from payloom.sources.feeds import Feeds
 from payloom.sources.schemas import LEDGER
 from payloom.sources.scratch import new_folder
-from payloom.sources.sizes import shared_out
 from payloom.sources.tables import StoredTable
 
 _ON_ID = ("txn_id",)
@@ -42,8 +41,27 @@ def ledger_records(
     )
 
 
+def _unseen(reports: DataFrame, table: StoredTable) -> tuple[DataFrame, bool, dict]:
+    """The reports that a table has yet to take, whether those are all, and its progress after.
+
+    Report ids rise as reports land. If one has turned up below the last id taken, all are taken.
+    """
+    taken = table.progress.get("taken")
+    is_taken = F.col("report_id") <= taken["through"] if taken and taken["rows"] else F.lit(False)
+    figures = reports.agg(F.count("*"), F.max("report_id"), F.count_if(is_taken))
+    rows, through, earlier = figures.first()
+    afresh = not taken or earlier != taken["rows"]
+    progress = {"taken": {"rows": rows, "through": through}}
+    return reports if afresh else reports.where(~is_taken), afresh, progress
+
+
 def merge_reports(
-    target: StoredTable, reports: DataFrame, ledger: DataFrame, codes: DataFrame, day: date
+    target: StoredTable,
+    reports: DataFrame,
+    ledger: DataFrame,
+    codes: DataFrame,
+    day: date,
+    **progress,
 ) -> DataFrame:
     """Put each id's record in place of all target rows with that id.
 
@@ -56,7 +74,7 @@ def merge_reports(
     touched = target.folders_holding(partial(meet_ids, how="semi"))
     staying = meet_ids(target.read_folders(touched), how="anti")
     records = ledger_records(reports, ledger, codes, day)
-    _, merged = target.replace_folders(touched, staying, records)
+    _, merged = target.replace_folders(touched, staying, records, **progress)
 
     kept = target.read_folders([name for name in target.folders if name not in merged])
     return (
@@ -73,17 +91,23 @@ def ledger_upsert(
     out_dir: str | None = None,
     day: date = DEFAULT_PROCESSING_DATE,
 ) -> DataFrame:
-    """Merge all reports into a stored copy of the ledger; return its rows with what befell each.
+    """Merge new reports into a stored copy of the ledger; return its rows with what befell each.
 
+    The copy is divided by processing date, and a later run rewrites only the dates that lose a row.
     Reports that give no transaction id cannot be merged and go to ``without_id``.
     """
     feeds = Feeds(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "ledger-upsert")
-    ledger = StoredTable(spark, f"{out_dir}/ledger")
+    ledger = StoredTable(spark, f"{out_dir}/ledger", partition_by="processing_date")
     if not ledger.version:
-        ledger.append(shared_out(feeds.ledger))
-    StoredTable(spark, f"{out_dir}/without_id").replace(feeds.reports.where(record_id().isNull()))
+        ledger.append(feeds.ledger)
+
+    without_id = StoredTable(spark, f"{out_dir}/without_id")
+    reports, afresh, progress = _unseen(feeds.reports, without_id)
+    set_aside = without_id.replace if afresh else without_id.append
+    set_aside(reports.where(record_id().isNull()), **progress)
 
-    return merge_reports(ledger, feeds.reports, feeds.ledger, feeds.codes, day).select(
+    reports, _, progress = _unseen(feeds.reports, ledger)
+    return merge_reports(ledger, reports, feeds.ledger, feeds.codes, day, **progress).select(
         "txn_id", "action", "txn_status_code", "orig_curr_cd", "cr_dr_code", "processing_date"
     )

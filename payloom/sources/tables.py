@@ -2,12 +2,11 @@
 
 Each change writes new files and then publishes a numbered list of the folders that make up the
 table, together with the job's progress. Readers follow the latest list, so they see the old or
-the new table and never a mix. Nothing is overwritten or deleted. A table has one writer at a time;
-a second one fails when it comes to publish.
+the new table and never a mix. Nothing is overwritten, and nothing that an earlier run wrote is
+deleted. A table has one writer at a time; a second one fails when it comes to publish.
 """
 
 import logging
-import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from itertools import chain
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from payloom.errors import TableReservedError
 from payloom.functions.columns import all_of
 from payloom.operators.picks import first_per_key
 from payloom.sources import files
@@ -49,6 +49,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path, partition_by
         self._state = {"version": 0, "folders": {}, "progress": {}}
+        self._own: dict[str, files.OwnFolder] = {}
         if versions := files.list_names(spark, f"{path}/versions"):
             self._state = files.read_json(spark, f"{path}/versions/{versions[-1]}")
             self.partition_by = self._state["partition_by"]
@@ -86,8 +87,8 @@ class StoredTable:
 
     def folders_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The folders to rewrite for a change to the rows that ``select`` picks from the table."""
-        if len(self.folders) < 2:
-            return self.folders
+        if not self.folders:
+            return []
         folder = F.regexp_extract("_metadata.file_path", "^.*/(change=.*)/", 1)
         picked = select(self._scan(self.folders).withColumn("_folder", folder))
         return [name for (name,) in picked.select("_folder").distinct().collect()]
@@ -109,6 +110,22 @@ class StoredTable:
         parts = [gathered(rows, self.partition_by) for rows in parts]
         return self._commit(parts, folders, progress)
 
+    def reserve(self, **task) -> None:
+        """Record a task as the progress ``reserved``. Only a change that clears it is accepted."""
+        self._refuse_if_reserved({})
+        self._publish({"progress": self.progress | {"reserved": task}})
+
+    def wrote(self, folder: str) -> bool:
+        """Whether one of the table's folders was written through this object."""
+        return folder.partition("/")[0] in self._own
+
+    def remove_own_leftovers(self) -> None:
+        """Remove the rows that were written through this object and have since been replaced."""
+        current = [folder.partition("/") for folder in self.folders]
+        for name, change in self._own.items():
+            if name not in self._state["folders"]:
+                change.remove_all_but([day for parent, _, day in current if parent == name])
+
     def fold(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge the newest folders of an undivided table once enough of one size have piled up.
 
@@ -138,32 +155,41 @@ class StoredTable:
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        change = f"change=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/data/{change}"
-        write_parquet(rows, target, self.partition_by)
+        change = files.OwnFolder(self.spark, f"{self.path}/data", f"change=v{self.version + 1}")
+        write_parquet(rows, change.path, self.partition_by)
+        self._own[change.name] = change
         if not self.partition_by:
-            return [change]
-        return [f"{change}/{name}" for name in files.list_names(self.spark, target)]
+            return [change.name]
+        return [f"{change.name}/{name}" for name in files.list_names(self.spark, change.path)]
 
     def _commit(
         self, parts: Sequence[DataFrame], replaced: Collection[str], progress: dict, folds: int = 0
     ) -> list[list[str]]:
         """Publish the next version. The list notes how many ``folds`` each folder has behind it."""
+        self._refuse_if_reserved(progress)
         written = [self._write(rows) for rows in parts]
         folders = self._state["folders"] | dict.fromkeys(chain(*written), folds)
         for name in replaced:
             del folders[name]
-        state = {
-            "version": self.version + 1,
-            "partition_by": self.partition_by,
-            "schema": parts[0].schema.jsonValue(),
-            "folders": folders,
-            "progress": self.progress | progress,
-        }
+        self._publish(
+            {
+                "partition_by": self.partition_by,
+                "schema": parts[0].schema.jsonValue(),
+                "folders": folders,
+                "progress": self.progress | progress,
+            }
+        )
+        return written
+
+    def _refuse_if_reserved(self, progress: dict) -> None:
+        if task := (self.progress | progress).get("reserved"):
+            raise TableReservedError(f"{self.path} waits for this to be finished: {task}")
+
+    def _publish(self, changes: dict) -> None:
+        state = self._state | changes | {"version": self.version + 1}
         files.publish_json(self.spark, f"{self.path}/versions/{state['version']:012d}.json", state)
         self._state = state
         _log.info("published version %d of %s", self.version, self.path)
-        return written
 
 
 class KeyedTable:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from payloom.config import DEFAULT_PROCESSING_DATE
 from payloom.plans.enrichment.records import enrich
+from payloom.plans.enrichment.rules import LEDGER_INPUTS
 from payloom.sources.feeds import Feeds
 from payloom.sources.messages import POSITION, parse_messages
 from payloom.sources.schemas import MESSAGES, REPORT_BODY
 from payloom.sources.scratch import materialize
-from payloom.sources.sizes import input_bytes, shared_out
+from payloom.sources.sizes import shared_out
 from payloom.sources.tables import StoredTable
+from payloom.streaming.bookings import BookingIndex
 from payloom.streaming.job import StreamJob, append_once
 from payloom.streaming.repeats import without_repeats
 
@@ -59,20 +61,14 @@ class ContinuousEnrichment(StreamJob):
     ):
         super().__init__(feeds.spark, folder)
         self.feeds, self.processing_date = feeds, processing_date
+        self.index = BookingIndex(feeds, f"{self.folder}/bookings", LEDGER_INPUTS)
 
     def open_table(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/records")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        ledger, codes = self.feeds.read("ledger_txns"), self.feeds.read("ref_codes")
-        records = enrich(
-            shared_out(batch),
-            ledger,
-            codes,
-            self.processing_date,
-            keep=["report_id"],
-            incremental=input_bytes(batch) < input_bytes(ledger),
-        )
+        bookings, codes = self.index.bookings_for(batch), self.feeds.read("ref_codes")
+        records = enrich(shared_out(batch), bookings, codes, self.processing_date, ["report_id"])
         append_once(self.table, records, batch_id)
 
 

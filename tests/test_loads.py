@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from payloom import Feeds
-from payloom.errors import ControlTotalError
+from payloom.errors import ControlTotalError, TableReservedError
 from payloom.plans.enrichment import records
 from payloom.plans.loads import extract
 from payloom.plans.loads.backfill import apply_reports, open_payments_table
@@ -116,6 +116,23 @@ def test_the_upsert_rewrites_only_the_dates_that_lose_a_row(spark, tmp_path):
     assert_rows(target.read().select("txn_id", "processing_date"), [("p1", DAYS[2]), *bookings[1:]])
 
 
+def test_a_later_upsert_costs_only_what_it_changes(spark, tmp_path):
+    ledger = [{"txn_id": txn_id, "processing_date": day} for txn_id, day in zip("abc", DAYS)]
+    folder = write_feeds(tmp_path, payment_reports=[{"report_id": 5}], ledger_txns=ledger)
+    ledger_upsert(spark, folder, f"{tmp_path}/out")
+
+    def after(report_id, src_txn_id):
+        before = StoredTable(spark, f"{tmp_path}/out/ledger").folders
+        land(tmp_path, "payment_reports", [{"report_id": report_id, "src_txn_id": src_txn_id}])
+        changed = ledger_upsert(spark, folder, f"{tmp_path}/out").where("action <> 'kept'")
+        gone = set(before) - set(StoredTable(spark, f"{tmp_path}/out/ledger").folders)
+        return {row.txn_id: row.action for row in changed.collect()}, [name[-10:] for name in gone]
+
+    assert after(6, "new") == ({"new": "inserted"}, [])
+    assert after(7, "b") == ({"b": "updated"}, [str(DAYS[1])])
+    assert after(2, "straggler")[0]["straggler"] == "inserted"
+
+
 def test_the_backfill_rewrites_only_the_dates_that_change(spark, tmp_path, either_size):
     def reports(*rows):
         fields = ("report_id", "src_txn_id", "acceptance_date_time")
@@ -175,6 +192,23 @@ def test_the_extract_hands_each_row_over_once(spark, tmp_path, ledger_copy, stop
     assert_rows(ledger_copy.read().select("loaded_to_cerebro"), zip(["Y", "Y", "Y", "n", None]))
 
 
+def test_no_other_write_comes_between_a_handover_and_its_marking(spark, tmp_path, ledger_copy):
+    with stopping_at("versions/000000000003.json"):
+        extract.hand_over(ledger_copy, f"{tmp_path}/outbox")
+    assert len(list(tmp_path.glob("outbox/*/control.json"))) == 1
+    later = feed(spark, "ledger_txns", [{"txn_id": "u", "loaded_to_cerebro": "N"}])
+    ledger = StoredTable(spark, ledger_copy.path)
+    with pytest.raises(TableReservedError):
+        ledger.append(later)
+
+    first = extract.hand_over(ledger, f"{tmp_path}/outbox")
+    ledger.append(later)
+    second = extract.hand_over(ledger, f"{tmp_path}/outbox")
+    assert len(list(tmp_path.glob("outbox/*/control.json"))) == 2
+    for batch, ids in ((first, "tt"), (second, "u")):
+        assert_rows(read_delimited(spark, batch.folder, LEDGER).select("txn_id"), zip(ids))
+
+
 def test_a_second_extract_from_the_same_copy_is_empty(spark, tmp_path):
     folder = write_feeds(tmp_path, ledger_txns=[{"loaded_to_cerebro": flag} for flag in "NYN"])
     runs = [extract.monitoring_extract(spark, folder, f"{tmp_path}/out").count() for _ in range(2)]

@@ -1,7 +1,10 @@
 """Streams give the batch result however rows are ordered, batched or interrupted."""
 
+import os
 import shutil
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +13,7 @@ from payloom.catalog import jobs
 from payloom.errors import LostCheckpointError
 from payloom.sources import tables
 from payloom.sources.schemas import LEDGER, REPORT_BODY
+from payloom.streaming import bookings
 from payloom.streaming.aggregates import HourlyTotals
 from payloom.streaming.ingest import ContinuousEnrichment, MessageIngest
 from payloom.streaming.matching import LedgerMatch
@@ -140,6 +144,30 @@ def test_messages_are_staged_typed_or_quarantined_raw(spark, tmp_path):
     assert_rows(refused.select("msg_offset", "payload", "verdict"), [(1, payloads[1], "malformed")])
 
 
+def test_later_batches_read_one_file_of_the_index_and_no_row_of_the_ledger(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(bookings, "LEDGER_BYTES_PER_FILE", 4_000)
+    ledger = [{"source_transaction_id": f"k{nth:03d}", "card_number": str(nth)} for nth in range(500)]
+    feeds = Feeds(spark, write_feeds(tmp_path, payment_reports=[{}], ledger_txns=ledger))
+    job = ContinuousEnrichment(feeds, f"{tmp_path}/out")
+    job.catch_up(feeds.stream("payment_reports"))
+
+    # Whatever the next batch must not read is damaged on purpose, keeping footer, size and time.
+    unneeded = job.index.ranges.read().where("NOT 'k250' BETWEEN low AND high").collect()
+    assert len(unneeded) >= 4
+    for name in [*(row.file for row in unneeded), *feeds.ledger.inputFiles()]:
+        path = Path(urlparse(name).path)
+        content, times = path.read_bytes(), path.stat()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+        os.utime(path, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+    land(tmp_path, "payment_reports", [{"report_id": 2, "transaction_id": "k250"}])
+    records = ContinuousEnrichment(feeds, job.folder).catch_up(feeds.stream("payment_reports"))
+    assert_rows(records.select("report_id", "card_number"), [(1, None), (2, "250")])
+
+
 def test_continuous_enrichment_stores_whole_records_and_sees_new_bookings(spark, tmp_path):
     feeds = Feeds(spark, write_feeds(tmp_path, payment_reports=[{"transaction_id": "k"}]))
     job = ContinuousEnrichment(feeds, f"{tmp_path}/out")
