@@ -1,17 +1,22 @@
 """Closely knit communities, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Nodes move to the neighbouring community that raises modularity most. Then each community becomes a
-node of a smaller graph and the same is done there. Modularity discounts the ties that busy nodes
-have by chance, so hubs do not pull everybody into one community.
-
-On a large graph modularity alone would go on to merge distinct small communities over a single
-stray tie. A community that is closed, keeping most of its weight inside, therefore joins another
-only if their tie matters to both.
+Nodes move to the neighbouring community that raises modularity most, until it stops rising. Then
+each community becomes a node of a smaller graph and the same is done there, until nothing merges.
+Modularity discounts the ties that busy nodes have by chance, so hubs do not pull everybody into
+one community.
+
+Modularity errs in two ways, and both are corrected. On a large graph it merges distinct small
+communities over a single stray tie; so a community that is closed, keeping most of its weight
+inside, joins another only if their tie matters to both. And it cuts up any sparse group that is a
+large part of the graph; so an isolated group stays whole unless its division means something.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from payloom.operators.components import connected_components
 from payloom.operators.edges import both_ways, relabelled
 from payloom.operators.joins import salted_join
 from payloom.operators.skew import hot_keys
@@ -20,54 +25,80 @@ from payloom.sources.scratch import materialize
 # The share of two communities' joint weight from which their tie matters.
 STRONG_TIE = 0.05
 
+# A smaller rise of modularity counts as none.
+TOLERANCE = 1e-3
+
+# An isolated group of up to so many nodes can be reviewed as a whole, and is never divided.
+SMALL_GROUP = 50
+
+# A larger one is divided if it has a hub, a node with so many times the mean number of neighbours,
+# or if the division's modularity exceeds that of a random graph by this margin.
+HUB_FACTOR = 8
+CHANCE_MARGIN = 0.1
+
 
 class _Level:
     """The graph of one level.
 
-    Labels give each ``node`` its ``community``, beside its ``degree`` (summed weight) and whether
-    it ``is_closed``. In the labels ``alone`` every node is a community of its own.
+    Labels give each ``node`` its ``community``, beside its ``degree`` (summed weight) and the
+    weight ``inside`` it. In the labels ``alone`` every node is a community of its own.
     """
 
-    def __init__(self, ties: DataFrame):
-        edges = materialize(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        inside = F.sum(F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0))
-        self.alone = materialize(
-            edges.groupBy("node").agg(
-                F.sum("weight").alias("degree"),
-                (2 * inside > F.sum("weight")).alias("is_closed"),
-                F.col("node").alias("community"),
-            )
+    def __init__(self, ties: DataFrame, resolution: float):
+        self.edges = materialize(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+        nodes = self.edges.groupBy("node").agg(
+            F.sum("weight").alias("degree"),
+            F.expr("sum(if(node = other, weight, 0)) AS inside"),
+            F.count("*").alias("neighbours"),
+            F.col("node").alias("community"),
         )
-        self.hot = hot_keys(edges, "node")
-        nodes = self.alone.drop("community")
-        self.edges = materialize(salted_join(edges, nodes, ["node"], hot_left=self.hot))
+        self.alone = materialize(nodes.observe(seen := Observation(), F.sum("degree").alias("all")))
+        self.weight, self.resolution = seen.get["all"] or 1, resolution
+        self.hot = hot_keys(self.edges, "node")
 
     def contracted(self, labels: DataFrame) -> "_Level":
         """The next level, whose nodes are the labelled communities."""
-        ties = self.edges.select("node", "other", "weight")
-        return _Level(relabelled(ties, labels.select("node", "community"), self.hot))
+        ties = relabelled(self.edges, labels.select("node", "community"), self.hot)
+        return _Level(ties, self.resolution)
 
-    def sweep(self, labels: DataFrame, chance: float, upward_only: bool) -> DataFrame:
-        """Let all nodes move at once, and return the new labels.
+    def sweep(self, labels: DataFrame, upward_only: bool) -> tuple[DataFrame, int, float]:
+        """Let all nodes move at once: the new labels, how many moved, and the modularity before.
 
         While communities are tiny, neighbours would only swap places. ``upward_only`` prevents
         that by allowing moves to larger communities alone.
         """
+        # By chance alone, two nodes are tied by this much times the product of their degrees.
+        chance = self.resolution / self.weight
         others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
         gain = F.col("weight") - chance * F.col("degree") * others
         is_strong = F.col("weight") >= STRONG_TIE * (F.col("degree") + F.col("volume"))
-        place = F.struct("volume", "community")
+        place = F.struct("volume", "community", "weight")
         choices = (
             self._options(labels)
-            .where(F.col("is_own") | ~F.col("is_closed") | is_strong)
-            .groupBy("node", "degree", "is_closed")
+            .where(F.col("is_own") | (2 * F.col("inside") <= F.col("degree")) | is_strong)
+            .groupBy("node", "degree", "inside")
             .agg(
                 F.max_by(place, F.struct(gain, "is_own", "community")).alias("best"),
                 F.max_by(place, "is_own").alias("own"),
             )
         )
-        chosen = F.greatest("best", "own") if upward_only else F.col("best")
-        return materialize(choices.withColumn("community", chosen["community"]).drop("best", "own"))
+        chosen = (F.greatest("best", "own") if upward_only else F.col("best"))["community"]
+        surplus = F.expr(f"inside + own.weight - {chance}D * degree * own.volume")
+        moves = F.count_if(chosen != F.col("own.community")).alias("moves")
+        watched = choices.observe(seen := Observation(), moves, F.sum(surplus).alias("surplus"))
+        moved = materialize(watched.select("node", "degree", "inside", chosen.alias("community")))
+        return moved, seen.get["moves"], (seen.get["surplus"] or 0) / self.weight
+
+    def settled(self, labels: DataFrame, upward_only: bool) -> DataFrame:
+        """The best labels that sweeps reach from these before modularity stops rising."""
+        before, reached = labels, -math.inf
+        while True:
+            moved, moves, modularity = self.sweep(labels, upward_only)
+            if modularity < reached:
+                return before
+            if not moves or modularity < reached + TOLERANCE:
+                return labels
+            before, labels, reached = labels, moved, modularity
 
     def _options(self, labels: DataFrame) -> DataFrame:
         """Each node's own and neighbouring communities, with their volume and its ties to them."""
@@ -76,42 +107,67 @@ class _Level:
         neighbours = placed.selectExpr("node AS other", "community", "volume")
         outward = self.edges.where("node <> other")
         offers = salted_join(outward, neighbours, ["other"], hot_left=self.hot)
-        option = ("node", "degree", "is_closed", "community", "volume")
-        return (
+        option = ("node", "community", "volume")
+        ties = (
             offers.selectExpr(*option, "weight", "false AS is_own")
             .union(placed.selectExpr(*option, "0 AS weight", "true AS is_own"))
             .groupBy(*option)
             .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
         )
-
-
-def find_communities(
-    edges: DataFrame, levels: int = 2, sweeps: int = 3, resolution: float = 1.0
-) -> DataFrame:
+        nodes = labels.select("node", "degree", "inside")
+        return salted_join(ties, nodes, ["node"], hot_left=self.hot)
+
+
+def _merged(labels: DataFrame, coarser: DataFrame) -> DataFrame:
+    """Relabel by a table of communities and what they become; others stay as they are."""
+    hot, targets = hot_keys(labels, "community"), coarser.toDF("community", "merged")
+    joined = salted_join(labels, targets, ["community"], "left", hot_left=hot)
+    community = "coalesce(merged, community) AS community"
+    return materialize(joined.selectExpr("node", "degree", "inside", community))
+
+
+def _whole_groups(first: _Level, labels: DataFrame, last: _Level) -> DataFrame:
+    """The nodes of the last level that are to be reunited, each with its connected component."""
+    members = (
+        labels.join(first.alone.select("node", "neighbours"), "node")
+        .groupBy(F.col("community").alias("node"))
+        .agg(F.count("*"), F.sum("neighbours"), F.max("neighbours"))
+        .toDF("node", "nodes", "ends", "most")
+    )
+    components = connected_components(last.edges.where("node < other").select("node", "other"))
+    parts = materialize(components.join(last.alone, "node").join(members, "node"))
+
+    nodes, mean = F.sum("nodes"), F.sum("ends") / F.sum("nodes")
+    modularity = F.expr("sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2)")
+    # What the best division of a random graph reaches (Guimerà, Sales-Pardo and Amaral, 2004).
+    by_chance = (1 - 2 / F.sqrt(nodes)) * F.pow(2 / mean, 2 / 3)
+    is_formless = (F.max("most") <= HUB_FACTOR * mean) & (modularity <= by_chance + CHANCE_MARGIN)
+    judged = parts.groupBy("component").agg(((nodes <= SMALL_GROUP) | is_formless).alias("whole"))
+    hot = hot_keys(parts, "component")
+    whole = salted_join(parts, judged.where("whole"), ["component"], "semi", hot_left=hot)
+    return whole.select("node", "component")
+
+
+def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Label each ``node`` with an arbitrary id of its ``community``, the same in every run.
 
     ``edges`` has two node columns and a whole-number weight; direction does not matter. A higher
-    ``resolution`` gives smaller communities, and more ``levels`` allow larger ones.
+    ``resolution`` gives smaller communities.
     """
-    level = first_level = _Level(both_ways(edges.toDF("first", "second", "weight")))
-    # By chance alone, two nodes are tied by this much times the product of their degrees.
-    chance = resolution / (level.alone.agg(F.sum("degree")).first()[0] or 1)
-
+    level = first = _Level(both_ways(edges.toDF("first", "second", "weight")), resolution)
     found = []
-    for _ in range(levels):
-        if found:
-            level = level.contracted(found[-1])
-        labels = level.alone
-        for sweep in range(1, sweeps + 1):
-            # Whole communities that swapped places would stay apart, so they only move upward.
-            upward_only = sweep < sweeps or level is not first_level
-            labels = level.sweep(labels, chance, upward_only)
-        found.append(labels)
-
-    labels = found.pop()
+    while True:
+        # Whole communities that swapped places would stay apart, so they only move upward.
+        labels, moves, _ = level.sweep(level.alone, upward_only=True)
+        if not moves:
+            break
+        labels = level.settled(labels, upward_only=True)
+        found.append(level.settled(labels, upward_only=False) if level is first else labels)
+        level = level.contracted(found[-1])
+
+    labels = found.pop() if found else labels
     for finer in reversed(found):
-        coarser = labels.selectExpr("node AS community", "community AS merged")
-        labels = salted_join(finer, coarser, ["community"], hot_left=hot_keys(finer, "community"))
-        labels = materialize(labels.withColumn("community", F.col("merged")).drop("merged"))
+        labels = _merged(finer, labels.select("node", "community"))
+    labels = _merged(labels, _whole_groups(first, labels, level))
     # Nodes that were merged early with the wrong neighbours get a last chance to move.
-    return first_level.sweep(labels, chance, upward_only=False).select("node", "community")
+    return first.settled(labels, upward_only=False).select("node", "community")

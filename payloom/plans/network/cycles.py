@@ -1,13 +1,16 @@
 """Money that returns to its payer within two to four payments.
 
-Following every path would pair all that a hub receives with all that it sends. Instead each trip
-is cut open at its busiest member (Chiba and Nishizeki, 1985). Its two halves then pass only through
-quieter members, and they are joined on both of their ends at once. Every join also has a period of
-time in its key, so legs that lie far apart never meet.
+Following every path would pair all that a busy member receives with all that it sends. So a trip is
+assembled from its quietest member outward (after Chiba and Nishizeki, 1985), and the payment between
+its two busiest members is never paired with anything: the one that ends the trip soonest is looked
+up by amount and time. Only where those two lie opposite each other are two halves joined.
+
+A *chain* is a run of legs around a trip, from ``first`` to ``last``. If it runs over the trip's end
+into its start, it *wraps*, and knows the trip's ``opening`` leg and when it is ``closed``. A leg
+has its ``amount`` in cents and its time ``at`` in microseconds. Every join has a period of time in
+its key, and all that meet single payments also a band of amounts.
 """
 
-import operator
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
@@ -15,14 +18,20 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.dates import micros, micros_between, period_number
-from payloom.operators.joins import salted_join
+from payloom.functions.dates import micros
+from payloom.operators.joins import multiplying_join, salted_join
+from payloom.operators.ranges import earliest_end
 from payloom.operators.skew import hot_keys
 from payloom.plans.payments import ACCEPTED_AT, Payments
 from payloom.sources.scratch import materialize
 
 _MAX_LEGS = 4
 
+# Each band of amounts is about 13% wide.
+_BANDS_PER_LOG = 8
+
+_CELL = ("payer", "payee", "period", "band")
+
 
 @dataclass(frozen=True)
 class TripRule:
@@ -36,142 +45,190 @@ class TripRule:
     min_share: Decimal = Decimal("0.9")
     span: timedelta = timedelta(hours=72)
 
+    def least_after(self, leg: str, steps: int = 1) -> Column:
+        """The least amount that can come so many payments after the leg."""
+        return F.ceil(F.col(f"{leg}.amount") * self.min_share**steps).cast("long")
+
+    def most_before(self, leg: str, steps: int = 1) -> Column:
+        """The greatest amount that can come so many payments before the leg."""
+        return F.expr(f"{leg}.amount div {self.min_share**steps}")
+
     def follows(self, leg: str, earlier: str, steps: int = 1) -> Column:
         """Whether ``leg`` can come up to ``steps`` payments after ``earlier``."""
-        carried = F.col(f"{earlier}.amount")
-        in_time = micros_between(f"{earlier}.at", f"{leg}.at").between(1, micros(self.span))
-        return in_time & F.col(f"{leg}.amount").between(carried * self.min_share**steps, carried)
+        in_time = F.expr(f"{leg}.at - {earlier}.at").between(1, micros(self.span))
+        bounds = self.least_after(earlier, steps), F.col(f"{earlier}.amount")
+        return in_time & F.col(f"{leg}.amount").between(*bounds)
+
+    def opens(self, leg: str) -> Column:
+        """Whether the leg is large enough to open a trip."""
+        return F.col(f"{leg}.amount") >= 100 * self.min_amount
 
     def closes(self, last: str, first: str) -> Column:
         """Whether a trip can run from ``first`` to ``last``."""
-        opens = F.col(f"{first}.amount") >= self.min_amount
-        return opens & self.follows(last, first, steps=_MAX_LEGS - 1)
+        return self.opens(first) & self.follows(last, first, steps=_MAX_LEGS - 1)
 
-    def period(self, leg: str, also: int = 0) -> Column:
-        """The leg's ``period``, and ``also`` a second row for the one before (-1) or after (1)."""
-        number = period_number(f"{leg}.at", self.span)
-        return (F.explode(F.array(number, number + also)) if also else number).alias("period")
+    def period(self, time: str) -> Column:
+        """The number of the span that a time falls in."""
+        return F.expr(f"({time} - pmod({time}, {micros(self.span)})) div {micros(self.span)}")
 
 
 DEFAULT_RULE = TripRule()
 
 
-def _paired(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
-    hot_left, hot_right = hot_keys(left, *on), hot_keys(right, *on)
-    return salted_join(left, right, on, hot_left=hot_left, hot_right=hot_right)
+def _band(amount: Column | str) -> Column:
+    return F.floor(_BANDS_PER_LOG * F.log(amount))
+
+
+def _each(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last))
 
 
-def _legs(payments: Payments, rule: TripRule) -> DataFrame:
-    """The payments that can be part of a trip, as a struct ``leg`` with their members' loads.
+def _in_own_cell(chains: DataFrame, rule: TripRule) -> DataFrame:
+    """Chains under their two ends and the period and band of their first leg."""
+    ends = F.col("first.payer"), F.col("last.payee")
+    cell = (*ends, rule.period("first.at"), _band("first.amount"))
+    return chains.withColumns(dict(zip(_CELL, cell)))
 
-    They must be large enough, and both members must pay as well as receive such payments.
+
+def _single_legs(payments: Payments, rule: TripRule) -> DataFrame:
+    """The payments that can be part of a trip, as chains.
+
+    They must be large enough, and both members must pay as well as receive such payments. A member
+    is a struct of its number of payments and its id, so that the busier one is the greater.
     """
     legs = materialize(
-        payments.between_members(ACCEPTED_AT)
-        .where(F.col("amount") >= rule.min_amount * rule.min_share ** (_MAX_LEGS - 1))
-        .withColumnsRenamed({"debtor_id": "payer", "creditor_id": "payee", ACCEPTED_AT: "at"})
+        payments.between_members(ACCEPTED_AT).where(
+            F.col("amount") >= rule.min_amount * rule.min_share ** (_MAX_LEGS - 1)
+        )
     )
-    loads = (
-        legs.unpivot([], ["payer", "payee"], "side", "member")
-        .groupBy("member")
-        .agg(F.count("*").alias("load"), F.count_if(F.col("side") == "payer").alias("sent"))
+    members = (
+        legs.unpivot([], ["debtor_id", "creditor_id"], "side", "id")
+        .groupBy("id")
+        .agg(F.count("*").alias("load"), F.count_if(F.col("side") == "debtor_id").alias("sent"))
         .where("sent > 0 AND sent < load")
-        .drop("sent")
+        .select("id", F.struct("load", "id"))
     )
-    loaded = legs
-    for side in ("payer", "payee"):
+    ranked = legs
+    for side, role in (("debtor_id", "payer"), ("creditor_id", "payee")):
         hot = hot_keys(legs, side)
-        loaded = salted_join(loaded, loads.toDF(side, f"{side}_load"), [side], hot_left=hot)
-    return materialize(loaded).select(F.struct("*").alias("leg"))
+        ranked = salted_join(ranked, members.toDF(side, role), [side], hot_left=hot)
+    figures = f"bigint(100 * amount) AS amount, unix_micros({ACCEPTED_AT}) AS at"
+    stored = materialize(ranked.selectExpr(f"struct(src_txn_id, payer, payee, {figures}) AS leg"))
+    return stored.selectExpr(
+        "leg AS first", "leg AS last", "leg AS opening", "bigint(NULL) AS closed", "1 AS legs"
+    )
 
 
-def _meetings(legs: DataFrame, rule: TripRule, is_busier: Callable, direction: int) -> DataFrame:
-    """An ``arrival`` at and a ``departure`` from one ``member``, if an outer end is the busier.
+def _extended(chains: DataFrame, legs: DataFrame, rule: TripRule, onward: bool) -> DataFrame:
+    """Chains with one more leg at their quieter end, which leads to a new and busier member.
 
-    The load test is part of the join key, so pairs that fail it are never formed. The departure
-    lies in the arrival's period or in the next one in ``direction``.
+    That member is found among the end's distinct partners, before any single payment is met.
     """
-    payer_load, payee_load = F.col("leg.payer_load"), F.col("leg.payee_load")
-    arrivals = legs.select(
-        F.col("leg").alias("arrival"),
-        F.col("leg.payee").alias("member"),
-        is_busier(payer_load, payee_load).alias("from_busier"),
-        rule.period("leg", also=direction),
+    end, near, far = ("last", "payer", "payee") if onward else ("first", "payee", "payer")
+    tip, other_tip = ("last.payee", "first.payer") if onward else ("first.payer", "last.payee")
+    rising = _in_own_cell(legs, rule).where(f"{far} > {near}").selectExpr(*_CELL, "first AS leg")
+    period, steps = rule.period(f"{end}.at"), _MAX_LEGS - 1
+    open_ends = chains.where(f"{tip} < {other_tip}").select(
+        "*", F.col(tip).alias(near), _each(period - 1, period + 1).alias("period")
     )
-    accepted = F.when(is_busier(payee_load, payer_load), F.lit([True, False]))
-    departures = legs.select(
-        F.col("leg").alias("departure"),
-        F.col("leg.payer").alias("member"),
-        F.explode(accepted.otherwise(F.lit([True]))).alias("from_busier"),
-        rule.period("leg"),
+    partners = rising.select(near, far, "period").distinct()
+    bands = _each(_band(rule.least_after(end, steps)), _band(rule.most_before(end, steps)))
+    routes = materialize(
+        salted_join(open_ends, partners, [near, "period"], hot_left=hot_keys(open_ends, near, "period"))
+        .where(f"{far} <> {other_tip}")
+    ).withColumn("band", bands)
+
+    earlier, later = ("last", "leg") if onward else ("leg", "first")
+    wraps = F.isnull("closed") & rule.closes(earlier, later)
+    first, last = ("first", "leg") if onward else ("leg", "last")
+    opening = F.when(wraps, F.col(later)).when(F.isnull("closed"), F.col(first))
+    return materialize(
+        multiplying_join(routes, rising, _CELL, left_id=end)
+        .where(rule.follows(later, earlier) | wraps)
+        .select(
+            F.col(first).alias("first"),
+            F.col(last).alias("last"),
+            opening.otherwise(F.col("opening")).alias("opening"),
+            F.when(wraps, F.col(f"{earlier}.at")).otherwise(F.col("closed")).alias("closed"),
+            (F.col("legs") + 1).alias("legs"),
+        )
     )
-    met = _paired(arrivals, departures, "member", "from_busier", "period")
-    return met.where("arrival.payer <> departure.payee").select("arrival", "departure", "member")
 
 
-def _out_and_back(paths: DataFrame, rule: TripRule) -> DataFrame:
-    """Trips cut at their opener: all of two or three legs, and some of four."""
-    out = paths.select(
-        F.struct("*").alias("out"),
-        F.col("first.payer").alias("opener"),
-        F.col("last.payee").alias("turn"),
-        rule.period("first", also=1),
+def _closed_by_one_leg(chains: DataFrame, rule: TripRule) -> DataFrame:
+    """The trips that a chain makes with one payment between its two ends."""
+    # Either the chain holds the opening, and asks for the soonest leg that fills its gap ...
+    unwrapped = F.isnull("closed")
+    least, most = rule.least_after("last"), F.col("last.amount")
+    gaps = chains.withColumns(
+        {
+            "wanted": F.lit(1),
+            "least": F.when(unwrapped, least).otherwise(F.greatest(least, "first.amount")),
+            "most": F.when(unwrapped, most).otherwise(F.least(most, rule.most_before("first"))),
+        }
+    )
+    # ... or the single leg is the opening, and asks for the chain that ends soonest.
+    longer = gaps.where("legs = 1").withColumn("wanted", _each(F.lit(2), F.lit(_MAX_LEGS - 1)))
+    period = rule.period("after")
+    probes = (
+        gaps.union(longer)
+        .where(rule.opens("opening") & F.expr("least <= most"))
+        .selectExpr(
+            "last.payee AS payer",
+            "first.payer AS payee",
+            "last.at AS after",
+            "first.at AS next_at",
+            "legs + wanted AS legs",
+            "* EXCEPT (first, last, legs)",
+        )
+        .withColumn("period", _each(period, period + 1))
+        .withColumn("band", _each(_band("least"), _band("most")))
     )
-    back = paths.select(
-        F.struct("*").alias("back"),
-        F.col("last.payee").alias("opener"),
-        F.col("first.payer").alias("turn"),
-        rule.period("last"),
+    offers = _in_own_cell(chains.where(unwrapped), rule).selectExpr(
+        *_CELL, "legs AS wanted", "first.amount", "first.at", "last.at AS end"
     )
+    keys = [*_CELL, "wanted"]
+    cells = offers.select(*keys).distinct()
+    hopeful = salted_join(probes, cells, keys, "semi", hot_left=hot_keys(probes, *keys))
     return (
-        _paired(out, back, "opener", "turn", "period")
-        .where("coalesce(out.via <> back.via, true)")
-        .where(rule.follows("back.first", "out.last") & rule.closes("back.last", "out.first"))
-        .selectExpr("out.first AS opening", "out.legs + back.legs AS legs", "back.last.at")
+        earliest_end(materialize(hopeful), offers, keys)
+        .where("closed IS NULL OR end < next_at")
+        .selectExpr("opening", "legs", "coalesce(closed, end) AS closed")
     )
 
 
-def _across(legs: DataFrame, hops: DataFrame, rule: TripRule) -> DataFrame:
-    """Trips of four whose busiest member is next to the opener, cut at those two neighbours."""
-    ends = (
-        _meetings(legs, rule, operator.gt, direction=-1)
-        .where(rule.closes("arrival", "departure"))
-        .selectExpr("departure AS opening", "arrival AS closing")
-    )
-    ends = materialize(ends).select(
-        "*",
-        F.col("opening.payee").alias("second"),
-        F.col("closing.payer").alias("fourth"),
-        rule.period("opening", also=1),
-    )
-    middles = hops.select(
-        "*",
-        F.col("first.payer").alias("second"),
-        F.col("last.payee").alias("fourth"),
-        rule.period("first"),
+def _closed_by_two_legs(halves: DataFrame, rule: TripRule) -> DataFrame:
+    """The trips of four whose two busiest members lie opposite each other."""
+    period = rule.period("last.at")
+    out = (
+        halves.where(rule.opens("opening"))
+        .selectExpr("*", "last.payee AS payer", "first.payer AS payee")
+        .withColumn("period", _each(period, period + 1))
+        .withColumn("band", _each(_band(rule.least_after("last")), _band("last.amount")))
     )
+    back = _in_own_cell(halves.where("closed IS NULL"), rule)
+    back = back.selectExpr(*_CELL, "first AS third", "last AS fourth")
     return (
-        _paired(ends, middles, "second", "fourth", "period")
-        .where("opening.payer <> via")
-        .where(rule.follows("first", "opening") & rule.follows("closing", "last"))
-        .selectExpr("opening", f"{_MAX_LEGS} AS legs", "closing.at")
+        multiplying_join(out, back, _CELL, left_id="first")
+        .where(F.expr("first.payee <> third.payee") & rule.follows("third", "last"))
+        .where(F.isnull("closed") | rule.follows("first", "fourth"))
+        .selectExpr("opening", f"{_MAX_LEGS} AS legs", "coalesce(closed, fourth.at) AS closed")
     )
 
 
 def find_round_trips(payments: Payments, rule: TripRule = DEFAULT_RULE) -> DataFrame:
     """Each payment that opens a trip on which no payer repeats, with fewest legs and first end."""
-    legs = _legs(payments, rule)
-    hops = materialize(
-        _meetings(legs, rule, operator.ge, direction=1)
-        .where(rule.follows("departure", "arrival"))
-        .selectExpr("arrival AS first", "departure AS last", "member AS via", "2 AS legs")
-    )
-    paths = hops.union(legs.selectExpr("leg AS first", "leg AS last", "NULL AS via", "1 AS legs"))
+    legs = _single_legs(payments, rule)
+    halves = _extended(legs, legs, rule, onward=True)
+    chains = legs.union(halves)
+    for onward in (True, False):
+        chains = chains.union(_extended(halves, legs, rule, onward))
     return (
-        _out_and_back(paths, rule)
-        .union(_across(legs, hops, rule))
-        .groupBy("opening.src_txn_id", F.col("opening.payer").alias("debtor_id"))
-        .agg(F.min("legs").alias("legs"), F.min("at").alias("closed_at"))
+        _closed_by_one_leg(chains, rule)
+        .union(_closed_by_two_legs(halves, rule))
+        .where(F.col("closed") - F.col("opening.at") <= micros(rule.span))
+        .groupBy("opening.src_txn_id", F.col("opening.payer.id").alias("debtor_id"))
+        .agg(F.min("legs").alias("legs"), F.timestamp_micros(F.min("closed")).alias("closed_at"))
     )
 
 

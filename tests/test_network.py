@@ -1,14 +1,16 @@
 """Graph jobs on planted structures and against brute force."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from itertools import chain, combinations, pairwise
 
 import pytest
 
 from payloom.operators import components
+from payloom.operators.ranges import earliest_end
 from payloom.plans.network.cycles import round_trips
 from payloom.plans.network.exposure import member_risk_propagation, propagate_risk
+from payloom.plans.network.funding import source_of_funds
 from payloom.plans.network.groups import communities, payment_communities
 from payloom.plans.payments import Payments
 from tests.support import (
@@ -89,6 +91,20 @@ def test_planted_rings_are_found_despite_a_hub_and_stray_payments(spark, either_
         assert row["internal_share"] > 0.7 or "payroll" in members
 
 
+def test_closed_groups_and_cycles_come_back_whole(spark):
+    draw, pairs, groups = random.Random(0), [], []
+    for nth, size in enumerate((2_000, 200, 200, 200, 30, 30, 12, 12)):
+        groups.append(members := [f"g{nth}m{member:04d}" for member in range(size)])
+        if size <= 30:
+            pairs += pairwise([*members, members[0]])
+        else:
+            pairs += [(payer, payee) for payer in members for payee in draw.sample(members, 4)]
+    found = defaultdict(list)
+    for row in communities(transfers(spark, pairs)).orderBy("member_id").collect():
+        found[row.community_id].append(row.member_id)
+    assert list(found.values()) == groups
+
+
 def test_every_member_of_odd_payments_gets_one_community_with_its_true_share(spark, awkward_dir):
     result = payment_communities(spark, awkward_dir).collect()
     pairs = common_query(
@@ -121,6 +137,78 @@ def test_trips_in_a_dense_graph_equal_following_every_path(spark, tmp_path, memb
     assert {row.legs for row in trips.collect()} >= ({2, 3, 4} if members > 5 else {2})
 
 
+def test_the_range_lookup_equals_trying_every_offer(spark, either_size):
+    draw = random.Random(0)
+    offers = [(draw.choice("aab"), *draw.choices(range(40), k=3)) for _ in range(150)]
+    probes = [(nth, draw.choice("abc"), *draw.choices(range(40), k=3)) for nth in range(400)]
+    found = earliest_end(
+        frame(spark, probes, "id long, key string, least long, most long, after long"),
+        frame(spark, offers, "key string, amount long, at long, end long"),
+        ["key"],
+    )
+    fitting = {
+        nth: [end for to, amount, at, end in offers if to == key and low <= amount <= high and at > after]
+        for nth, key, low, high, after in probes
+    }
+    assert_rows(found.groupBy("id").min("end"), [(nth, min(ends)) for nth, ends in fitting.items() if ends])
+
+
+def paid(payer, payee, amount, **when):
+    ends = {"debtor_id": payer, "creditor_id": payee}
+    return ends | {"amount": amount, "acceptance_date_time": at(**when)}
+
+
+@pytest.mark.parametrize("step", [0, 0.01], ids=["equal", "varied"])
+def test_two_busy_members_need_no_pairs_of_their_payments(spark, tmp_path, step):
+    reports = [
+        paid(payer, payee, 5_000 - nth * step, seconds=2 * nth + delay)
+        for nth in range(32_000)
+        for delay, (payer, payee) in enumerate(("ab", "ba"))
+    ]
+    trips = round_trips(spark, write_feeds(tmp_path, payment_reports=reports))
+    expected = [(f"p{nth}", "ba"[nth % 2], 2, at(seconds=nth)) for nth in range(1, len(reports))]
+    assert_rows(trips, expected)
+
+
+def test_payments_between_two_hubs_are_not_paired_with_their_other_payments(spark, tmp_path):
+    count = 10_000
+    reports = [paid("big", "small", 2_000.0, seconds=nth) for nth in range(count)]
+    reports += [paid("small", f"m{nth}", 1_900.0, hours=4, seconds=nth) for nth in range(count)]
+    reports += [paid(f"m{nth}", "big", 1_800.0, hours=8, seconds=nth) for nth in range(count)]
+    reports += [paid("m0", "big", 1_000.0)]
+    trips = round_trips(spark, write_feeds(tmp_path, payment_reports=reports))
+    assert_rows(trips, [(f"p{nth + 1}", "big", 3, at(hours=8)) for nth in range(count)])
+
+
+def test_funds_are_attributed_as_a_queue_would(spark, either_size, awkward_dir):
+    movements = common_query(
+        awkward_dir,
+        """SELECT * FROM (
+               SELECT accepted_us, false, src_txn_id, debtor_account, cents
+               FROM valued WHERE proper_debtor
+               UNION ALL
+               SELECT accepted_us, true, src_txn_id, creditor_account, cents
+               FROM valued WHERE proper_creditor
+           ) WHERE accepted_us IS NOT NULL""",
+    )
+    queues, expected = defaultdict(deque), []
+    for time, is_receipt, txn_id, account, amount in sorted(movements):
+        queue = queues[account]
+        if is_receipt:
+            queue.append((txn_id, amount, time))
+            continue
+        while amount and queue:
+            receipt, left, since = queue.popleft()
+            drawn = min(amount, left)
+            expected.append((txn_id, account, receipt, drawn, (time - since) // 1_000_000))
+            amount -= drawn
+            if left > drawn:
+                queue.appendleft((receipt, left - drawn, since))
+        if amount:
+            expected.append((txn_id, account, None, amount, None))
+    assert_rows(source_of_funds(spark, awkward_dir), expected)
+
+
 def test_a_trip_among_equally_busy_members_is_found(spark, tmp_path):
     reports = [
         {"debtor_id": by, "creditor_id": to, "amount": 1000.0, "acceptance_date_time": at(days=day)}
