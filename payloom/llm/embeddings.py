@@ -107,7 +107,7 @@ def similar_vector_groups(
         )
     )
     components = components_of(found.where("node <> leader").select("node", "leader"))
-    nodes = (
+    nodes = saved(
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(components, "node", "left")
         .selectExpr(
@@ -118,7 +118,7 @@ def similar_vector_groups(
     )
     members = salted_join(searchable, nodes, ["vector"], hot_left=hot_keys(searchable, "vector"))
     members = saved(members.drop("vector"))
-    names = members.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    names = saved(members.groupBy("component").agg(F.min("vec_id").alias("component_id")))
     return (
         salted_join(members, names, ["component"], hot_left=hot_keys(members, "component"))
         .select("vec_id", "n_links", "component_id")
