@@ -85,10 +85,13 @@ def mix_sources(
     given = Carried(docs)
     draw = F.xxhash64(F.lit(seed), given["doc_id"], given["source"], given["text"])
     keyed = given.rows.withColumns({"origin": F.xxhash64(given["source"]), "draw": draw})
-    rated = lookup_join(keyed, rates.select(F.xxhash64("source").alias("origin"), "rate"), ["origin"])
-    copies = poisson_quantile(unit_interval(F.col("draw")), F.col("rate"))
-    repeated = rated.select("*", F.posexplode(F.array_repeat("draw", copies)).alias("copy", "from"))
-    mixed = given.restored(
-        repeated, rate=F.col("rate"), copy=F.col("copy"), shuffle_key=F.xxhash64("from", "copy")
+    by_origin = rates.select(F.xxhash64("source").alias("origin"), "rate")
+    copies = F.array_repeat("draw", poisson_quantile(unit_interval(F.col("draw")), F.col("rate")))
+    mixed = (
+        lookup_join(keyed, by_origin, ["origin"])
+        .select("*", F.posexplode(copies).alias("copy", "drawn"))
+        .withColumns({"shuffle_key": F.xxhash64("drawn", "copy"), "task": F.spark_partition_id()})
+        # Equal rows have equal keys, and the task that read them keeps a flood of them apart.
+        .orderBy("shuffle_key", "task")
     )
-    return mixed.orderBy("shuffle_key")
+    return given.restored(mixed, **{name: F.col(name) for name in ("rate", "copy", "shuffle_key")})
