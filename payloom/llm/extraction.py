@@ -21,9 +21,12 @@ from payloom.llm.markup import HEADINGS, Node, read_page
 
 _LANDMARKS = ("article", "main")
 
-# In the choice of the core, the sum of a node with a headline or in a landmark counts so often.
+# In the choice of the core, a headline multiplies a node's sum by this, and so does a landmark.
 _STORY_WEIGHT = 4
 
+# A node with neither is only a wrapper if one container in it has this share of its sum.
+_WRAPPED_SHARE = 0.7
+
 # Any further subtree needs this share of the core's sum.
 _PEER_SHARE = 0.2
 
@@ -61,10 +64,14 @@ class Figures:
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """The nodes outside furniture. What holds the page's own story is a wrapper, not furniture."""
     headed, wrappers = set(), set()
-    for node in reversed(nodes):
+    prose = {node: 0 if node.tag in HEADINGS else node.chars - node.link_chars for node in nodes}
+    half = sum(prose.values()) / 2
+    for node in reversed(nodes[1:]):
+        prose[node.parent] += prose[node]
         if node.tag == "h1" or node in headed:
             headed.add(node.parent)
-        is_story = node.tag == "main" or (node.tag in ("article", "form") and node in headed)
+        can_hold_story = node.tag in ("article", "form") or (node.tag == "div" and prose[node] > half)
+        is_story = node.tag == "main" or (can_hold_story and node in headed)
         if is_story or node in wrappers:
             wrappers.update((node, node.parent))
     kept = {nodes[0]: None}
@@ -96,17 +103,22 @@ def densities(nodes: list[Node]) -> dict[Node, Figures]:
 
 
 def _core(figures: dict[Node, Figures]) -> Node:
-    """The outermost node of the greatest density sum."""
+    """The node of the greatest density sum; of several, the first."""
     in_landmark = set()
     for node in figures:
         if node.tag in _LANDMARKS or node.parent in in_landmark:
             in_landmark.add(node)
 
-    def weighted_sum(node: Node) -> float:
-        is_story = node in in_landmark or any(child.tag == "h1" for child in node.children)
-        return figures[node].density_sum * (_STORY_WEIGHT if is_story and node.parent else 1)
+    def signs(node: Node) -> int:
+        is_headed = bool(node.parent) and any(child.tag == "h1" for child in node.children)
+        return (node in in_landmark) + is_headed
 
-    return max(figures, key=weighted_sum)
+    core = max(figures, key=lambda node: figures[node].density_sum * _STORY_WEIGHT ** signs(node))
+    least = _WRAPPED_SHARE * figures[core].density_sum
+    for node, own in figures.items():
+        if node.parent is core and not signs(core) and node.children and own.density_sum >= least:
+            core = node
+    return core
 
 
 def _content(figures: dict[Node, Figures]) -> set[Node]:
@@ -154,7 +166,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by its main ``text`` and that text's ``n_chars`` in code points.
 
     A page that is null, empty or without content gives the empty text. Pages of any length and
-    depth are read whole, and among equally dense nodes the first and outermost wins. Rows are
+    depth are read whole, and among equally dense nodes the first one wins. Rows are
     handled one by one without a shuffle, so repeated rows stay. Other columns pass through with
     their nulls, unless a result has their name, and an empty table gives no rows.
     """

@@ -44,6 +44,10 @@ _FURNITURE_WORDS = frozenset(
 
 # A class such as "has-sidebar" or "tag-social" describes the content and does not name furniture.
 _DESCRIBING = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_DISCUSSION_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments|replies|responses)( \(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
@@ -79,7 +83,9 @@ class _Reader(HTMLParser):
             text = _WHITE_SPACE.sub(" ", "".join(self._text)).strip(" ")
             self._text.clear()
             if text and not text.isspace():
-                self.blocks.append((self._open[-1][1], text))
+                self.blocks.append((node := self._open[-1][1], text))
+                if node.tag in HEADINGS - {"h1"} and node is node.parent.children[0]:
+                    node.parent.furniture |= bool(_DISCUSSION_HEADING.fullmatch(text))
 
     def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
         words = {tag}

@@ -37,7 +37,9 @@ def test_any_conversation_is_read_back_exactly(spark):
     expected = []
     for conv_id in {row[0] for row in rows}:
         own = (row for row in rows if row[0] == conv_id)
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, role, text in own)
+        turns = sorted(
+            (turn is None, turn or 0, role or "", text or "") for _, turn, role, text in own
+        )
         spelled = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         trained = "".join(text for *_, role, text in turns if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (spelled, trained)]

@@ -50,7 +50,9 @@ def test_held_out_documents_are_judged_like_their_hand_labels(spark):
     docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     model = fit_quality_model(docs.join(labels, "doc_id", "anti"), sample_size=3_000)
     scored = score_quality(docs.join(labels, "doc_id"), model)
-    kept = dict(scored.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    kept = dict(
+        scored.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect()
+    )
     assert kept[1] > 0.99 and kept[0] < 0.03
 
 

@@ -60,7 +60,9 @@ def test_links_and_groups_equal_those_from_all_cosines(spark, as_if_large):
     for _ in chain:
         component = np.where(linked, component, len(vectors)).min(axis=1)
     expected = [
-        (nth, linked[nth].sum() - 1, component[nth], component[nth] == nth) for nth in range(len(vectors))
+        (
+            nth, linked[nth].sum() - 1, component[nth], component[nth] == nth
+        ) for nth in range(len(vectors))
     ]
     rows = frame(spark, enumerate((3 * vectors).tolist()), VECTOR)
     assert_rows(similar_vector_groups(rows, recall=0.9999, cell_rows=40), expected)

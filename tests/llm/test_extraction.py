@@ -29,6 +29,8 @@ LAYOUTS = {
         <div>{prose(7, 9)}</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>{prose(8, 7)}</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
+    "wrapped in a misleading class": f'<div class="sidebar-left">{LINKS}<h1>Title</h1>{BODY}</div>',
+    "with unmarked comments": f"<div><h1>Title</h1>{BODY}<div><h3>9 Comments</h3>{NOISE}</div></div>",
     "in sections": f"""{LINKS}<div><h1>Title</h1><div><p>{BLOCKS[0]}<p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>
         <div><p>{BLOCKS[3]}</div></div>""",
     "broken": f"""</div></p><![x]><script>"</p><p>no"</script><!-- <p>no --><article><h1>Title</h1>
@@ -41,13 +43,20 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Title", *BLOCKS]
 
 
+def test_a_lone_paragraph_is_told_from_an_unmarked_notice():
+    page = f"{LINKS}<div><p>{BLOCKS[0]}</p></div><div>{prose('notice', 9)}</div>"
+    assert main_text(page) == BLOCKS[0]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed_within_blocks():
     page = "<article><p> a&amp;b\n\t&lt;c&gt; <b>&#x1F642;</b>d <a href=/>&eacute;</a> </p><p> <ol><li>1"
     assert main_text(page) == "a&b <c> 🙂d é\n1"
 
 
 def test_the_density_follows_its_formula_and_is_summed_over_children():
-    nodes, _ = read_page(f"<div><p>{'x' * 90}<a>{'y' * 10}</a><b></b></p><p><a>{'z' * 100}</a></div>")
+    nodes, _ = read_page(
+        f"<div><p>{'x' * 90}<a>{'y' * 10}</a><b></b></p><p><a>{'z' * 100}</a></div>"
+    )
     _, both, mixed, link = densities(nodes).values()
     base = math.log(100 / 90 * 10 + 110 / 200 * 100 + math.e)
     assert mixed.density == pytest.approx(100 / 2 * math.log(100 / 10 * 2 / 1, base))
@@ -67,7 +76,9 @@ def test_odd_pages_give_defined_texts_without_a_shuffle(spark):
         "<article>first</article><article>other</article>": "first",
     }
     rows = [(None, None, html) for html in texts] * 2
-    extracted = extract_main_text(with_clashes(frame(spark, rows, PAGE)).selectExpr("*", "1 AS text"))
+    extracted = extract_main_text(
+        with_clashes(frame(spark, rows, PAGE)).selectExpr("*", "1 AS text")
+    )
     expected = [(None, None, texts[html], len(texts[html]), "extra") for *_, html in rows]
     assert_rows(extracted.select("page_id", "url", "text", "n_chars", "`a.b`"), expected)
     assert "Exchange" not in plan_of(extracted)

@@ -59,7 +59,9 @@ def test_crowded_dishes_get_nearly_the_exact_distribution(discount):
         logs = stirling + tables * math.log(rate)
         chances = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
         mean = chances @ tables
-        drawn = table_counts(np.full(draws, customers), np.full(draws, rate), discount, seeds(draws))
+        drawn = table_counts(
+            np.full(draws, customers), np.full(draws, rate), discount, seeds(draws)
+        )
         assert drawn.mean() == pytest.approx(mean, rel=0.02)
         assert drawn.std() == pytest.approx(math.sqrt(chances @ (tables - mean) ** 2), rel=0.15)
 
@@ -101,7 +103,9 @@ def test_held_out_texts_are_predicted_nearly_as_well_as_by_their_true_source(row
         return math.log10(0.02 / 3) + sum(map(math.log10, steps))
 
     held_out = [(row[1], score) for row, score in zip(rows, scores) if row[2] == "held out"]
-    model, truth = sum(row.score for _, row in held_out), sum(true_score(text) for text, _ in held_out)
+    model, truth = sum(row.score for _, row in held_out), sum(
+        true_score(text) for text, _ in held_out
+    )
     assert 1.04 * truth < model < truth
     assert sum(row.base_score for _, row in held_out) < 1.3 * model
 

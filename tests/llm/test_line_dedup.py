@@ -19,7 +19,9 @@ def is_similar(first, second, threshold):
 def by_brute_force(rows, threshold):
     """Each document's remaining text. Lines without a common word need no comparison."""
     earlier, remaining = defaultdict(set), {}
-    for doc_id, text in sorted({row[:2] for row in rows}, key=lambda doc: (doc[0] is None, doc[0] or 0)):
+    for doc_id, text in sorted(
+        {row[:2] for row in rows}, key=lambda doc: (doc[0] is None, doc[0] or 0)
+    ):
         kept = []
         for line in (text or "").split("\n"):
             rivals = set().union(*(earlier[word] for word in words(line.lower())))
@@ -37,7 +39,9 @@ def corpus():
     for length in (9, 18, 63, 64, 135, 360):
         line = prose(length, length)
         # With a ninth of the words replaced, or a fifth left out, the similarity is just 0.8.
-        lines += [line, line.upper(), *(edited(line, nth, length // 9 + nth % 2) for nth in range(6))]
+        lines += [
+            line, line.upper(), *(edited(line, nth, length // 9 + nth % 2) for nth in range(6))
+        ]
         lines += [" ".join(words(line)[length // 5 + more :]) for more in (0, 1)]
     lines += [edited(prose("crowd", 40), nth, 1) for nth in range(120)] + ["", " "] * 10
     draw.shuffle(lines)

@@ -31,7 +31,9 @@ def test_sources_get_their_shares_in_a_shuffled_and_repeatable_order(spark, eith
     shown = ("doc_id", "source", "copy", "shuffle_key")
     mixed = mix_sources(docs, weights).select(*shown).collect()
 
-    assert Counter(row.source for row in mixed) == pytest.approx({"large": 2_000, None: 6_000}, 0.06)
+    assert Counter(row.source for row in mixed) == pytest.approx(
+        {"large": 2_000, None: 6_000}, 0.06
+    )
     copies = Counter(row.doc_id for row in mixed if row.source is None)
     variance = sum((copies[doc_id] - 6) ** 2 for doc_id in range(6_000, 7_000)) / 1_000
     assert variance == pytest.approx(6, 0.15)

@@ -23,7 +23,9 @@ def test_ids_equal_those_of_the_whole_text(name):
     draw, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
     parts = [*" \t\n\r\x0b\x0c\x1f\x00\x85 ́e'sΣİ1.🙂", "<|endoftext|>", "Word", "'ll"]
     texts = ["".join(draw.choices(parts, k=nth % 12)) for nth in range(3_000)]
-    expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts]
+    expected = [
+        np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts
+    ]
     encoder = Encoder(tokenizer.to_str())
     for _ in range(2):
         assert encoder(pa.array(texts)) == [ids.tobytes() for ids in expected]
@@ -46,10 +48,14 @@ def test_the_search_ends_at_the_bound_or_where_no_exchange_gains(seed):
     assert 0 < fill.min() and fill.max() <= 100 and len(fill) <= first.max() + 1
     if len(fill) > -(-lengths.sum() // 100):
         for own in np.flatnonzero(fill < 100):
-            offers = {sum(some) for size in range(3) for some in combinations(lengths[bins == own], size)}
+            offers = {
+                sum(some) for size in range(3) for some in combinations(lengths[bins == own], size)
+            }
             for item in np.flatnonzero((bins != own) & (fill[bins] < 100)):
                 before = np.array([fill[own], fill[bins[item]]])
-                for after in (before + (lengths[item] - offer) * np.array([1, -1]) for offer in offers):
+                for after in (
+                    before + (lengths[item] - offer) * np.array([1, -1]) for offer in offers
+                ):
                     assert after.max() > 100 or after @ after <= before @ before
 
 

@@ -32,7 +32,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         after[name] = docs.collect()
         if name != "packing":
             assert docs.dtypes == given.dtypes
-            assert all(row[3:] == (*["extra"] * (len(row) - 4), len(row.text)) for row in after[name])
+            assert all(
+                row[3:] == (*["extra"] * (len(row) - 4), len(row.text)) for row in after[name]
+            )
 
     def texts(name):
         return {row.doc_id: row.text for row in after[name] if row.source in ("site", "other")}

@@ -14,7 +14,9 @@ def counted(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
-    repeats = {at + nth for at, window in enumerate(windows) if seen[window] > 1 for nth in range(3)}
+    repeats = {
+        at + nth for at, window in enumerate(windows) if seen[window] > 1 for nth in range(3)
+    }
     return (
         len(found),
         len("".join(found)),
