@@ -1,4 +1,4 @@
-"""Run a payments job on feeds in a folder or a catalog, and show its result or write it as Parquet."""
+"""Run a payments job on feeds in a folder or a catalog, and show or write its result."""
 
 import argparse
 import inspect

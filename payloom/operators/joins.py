@@ -17,8 +17,6 @@ from payloom.sources.sizes import is_small, shuffle_width
 # through about 1% of the other keys for a batch of ten million.
 SIEVE_WORDS = 1 << 21
 
-_SALTS = ("_left_part", "_right_part")
-
 
 def _is_complete(keys: Sequence[str]) -> Column:
     return all_of(F.isnotnull(key) for key in keys)
@@ -72,21 +70,22 @@ def _grid_join(
         left = _join(left, F.broadcast(present.distinct()), on, "left")
         repeats = F.when(F.col("_repeated"), right_parts).otherwise(1)
 
-    def every(parts: Column, keys: HotKeys) -> Column:
-        return F.explode(F.sequence(F.lit(0), parts - 1)) if keys else F.lit(0)
+    def every(parts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), parts - 1))
 
-    own_part = F.pmod(dealers[0], F.when(_is_complete(on), left_parts).otherwise(width))
-    left = left.withColumns(dict(zip(_SALTS, (own_part, every(repeats, hot_right)))))
-    right_salts = every(left_parts, hot_left), F.pmod(dealers[1], right_parts)
-    right = right.where(_is_complete(on)).withColumns(dict(zip(_SALTS, right_salts)))
-    keys = [*on, *_SALTS] if hot_right else [*on, _SALTS[0]]
+    dealt = F.pmod(dealers[0], F.when(_is_complete(on), left_parts).otherwise(width))
+    left, keys = left.withColumn("_left_part", dealt), [*on, "_left_part"]
+    right = right.where(_is_complete(on)).withColumn("_left_part", every(left_parts))
+    if hot_right:
+        left, keys = left.withColumn("_right_part", every(repeats)), [*keys, "_right_part"]
+        right = right.withColumn("_right_part", F.pmod(dealers[1], right_parts))
     if hot_left.keys() & hot_right.keys():
         # Few bytes can make many pairs, and Spark would merge such partitions again.
         left, right = left.repartition(width, *keys), right.repartition(width, *keys)
     joined = _join(left, right, keys, how, *conditions)
     if repeats_outer_rows:
         joined = joined.where("_found OR _repeated IS NULL")
-    return joined.drop(*_SALTS, "_found", "_repeated")
+    return joined.drop("_left_part", "_right_part", "_found", "_repeated")
 
 
 def salted_join(

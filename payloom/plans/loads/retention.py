@@ -40,7 +40,9 @@ class Retention:
     and the next run puts its own in its place. So a stop neither loses nor doubles a row.
     """
 
-    def __init__(self, ledger: StoredTable, archive: StoredTable, on_hold: DataFrame, cut_off: date):
+    def __init__(
+        self, ledger: StoredTable, archive: StoredTable, on_hold: DataFrame, cut_off: date
+    ):
         self.ledger, self.archive, self.cut_off = ledger, archive, cut_off
         self._on_hold = materialize(on_hold.selectExpr("account_key", "true AS _on_hold"))
         self._hot = hot_keys(ledger.read(), "account_key")

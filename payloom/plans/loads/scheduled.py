@@ -1,4 +1,4 @@
-"""The scheduled run from end to end: from five catalog tables to one published record per payment."""
+"""The scheduled run: from five catalog tables to one published record per payment."""
 
 import uuid
 from datetime import UTC, date, datetime
@@ -48,7 +48,9 @@ def _outcomes(good: DataFrame, refused: DataFrame, records: DataFrame) -> DataFr
     return (
         passed.join(published, "report_id", "left")
         .fillna({"outcome": "superseded"})
-        .unionByName(quarantined.selectExpr("*", "'quarantined' AS outcome"), allowMissingColumns=True)
+        .unionByName(
+            quarantined.selectExpr("*", "'quarantined' AS outcome"), allowMissingColumns=True
+        )
     )
 
 
@@ -100,6 +102,6 @@ def scheduled_catalog_run(
 
     target = target or f"{database}.records"
     feeds = Feeds(spark, tables=tables)
-    return publish_day(feeds, target, quarantine or f"{target}_quarantine", day).select(
-        "report_id", "copies", "outcome", "processing_date", "execution_local_date_time", *_LOOKED_UP
-    )
+    outcomes = publish_day(feeds, target, quarantine or f"{target}_quarantine", day)
+    dates = ("processing_date", "execution_local_date_time")
+    return outcomes.select("report_id", "copies", "outcome", *dates, *_LOOKED_UP)

@@ -70,7 +70,7 @@ def fraud_action_model(
     training_end: datetime = DEFAULT_TRAINING_END,
 ) -> DataFrame:
     """Fit and save a model on the payments before a cut-off; score the later ones with it."""
-    described = describe_payments(Payments.from_folder(spark, data_dir))
+    described = materialize(describe_payments(Payments.from_folder(spark, data_dir)))
     path = f"{out_dir or new_folder(spark, 'fraud-model')}/model"
     accepted = F.col(ACCEPTED_AT)
     fit_model(described.where(accepted < training_end)).save(path)

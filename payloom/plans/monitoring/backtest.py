@@ -31,7 +31,9 @@ def _window_totals(payments: Payments, hours: Sequence[int]) -> DataFrame:
         return F.struct(moment, F.lit(not leaving).alias("enters"), *changes)
 
     sent = payments.valued("debtor_id", ACCEPTED_AT, optional=["fraud_check_action"])
-    steps = sent.select("debtor_id", "fraud_check_action", F.inline(F.array(*map(step, (0, *hours)))))
+    steps = sent.select(
+        "debtor_id", "fraud_check_action", F.inline(F.array(*map(step, (0, *hours))))
+    )
     totals = F.map_from_arrays(F.lit(list(hours)), F.array(*sums))
     return (
         with_running(steps, ["debtor_id"], "at", sums, payments.hot("debtor_id"))

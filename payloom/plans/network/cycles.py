@@ -1,7 +1,7 @@
 """Money that returns to its payer within two to four payments.
 
 Following every path would pair all that a busy member receives with all that it sends. So a trip is
-assembled from its quietest member outward (after Chiba and Nishizeki, 1985), and the payment between
+assembled from its quietest member outward (after Chiba and Nishizeki, 1985). The payment between
 its two busiest members is never paired with anything: the one that ends the trip soonest is looked
 up by amount and time. Only where those two lie opposite each other are two halves joined.
 
@@ -134,7 +134,9 @@ def _extended(chains: DataFrame, legs: DataFrame, rule: TripRule, onward: bool)
     partners = rising.select(near, far, "period").distinct()
     bands = _each(_band(rule.least_after(end, steps)), _band(rule.most_before(end, steps)))
     routes = materialize(
-        salted_join(open_ends, partners, [near, "period"], hot_left=hot_keys(open_ends, near, "period"))
+        salted_join(
+            open_ends, partners, [near, "period"], hot_left=hot_keys(open_ends, near, "period")
+        )
         .where(f"{far} <> {other_tip}")
     ).withColumn("band", bands)
 

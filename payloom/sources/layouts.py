@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from payloom.errors import LayoutError
@@ -68,10 +69,21 @@ def _one_of_each_layout(spark: SparkSession, uris: Sequence[str]) -> list[str]:
     return sorted(uri for _, uri in footers.groupBy("layout").agg(F.min("uri")).collect())
 
 
+def _plainly_conforms(uri: str, layout: StructType) -> bool:
+    """True if the footer settles the matter, which spares a Spark job."""
+    try:
+        found = from_arrow_schema(pq.read_schema(uri), prefer_timestamp_ntz=True)
+    except (OSError, TypeError, pa.ArrowException):
+        return False
+    return not any(_deviations(found, layout))
+
+
 def _check_files(spark: SparkSession, uris: Sequence[str], layout: StructType) -> None:
     for uri in _one_of_each_layout(spark, uris):
         # A field by which the feed is divided stands in the folder's name and not in the file.
         stored = StructType([column for column in layout if f"/{column.name}=" not in uri.lower()])
+        if _plainly_conforms(uri, stored):
+            continue
         if deviations := list(_deviations(spark.read.parquet(unquote(uri)).schema, stored)):
             raise LayoutError(f"{uri}: {'; '.join(deviations)}")
 

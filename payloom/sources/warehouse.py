@@ -19,7 +19,9 @@ def _quoted(text: str) -> str:
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Make a database whose tables lie in a folder, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) LOCATION {_quoted(folder)}")
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) LOCATION {_quoted(folder)}"
+    )
 
 
 class DayPartition:

@@ -97,7 +97,9 @@ def test_a_spike_is_five_times_the_mean_of_five_payments_on_the_90_days_before(r
 def test_a_funnel_has_five_new_payers_in_a_week_from_monday_at_five_utc(run):
     week_start = at(hours=-7)
     reports = [paid(payer, payee, 1, week_start) for payer in "abcde" for payee in "yz"]
-    reports += [paid("a", "z", 1, week_start - TICK), paid("a", "y", 1, at(days=7, hours=-7) - TICK)]
+    reports += [
+        paid("a", "z", 1, week_start - TICK), paid("a", "y", 1, at(days=7, hours=-7) - TICK)
+    ]
     assert_rows(run("funnel_payees", reports), [("y", MONDAY, 5, 5, 6)])
 
 
@@ -145,7 +147,9 @@ def test_the_backtest_flags_from_the_threshold_on_and_within_less_than_the_windo
         paid("a", "z", 1_000, at(hours=1), fraud_check_action="HOLD"),
         paid("b", "z", 999.99, at(), fraud_check_action="BLOCK"),
     ]
-    settings = [(hours, limit) for hours in (1, 24, 72, 168) for limit in range(1_000, 50_001, 1_000)]
+    settings = [
+        (hours, limit) for hours in (1, 24, 72, 168) for limit in range(1_000, 50_001, 1_000)
+    ]
     expected = dict.fromkeys(settings, (0, 0, 0, 0, 2))
     expected |= {(hours, 1_000): (2, 1, 1, 1, 1) for hours in (1, 24, 72, 168)}
     expected |= {(hours, 2_000): (1, 1, 1, 0, 1) for hours in (24, 72, 168)}
@@ -159,7 +163,9 @@ def test_conversion_takes_the_highest_of_the_latest_usable_rates_up_to_acceptanc
         for rate, time in quotes
     ]
     times = [at() - TICK, at(), at(hours=1) - TICK, at(hours=3)]
-    reports = [*(paid("a", "z", 10.045, time, currency="USD") for time in times), paid("a", "z", 3, None)]
+    reports = [
+        *(paid("a", "z", 10.045, time, currency="USD") for time in times), paid("a", "z", 3, None)
+    ]
     expected = [
         (1, "USD", None, None),
         (2, "USD", Decimal("1.3"), Decimal("13.07")),
@@ -218,7 +224,9 @@ def test_a_correction_is_a_change_from_the_report_just_before(run):
 
 def test_funds_are_traced_through_four_strictly_later_payments(run):
     reports = [paid("x", "a", 1, at(), fraud_check_action="BLOCK"), paid("a", "y", 1, at())]
-    reports += [paid(*pair, 1, at(hours=hour)) for hour, pair in enumerate(zip("abcde", "bcdef"), 1)]
+    reports += [
+        paid(*pair, 1, at(hours=hour)) for hour, pair in enumerate(zip("abcde", "bcdef"), 1)
+    ]
     reports += [paid("a", "c", 1, at(hours=9))]
     reached = [("a", 0, 0), ("b", 1, 1), ("c", 1, 2), ("d", 3, 3), ("e", 4, 4)]
     expected = [(account(member), hops, at(hours=hour)) for member, hops, hour in reached]

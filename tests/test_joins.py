@@ -91,7 +91,9 @@ def test_the_number_of_parts_follows_the_size_of_the_key(spark):
     rows = spark.range(300_000).selectExpr(f"{key} AS key")
     large, medium = hashes(spark, "large", "medium")
     with settings(spark, UNMERGED_SHUFFLES | {"spark.sql.shuffle.partitions": "128"}):
-        one_sided, (paired, partner) = hot_keys(rows, "key"), hot_join_keys(rows, rows.limit(0), ["key"])
+        one_sided, (paired, partner) = hot_keys(rows, "key"), hot_join_keys(
+            rows, rows.limit(0), ["key"]
+        )
     for hot in (one_sided, paired):
         assert hot.keys() == {large, medium}
         assert 1 < hot[medium] < hot[large] < 128
@@ -128,7 +130,9 @@ def test_a_key_with_3000_rows_on_each_side_is_shared_among_tasks(spark, tmp_path
 def test_conflicts_are_counted_without_forming_pairs(spark, tmp_path):
     conflicts = shared_field_conflicts(spark, one_crowded_key(tmp_path, 50_000))
     pairs = 50_000**2
-    assert_rows(conflicts.where("field = 'debtor_id'"), [(None, "debtor_id", pairs, 0, 0, pairs, 0)])
+    assert_rows(
+        conflicts.where("field = 'debtor_id'"), [(None, "debtor_id", pairs, 0, 0, pairs, 0)]
+    )
 
 
 def test_a_code_table_is_broadcast_only_while_it_is_small(spark, sides):

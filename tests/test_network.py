@@ -147,10 +147,15 @@ def test_the_range_lookup_equals_trying_every_offer(spark, either_size):
         ["key"],
     )
     fitting = {
-        nth: [end for to, amount, at, end in offers if to == key and low <= amount <= high and at > after]
+        nth: [
+            end
+            for to, amount, at, end in offers if to == key and low <= amount <= high and at > after
+        ]
         for nth, key, low, high, after in probes
     }
-    assert_rows(found.groupBy("id").min("end"), [(nth, min(ends)) for nth, ends in fitting.items() if ends])
+    assert_rows(
+        found.groupBy("id").min("end"), [(nth, min(ends)) for nth, ends in fitting.items() if ends]
+    )
 
 
 def paid(payer, payee, amount, **when):

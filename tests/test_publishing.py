@@ -88,14 +88,20 @@ def retain(spark, tmp_path):
     ties += [("flagged", None), ("cousin", None)]
     folder = write_feeds(
         tmp_path,
-        payment_reports=[{"fraud_check_action": "BLOCK", "account_key": key} for key in ("flagged", None)],
+        payment_reports=[
+            {"fraud_check_action": "BLOCK", "account_key": key} for key in ("flagged", None)
+        ],
         party_products=[{"amount_key": key, "ecif_composite_key": owner} for key, owner in ties],
         ledger_txns=[
-            {"account_key": key, "processing_date": day, "txn_id": state} for key, day, state in BOOKINGS
+            {
+                "account_key": key, "processing_date": day, "txn_id": state
+            } for key, day, state in BOOKINGS
         ],
     )
     shown = ("account_key", "processing_date", "state")
-    return lambda **options: ledger_retention(spark, folder, f"{tmp_path}/out", **options).select(*shown)
+    return lambda **options: ledger_retention(
+        spark, folder, f"{tmp_path}/out", **options
+    ).select(*shown)
 
 
 def test_archived_rows_leave_the_files_of_the_ledger(tmp_path, retain):

@@ -148,7 +148,9 @@ def test_later_batches_read_one_file_of_the_index_and_no_row_of_the_ledger(
     spark, tmp_path, monkeypatch, as_if_large
 ):
     monkeypatch.setattr(bookings, "LEDGER_BYTES_PER_FILE", 4_000)
-    ledger = [{"source_transaction_id": f"k{nth:03d}", "card_number": str(nth)} for nth in range(500)]
+    ledger = [
+        {"source_transaction_id": f"k{nth:03d}", "card_number": str(nth)} for nth in range(500)
+    ]
     feeds = Feeds(spark, write_feeds(tmp_path, payment_reports=[{}], ledger_txns=ledger))
     job = ContinuousEnrichment(feeds, f"{tmp_path}/out")
     job.catch_up(feeds.stream("payment_reports"))
