@@ -1,5 +1,7 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import re
+import struct
 from itertools import batched, pairwise
 
 import numpy as np
@@ -16,20 +18,32 @@ _LONGEST_REMEMBERED = 40
 
 _TEXTS_PER_CALL = 2_000
 
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+
+# Texts that show how a tokenizer treats white space, and how it treats plain words.
+_SPACED_PROBE = " an\ta.\n\n. 1  2\r\x0b\x0cs "
+_PLAIN_PROBES = ["a", "A.", "the,", "camelCase", "UNRECOGNISABLE.", "Zyxq" * 60]
+
 
 class Encoder:
     """Encodes texts without special tokens, as the bytes of their unsigned 32-bit ids.
 
     If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is
-    then encoded only once, which is many times faster.
+    then encoded only once, which is many times faster. If it also does no more to a plain word than
+    lower its case and split off a stop, such words go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encoded([" an\ta.\n\n. 1  2\r\x0b\x0cs ", "an", "a.", ".", "1", "2", "s"])
-        self._by_word = whole == b"".join(words)
+        self._tokenize = self._tokenizer.model.tokenize
+        whole, *words = self._encoded([_SPACED_PROBE, *_SPACED_PROBE.split()])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_word = whole == b"".join(words) and all(len(name.split()) == 1 for name in added)
+        self._has_shortcut = not any(map(_PLAIN_WORD.fullmatch, added)) and (
+            self._encoded(_PLAIN_PROBES) == list(map(self._of_plain_word, _PLAIN_PROBES))
+        )
         self._known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -43,15 +57,24 @@ class Encoder:
             encoded += [raw[start:end] for start, end in pairwise(ends)]
         return encoded
 
+    def _of_plain_word(self, word: str) -> bytes | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        ids = [token.id for part in plain.groups() if part for token in self._tokenize(part.lower())]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _of_words(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         encoded = list(map(self._known.get, words))
         new = [nth for nth, ids in enumerate(encoded) if ids is None]
-        for nth, ids in zip(new, self._encoded([words[nth] for nth in new])):
+        for nth in new if self._has_shortcut else ():
+            encoded[nth] = self._of_plain_word(words[nth])
+        others = [nth for nth in new if encoded[nth] is None]
+        for nth, ids in zip(others, self._encoded([words[nth] for nth in others])):
             encoded[nth] = ids
-            if len(words[nth]) <= _LONGEST_REMEMBERED:
-                self._known[words[nth]] = ids
+        short = (nth for nth in new if len(words[nth]) <= _LONGEST_REMEMBERED)
+        self._known.update((words[nth], encoded[nth]) for nth in short)
         return encoded
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
