@@ -199,8 +199,8 @@ def _grouped(docs: DataFrame, banding: Banding) -> DataFrame:
     groups = placed.groupBy("component").agg(
         F.min("doc").alias("first"), F.count("*").alias("group_size")
     )
-    grouped = salted_join(placed, groups, ["component"], hot_left=hot_keys(placed, "component"))
-    return grouped.selectExpr(
+    hot = hot_keys(placed, "component")
+    return salted_join(placed, saved(groups), ["component"], hot_left=hot).selectExpr(
         "doc.doc_id", "doc.content", "first.doc_id AS group_id", "group_size", "doc = first AS kept"
     )
 
