@@ -175,7 +175,7 @@ def _later_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
             F.min("place").alias("first"), F.count("*").alias("copies"), *signature
         )
     )
-    verdicts = (
+    verdicts = saved(
         distinct.join(_near_matches(texts, distinct, threshold), "line", "left")
         .where("copies > 1 OR match IS NOT NULL")
         .select("line", "first", "match")
