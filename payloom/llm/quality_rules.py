@@ -150,7 +150,7 @@ def apply_quality_rules(
     lines = saved(_hashed_lines(given.rows, key, text))
     frequent = saved(_frequent_lines(lines, limits))
     on = ["host", "line"]
-    removals = (
+    removals = saved(
         salted_join(lines, frequent, on, "semi", hot_left=hot_keys(lines, *on))
         .groupBy("doc")
         .agg(F.collect_set(F.struct("line_no", "words")).alias("removed"))

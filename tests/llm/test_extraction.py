@@ -16,8 +16,9 @@ LINKS = "<ul>" + "".join(f"<li><a href='/{nth}'>{prose(nth, 3)}</a>" for nth in
 NOISE = "".join(f"<p>{prose(('noise', nth), 90)}</p>" for nth in range(9))
 
 LAYOUTS = {
-    "marked by elements": f"""<head><title>t</title><style>p {{}}</style></head><header><h1>Site</h1>
-        </header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>{BODY}
+    "marked by elements": f"""<head><title>t</title><style>p {{}}</style></head><header>
+        <h1>Site</h1></header><nav>{LINKS}</nav>
+        <main><article><header><h1>Title</h1></header>{BODY}
         <aside>{NOISE}</aside><form><label>Name</label><input></form><footer>by</footer></article>
         <section id="comments"><article>{NOISE}</article></section></main><footer>end</footer>""",
     "marked by classes": f"""<div class="page has-sidebar"><div id="cookieNotice">{NOISE}</div>
@@ -30,9 +31,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>{prose(8, 7)}</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "wrapped in a misleading class": f'<div class="sidebar-left">{LINKS}<h1>Title</h1>{BODY}</div>',
-    "with unmarked comments": f"<div><h1>Title</h1>{BODY}<div><h3>9 Comments</h3>{NOISE}</div></div>",
-    "in sections": f"""{LINKS}<div><h1>Title</h1><div><p>{BLOCKS[0]}<p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>
-        <div><p>{BLOCKS[3]}</div></div>""",
+    "unmarked comments": f"<div><h1>Title</h1>{BODY}<div><h3>9 Comments</h3>{NOISE}</div></div>",
+    "in sections": f"""{LINKS}<div><h1>Title</h1>
+        <div><p>{BLOCKS[0]}<p>{BLOCKS[1]}<p>{BLOCKS[2]}</div><div><p>{BLOCKS[3]}</div></div>""",
     "broken": f"""</div></p><![x]><script>"</p><p>no"</script><!-- <p>no --><article><h1>Title</h1>
         <p><b>{BLOCKS[0]}<br>{BLOCKS[1]}<p><i>{BLOCKS[2]}</b></span><p>{BLOCKS[3]}""",
 }
@@ -49,8 +50,8 @@ def test_a_lone_paragraph_is_told_from_an_unmarked_notice():
 
 
 def test_references_are_decoded_and_white_space_is_collapsed_within_blocks():
-    page = "<article><p> a&amp;b\n\t&lt;c&gt; <b>&#x1F642;</b>d <a href=/>&eacute;</a> </p><p> <ol><li>1"
-    assert main_text(page) == "a&b <c> 🙂d é\n1"
+    page = "<article><p> a&amp;b\n\t&lt;c&gt; <b>&#x1F642;</b>d <a href=/>&eacute;</a> </p>"
+    assert main_text(f"{page}<p> <ol><li>1") == "a&b <c> 🙂d é\n1"
 
 
 def test_the_density_follows_its_formula_and_is_summed_over_children():
