@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payloom.sources.layouts import CheckedFiles, checked_table, conform
+from payloom.sources.layouts import check_files, conform
 from payloom.sources.schemas import FEEDS
 
 # Followed by a feed's name, the session setting that gives the feed's catalog table.
@@ -18,7 +18,7 @@ class FeedStream:
     """A feed's streaming ``rows``, and a ``check`` of the files that have landed since the last."""
 
     rows: DataFrame
-    check: Callable[[], object] = lambda: None
+    check: Callable[[], object]
 
 
 @dataclass
@@ -33,6 +33,7 @@ class Feeds:
     spark: SparkSession
     folder: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
+    _checked: set[str] = field(default_factory=set, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where the files of a feed lie."""
@@ -45,23 +46,32 @@ class Feeds:
         return self.tables.get(name) or self.spark.conf.get(TABLE_SETTING + name, None)
 
     def read(self, name: str) -> DataFrame:
-        """The whole feed."""
+        """The whole feed as it is now. Files that this run has not seen yet are checked."""
         if table := self.table(name):
-            return checked_table(self.spark, table, FEEDS[name])
-        return CheckedFiles(self.spark, self.path(name), FEEDS[name]).read()
+            self.spark.catalog.refreshTable(table)
+            rows = conform(self.spark.table(table), FEEDS[name])
+            # A view or a table of another format answers for its own files.
+            is_stored = self.spark.catalog.getTable(table).tableType in ("MANAGED", "EXTERNAL")
+            uris = {uri for uri in rows.inputFiles() if is_stored and uri.endswith(".parquet")}
+        else:
+            rows = self.spark.read.schema(FEEDS[name]).parquet(self.path(name))
+            rows, uris = conform(rows, FEEDS[name]), set(rows.inputFiles())
+        check_files(self.spark, sorted(uris - self._checked), FEEDS[name])
+        self._checked |= uris
+        return rows
 
     def stream(self, name: str, batch_bytes: int = 64 << 30) -> FeedStream:
         """The feed as a stream of landing files, about ``batch_bytes`` of them per micro-batch."""
+        self.read(name)
         # By default Spark would skip a file that is dated a week before the newest one.
         reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
         if table := self.table(name):
-            return FeedStream(conform(reader.table(table), FEEDS[name]), lambda: self.read(name))
-        path = self.path(name)
-        landed = CheckedFiles(self.spark, path, FEEDS[name])
-        landed.read()
-        # The file source takes folders and patterns only; a pattern also matches a single file.
-        pattern = f"{path[:-1]}[{path[-1]}]"
-        return FeedStream(reader.schema(FEEDS[name]).parquet(pattern), landed.read)
+            rows = reader.table(table)
+        else:
+            # The file source takes folders and patterns only; a pattern also matches a single file.
+            path = self.path(name)
+            rows = reader.schema(FEEDS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
+        return FeedStream(conform(rows, FEEDS[name]), lambda: self.read(name))
 
     @cached_property
     def reports(self) -> DataFrame:

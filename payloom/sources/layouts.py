@@ -78,7 +78,8 @@ def _plainly_conforms(uri: str, layout: StructType) -> bool:
     return not any(_deviations(found, layout))
 
 
-def _check_files(spark: SparkSession, uris: Sequence[str], layout: StructType) -> None:
+def check_files(spark: SparkSession, uris: Sequence[str], layout: StructType) -> None:
+    """Raise ``LayoutError`` if any of the Parquet files lacks a field or mistypes it."""
     for uri in _one_of_each_layout(spark, uris):
         # A field by which the feed is divided stands in the folder's name and not in the file.
         stored = StructType([column for column in layout if f"/{column.name}=" not in uri.lower()])
@@ -86,28 +87,3 @@ def _check_files(spark: SparkSession, uris: Sequence[str], layout: StructType) -
             continue
         if deviations := list(_deviations(spark.read.parquet(unquote(uri)).schema, stored)):
             raise LayoutError(f"{uri}: {'; '.join(deviations)}")
-
-
-def checked_table(spark: SparkSession, table: str, layout: StructType) -> DataFrame:
-    """A catalog table as it is now. The files of a Parquet table are held to the layout as well."""
-    spark.catalog.refreshTable(table)
-    rows = conform(spark.table(table), layout)
-    if spark.catalog.getTable(table).tableType in ("MANAGED", "EXTERNAL"):
-        _check_files(spark, [uri for uri in rows.inputFiles() if uri.endswith(".parquet")], layout)
-    return rows
-
-
-class CheckedFiles:
-    """The Parquet files at a path, none of which is handed out before its layout is checked."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: StructType):
-        self.spark, self.path, self.layout = spark, path, layout
-        self._checked: set[str] = set()
-
-    def read(self) -> DataFrame:
-        """The rows of all files that are there now; ``LayoutError`` if a new one deviates."""
-        rows = self.spark.read.schema(self.layout).parquet(self.path)
-        new = sorted(set(rows.inputFiles()) - self._checked)
-        _check_files(self.spark, new, self.layout)
-        self._checked.update(new)
-        return conform(rows, self.layout)

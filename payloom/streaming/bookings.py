@@ -20,6 +20,8 @@ KEY = "source_transaction_id"
 # So much of the stored ledger goes into one file of the copy.
 LEDGER_BYTES_PER_FILE = 256 << 20
 
+_LISTED_PER_TASK = 10_000
+
 
 class BookingIndex:
     """The ledger's ``fields`` in files that each hold one range of keys.
@@ -65,9 +67,11 @@ class BookingIndex:
 
     def _follow(self, ledger: DataFrame) -> None:
         """Bring the copy up to date. Its rows count only once their ranges are published."""
-        listing = self.feeds.spark.read.load(list(map(unquote, ledger.inputFiles())), "binaryFile")
-        stamp = "concat(length, '@', unix_millis(modificationTime))"
-        sources = dict(listing.selectExpr("_metadata.file_path", stamp).collect())
+        paths = list(map(unquote, ledger.inputFiles()))
+        listing = self.feeds.spark.read.load(paths, "binaryFile").selectExpr(
+            "_metadata.file_path", "concat(length, '@', unix_millis(modificationTime))"
+        )
+        sources = dict(listing.coalesce(len(paths) // _LISTED_PER_TASK + 1).collect())
         known = self.ranges.progress.get("sources", {})
         if sources == known:
             return
