@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payloom.operators.skew import HOT_ROWS_SETTING, HotKeys
-from payloom.sources import files
+from payloom.sources import files, parquet
 from payloom.sources.schemas import FEEDS
 from payloom.sources.sizes import SMALL_INPUT_SETTING
 from payloom.sqlspec import common_tables, statements
@@ -120,6 +121,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def steps_without(pattern: str) -> Iterator[None]:
+    """Fail if the plan of any intermediate result that is stored inside the block matches."""
+    write = parquet.write_parquet
+
+    def examine_and_write(rows: DataFrame, *place: str | None) -> None:
+        assert not re.search(pattern, plan_of(rows))
+        write(rows, *place)
+
+    with mock.patch.object(parquet, "write_parquet", examine_and_write):
+        yield
+
+
 def arrow_feed(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a feed; fields left out are null, except those that a report always has."""
     rows = list(rows)

@@ -1,12 +1,14 @@
-"""A day without any input is no error."""
+"""A day without any input is no error, and no step of such a job is a nested loop."""
 
 import re
 
 import pytest
 
 from payloom.catalog import jobs, options_of
+from tests.support import plan_of, steps_without
 
 JOBS = jobs()
+ALL_PAIRS = "NestedLoop|Cartesian"
 
 # The other jobs are single queries, which Spark answers for empty input like for any other.
 WITH_STEPS = [
@@ -25,7 +27,10 @@ WITH_STEPS = [
 def test_no_input_gives_no_rows(spark, empty_dir, tmp_path, name):
     stores = any(option.name == "out_dir" for option in options_of(JOBS[name]))
     options = {"out_dir": str(tmp_path)} if stores else {}
-    assert JOBS[name](spark, empty_dir, **options).collect() == []
+    with steps_without(ALL_PAIRS):
+        result = JOBS[name](spark, empty_dir, **options)
+    assert not re.search(ALL_PAIRS, plan_of(result))
+    assert result.collect() == []
 
 
 def test_control_totals_state_zero(spark, empty_dir):
