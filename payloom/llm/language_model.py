@@ -197,13 +197,14 @@ def _word_figures(counts: BigramCounts, samples: tuple[DataFrame, ...]) -> DataF
         words = words.join(renamed, "word", "left")
     # All figures of a word that was seen once are 1, and all of an unknown word 0.
     figures = (F.coalesce(name, "count", F.lit(0)).alias(name) for name in words.columns[1:])
-    return saved(
+    # Stored in between, so that the job's two widest shuffles are not on disk at the same time.
+    found = saved(
         counts.blocks.select("block", F.posexplode("vocabulary").alias("nth", "word"))
         .join(words.hint("shuffle_hash"), "word", "left")
         .select("block", "nth", *figures)
-        .groupBy("block")
-        .applyInArrow(_pack_figures, "block long, figures array<binary>")
     )
+    layout = "block long, figures array<binary>"
+    return saved(found.groupBy("block").applyInArrow(_pack_figures, layout))
 
 
 def _score(
