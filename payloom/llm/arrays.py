@@ -41,8 +41,14 @@ def places(sizes: np.ndarray) -> np.ndarray:
 
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, in the keys' order, and each element's group number."""
-    order = keys.argsort()
-    ordered = keys[order]
+    bits = len(keys).bit_length()
+    if keys.dtype == np.int64 and np.abs(keys).max(initial=0) >> (62 - bits) == 0:
+        # Sorting numbers is several times faster than sorting positions by them.
+        ordered = np.sort(keys << bits | np.arange(len(keys)))
+        order, ordered = ordered & ((1 << bits) - 1), ordered >> bits
+    else:
+        order = keys.argsort()
+        ordered = keys[order]
     is_new = np.ones(len(keys), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
     groups = np.empty(len(keys), np.int32)

@@ -76,9 +76,10 @@ class Grid:
         first, bigram = grouped(contexts.astype(np.int64) * len(hashes) + words)
         contexts, words = contexts[first], words[first]
         line, shift = ((part % self.side).astype(np.int32) for part in (hashes, hashes >> 32))
-        is_hot = np.isin(hashes, self.hot)
-        row = (line[contexts] + is_hot[contexts] * shift[words]) % self.side
-        column = (line[words] + is_hot[words] * shift[contexts]) % self.side
+        row, column = line[contexts], line[words]
+        if (is_hot := np.isin(hashes, self.hot)).any():
+            row = (row + is_hot[contexts] * shift[words]) % self.side
+            column = (column + is_hot[words] * shift[contexts]) % self.side
         shard = (row * self.side + column).astype(np.min_scalar_type(self.side**2))
         order = shard.argsort(kind="stable")
         position = np.empty(len(order), np.int32)

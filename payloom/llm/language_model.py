@@ -11,7 +11,7 @@ word with one customer has one table, so only repeated ones take part.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ from payloom.llm.steps import saved, saved_with_totals
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
+_BATCHES_AT_ONCE = 30
+
 _SEATED = "shard long, seating binary, word array<long>, tables array<long>, customers array<long>"
 _FIGURES = ("tables", "customers", "parent_tables")
 _SCORES = "held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -121,7 +123,7 @@ def _seat_parent(before: _Parent, batches: Iterator[pa.RecordBatch]) -> Iterator
     shape = np.array([priors.strength / priors.parent_discount + max(before.tables, 1)])
     auxiliary = gamma_draws(shape, priors.seeds(np.zeros(1, np.int64), sweep, 2))
     rate = priors.parent_discount * auxiliary / priors.outcomes
-    for batch in batches:
+    for batch in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
         seeds = priors.seeds(batch["word"].to_numpy(), sweep, 3)
         customers = batch["customers"].to_numpy()
         tables = table_counts(customers, rate.repeat(len(batch)), priors.parent_discount, seeds)
