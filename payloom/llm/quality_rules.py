@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.columns import computed_once
 from payloom.llm.columns import (
     Carried,
     count_of,
@@ -155,7 +156,8 @@ def apply_quality_rules(
         .groupBy("doc")
         .agg(F.collect_set(F.struct("line_no", "words")).alias("removed"))
     )
-    measured = given.rows.withColumns({"doc": key, "measures": text_measures(text)})
+    counted = computed_once(text_measures(text).alias("measures"))
+    measured = given.rows.select("*", key.alias("doc"), counted)
     judged = measured.join(removals.hint("shuffle_hash"), "doc", "left")
 
     measures = {name: F.col("measures")[name] for name in MEASURES}
