@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from payloom.session import is_local
 from payloom.sources import files
 from payloom.sources.parquet import stored
 
+_copies: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
+
 
 @cache
 def _temporary_folder_in(parent: str) -> str:
@@ -39,8 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, the copy has a known size and its columns can be pruned. It is
     removed when the application ends.
     """
-    folder = _temporary_folder_in(_shared_root(rows.sparkSession))
-    return stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    parent = _temporary_folder_in(_shared_root(rows.sparkSession))
+    folder = files.OwnFolder(rows.sparkSession, parent, "copy")
+    copy = stored(rows, folder.path)
+    _copies[copy] = folder
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free the disk of frames that ``materialize`` returned and that nothing will read again."""
+    for copy in copies:
+        _copies.pop(copy).remove_all_but(())
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -18,7 +18,7 @@ from payloom.plans.loads.staging import ledger_feed_load, ref_feed_load, report_
 from payloom.sources.delimited import read_delimited, write_delimited
 from payloom.sources.messages import parse_messages
 from payloom.sources.schemas import REPORT, REPORT_BODY
-from payloom.sources.scratch import materialize, new_folder
+from payloom.sources.scratch import discard, materialize, new_folder
 from payloom.streaming.aggregates import HourlyTotals
 from tests.support import START, arrow_feed, assert_rows, dicts, feed, frame, land, settings
 
@@ -168,6 +168,15 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert Path(urlparse(written).path).is_relative_to(urlparse(shared).path)
 
 
+def test_only_an_intermediate_result_can_be_discarded(spark):
+    copy = materialize(spark.range(3, numPartitions=1))
+    written = Path(urlparse(copy.inputFiles()[0]).path)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(written)))
+    discard(copy)
+    assert not written.exists()
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
