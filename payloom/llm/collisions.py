@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 
@@ -11,6 +11,21 @@ import numpy as np
 _WINDOW = 1.36
 
 
+def _bit_sums(sets: np.ndarray, size: int) -> np.ndarray:
+    """In how many of the stacked sets each of ``size`` bits is set, adding 64 of them at a time."""
+    sums, place = np.zeros((sets.shape[1], size), np.min_scalar_type(len(sets))), 1
+    while len(sets):
+        digit, carries = sets[0], []
+        for pair in batched(sets[1:], 2):
+            both, odd = (pair[0] & pair[1], pair[0] ^ pair[1]) if pair[1:] else (0, pair[0])
+            carries.append(both | (digit & odd))
+            digit = digit ^ odd
+        bits = np.unpackbits(digit.view(np.uint8), axis=1, count=size, bitorder="little")
+        sums += bits * sums.dtype.type(place)
+        sets, place = carries, 2 * place
+    return sums
+
+
 @dataclass(frozen=True)
 class Search:
     """The settings of a search. ``calibrated`` derives them from the recall that is wanted.
@@ -62,18 +77,29 @@ class Search:
         return sides.reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
     def collision_counts(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """On how many projections each point lies in the window around each query."""
-        directions = self._directions(1, points.shape[1], self.projections)
-        counts = np.zeros((len(queries), len(points)), np.min_scalar_type(self.projections))
-        rank = np.empty(len(points), np.min_scalar_type(len(points)))
-        for centres, values in zip((queries @ directions).T, (points @ directions).T):
-            order = values.argsort()
-            rank[order] = np.arange(len(points))
-            low = values[order].searchsorted(centres - self.window).astype(rank.dtype)
-            high = values[order].searchsorted(centres + self.window, "right").astype(rank.dtype)
-            # Unsigned ranks below the window wrap around, so one comparison tests both ends.
-            counts += ((rank - low[:, None]) < (high - low)[:, None]).view(np.uint8)
-        return counts
+        """On how many projections each point lies in the window around each query.
+
+        A window is a run of the sorted points, and so the difference of two sets of the first few.
+        Each set is a row of bits.
+        """
+        directions = self._directions(1, points.shape[1], self.projections).T
+        centres, values = directions @ queries.T, directions @ points.T
+        order, lines = values.argsort(axis=1), np.arange(self.projections)[:, None]
+        first_few = np.zeros((len(points) + 1, self.projections, len(points) // 64 + 1), "<u8")
+        bits = np.uint64(1) << (order & 63).astype(np.uint64)
+        first_few[np.arange(len(points)) + 1, lines, order >> 6] = bits
+        first_few = np.bitwise_or.accumulate(first_few).reshape(-1, first_few.shape[2])
+        # Searching for the windows' ends in their order is several times faster.
+        turn = centres.argsort(axis=1)
+        values, centres, counts = values[lines, order], centres[lines, turn], np.empty_like(turn)
+
+        def up_to(ends: np.ndarray, side: str) -> np.ndarray:
+            counts[lines, turn] = [line.searchsorted(end, side) for line, end in zip(values, ends)]
+            return first_few.take(counts * self.projections + lines, axis=0)
+
+        windows = up_to(centres + self.window, "right")
+        windows ^= up_to(centres - self.window, "left")
+        return _bit_sums(windows, len(points))
 
     def links(
         self, table: int, queries: np.ndarray, points: np.ndarray

@@ -36,7 +36,9 @@ def _with_cells(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
-            yield alike.append_column("cells", pa.array(list(search.cells(_units(alike["vector"])))))
+            yield alike.append_column(
+                "cells", pa.array(list(search.cells(_units(alike["vector"]))))
+            )
 
 
 def _searched(search: Search, table: int, low: int, high: int, tile: pa.Table) -> pa.Table:
@@ -50,7 +52,8 @@ def _searched(search: Search, table: int, low: int, high: int, tile: pa.Table) -
     links = np.bincount(first, copies[second], len(nodes))
     links += np.bincount(second, copies[first], len(nodes))
     leaders = nodes[least_connected(len(nodes), first, second)]
-    return pa.table({"node": nodes, "leader": leaders, "links": links.astype(np.int64)}).filter(links > 0)
+    found = pa.table({"node": nodes, "leader": leaders, "links": links.astype(np.int64)})
+    return found.filter(links > 0)
 
 
 def _tiles(distinct: DataFrame, search: Search, part_rows: int) -> DataFrame:
@@ -66,8 +69,12 @@ def _tiles(distinct: DataFrame, search: Search, part_rows: int) -> DataFrame:
     return (
         salted_join(placed, overfull, ["cell"], "left", hot_left=hot_keys(placed, "cell"))
         .fillna({"parts": 1})
-        .selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS mate")
-        .selectExpr("* EXCEPT (parts, mate)", "least(part, mate) AS low", "greatest(part, mate) AS high")
+        .selectExpr(
+            "*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS mate"
+        )
+        .selectExpr(
+            "* EXCEPT (parts, mate)", "least(part, mate) AS low", "greatest(part, mate) AS high"
+        )
     )
 
 
@@ -95,7 +102,9 @@ def similar_vector_groups(
     rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("vector"))
     searchable = rows.where("vector IS NOT NULL")
     distinct = searchable.groupBy("vector").agg(F.count("*").alias("copies"))
-    distinct, totals = saved_with_totals(distinct.withColumn("node", F.monotonically_increasing_id()))
+    distinct, totals = saved_with_totals(
+        distinct.withColumn("node", F.monotonically_increasing_id())
+    )
 
     search = Search.calibrated(threshold, recall, totals["rows"] / cell_rows, seed=seed)
     found = saved(
@@ -116,8 +125,10 @@ def similar_vector_groups(
             "coalesce(component, node) AS component",
         )
     )
-    members = salted_join(searchable, nodes, ["vector"], hot_left=hot_keys(searchable, "vector"))
-    members = saved(members.drop("vector"))
+    # Led by a hash, the join seldom has to compare whole vectors.
+    on = ["digest", "vector"]
+    sides = [side.withColumn("digest", F.xxhash64("vector")) for side in (searchable, nodes)]
+    members = saved(salted_join(*sides, on, hot_left=hot_keys(sides[0], *on)).drop(*on))
     names = saved(members.groupBy("component").agg(F.min("vec_id").alias("component_id")))
     return (
         salted_join(members, names, ["component"], hot_left=hot_keys(members, "component"))
