@@ -102,7 +102,8 @@ def split_words(texts: pa.Array) -> Words:
     flat, sizes = pieces.flatten(), np.diff(pieces.offsets.to_numpy()).astype(np.int64)
     is_word = pc.binary_length(flat).to_numpy() > 0
     if not is_word.all():
-        flat, sizes = flat.filter(is_word), np.bincount(owners(sizes)[is_word], minlength=len(sizes))
+        flat = flat.filter(is_word)
+        sizes = np.bincount(owners(sizes)[is_word], minlength=len(sizes))
     encoded = flat.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), sizes)
 

@@ -6,7 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from payloom.llm.arrays import GOLDEN, grouped, hashes_of, mixed, owners, places, split_words, uniform
+from payloom.llm.arrays import (
+    GOLDEN,
+    grouped,
+    hashes_of,
+    mixed,
+    owners,
+    places,
+    split_words,
+    uniform,
+)
 
 # Times are whole numbers of ticks, so that their sums do not depend on how they are batched.
 _TICKS = float(1 << 36)
@@ -28,7 +37,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
-    """The lower-cased ``width``-word shingles. A shorter text, even an empty one, is one shingle."""
+    """The lower-cased ``width``-word shingles. A shorter or empty text is one shingle."""
     words = split_words(texts)
     room = np.maximum(words.sizes, width)
     starts = room.cumsum() - room

@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import GOLDEN, grouped, hashes_of, packed, split_words, text_blocks, unpacked
+from payloom.llm.arrays import (
+    GOLDEN,
+    grouped,
+    hashes_of,
+    packed,
+    split_words,
+    text_blocks,
+    unpacked,
+)
 from payloom.llm.steps import saved_with_totals
 
 BLOCK_BYTES = 16 << 20
@@ -70,7 +78,7 @@ class Grid:
     hot: tuple[int, ...]
 
     def bigrams(self, block: dict[str, pa.Scalar]) -> tuple[np.ndarray, ...]:
-        """A block's distinct bigrams in shard order (shard, context, word), and each token's one."""
+        """A block's distinct bigrams by shard (shard, context, word), and each token's bigram."""
         hashes, words = numbers_in(block["vocabulary"]), unpacked(block["tokens"])
         contexts = np.roll(words, 1)
         first, bigram = grouped(contexts.astype(np.int64) * len(hashes) + words)

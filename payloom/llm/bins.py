@@ -27,7 +27,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 class _Packing:
-    """Items in bins, and the exchanges between underfull bins that raise the sum of squared fills."""
+    """Items in bins, and the exchanges between underfull bins that raise their squared fills."""
 
     def __init__(self, lengths: np.ndarray, bins: np.ndarray, capacity: int):
         self.lengths, self.bins, self.capacity = lengths, bins.copy(), capacity

@@ -59,11 +59,13 @@ def expand_replies(
         F.concat(F.lit(TURN), escaped(role), F.lit(TEXT)).alias("head"),
         escaped(text).alias("body"),
     ).withColumn("whole", F.concat("head", "body", F.lit(END)))
-    so_far = Window.partitionBy("conv_id").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conv_id").orderBy("order")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     placed = written.withColumn("end", F.sum(F.length("whole")).over(so_far).cast("int"))
     target = F.struct("end", F.length("body").alias("loss_length"))
+    gathered = F.sort_array(F.collect_list(F.struct("end", "whole")))
     conversations = placed.groupBy("conv_id").agg(
-        F.concat_ws("", F.sort_array(F.collect_list(F.struct("end", "whole")))["whole"]).alias("all"),
+        F.concat_ws("", gathered["whole"]).alias("all"),
         F.sort_array(F.collect_list(F.when(F.col("is_reply"), target))).alias("targets"),
         F.max_by("is_reply", "end").alias("answered"),
     )
@@ -71,7 +73,9 @@ def expand_replies(
     if keep_unanswered:
         rest = F.struct(F.length("all").alias("end"), F.lit(0).alias("loss_length"))
         targets = F.when(F.col("answered"), targets).otherwise(F.array_append(targets, rest))
-    examples = conversations.select("conv_id", "all", F.posexplode(targets).alias("example", "target"))
+    examples = conversations.select(
+        "conv_id", "all", F.posexplode(targets).alias("example", "target")
+    )
     return examples.selectExpr(
         "conv_id",
         "example",
@@ -96,7 +100,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    spelled = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

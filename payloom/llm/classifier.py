@@ -65,7 +65,9 @@ def _vote_patterns(texts: DataFrame, labellers: Sequence[Labeller]) -> pa.Table:
 
     votes = F.arrow_udf(voted, "array<tinyint>")("text")
     return (
-        texts.select(votes.alias("votes"), F.xxhash64("text"), F.octet_length("text").alias("bytes"))
+        texts.select(
+            votes.alias("votes"), F.xxhash64("text"), F.octet_length("text").alias("bytes")
+        )
         .distinct()
         .groupBy("votes")
         .agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))

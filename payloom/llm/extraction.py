@@ -52,8 +52,11 @@ class Figures:
             return 0.0
         tags, link_chars = max(self.tags, 1), max(self.link_chars, 1)
         plain_chars = max(self.chars - self.link_chars, 1)
-        base = math.log(self.chars / plain_chars * link_chars + page_link_share * self.chars + math.e)
-        return self.chars / tags * math.log(self.chars / link_chars * tags / max(self.links, 1), base)
+        base = math.log(
+            self.chars / plain_chars * link_chars + page_link_share * self.chars + math.e
+        )
+        unlinked = self.chars / link_chars * tags / max(self.links, 1)
+        return self.chars / tags * math.log(unlinked, base)
 
     @property
     def is_link_list(self) -> bool:
@@ -70,7 +73,8 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         prose[node.parent] += prose[node]
         if node.tag == "h1" or node in headed:
             headed.add(node.parent)
-        can_hold_story = node.tag in ("article", "form") or (node.tag == "div" and prose[node] > half)
+        holds_most = node.tag == "div" and prose[node] > half
+        can_hold_story = holds_most or node.tag in ("article", "form")
         is_story = node.tag == "main" or (can_hold_story and node in headed)
         if is_story or node in wrappers:
             wrappers.update((node, node.parent))
@@ -171,6 +175,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     their nulls, unless a result has their name, and an empty table gives no rows.
     """
     given = Carried(pages)
-    read = given.rows.withColumn("text", F.arrow_udf(_main_texts, "string")(or_empty(given["html"])))
+    read = given.rows.withColumn(
+        "text", F.arrow_udf(_main_texts, "string")(or_empty(given["html"]))
+    )
     extracted = given.restored(read, text=F.col("text"), n_chars=F.length("text").cast("long"))
     return extracted.drop("html")

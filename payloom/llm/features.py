@@ -50,6 +50,7 @@ class Profile:
         vocabulary, words = self._vocabulary, np.maximum(self._sizes, 1)
         chars = np.maximum(self._total(pc.utf8_length(vocabulary)), 1)
         letters = pc.utf8_length(pc.replace_substring_regex(vocabulary, r"[^\pL\pM]+", ""))
+        is_plain = pc.match_substring_regex(vocabulary, _PLAIN_WORD)
         distinct = np.bincount(self._text, minlength=len(words))
         top_count = np.ones(len(words), np.int64)
         np.maximum.at(top_count, self._text, self._count)
@@ -59,7 +60,7 @@ class Profile:
             "letter_share": self._total(letters) / chars,
             "capital_share": self._total(pc.count_substring_regex(vocabulary, r"\p{Lu}")) / chars,
             "symbols_per_word": self._total(pc.count_substring_regex(vocabulary, _SYMBOL)) / words,
-            "plain_word_share": self._total(pc.match_substring_regex(vocabulary, _PLAIN_WORD)) / words,
+            "plain_word_share": self._total(is_plain) / words,
             "letterless_share": self._total(pc.equal(letters, 0)) / words,
             "variety": np.log1p(distinct) / np.log1p(words),
             "top_word_share": (top_count - 1) / words,
@@ -68,17 +69,22 @@ class Profile:
     def _pair_measures(self, text: np.ndarray, codes: np.ndarray) -> dict[str, np.ndarray]:
         within = text[1:] == text[:-1]
         text, first, second = text[1:][within], codes[:-1][within], codes[1:][within]
-        distinct, _ = grouped((text << 32 | first).view(np.uint64) * GOLDEN + second.astype(np.uint64))
+        distinct, _ = grouped(
+            (text << 32 | first).view(np.uint64) * GOLDEN + second.astype(np.uint64)
+        )
         texts, words = len(self._sizes), np.maximum(self._sizes, 1)
+        repeats = words - 1 - np.bincount(text[distinct], minlength=texts)
         return {
             "echo_share": np.bincount(text[first == second], minlength=texts) / words,
-            "repeated_pair_share": (words - 1 - np.bincount(text[distinct], minlength=texts)) / words,
+            "repeated_pair_share": repeats / words,
         }
 
     def features(self, dimensions: int) -> Features:
         """Hashed words and word shapes, by the root of their share, and each measure's range."""
         texts, share = len(self._sizes), self._count / self._sizes[self._text]
-        parts = [(self._text, hashes_of(pc.utf8_lower(self._vocabulary))[self._word], np.sqrt(share))]
+        parts = [
+            (self._text, hashes_of(pc.utf8_lower(self._vocabulary))[self._word], np.sqrt(share))
+        ]
 
         shapes = self._vocabulary
         for pattern, sign in _SHAPES:

@@ -1,4 +1,4 @@
-"""Heuristic quality labellers, and a model that learns how far to trust each without true labels."""
+"""Heuristic quality labellers, and a model that learns from their votes how far to trust each."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

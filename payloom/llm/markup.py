@@ -92,7 +92,9 @@ class _Reader(HTMLParser):
         if attributes and not (self._depth["pre"] or self._depth["code"]):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             if tag not in HEADINGS:
-                words.update(word.lower() for word in _NAME_WORD.findall(_DESCRIBING.sub("", names)))
+                words.update(
+                    word.lower() for word in _NAME_WORD.findall(_DESCRIBING.sub("", names))
+                )
         if "header" in words and not (self._depth["article"] or self._depth["main"]):
             return words.isdisjoint(("article", "entry", "post", "story"))
         return tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)

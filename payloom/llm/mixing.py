@@ -30,7 +30,9 @@ def poisson_quantile(chance: Column, mean: Column) -> Column:
             )
 
         counts = F.sequence(F.lit(1), F.ceil(mean + 10 * F.sqrt(mean) + 10).cast("int"))
-        start = F.struct((-mean).alias("log_term"), F.lit(0.0).alias("mass"), F.lit(0).alias("count"))
+        start = F.struct(
+            (-mean).alias("log_term"), F.lit(0.0).alias("mass"), F.lit(0).alias("count")
+        )
         return F.aggregate(counts, start, step)["count"]
 
     return F.when(mean > 0, let(chance, search)).otherwise(0)

@@ -70,7 +70,8 @@ def _sign(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _check(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         bags = (shingle_bags(block[side], banding.shingle_words) for side in ("text", "other_text"))
-        yield block.select(["content", "other"]).filter(weighted_jaccard(*bags) >= banding.threshold)
+        is_link = weighted_jaccard(*bags) >= banding.threshold
+        yield block.select(["content", "other"]).filter(is_link)
 
 
 def _bridges_in(banding: Banding, tile: pa.Table) -> pa.Table:
@@ -92,7 +93,7 @@ def _sketches_close(threshold: float) -> Column:
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """Each distinct text with the buckets that it shares, and how many ``meetings`` it has in all."""
+    """Each distinct text with the buckets that it shares, and its ``meetings`` in all of them."""
     distinct = saved(signed.drop("doc_id").dropDuplicates(["content"]))
     entries = distinct.select("content", "sketch", F.explode("buckets").alias("bucket"))
     shared = saved(entries.groupBy("bucket").count().where("count > 1"))
@@ -156,7 +157,9 @@ def _tiles(labelled: DataFrame) -> DataFrame:
             f"if(component = insiders, outer_parts + {inner}, {outer}) AS part",
             f"explode(sequence(0, {last_mate})) AS mate",
         )
-        .selectExpr("content", "component", "xxhash64(bucket, sort_array(array(part, mate))) AS tile")
+        .selectExpr(
+            "content", "component", "xxhash64(bucket, sort_array(array(part, mate))) AS tile"
+        )
     )
 
 
@@ -221,7 +224,8 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """Exactly one row, with all its columns, for each group of ``near_duplicate_groups``."""
-    keepers = _grouped(docs, banding).where("kept").select(F.struct("doc_id", "content").alias("doc"))
+    groups = _grouped(docs, banding)
+    keepers = groups.where("kept").select(F.struct("doc_id", "content").alias("doc"))
     given = Carried(docs)
     key = F.struct(given["doc_id"].alias("doc_id"), _content(given["text"]).alias("content"))
     once = given.rows.withColumn("doc", key).dropDuplicates(["doc"])

@@ -52,11 +52,13 @@ def cut_pieces(
                     for start in range(0, len(ids), width)
                 )
             )
-            columns = block["doc_id"].take(list(rows)), pa.array(numbers, pa.int32()), pa.array(pieces)
-            yield pa.record_batch(list(columns), ["doc_id", "piece", "ids"])
+            doc_ids, numbers = block["doc_id"].take(list(rows)), pa.array(numbers, pa.int32())
+            yield pa.record_batch({"doc_id": doc_ids, "piece": numbers, "ids": pa.array(pieces)})
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
-    tasks = max(input_bytes(texts) // _TASK_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(
+        input_bytes(texts) // _TASK_BYTES, docs.sparkSession.sparkContext.defaultParallelism
+    )
     layout = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, piece int, ids binary"
     return (
         texts.coalesce(min(tasks, _MOST_TASKS))
@@ -90,7 +92,7 @@ def _placed(group: pa.Table, capacity: int, groups: int) -> pa.Table:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 16_384) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset``, using as few sequences as can be found.
 
-    Pieces (``doc_id``, ``piece``, ``length``) are dealt by hash into groups of about ``group_size``,
+    Pieces (``doc_id``, ``piece``, ``length``) are hashed into groups of about ``group_size``,
     which all have the same mix of lengths. Each group is packed by best fit and improved by swaps,
     so splitting the work costs about half a sequence per group. Offsets are gapless from 0.
 
@@ -115,7 +117,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1
         .repartition(groups, "group")
         .groupBy("group")
         .applyInArrow(
-            lambda group: _placed(group, capacity, groups), "row long, sequence_id long, offset long"
+            lambda group: _placed(group, capacity, groups),
+            "row long, sequence_id long, offset long",
         )
     )
     placed = stored.join(places.hint("shuffle_hash"), "row")

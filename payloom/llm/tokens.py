@@ -60,7 +60,9 @@ class Encoder:
     def _of_plain_word(self, word: str) -> bytes | None:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return None
-        ids = [token.id for part in plain.groups() if part for token in self._tokenize(part.lower())]
+        ids = [
+            token.id for part in plain.groups() if part for token in self._tokenize(part.lower())
+        ]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _of_words(self, words: list[str]) -> list[bytes]:
@@ -82,6 +84,7 @@ class Encoder:
             return self._encoded(texts.to_pylist())
         words = split_words(texts)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, raw = pa.array(self._of_words(distinct), pa.large_binary()).take(words.codes).buffers()
+        encoded = pa.array(self._of_words(distinct), pa.large_binary())
+        _, offsets, raw = encoded.take(words.codes).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.append(0, words.sizes.cumsum())]
         return [raw[start:end].to_pybytes() for start, end in pairwise(ends.tolist())]
