@@ -1,4 +1,4 @@
-"""Line deduplication by an exact set-similarity join, in DataFrame functions only.
+"""Line deduplication by an exact set-similarity join.
 
 A line is the set of its lower-cased words. With all words in one order, rarest first, two similar
 lines must share a word among their first few (Xiao, Wang, Lin and Yu, 2008). Only lines that meet
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.llm.columns import Carried, has_word, lines_of, or_empty, without_lines, words_of
+from payloom.llm.line_arrays import signed_with_arrays
 from payloom.llm.steps import saved
 from payloom.operators.joins import narrowed_to, salted_join
 from payloom.operators.picks import first_per_key, top_per_key
@@ -51,7 +52,9 @@ def _rarity_table(texts: DataFrame) -> DataFrame:
     levels = cells.selectExpr("cell >> 4 AS nth", f"shiftleft({level}, 4 * (cell & 15)) AS levels")
     blank = texts.sparkSession.range(_TABLE_LONGS).selectExpr("int(id) AS nth", "0L AS levels")
     packed = levels.union(blank).groupBy("nth").agg(F.bit_or("levels").alias("levels"))
-    return packed.agg(F.sort_array(F.collect_list(F.struct("nth", "levels")))["levels"].alias("all"))
+    return packed.agg(
+        F.sort_array(F.collect_list(F.struct("nth", "levels")))["levels"].alias("all")
+    )
 
 
 def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -80,8 +83,8 @@ def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
             "line",
             "tokens",
             "size(tokens) AS size",
-            "aggregate(tokens, 0L, (bits, t) -> bits ^ (1L << t)) AS all_bits",
-            "aggregate(tokens, 0L, (bits, t) -> if(t & 64 = 0, bits, bits ^ (1L << t))) AS high_bits",
+            "aggregate(tokens, 0L, (b, t) -> b ^ (1L << t)) AS all_bits",
+            "aggregate(tokens, 0L, (b, t) -> if(t & 64 = 0, b, b ^ (1L << t))) AS high_bits",
         )
         .selectExpr(
             "place",
@@ -166,9 +169,15 @@ def _near_matches(texts: DataFrame, distinct: DataFrame, threshold: Fraction) ->
     return quick.union(_verified(candidates(still_open, entries), spelled, threshold))
 
 
-def _later_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _later_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFrame:
     """The ``place`` of every line to remove, and that of an earlier ``match``."""
-    lines = saved(_signed_lines(texts, threshold))
+    above, below = threshold.as_integer_ratio()
+
+    def prefix_length(size):
+        return size * (below - above) // below + 1 + size // _WORDS_PER_EXTRA_MEETING
+
+    signed = _signed_lines(texts, threshold) if native else signed_with_arrays(texts, prefix_length)
+    lines = saved(signed)
     signature = (F.first(name).alias(name) for name in ("size", "low_bits", "high_bits", "prefix"))
     distinct = saved(
         lines.groupBy("line").agg(
@@ -181,13 +190,17 @@ def _later_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
         .select("line", "first", "match")
     )
     return (
-        salted_join(lines.select("line", "place"), verdicts, ["line"], hot_left=hot_keys(lines, "line"))
+        salted_join(
+            lines.select("line", "place"), verdicts, ["line"], hot_left=hot_keys(lines, "line")
+        )
         .selectExpr("place", "if(place = first, match, first) AS match")
         .where("match IS NOT NULL")
     )
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, threshold: float = 0.8, *, native: bool = True
+) -> DataFrame:
     """Remove each line that has a Jaccard similarity of ``threshold`` or more to an earlier line.
 
     Lines are ordered by ``doc_id`` and then by their place in the ``text``; the earlier line may be
@@ -196,6 +209,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     and ``match_line_no`` of a line that it repeats. Lines and words are told apart by 64-bit
     hashes until the final comparison.
 
+    If ``native``, only DataFrame functions are used. Otherwise words are counted and ranked on
+    Arrow arrays, which removes the same lines with less processor time.
+
     Null ids come last, and different texts under one id are ordered by their hash. Rows with the
     same id and text are one document and get the same result. Null texts and lines without a word
     stay as they are. Lines of any length are compared whole. Other columns pass through, unless a
@@ -205,11 +221,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1")
     given = Carried(docs)
     text, doc_id = or_empty(given["text"]), given["doc_id"]
-    key = F.struct(doc_id.isNull().alias("late"), doc_id.alias("id"), F.xxhash64(text).alias("hash"))
+    key = F.struct(
+        doc_id.isNull().alias("late"), doc_id.alias("id"), F.xxhash64(text).alias("hash")
+    )
     texts = given.rows.select(key.alias("doc"), text.alias("text"))
-    removal = F.expr("struct(place.line_no, match.doc.id AS match_doc_id, match.line_no AS match_line_no)")
+    removal = F.expr(
+        "struct(place.line_no, match.doc.id AS match_doc_id, match.line_no AS match_line_no)"
+    )
     removals = saved(
-        _later_lines(texts, Fraction(threshold).limit_denominator(10_000))
+        _later_lines(texts, Fraction(threshold).limit_denominator(10_000), native)
         .groupBy(F.col("place.doc").alias("doc"))
         .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
     )

@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, each applied to a whole table of a folder."""
+"""The corpus operators with their production settings, each on a whole table of a folder."""
 
 import os
 
@@ -71,7 +71,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line, and which those were."""
-    return remove_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_similar_lines(docs, native=False)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from payloom.llm.line_dedup import remove_similar_lines
 from tests.llm.samples import documents, edited, odd_documents, prose, words
-from tests.support import AS_IF_LARGE, assert_rows, dicts, settings
+from tests.support import AS_IF_LARGE, assert_rows, dicts, settings, steps_without
 
 
 def is_similar(first, second, threshold):
@@ -44,15 +44,20 @@ def corpus():
         ]
         lines += [" ".join(words(line)[length // 5 + more :]) for more in (0, 1)]
     lines += [edited(prose("crowd", 40), nth, 1) for nth in range(120)] + ["", " "] * 10
+    lines += ["ΟΔΟΣ İL", "οδος i̇l"]
     draw.shuffle(lines)
     return [(nth, "\n".join(lines[nth::60]), "s") for nth in range(60)] + odd_documents()
 
 
-@pytest.mark.parametrize(("threshold", "setup"), [("0.8", {}), ("0.55", AS_IF_LARGE)])
-def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, setup):
-    rows = corpus()
-    with settings(spark, setup):
-        result = dicts(remove_similar_lines(documents(spark, rows), float(threshold)))
+@pytest.mark.parametrize(
+    ("threshold", "setup", "native"),
+    [("0.8", {}, True), ("0.55", AS_IF_LARGE, True), ("0.8", {}, False)],
+)
+def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, setup, native):
+    rows, banned = corpus(), "NestedLoop|Cartesian" + "|Python|Pandas|InArrow" * native
+    with settings(spark, setup), steps_without(banned):
+        shortened = remove_similar_lines(documents(spark, rows), float(threshold), native=native)
+        result = dicts(shortened)
     found = [(row["doc_id"], row["text"], row["source"]) for row in result]
     assert_rows(found, by_brute_force(rows, Fraction(threshold)))
 
@@ -65,6 +70,12 @@ def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, s
             assert is_similar(*pair, Fraction(threshold))
 
 
+@pytest.mark.parametrize("rows", [[], [(1, " \n", "s")]])
+def test_arrays_cope_with_a_table_without_any_word(spark, rows):
+    shortened = remove_similar_lines(documents(spark, rows), native=False)
+    assert_rows(shortened.select("doc_id", "text", "source"), rows)
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), 0)
