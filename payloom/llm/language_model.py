@@ -35,6 +35,7 @@ from payloom.llm.bigrams import (
 from payloom.llm.columns import or_empty
 from payloom.llm.seating import gamma_draws, table_counts
 from payloom.llm.steps import saved, saved_with_totals
+from payloom.sources.scratch import discard
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
@@ -101,13 +102,17 @@ def _seat_contexts(parent: _Parent, shard: pa.Table, words: pa.Table) -> pa.Tabl
     menu = numbers_in(shard["menu"][0])
     words = words.take(pc.index_in(menu, words["word"].combine_chunks()))
     tables, customers, parent_tables = (words[name].to_numpy() for name in _FIGURES)
-    auxiliary = gamma_draws(priors.strength / priors.discount + tables, priors.seeds(menu, sweep, 0))
+    auxiliary = gamma_draws(
+        priors.strength / priors.discount + tables, priors.seeds(menu, sweep, 0)
+    )
 
     context, word, counts = unpacked(shard["dishes"][0]).astype(np.int64).reshape(3, -1)
     rate = priors.discount * auxiliary[context] * parent.probability(customers, parent_tables)[word]
     seeds = priors.seeds(menu, sweep, 1)[context] + menu.view(np.uint64)[word]
     seating = table_counts(counts, rate, priors.discount, seeds)
-    own, sent = (np.bincount(end, seating - 1, len(menu)).astype(np.int64) for end in (context, word))
+    own, sent = (
+        np.bincount(end, seating - 1, len(menu)).astype(np.int64) for end in (context, word)
+    )
     changed = own + sent > 0
     return one_row(
         shard=shard["shard"][0].as_py(),
@@ -130,7 +135,9 @@ def _seat_parent(before: _Parent, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.append_column("parent_tables", pa.array(tables))
 
 
-def _sweeps(counts: BigramCounts, priors: _Priors) -> Iterator[tuple[DataFrame, DataFrame, _Parent]]:
+def _sweeps(
+    counts: BigramCounts, priors: _Priors
+) -> Iterator[tuple[DataFrame, DataFrame, _Parent]]:
     """The chain from one table per dish on: the shards' seating, the words' figures, the totals."""
     least = counts.words.where("count > 1").selectExpr(
         "word", "followers AS tables", "leaders AS customers"
@@ -145,7 +152,8 @@ def _sweeps(counts: BigramCounts, priors: _Priors) -> Iterator[tuple[DataFrame,
             tables=F.sum("parent_tables"),
         )
         lone = counts.vocabulary - totals["rows"]
-        return words, _Parent(priors, before.sweep + 1, totals["customers"] + lone, totals["tables"] + lone)
+        customers, tables = totals["customers"] + lone, totals["tables"] + lone
+        return words, _Parent(priors, before.sweep + 1, customers, tables)
 
     def reseated(words: DataFrame, parent: _Parent) -> DataFrame:
         return saved(
@@ -164,14 +172,16 @@ def _sweeps(counts: BigramCounts, priors: _Priors) -> Iterator[tuple[DataFrame,
             .agg(F.sum("tables").alias("tables"), F.sum("customers").alias("customers"))
         )
         words, parent = with_parent(figures, parent)
-        yield seated.select("shard", "seating"), words, parent
+        yield seated, words, parent
 
 
 def _answer(shard: pa.Table, seatings: pa.Table) -> pa.Table:
     """For each block, the customers of its bigrams and their tables in all samples together."""
     row, fixed = row_of(shard), np.array([UNSEEN, SEEN_ONCE])
     customers = np.append(fixed, unpacked(row["dishes"]).astype(np.int64).reshape(3, -1)[2])
-    tables = sum(np.append(fixed, unpacked(value).astype(np.int64)) for value in seatings["seating"])
+    tables = sum(
+        np.append(fixed, unpacked(value).astype(np.int64)) for value in seatings["seating"]
+    )
     answers = np.split(unpacked(row["answers"]), numbers_in(row["asked"]).cumsum()[:-1])
     return pa.table(
         {
@@ -206,7 +216,9 @@ def _word_figures(counts: BigramCounts, samples: tuple[DataFrame, ...]) -> DataF
         .select("block", "nth", *figures)
     )
     layout = "block long, figures array<binary>"
-    return saved(found.groupBy("block").applyInArrow(_pack_figures, layout))
+    by_block = saved(found.groupBy("block").applyInArrow(_pack_figures, layout))
+    discard(found)
+    return by_block
 
 
 def _score(
@@ -261,19 +273,27 @@ def score_texts(docs: DataFrame, trains: Column, sampler: Sampler = Sampler()) -
     )
     counts = count_bigrams(texts, sampler.block_bytes, sampler.shard_tokens)
     discounts = _discount(*counts.rare_bigrams), _discount(*counts.rare_words)
-    chain = _sweeps(counts, _Priors(sampler.strength, *discounts, counts.vocabulary + 1, sampler.seed))
-    seatings, samples, parents = zip(*islice(chain, sampler.burn_in, sampler.burn_in + sampler.samples))
+    chain = _sweeps(
+        counts, _Priors(sampler.strength, *discounts, counts.vocabulary + 1, sampler.seed)
+    )
+    burnt = [table for *tables, _ in islice(chain, sampler.burn_in) for table in tables]
+    seatings, samples, parents = zip(*islice(chain, sampler.samples))
 
-    answers = (
+    all_seatings = reduce(lambda some, more: some.union(more), seatings).select("shard", "seating")
+    answers = saved(
         counts.shards.select("shard", "dishes", "blocks", "asked", "answers")
         .groupBy("shard")
-        .cogroup(reduce(lambda some, more: some.union(more), seatings).groupBy("shard"))
+        .cogroup(all_seatings.groupBy("shard"))
         .applyInArrow(_answer, "block long, shard long, customers binary, tables binary")
     )
+    discard(counts.shards, *burnt, *seatings)
+    figures = _word_figures(counts, samples)
+    discard(counts.words, *samples)
+
     score = partial(_score, counts.grid, counts.tokens, parents)
     scored = (
         counts.blocks.drop("common", "common_counts")
-        .join(_word_figures(counts, samples).hint("merge"), "block")
+        .join(figures.hint("merge"), "block")
         .groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(
