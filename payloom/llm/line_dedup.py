@@ -21,6 +21,8 @@ from payloom.llm.steps import saved
 from payloom.operators.joins import narrowed_to, salted_join
 from payloom.operators.picks import first_per_key, top_per_key
 from payloom.operators.skew import HotKeys, hot_keys, is_hot
+from payloom.session import default_settings
+from payloom.sources.scratch import discard
 
 # All words are counted, in a table of fixed size that every task gets: 2 MB for four million hash
 # cells, each with the logarithm of its count in four bits.
@@ -36,8 +38,10 @@ _EARLY_LINES = 8
 _ENTRY = ("line", "size", "low_bits", "high_bits", "position")
 
 
-def _word_set(line: Column) -> Column:
-    return F.array_distinct(words_of(line, lower=True))
+def _saved(rows: DataFrame) -> DataFrame:
+    """``saved`` for tables of hashes, which no dictionary would shorten."""
+    with default_settings(rows.sparkSession, {"parquet.enable.dictionary": "false"}):
+        return saved(rows)
 
 
 def _rarity_table(texts: DataFrame) -> DataFrame:
@@ -119,54 +123,82 @@ def _may_match(threshold: Fraction) -> Column:
     return few_differ & lengths_fit & enough_left
 
 
-def _entries_with_partner(distinct: DataFrame, threshold: Fraction) -> tuple[DataFrame, HotKeys]:
+def _entries_with_partner(lines: DataFrame, threshold: Fraction) -> tuple[DataFrame, HotKeys]:
     """The prefix entries that pass the filters with any other line, and all those of hot tokens."""
+    # Without the place, which is a structure, this aggregation hashes and need not sort.
+    distinct = _saved(lines.drop("place").distinct())
     entries = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
     entries = entries.select(*_ENTRY, "token")
     hot = hot_keys(entries, "token")
     # Both sides have the same columns in the same order, so they share one shuffle.
     cold = entries.where(~is_hot(hot, "token"))
-    partnered = F.expr("own.token = other.token AND own.line <> other.line") & _may_match(threshold)
+    partnered = F.expr("own.token = other.token") & _may_match(threshold)
+    partnered &= F.expr("own.line <> other.line")
     sieved = cold.alias("own").join(cold.alias("other"), partnered, "semi")
-    return sieved.union(entries.where(is_hot(hot, "token"))), hot
+    found = _saved(sieved.union(entries.where(is_hot(hot, "token"))))
+    discard(distinct)
+    return found, hot
+
+
+def _occurrences(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each ``place`` of the lines that occur twice or are ``near`` another. All others stay."""
+    marks = lines.selectExpr("line", "false AS near").union(entries.selectExpr("line", "true"))
+    counted = marks.groupBy("line").agg(F.max("near").alias("near"), F.count("*").alias("marks"))
+    involved = counted.where("marks > 1").drop("marks").hint("shuffle_hash")
+    hot = hot_keys(lines, "line")
+    return _saved(salted_join(lines.select("line", "place"), involved, ["line"], hot_left=hot))
+
+
+def _spelled(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``first`` place and the ``text`` that stands there."""
+    holders = narrowed_to(
+        texts.withColumn("id", F.col("doc.id")), firsts.select("first.doc.id"), "id"
+    )
+    placed = holders.select("doc", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
+    placed = placed.selectExpr("struct(doc, line_no) AS first", "text")
+    wanted = narrowed_to(placed, firsts, "first").distinct()
+    return _saved(wanted.join(firsts, "first").select("line", "first", "text"))
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``line`` with the earliest ``match`` among its pairs that reach the threshold."""
-    joined = pairs = saved(pairs)
-    for end, text in (("other_line", "other_text"), ("line", "text")):
-        joined = salted_join(joined, spelled.toDF(end, text), [end], hot_left=hot_keys(pairs, end))
-    words, other_words = _word_set(F.col("text")), _word_set(F.col("other_text"))
-    shared = F.size(F.array_intersect(words, other_words)).cast("long")
-    total = F.col("size").cast("long") + F.col("other_size")
+    joined = pairs = _saved(pairs)
+    for side in (spelled.toDF("other_line", "match", "other_text"), spelled.drop("first")):
+        end = side.columns[0]
+        joined = salted_join(joined, side, [end], hot_left=hot_keys(pairs, end))
+    words = (words_of(F.col(text), lower=True) for text in ("text", "other_text"))
+    shared = F.size(F.array_intersect(*words)).cast("long")
     above, below = threshold.as_integer_ratio()
-    similar = joined.where(shared * (below + above) >= total * above)
-    return saved(similar.groupBy("line").agg(F.min("match").alias("match")))
+    similar = joined.where(shared * (below + above) >= F.col("sizes") * above)
+    return _saved(similar.groupBy("line").agg(F.min("match").alias("match")))
 
 
-def _near_matches(texts: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+def _near_matches(
+    entries: DataFrame, hot: HotKeys, spelled: DataFrame, threshold: Fraction
+) -> DataFrame:
     """Every distinct ``line`` that is similar to an earlier one, with such a ``match``."""
-    entries, hot = _entries_with_partner(distinct, threshold)
-    entries = saved(saved(entries).join(distinct.select("line", "first"), "line"))
-    all_lines = texts.select(F.explode(lines_of(F.col("text"))).alias("text"))
-    spelled = narrowed_to(all_lines.selectExpr("xxhash64(text) AS line", "text"), entries, "line")
-    spelled = saved(spelled.distinct().join(entries.select("line").distinct(), "line"))
+    entries = _saved(entries.join(spelled.select("line", "first"), "line"))
 
-    def candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
+    def meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
         earlier = _may_match(threshold) & F.expr("other.first < own.first")
         sides = index.alias("other"), probes.alias("own")
-        return (
-            salted_join(*sides, ["token"], hot_left=hot, condition=earlier)
-            .groupBy("own.line", "own.size", "other.line", "other.size", "other.first")
-            .agg(F.count("*"), F.min(_least_distance()))
-            .toDF("line", "size", "other_line", "other_size", "match", "meetings", "distance")
-            .where(F.col("meetings") > _extra_meetings(F.col("size"), F.col("other_size")))
+        return salted_join(*sides, ["token"], hot_left=hot, condition=earlier).select(
+            "own.line",
+            F.col("other.line").alias("other_line"),
+            F.expr("bigint(own.size) + other.size").alias("sizes"),
+            _least_distance().cast("long").alias("distance"),
+            _extra_meetings(F.col("own.size"), F.col("other.size")).alias("extra"),
         )
 
-    early = candidates(entries, top_per_key(entries, ["token"], "first", count=_EARLY_LINES))
-    quick = _verified(first_per_key(early, ["line"], "distance", "match"), spelled, threshold)
-    still_open = entries.join(quick, "line", "anti")
-    return quick.union(_verified(candidates(still_open, entries), spelled, threshold))
+    # The hash of the other line settles ties, so that reruns name the same match.
+    closeness = F.expr("(distance << 48) | (other_line >>> 16)")
+    closest = (F.min_by(name, closeness).alias(name) for name in ("other_line", "sizes"))
+    early = meetings(entries, top_per_key(entries, ["token"], "first", count=_EARLY_LINES))
+    quick = _verified(early.groupBy("line").agg(*closest), spelled, threshold)
+    remaining = meetings(entries.join(quick, "line", "anti"), entries)
+    counted = remaining.groupBy("line", "other_line", "sizes", "extra").count()
+    candidates = counted.where("count > extra").drop("count", "extra")
+    return quick.union(_verified(candidates, spelled, threshold))
 
 
 def _later_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFrame:
@@ -177,22 +209,15 @@ def _later_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFra
         return size * (below - above) // below + 1 + size // _WORDS_PER_EXTRA_MEETING
 
     signed = _signed_lines(texts, threshold) if native else signed_with_arrays(texts, prefix_length)
-    lines = saved(signed)
-    signature = (F.first(name).alias(name) for name in ("size", "low_bits", "high_bits", "prefix"))
-    distinct = saved(
-        lines.groupBy("line").agg(
-            F.min("place").alias("first"), F.count("*").alias("copies"), *signature
-        )
-    )
-    verdicts = saved(
-        distinct.join(_near_matches(texts, distinct, threshold), "line", "left")
-        .where("copies > 1 OR match IS NOT NULL")
-        .select("line", "first", "match")
-    )
+    lines = _saved(signed)
+    entries, hot = _entries_with_partner(lines, threshold)
+    places = _occurrences(lines, entries)
+    discard(lines)
+    firsts = _saved(places.groupBy("line", "near").agg(F.min("place").alias("first")))
+    spelled = _spelled(texts, firsts.where("near"))
+    verdicts = firsts.join(_near_matches(entries, hot, spelled, threshold), "line", "left")
     return (
-        salted_join(
-            lines.select("line", "place"), verdicts, ["line"], hot_left=hot_keys(lines, "line")
-        )
+        salted_join(places.drop("near"), verdicts, ["line"], hot_left=hot_keys(places, "line"))
         .selectExpr("place", "if(place = first, match, first) AS match")
         .where("match IS NOT NULL")
     )
@@ -228,7 +253,7 @@ def remove_similar_lines(
     removal = F.expr(
         "struct(place.line_no, match.doc.id AS match_doc_id, match.line_no AS match_line_no)"
     )
-    removals = saved(
+    removals = _saved(
         _later_lines(texts, Fraction(threshold).limit_denominator(10_000), native)
         .groupBy(F.col("place.doc").alias("doc"))
         .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
