@@ -50,14 +50,21 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def words_of(text: Column, lower: bool = False) -> Column:
-    """The runs of characters between ASCII white space, in lower case if that is asked for."""
+def _spaced(text: Column, usually: Column) -> Column:
     # Looking for a character, and splitting at one, costs a fraction of matching a pattern.
     has_rare_space = reduce(operator.or_, (text.contains(space) for space in "\t\v\f\r"))
-    spaced = F.when(has_rare_space, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(
-        F.replace(text, F.lit("\n"), F.lit(" "))
-    )
-    return F.array_remove(F.split(F.lower(spaced) if lower else spaced, " "), "")
+    return F.when(has_rare_space, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(usually)
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    spaced = _spaced(text, F.replace(text, F.lit("\n"), F.lit(" ")))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def words_of_line(line: Column) -> Column:
+    """The words of a text without line feeds, in lower case."""
+    return F.array_remove(F.split(F.lower(_spaced(line, line)), " "), "")
 
 
 def lines_of(text: Column) -> Column:

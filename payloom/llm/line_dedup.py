@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.columns import Carried, has_word, lines_of, or_empty, without_lines, words_of
+from payloom.llm.columns import Carried, lines_of, or_empty, without_lines, words_of_line
 from payloom.llm.line_arrays import signed_with_arrays
 from payloom.llm.steps import saved
 from payloom.operators.joins import narrowed_to, salted_join
@@ -24,10 +24,13 @@ from payloom.operators.skew import HotKeys, hot_keys, is_hot
 from payloom.session import default_settings
 from payloom.sources.scratch import discard
 
-# All words are counted, in a table of fixed size that every task gets: 2 MB for four million hash
-# cells, each with the logarithm of its count in four bits.
-_TABLE_LONGS = 1 << 18
-_CELLS = 16 * _TABLE_LONGS
+# All words are counted, in a table of fixed size that every task gets: 4 MB for a million hash
+# cells, each with the logarithm of its count.
+_CELL_BITS = 20
+_SLICE_BITS = 14
+
+# A token is a word's frequency level above so many bits of its hash.
+_HASH_BITS = 25
 
 # Lines must share one more prefix word for every so many words, as long ones often meet by chance.
 _WORDS_PER_EXTRA_MEETING = 64
@@ -44,51 +47,61 @@ def _saved(rows: DataFrame) -> DataFrame:
         return saved(rows)
 
 
+def _placed_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("doc", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
+    return lines.selectExpr("struct(doc, line_no) AS place", "text")
+
+
 def _rarity_table(texts: DataFrame) -> DataFrame:
-    """One row with the frequency levels of all hash cells, sixteen to a number."""
+    """One row with the frequency level of each hash cell, shifted to its place in a token."""
     cells = (
-        texts.select(F.explode(words_of(F.col("text"), lower=True)).alias("word"))
-        .groupBy(F.xxhash64("word").bitwiseAND(_CELLS - 1).cast("int").alias("cell"))
+        _placed_lines(texts)
+        .select(F.explode(words_of_line(F.col("text"))).alias("word"))
+        .groupBy(F.expr(f"xxhash64(word) >>> {64 - _CELL_BITS}").alias("cell"))
         .count()
     )
-    # Levels step by factors of two among the rare words, and more coarsely up to 2^32.
-    level = "least(floor(least(log2(count), 8 + log2(count) / 4.5)), 15)"
-    levels = cells.selectExpr("cell >> 4 AS nth", f"shiftleft({level}, 4 * (cell & 15)) AS levels")
-    blank = texts.sparkSession.range(_TABLE_LONGS).selectExpr("int(id) AS nth", "0L AS levels")
-    packed = levels.union(blank).groupBy("nth").agg(F.bit_or("levels").alias("levels"))
-    return packed.agg(
-        F.sort_array(F.collect_list(F.struct("nth", "levels")))["levels"].alias("all")
+    blank = texts.sparkSession.range(1 << _CELL_BITS).selectExpr("id AS cell", "0 AS level")
+    level = f"int(least(2 * log2(count), {(1 << 31 - _HASH_BITS) - 1})) << {_HASH_BITS}"
+    levels = cells.selectExpr("cell", f"{level} AS level").union(blank)
+    table = (
+        levels.groupBy("cell")
+        .agg(F.expr("(cell << 32) | max(level)").alias("entry"))
+        .groupBy(F.expr(f"cell >> {_SLICE_BITS}").alias("slice"))
+        .agg(F.expr("sort_array(collect_list(entry))").alias("entries"))
+        .selectExpr("slice", f"transform(entries, entry -> int(entry & {(1 << 31) - 1})) AS levels")
+        .selectExpr("flatten(sort_array(collect_list(struct(slice, levels))).levels) AS levels")
     )
+    # Each task then counts all cells in the quicker of its two hash maps.
+    room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELL_BITS)}
+    with default_settings(texts.sparkSession, room):
+        return saved(table)
 
 
 def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every line with a word: its ``place``, hash, number of words, bitmap and ``prefix``.
+    """Every line: its ``place``, hash, number of words, bitmap and ``prefix``.
 
-    A token is a word's frequency level above 27 bits of its hash. Words that share a token stay
-    separate entries, so a collision can add a candidate but cannot hide one.
+    Words that share a token stay separate entries, so a collision can add a candidate but cannot
+    hide one.
     """
-    level = f"(coalesce(levels[(h & {_CELLS - 1}) >> 4], 0) >> (int(h & 15) << 2)) & 15"
+    level = f"coalesce(levels[h >>> {64 - _CELL_BITS}], 0)"
     hashes = "array_distinct(transform(words, word -> xxhash64(word)))"
-    tokens = f"transform({hashes}, h -> int((({level}) << 27) | (h >>> 37)))"
+    tokens = f"transform({hashes}, h -> {level} | int(h & {(1 << _HASH_BITS) - 1}))"
+    high_bit = f"array({', '.join(['0L'] * 64 + [f'1L << {bit}' for bit in range(64)])})[t & 127]"
     least_overlap = f"ceil(size * {threshold.numerator}L / {threshold.denominator})"
     prefix_length = f"int(size - {least_overlap} + 1 + size div {_WORDS_PER_EXTRA_MEETING})"
+    text = F.col("text")
     return (
-        texts.select("doc", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
-        .where(has_word(F.col("text")))
-        .select(
-            F.struct("doc", "line_no").alias("place"),
-            F.xxhash64("text").alias("line"),
-            words_of(F.col("text"), lower=True).alias("words"),
-            saved(_rarity_table(texts)).scalar().alias("levels"),
-        )
+        _placed_lines(texts)
+        .select("place", F.xxhash64(text).alias("line"), words_of_line(text).alias("words"))
+        # Spark interprets all that feeds a lambda. The explode keeps the splitting compiled.
+        .select("place", "line", F.explode(F.array("words")).alias("words"))
+        .withColumn("levels", _rarity_table(texts).scalar())
         .selectExpr("place", "line", f"{tokens} AS tokens")
         .selectExpr(
-            "place",
-            "line",
-            "tokens",
+            "*",
             "size(tokens) AS size",
             "aggregate(tokens, 0L, (b, t) -> b ^ (1L << t)) AS all_bits",
-            "aggregate(tokens, 0L, (b, t) -> if(t & 64 = 0, b, b ^ (1L << t))) AS high_bits",
+            f"aggregate(tokens, 0L, (b, t) -> b ^ {high_bit}) AS high_bits",
         )
         .selectExpr(
             "place",
@@ -154,8 +167,7 @@ def _spelled(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     holders = narrowed_to(
         texts.withColumn("id", F.col("doc.id")), firsts.select("first.doc.id"), "id"
     )
-    placed = holders.select("doc", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
-    placed = placed.selectExpr("struct(doc, line_no) AS first", "text")
+    placed = _placed_lines(holders).withColumnRenamed("place", "first")
     wanted = narrowed_to(placed, firsts, "first").distinct()
     return _saved(wanted.join(firsts, "first").select("line", "first", "text"))
 
@@ -166,7 +178,7 @@ def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> Data
     for side in (spelled.toDF("other_line", "match", "other_text"), spelled.drop("first")):
         end = side.columns[0]
         joined = salted_join(joined, side, [end], hot_left=hot_keys(pairs, end))
-    words = (words_of(F.col(text), lower=True) for text in ("text", "other_text"))
+    words = (words_of_line(F.col(text)) for text in ("text", "other_text"))
     shared = F.size(F.array_intersect(*words)).cast("long")
     above, below = threshold.as_integer_ratio()
     similar = joined.where(shared * (below + above) >= F.col("sizes") * above)
@@ -209,10 +221,11 @@ def _later_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFra
         return size * (below - above) // below + 1 + size // _WORDS_PER_EXTRA_MEETING
 
     signed = _signed_lines(texts, threshold) if native else signed_with_arrays(texts, prefix_length)
-    lines = _saved(signed)
+    signed = _saved(signed)
+    lines = signed.where("size > 0")
     entries, hot = _entries_with_partner(lines, threshold)
     places = _occurrences(lines, entries)
-    discard(lines)
+    discard(signed)
     firsts = _saved(places.groupBy("line", "near").agg(F.min("place").alias("first")))
     spelled = _spelled(texts, firsts.where("near"))
     verdicts = firsts.join(_near_matches(entries, hot, spelled, threshold), "line", "left")

@@ -70,9 +70,10 @@ def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, s
             assert is_similar(*pair, Fraction(threshold))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, " \n", "s")]])
-def test_arrays_cope_with_a_table_without_any_word(spark, rows):
-    shortened = remove_similar_lines(documents(spark, rows), native=False)
+@pytest.mark.parametrize("native", [True, False])
+@pytest.mark.parametrize("rows", [[], [(1, " \n \n", "s")]])
+def test_a_table_without_any_word_is_unchanged(spark, rows, native):
+    shortened = remove_similar_lines(documents(spark, rows), native=native)
     assert_rows(shortened.select("doc_id", "text", "source"), rows)
 
 
