@@ -143,6 +143,15 @@ def multiplying_join(
     return joined.unionByName(left.where(~_is_complete(on)), allowMissingColumns=True)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle and sort these rows, unless they come from a small input.
+
+    Spark guesses their size from the compressed files and the share of the columns that is read.
+    So it would broadcast the keys of a wide feed even when they take hundreds of megabytes.
+    """
+    return rows if is_small(rows) else rows.hint("merge")
+
+
 def lookup_join(
     left: DataFrame, table: DataFrame, on: Sequence[str], condition: Column | None = None
 ) -> DataFrame:

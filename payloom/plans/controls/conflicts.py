@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from payloom.functions.keys import match_key
 from payloom.functions.text import strip_zeros
-from payloom.plans.enrichment.ledger import SHARED_FIELDS
+from payloom.operators.joins import salted_join, shuffled
+from payloom.plans.enrichment.ledger import (
+    ON_MATCH_KEY,
+    SHARED_FIELDS,
+    hot_ledger_keys,
+    hot_report_keys,
+)
 from payloom.sources.feeds import Feeds
 
 # Ever stricter levels at which two values can agree, and the form in which they must be equal.
@@ -18,6 +24,9 @@ _FORMS: dict[str, Callable[[Column], Column]] = {
     "exact": lambda value: value,
 }
 
+# Up to so many bookings of a key, comparing each with every report is cheaper than counting forms.
+_FEW_BOOKINGS = 16
+
 _CELL = ("source_system_cd", "field_number")
 _ALIKE = ["match_key", "field_number", "level", "form"]
 
@@ -34,22 +43,51 @@ def _forms_counted(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def _agreeing_by_counts(reported: DataFrame, booked: DataFrame) -> DataFrame:
+    """No pair is formed: those that agree number the product of how often each side has a form."""
+    report_counts = _forms_counted(reported).withColumnRenamed("count", "reports")
+    # Spark overlooks that each row has become twenty, and would broadcast them.
+    booking_counts = _forms_counted(booked, "source_system_cd").hint("merge")
+    return report_counts.join(booking_counts, _ALIKE).selectExpr(
+        *_CELL, "level", "reports * count AS agreeing"
+    )
+
+
+def _agreeing_in(pairs: DataFrame) -> DataFrame:
+    """A row for each pair, field and level at which ``values`` and ``booked_values`` agree."""
+    value, booked = F.col("value"), F.col("booked_values")[F.col("field_number")]
+    verdicts = F.array(*(form(value) == form(booked) for form in _FORMS.values()))
+    return (
+        pairs.select("*", F.posexplode("values").alias("field_number", "value"))
+        .select(*_CELL, F.posexplode(verdicts).alias("level", "agrees"))
+        .where("agrees")
+        .selectExpr(*_CELL, "level", "1L AS agreeing")
+    )
+
+
 def field_conflicts(reports: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per booking system and shared field, how the pairs of a report and its bookings compare.
 
     A pair is ``missing`` a value, the ``same``, different in ``zeros_only``, or ``conflicting``.
-    No pair is formed: those that agree number the product of how often each side has the value.
+    The pairs of a key with many bookings are counted without being formed.
     """
     values = F.array(*SHARED_FIELDS).alias("values")
     reported = reports.select(match_key(), "report_id", values).where("match_key IS NOT NULL")
+    reported, hot = reported.distinct().drop("report_id"), hot_report_keys(reports)
     booked = ledger.select(
         F.col("source_transaction_id").alias("match_key"), "source_system_cd", values
     ).where("match_key IS NOT NULL")
 
-    report_counts = _forms_counted(reported.distinct()).withColumnRenamed("count", "reports")
-    counts = report_counts.join(_forms_counted(booked, "source_system_cd"), _ALIKE).selectExpr(
-        *_CELL, "level", "reports * count AS agreeing"
+    sizes, hot_booked = booked.groupBy(*ON_MATCH_KEY).count(), hot_ledger_keys(ledger)
+    crowded = shuffled(sizes.where(F.col("count") > _FEW_BOOKINGS).drop("count"))
+    few, many = (
+        salted_join(booked, crowded, ON_MATCH_KEY, how, hot_left=hot_booked)
+        for how in ("anti", "semi")
     )
+    few = shuffled(few.withColumnRenamed("values", "booked_values"))
+    pairs = salted_join(reported, few, ON_MATCH_KEY, hot_left=hot)
+    of_many = salted_join(reported, crowded, ON_MATCH_KEY, "semi", hot_left=hot)
+    counts = _agreeing_in(pairs).union(_agreeing_by_counts(of_many, many))
     by_level = (
         F.sum(F.when(F.col("level") == level, F.col("agreeing")).otherwise(0)).alias(name)
         for level, name in enumerate(_FORMS)
