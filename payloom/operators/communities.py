@@ -13,13 +13,13 @@ large part of the graph; so an isolated group stays whole unless its division me
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from payloom.operators.components import connected_components
 from payloom.operators.edges import both_ways, relabelled
 from payloom.operators.joins import salted_join
-from payloom.operators.skew import hot_keys
+from payloom.operators.skew import hot_keys, parts_of
 from payloom.sources.scratch import materialize
 
 # The share of two communities' joint weight from which their tie matters.
@@ -36,25 +36,31 @@ SMALL_GROUP = 50
 HUB_FACTOR = 8
 CHANCE_MARGIN = 0.1
 
+# A node's neighbours are listed in rows of up to so many.
+NEIGHBOURS_PER_ROW = 500
+
 
 class _Level:
-    """The graph of one level.
+    """The graph of one level, from ties that are given in either direction.
 
     Labels give each ``node`` its ``community``, beside its ``degree`` (summed weight) and the
     weight ``inside`` it. In the labels ``alone`` every node is a community of its own.
     """
 
     def __init__(self, ties: DataFrame, resolution: float):
-        self.edges = materialize(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        nodes = self.edges.groupBy("node").agg(
+        ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+        self.edges = materialize(ties.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        directed = both_ways(self.edges)
+        nodes = directed.groupBy("node").agg(
             F.sum("weight").alias("degree"),
             F.expr("sum(if(node = other, weight, 0)) AS inside"),
-            F.count("*").alias("neighbours"),
+            F.expr("count_if(node <> other) + max(int(node = other)) AS neighbours"),
             F.col("node").alias("community"),
         )
         self.alone = materialize(nodes.observe(seen := Observation(), F.sum("degree").alias("all")))
         self.weight, self.resolution = seen.get["all"] or 1, resolution
-        self.hot = hot_keys(self.edges, "node")
+        self.hot = hot_keys(directed, "node")
+        self.lists = materialize(self._listed(directed.where("node <> other")))
 
     def contracted(self, labels: DataFrame) -> "_Level":
         """The next level, whose nodes are the labelled communities."""
@@ -100,22 +106,54 @@ class _Level:
                 return labels
             before, labels, reached = labels, moved, modularity
 
+    def _listed(self, outward: DataFrame) -> DataFrame:
+        """Each node's edges in arrays, which a sweep shuffles at a fraction of the cost of rows."""
+        place = F.row_number().over(Window.partitionBy("node", "part").orderBy("other")) - 1
+        return (
+            outward.withColumn("part", F.pmod(F.hash("other"), parts_of(self.hot, "node")))
+            .withColumn("row", F.floor(place / NEIGHBOURS_PER_ROW))
+            .groupBy("node", "part", "row")
+            .agg(F.collect_list(F.struct("other", "weight")).alias("ties"))
+            .selectExpr("node", "ties.other AS others", "ties.weight AS weights")
+        )
+
     def _options(self, labels: DataFrame) -> DataFrame:
         """Each node's own and neighbouring communities, with their volume and its ties to them."""
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
         placed = salted_join(labels, volumes, ["community"], hot_left=hot_keys(labels, "community"))
-        neighbours = placed.selectExpr("node AS other", "community", "volume")
-        outward = self.edges.where("node <> other")
-        offers = salted_join(outward, neighbours, ["other"], hot_left=self.hot)
+        offers = self.lists.join(placed, "node").selectExpr(
+            "inline(arrays_zip(others, weights)) AS (node, weight)", "community", "volume"
+        )
         option = ("node", "community", "volume")
-        ties = (
-            offers.selectExpr(*option, "weight", "false AS is_own")
-            .union(placed.selectExpr(*option, "0 AS weight", "true AS is_own"))
-            .groupBy(*option)
+        offers = offers.selectExpr(*option, "weight", "false AS is_own").union(
+            placed.selectExpr(*option, "0 AS weight", "true AS is_own")
+        )
+        nodes, keys = labels.select("node", "degree", "inside"), ["node"]
+        if self.hot:
+            # A hub's offers are dealt by community, so each part holds its sums whole.
+            parts, keys = parts_of(self.hot, "node"), ["node", "part"]
+            offers = offers.withColumn("part", F.pmod(F.hash("community"), parts))
+            nodes = nodes.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        # One shuffle of the offers serves the sums, the join and the choice that follows.
+        return (
+            offers.repartition(*keys)
+            .groupBy(*keys, "community", "volume")
             .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
+            .join(nodes, keys)
         )
-        nodes = labels.select("node", "degree", "inside")
-        return salted_join(ties, nodes, ["node"], hot_left=self.hot)
+
+
+def _numbered(ties: DataFrame) -> DataFrame:
+    """Each node's ``name`` and a ``number``. Both sort alike, so both settle draws alike."""
+    names = ties.select(F.explode(F.array("node", "other")).alias("name")).distinct()
+    return materialize(names.orderBy("name").withColumn("number", F.monotonically_increasing_id()))
+
+
+def _translated(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The rows with the nodes of their first two columns looked up in a two-column table."""
+    ends = pairs.toDF("node", "other", *pairs.columns[2:])
+    hot = hot_keys(ends, F.explode(F.array("node", "other")))
+    return relabelled(ends, dictionary, hot).toDF(*pairs.columns)
 
 
 def _merged(labels: DataFrame, coarser: DataFrame) -> DataFrame:
@@ -126,7 +164,7 @@ def _merged(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     return materialize(joined.selectExpr("node", "degree", "inside", community))
 
 
-def _whole_groups(first: _Level, labels: DataFrame, last: _Level) -> DataFrame:
+def _whole_groups(first: _Level, labels: DataFrame, last: _Level, numbers: DataFrame) -> DataFrame:
     """The nodes of the last level that are to be reunited, each with its connected component."""
     members = (
         labels.join(first.alone.select("node", "neighbours"), "node")
@@ -134,7 +172,10 @@ def _whole_groups(first: _Level, labels: DataFrame, last: _Level) -> DataFrame:
         .agg(F.count("*"), F.sum("neighbours"), F.max("neighbours"))
         .toDF("node", "nodes", "ends", "most")
     )
-    components = connected_components(last.edges.where("node < other").select("node", "other"))
+    # Components are labelled by a hash, and only the names are the same in every run.
+    links = last.edges.where("node < other").select("node", "other")
+    components = connected_components(_translated(links, numbers.select("number", "name")))
+    components = _translated(components, numbers)
     parts = materialize(components.join(last.alone, "node").join(members, "node"))
 
     nodes, mean = F.sum("nodes"), F.sum("ends") / F.sum("nodes")
@@ -154,7 +195,9 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     ``edges`` has two node columns and a whole-number weight; direction does not matter. A higher
     ``resolution`` gives smaller communities.
     """
-    level = first = _Level(both_ways(edges.toDF("first", "second", "weight")), resolution)
+    ties = edges.toDF("node", "other", "weight")
+    numbers = _numbered(ties)
+    level = first = _Level(_translated(ties, numbers), resolution)
     found = []
     while True:
         # Whole communities that swapped places would stay apart, so they only move upward.
@@ -168,6 +211,7 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     labels = found.pop() if found else labels
     for finer in reversed(found):
         labels = _merged(finer, labels.select("node", "community"))
-    labels = _merged(labels, _whole_groups(first, labels, level))
+    labels = _merged(labels, _whole_groups(first, labels, level, numbers))
     # Nodes that were merged early with the wrong neighbours get a last chance to move.
-    return first.settled(labels, upward_only=False).select("node", "community")
+    labels = first.settled(labels, upward_only=False).select("node", "community")
+    return materialize(_translated(labels, numbers.select("number", "name")))

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payloom.operators.skew import HOT_ROWS_SETTING, HotKeys
-from payloom.sources import files, parquet
+from payloom.sources import files, parquet, tables
 from payloom.sources.schemas import FEEDS
 from payloom.sources.sizes import SMALL_INPUT_SETTING
 from payloom.sqlspec import common_tables, statements
@@ -114,10 +114,10 @@ def task_loads(rows: DataFrame) -> list[int]:
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -134,6 +134,23 @@ def steps_without(pattern: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffles_by_step() -> Iterator[list[Counter]]:
+    """For each result that is stored inside the block, how many shuffles carry each column."""
+    write, steps = parquet.write_parquet, []
+
+    def examine_and_write(rows: DataFrame, *place: str | None) -> None:
+        inputs = re.findall(r"\) Exchange\nInput (.*)", plan_of(rows, "formatted"))
+        steps.append(Counter(name for line in inputs for name in {*re.findall(r"(\w+)#", line)}))
+        write(rows, *place)
+
+    with (
+        mock.patch.object(parquet, "write_parquet", examine_and_write),
+        mock.patch.object(tables, "write_parquet", examine_and_write),
+    ):
+        yield steps
+
+
 def arrow_feed(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a feed; fields left out are null, except those that a report always has."""
     rows = list(rows)

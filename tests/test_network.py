@@ -22,6 +22,7 @@ from tests.support import (
     feed,
     frame,
     settings,
+    shuffles_by_step,
     write_feeds,
 )
 
@@ -91,6 +92,15 @@ def test_planted_rings_are_found_despite_a_hub_and_stray_payments(spark, either_
         assert row["internal_share"] > 0.7 or "payroll" in members
 
 
+def test_a_sweep_shuffles_single_ties_just_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("payloom.operators.communities.NEIGHBOURS_PER_ROW", 2, raising=False)
+    pairs = [*combinations("abcdef", 2), *combinations("uvwxyz", 2)]
+    with shuffles_by_step() as steps:
+        found = communities(transfers(spark, pairs)).select("member_id", "community_id")
+    assert_rows(found, [(member, ring[0]) for ring in ("abcdef", "uvwxyz") for member in ring])
+    assert {step["weight"] for step in steps if "is_own" in step} == {1}
+
+
 def test_closed_groups_and_cycles_come_back_whole(spark):
     draw, pairs, groups = random.Random(0), [], []
     for nth, size in enumerate((2_000, 200, 200, 200, 30, 30, 12, 12)):
