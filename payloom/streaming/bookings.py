@@ -17,9 +17,12 @@ from payloom.sources.tables import StoredTable, no_rows
 
 KEY = "source_transaction_id"
 
-# So much of the stored ledger goes into one file of the copy.
+# At most so much of the stored ledger goes into one file of the copy.
 LEDGER_BYTES_PER_FILE = 256 << 20
 
+# While cores would stand idle, so much of it is worth a task and a file of its own.
+_LEDGER_BYTES_PER_TASK = 1 << 20
+
 _LISTED_PER_TASK = 10_000
 
 
@@ -84,7 +87,9 @@ class BookingIndex:
         rows = ledger.select(*self.fields).dropna(subset=[KEY])
         # The row's hash lets a key with very many bookings run over several files.
         order = KEY, F.hash(*self.fields)
-        ordered = rows.repartitionByRange(size // LEDGER_BYTES_PER_FILE + 1, *order)
+        cores = self.feeds.spark.sparkContext.defaultParallelism
+        tasks = max(size // LEDGER_BYTES_PER_FILE + 1, min(size // _LEDGER_BYTES_PER_TASK, cores))
+        ordered = rows.repartitionByRange(tasks, *order)
         (added,) = self.table.replace_folders([] if only_grew else self.table.folders, ordered)
         ranges = (
             self.table.read_folders(added)

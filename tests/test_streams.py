@@ -1,6 +1,7 @@
 """Streams give the batch result however rows are ordered, batched or interrupted."""
 
 import os
+import random
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -170,6 +171,19 @@ def test_later_batches_read_one_file_of_the_index_and_no_row_of_the_ledger(
     assert_rows(records.select("report_id", "card_number"), [(1, None), (2, "250")])
 
 
+def test_the_index_of_a_ledger_of_a_few_megabytes_is_written_by_several_tasks(spark, tmp_path):
+    draw = random.Random(0)
+    ledger = [{"source_transaction_id": draw.randbytes(128).hex()} for _ in range(20_000)]
+    feeds = Feeds(spark, write_feeds(tmp_path, payment_reports=[{}], ledger_txns=ledger))
+    index = bookings.BookingIndex(feeds, f"{tmp_path}/index", ["card_number"])
+    index.bookings_for(feeds.reports)
+
+    per_file = index.table.read().groupBy("_metadata.file_path").count()
+    loads = [count for _, count in per_file.collect()]
+    assert sum(loads) == len(ledger)
+    assert max(loads) < 1.5 * len(ledger) / min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_continuous_enrichment_stores_whole_records_and_sees_new_bookings(spark, tmp_path):
     feeds = Feeds(spark, write_feeds(tmp_path, payment_reports=[{"transaction_id": "k"}]))
     job = ContinuousEnrichment(feeds, f"{tmp_path}/out")
