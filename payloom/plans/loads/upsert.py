@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from payloom.config import DEFAULT_PROCESSING_DATE
 from payloom.functions.dates import utc_midnight
 from payloom.functions.keys import record_id
-from payloom.operators.joins import salted_join
+from payloom.operators.joins import narrowed_to, salted_join, shuffled
 from payloom.operators.picks import first_per_key
 from payloom.operators.skew import hot_keys
 from payloom.plans.enrichment.codes import match_one_code
@@ -32,7 +32,10 @@ def ledger_records(
     """
     named = reports.withColumn("_id", record_id()).where("_id IS NOT NULL")
     latest = first_per_key(named, ["_id"], F.desc("report_id"))
-    booked = match_first_booking(latest, ledger, LEDGER_INPUTS, hot_report_keys(reports))
+    # Only the keys go to meet the ledger, so whole reports are shuffled just once, by their id.
+    matched = match_first_booking(shuffled(latest), ledger, LEDGER_INPUTS, hot_report_keys(reports))
+    bookings = matched.select("_id", *(f"l_{name}" for name in LEDGER_INPUTS))
+    booked = latest.join(shuffled(bookings), "_id", "left")
     return (
         match_one_code(booked, codes, processing_date)
         .withColumn("processing_date", F.lit(processing_date))
@@ -69,17 +72,21 @@ def merge_reports(
     its ``action``: ``updated``, ``inserted`` or ``kept``.
     """
     known = target.read().select(*_ON_ID)
-    ids = reports.select(record_id().alias("txn_id")).dropna().distinct()
+    ids = shuffled(reports.select(record_id().alias("txn_id")).dropna().distinct())
     meet_ids = partial(salted_join, right=ids, on=_ON_ID, hot_left=hot_keys(known, *_ON_ID))
     touched = target.folders_holding(partial(meet_ids, how="semi"))
-    staying = meet_ids(target.read_folders(touched), how="anti")
+    # The ids go ahead, so that hardly any row is shuffled whole only to be dropped.
+    old = target.read_folders(touched)
+    staying_ids = meet_ids(old.select(*_ON_ID), how="anti")
+    staying = meet_ids(narrowed_to(old, staying_ids, *_ON_ID), how="anti")
     records = ledger_records(reports, ledger, codes, day)
-    _, merged = target.replace_folders(touched, staying, records, **progress)
+    _, merged = target.replace_folders(touched, staying, of_one_date=[records], **progress)
 
     kept = target.read_folders([name for name in target.folders if name not in merged])
+    updated = shuffled(known.distinct().withColumn("action", F.lit("updated")))
     return (
         target.read_folders(merged)
-        .join(known.distinct().withColumn("action", F.lit("updated")), list(_ON_ID), "left")
+        .join(updated, list(_ON_ID), "left")
         .fillna({"action": "inserted"})
         .unionByName(kept.withColumn("action", F.lit("kept")))
     )

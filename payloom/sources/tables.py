@@ -104,10 +104,17 @@ class StoredTable:
         self._commit([rows], self._folders_of(dates), progress)
 
     def replace_folders(
-        self, folders: Collection[str], *parts: DataFrame, **progress
+        self,
+        folders: Collection[str],
+        *parts: DataFrame,
+        of_one_date: Sequence[DataFrame] = (),
+        **progress,
     ) -> list[list[str]]:
-        """Put rows in place of the given folders, and return the new folders of each part."""
-        parts = [gathered(rows, self.partition_by) for rows in parts]
+        """Put rows in place of the given folders, and return the new folders of each part.
+
+        The parts ``of_one_date`` come last. They need no shuffle to bring a date's rows together.
+        """
+        parts = [*(gathered(rows, self.partition_by) for rows in parts), *of_one_date]
         return self._commit(parts, folders, progress)
 
     def reserve(self, **task) -> None:

@@ -18,6 +18,7 @@ from payloom.plans.monitoring.amounts import large_transfers
 from payloom.plans.payments import Payments
 from payloom.sources.delimited import read_delimited
 from payloom.sources.schemas import LEDGER, REPORT
+from payloom.sources.sizes import SMALL_INPUT_SETTING
 from payloom.sources.tables import StoredTable
 from tests.support import (
     arrow_feed,
@@ -26,6 +27,8 @@ from tests.support import (
     at,
     feed,
     land,
+    settings,
+    shuffles_by_step,
     stopping_at,
     write_feeds,
 )
@@ -116,6 +119,23 @@ def test_the_upsert_rewrites_only_the_dates_that_lose_a_row(spark, tmp_path):
     assert_rows(target.read().select("txn_id", "processing_date"), [("p1", DAYS[2]), *bookings[1:]])
 
 
+def test_the_upsert_shuffles_whole_reports_once_and_their_records_never(spark, tmp_path):
+    reports = [{"transaction_id": "k", "creditor_memo": "rent"}, {"creditor_memo": "gift"}]
+    ledger = [{"txn_id": "p1", "source_transaction_id": "k", "card_number": "c"}, {}, {}]
+    folder = write_feeds(tmp_path, payment_reports=reports, ledger_txns=ledger)
+    only_codes_small = {SMALL_INPUT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, only_codes_small), shuffles_by_step() as steps:
+        ledger_upsert(spark, folder, f"{tmp_path}/out")
+
+    (step,) = (step for step in steps if "creditor_memo" in step)
+    assert (step["creditor_memo"], step["transaction_memo_line_1"]) == (1, 0)
+    merged = StoredTable(spark, f"{tmp_path}/out/ledger").read()
+    assert_rows(
+        merged.select("txn_id", "card_number", "transaction_memo_line_1"),
+        [("p1", "c", "rent"), ("p2", None, "gift"), *[(None, None, None)] * 2],
+    )
+
+
 def test_a_later_upsert_costs_only_what_it_changes(spark, tmp_path):
     ledger = [{"txn_id": txn_id, "processing_date": day} for txn_id, day in zip("abc", DAYS)]
     folder = write_feeds(tmp_path, payment_reports=[{"report_id": 5}], ledger_txns=ledger)
