@@ -13,7 +13,7 @@ from payloom.config import DEFAULT_PROCESSING_DATE
 from payloom.functions.dates import posting_date
 from payloom.functions.keys import match_key
 from payloom.functions.money import TOTAL, parse_number, to_cents
-from payloom.operators.joins import lookup_join, salted_join
+from payloom.operators.joins import lookup_join, salted_join, shuffled
 from payloom.operators.skew import hot_keys
 from payloom.plans.enrichment.codes import flatten_codes, in_force, is_bank_row
 from payloom.plans.enrichment.ledger import (
@@ -29,7 +29,8 @@ _REFERENCE = "account_servicer_reference"
 
 
 def _booking_counts(ledger: DataFrame) -> DataFrame:
-    return keyed_bookings(ledger).groupBy(*ON_MATCH_KEY).agg(F.count("*").alias("ledger_rows"))
+    counts = keyed_bookings(ledger).groupBy(*ON_MATCH_KEY).agg(F.count("*").alias("ledger_rows"))
+    return shuffled(counts)
 
 
 def outcomes_by_route(reports: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def breaks(reports: DataFrame, ledger: DataFrame) -> DataFrame:
     reported = to_cents("amount")
     other_currency = "coalesce(currency <> first_currency OR currency <> last_currency, false)"
     return (
-        salted_join(payments, booked, ON_MATCH_KEY, hot_left=hot_report_keys(reports))
+        salted_join(payments, shuffled(booked), ON_MATCH_KEY, hot_left=hot_report_keys(reports))
         .select(
             "src_txn_id",
             "bookings",

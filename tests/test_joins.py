@@ -1,11 +1,14 @@
 """Joins give Spark's own rows whichever keys are named as hot, and divide the work evenly."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from payloom.operators.joins import lookup_join, multiplying_join, narrowed_to, salted_join
 from payloom.operators.skew import hot_join_keys, hot_keys
 from payloom.plans.controls.conflicts import shared_field_conflicts
+from payloom.plans.controls.matching import amount_breaks, fanout_audit, match_outcomes
 from payloom.plans.enrichment.ledger import ledger_match
 from payloom.sources.sizes import SMALL_INPUT_SETTING
 from payloom.streaming.matching import stream_ledger_match
@@ -135,6 +138,14 @@ def test_conflicts_are_counted_without_forming_pairs(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("job", [match_outcomes, fanout_audit, amount_breaks])
+def test_the_booking_counts_of_a_large_ledger_are_not_broadcast(spark, tmp_path, job):
+    with settings(spark, {SMALL_INPUT_SETTING: "-1"}):
+        plan = plan_of(job(spark, one_crowded_key(tmp_path, 10)))
+    joins = re.findall(r"(\w+Join) \[\w*(?:match_key|servicer_reference)", plan)
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_a_code_table_is_broadcast_only_while_it_is_small(spark, sides):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "BroadcastHashJoin" in plan_of(lookup_join(*sides, ["key"]))
