@@ -72,7 +72,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line, and which those were."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_similar_lines(docs, native=False)
+    return remove_similar_lines(docs)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

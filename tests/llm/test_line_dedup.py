@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from payloom.llm.line_dedup import remove_similar_lines
+from payloom.llm.queries import deduplicated_lines
 from tests.llm.samples import documents, edited, odd_documents, prose, words
 from tests.support import AS_IF_LARGE, assert_rows, dicts, settings, steps_without
 
@@ -77,6 +78,14 @@ def test_a_table_without_any_word_is_unchanged(spark, rows, native):
     assert_rows(shortened.select("doc_id", "text", "source"), rows)
 
 
+def test_the_query_runs_no_python_in_tasks(spark, tmp_path):
+    rows = [(1, "a b c d e\nf", "s"), (2, "g\nA b c d", "s")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    with steps_without("Python|Pandas|InArrow"):
+        shortened = deduplicated_lines(spark, str(tmp_path))
+    assert_rows(shortened.select("doc_id", "text", "n_removed"), [(1, rows[0][1], 0), (2, "g", 1)])
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), 0)
