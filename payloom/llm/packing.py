@@ -14,12 +14,16 @@ from payloom.llm.columns import Carried, or_empty
 from payloom.llm.steps import saved_with_totals
 from payloom.llm.tokens import ID_TYPE, Encoder
 from payloom.operators.skew import hot_keys, is_hot
+from payloom.session import default_settings
 from payloom.sources.sizes import input_bytes
 
 CAPACITY = 2048
 
 _BLOCK_BYTES = 4 << 20
 
+# A batch on its way to Python is held several times over, all of it outside the executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
+
 # The more text a task reads, the more of its words it has encoded before.
 _TASK_BYTES = 128 << 20
 _MOST_TASKS = (1 << 31) - 1
@@ -103,10 +107,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 1
     given = Carried(pieces)
     length = given["length"].cast("long")
     digest = F.xxhash64(given["doc_id"], given["piece"], length)
-    stored, totals = saved_with_totals(
-        given.rows.withColumn("row", F.monotonically_increasing_id()),
-        fitting=F.count_if(length.between(1, capacity)),
-    )
+    with default_settings(pieces.sparkSession, _SMALL_BATCHES):
+        stored, totals = saved_with_totals(
+            given.rows.withColumn("row", F.monotonically_increasing_id()),
+            fitting=F.count_if(length.between(1, capacity)),
+        )
     if totals["fitting"] < totals["rows"]:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     groups = totals["rows"] // group_size + 1

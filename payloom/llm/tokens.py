@@ -6,9 +6,10 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from payloom.llm.arrays import split_words
+from payloom.llm.arrays import hashes_of, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -16,6 +17,10 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED = 40
 
+# The words and their ids share so many bytes, and are found through so many hash slots.
+_REMEMBERED_BYTES = 28 << 20
+_SLOTS = 1 << 22
+
 _TEXTS_PER_CALL = 2_000
 
 _PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
@@ -25,6 +30,43 @@ _SPACED_PROBE = " an\ta.\n\n. 1  2\r\x0b\x0cs "
 _PLAIN_PROBES = ["a", "A.", "the,", "camelCase", "UNRECOGNISABLE.", "Zyxq" * 60]
 
 
+class _KnownWords:
+    """Words, each followed by its ids, in buffers of fixed size that start afresh when full.
+
+    Of the words that share a slot only the latest is found. The others are encoded again.
+    """
+
+    def __init__(self):
+        self._raw = np.empty(_REMEMBERED_BYTES, np.uint8)
+        self._ends = np.zeros(2 * _REMEMBERED_WORDS + 3, np.int32)
+        # Unused slots lead to the first two entries, which stay empty and so equal no word.
+        self._places, self._size = np.zeros(_SLOTS, np.int32), 2
+
+    def find(self, words: pa.Array, slots: np.ndarray) -> pa.Array:
+        """The ids of each word, or null."""
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._raw)]
+        entries = pa.Array.from_buffers(pa.binary(), self._size, buffers)
+        places = self._places[slots]
+        is_known = pc.equal(entries.take(places), words.cast(pa.binary()))
+        return entries.take(pc.if_else(is_known, places + 1, None)).cast(pa.large_binary())
+
+    def add(self, words: pa.Array, slots: np.ndarray, ids: pa.Array) -> None:
+        """Remember the short ones among these words, as far as the buffers hold them."""
+        short = np.flatnonzero(pc.utf8_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        in_turn = np.column_stack([short, short + len(words)]).ravel()
+        _, offsets, raw = pa.concat_arrays([words.cast(ids.type), ids]).take(in_turn).buffers()
+        ends = np.frombuffer(offsets, np.int64, len(in_turn) + 1)
+        too_many = self._size + len(in_turn) >= len(self._ends)
+        if too_many or self._ends[self._size] + ends[-1] > len(self._raw):
+            self._places[:], self._size = 0, 2
+        count = min(_REMEMBERED_WORDS, ends[2::2].searchsorted(len(self._raw), "right"))
+        first, start, ends = self._size, self._ends[self._size], ends[: 2 * count + 1]
+        self._size += 2 * count
+        self._raw[start : start + ends[-1]] = np.frombuffer(raw, np.uint8, ends[-1])
+        self._ends[first : self._size + 1] = start + ends
+        self._places[slots[short[:count]]] = np.arange(first, self._size, 2)
+
+
 class Encoder:
     """Encodes texts without special tokens, as the bytes of their unsigned 32-bit ids.
 
@@ -38,13 +80,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenize = self._tokenizer.model.tokenize
+        self._stops = {"": b""} | {stop: self._by_model(stop) for stop in ".,"}
         whole, *words = self._encoded([_SPACED_PROBE, *_SPACED_PROBE.split()])
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._by_word = whole == b"".join(words) and all(len(name.split()) == 1 for name in added)
         self._has_shortcut = not any(map(_PLAIN_WORD.fullmatch, added)) and (
             self._encoded(_PLAIN_PROBES) == list(map(self._of_plain_word, _PLAIN_PROBES))
         )
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords()
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         encoded = []
@@ -57,34 +100,35 @@ class Encoder:
             encoded += [raw[start:end] for start, end in pairwise(ends)]
         return encoded
 
+    def _by_model(self, part: str) -> bytes:
+        ids = [token.id for token in self._tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _of_plain_word(self, word: str) -> bytes | None:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return None
-        ids = [
-            token.id for part in plain.groups() if part for token in self._tokenize(part.lower())
-        ]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return self._by_model(plain[1].lower()) + self._stops[plain[2]]
 
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        new = [nth for nth, ids in enumerate(encoded) if ids is None]
-        for nth in new if self._has_shortcut else ():
-            encoded[nth] = self._of_plain_word(words[nth])
-        others = [nth for nth in new if encoded[nth] is None]
+    def _of_new_words(self, words: list[str]) -> list[bytes]:
+        encoded = [self._of_plain_word(word) if self._has_shortcut else None for word in words]
+        others = [nth for nth, ids in enumerate(encoded) if ids is None]
         for nth, ids in zip(others, self._encoded([words[nth] for nth in others])):
             encoded[nth] = ids
-        short = (nth for nth in new if len(words[nth]) <= _LONGEST_REMEMBERED)
-        self._known.update((words[nth], encoded[nth]) for nth in short)
         return encoded
 
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        slots = hashes_of(words) % _SLOTS
+        known = self._known.find(words, slots)
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        ids = pa.array(self._of_new_words(new.to_numpy(zero_copy_only=False).tolist()), known.type)
+        self._known.add(new, slots[is_new], ids)
+        return pc.replace_with_mask(known, is_new, ids)
+
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return self._encoded(texts.to_pylist())
         words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._of_words(distinct), pa.large_binary())
-        _, offsets, raw = encoded.take(words.codes).buffers()
+        _, offsets, raw = self._of_words(words.vocabulary).take(words.codes).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.append(0, words.sizes.cumsum())]
         return [raw[start:end].to_pybytes() for start, end in pairwise(ends.tolist())]

@@ -1,6 +1,7 @@
 """Pieces against the tokenizer itself, and packings against their rules and bounds."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from payloom.llm import tokens
 from payloom.llm.bins import best_fit, swapped
 from payloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from payloom.llm.tokens import ID_TYPE, Encoder
@@ -32,6 +34,44 @@ def test_ids_equal_those_of_the_whole_text(name):
     assert encoder(pa.array(["", ""])) == [b"", b""]
 
 
+def test_an_encoder_does_not_grow_with_the_words_it_meets():
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file()).to_str())
+    first, *blocks = (pa.array([prose(nth, 10_000)]) for nth in range(5))
+    encoder(first)
+    tracemalloc.start()
+    try:
+        for block in blocks:
+            encoder(block)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 200_000
+
+
+@pytest.mark.parametrize(
+    ("limit", "value"), [("_REMEMBERED_WORDS", 50), ("_REMEMBERED_BYTES", 900), ("_SLOTS", 8)]
+)
+def test_ids_stay_the_same_when_known_words_are_displaced(monkeypatch, limit, value):
+    monkeypatch.setattr(tokens, limit, value)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = Encoder(tokenizer.to_str())
+    for nth in range(200):
+        text = f"{prose(nth % 3, nth % 70)} {'w' * (nth % 50)}"
+        expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        assert encoder(pa.array([text])) == [expected.tobytes()]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measured(batches):
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["id"][:1], "bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 2_000, 1, 1).selectExpr("id", "repeat('a ', 5000) AS text")
+    sizes = texts.mapInArrow(measured, "doc_id long, bytes long")
+    packed = pack_pieces(sizes.selectExpr("*", "0 AS piece", "1 AS length")).collect()
+    assert max(row.bytes for row in packed) < 2 << 20
+
+
 def test_swaps_empty_a_bin_that_best_fit_needs():
     lengths = np.array([4, 4, 3, 3, 3, 3])
     first = best_fit(lengths, 10)
