@@ -62,9 +62,19 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def _lowered_pieces(line: Column) -> Column:
+    return F.split(F.lower(_spaced(line, line)), " ")
+
+
 def words_of_line(line: Column) -> Column:
     """The words of a text without line feeds, in lower case."""
-    return F.array_remove(F.split(F.lower(_spaced(line, line)), " "), "")
+    return F.array_remove(_lowered_pieces(line), "")
+
+
+def word_hashes_of_line(line: Column) -> Column:
+    """A 64-bit hash of each of the ``words_of_line``."""
+    hashes = F.transform(_lowered_pieces(line), lambda piece: F.xxhash64(piece))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def lines_of(text: Column) -> Column:

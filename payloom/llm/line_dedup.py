@@ -12,10 +12,18 @@ pairs. Only lines that are still open then try all their candidates.
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.columns import Carried, lines_of, or_empty, without_lines, words_of_line
+from payloom.llm.columns import (
+    Carried,
+    lines_of,
+    or_empty,
+    without_lines,
+    word_hashes_of_line,
+    words_of_line,
+)
 from payloom.llm.line_arrays import signed_with_arrays
 from payloom.llm.steps import saved
 from payloom.operators.joins import narrowed_to, salted_join
@@ -52,15 +60,25 @@ def _placed_lines(texts: DataFrame) -> DataFrame:
     return lines.selectExpr("struct(doc, line_no) AS place", "text")
 
 
-def _rarity_table(texts: DataFrame) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Every line: its place in plain columns, its hash, and the ``hashes`` of its words."""
+    text = F.col("text")
+    return _placed_lines(texts).select(
+        "place.doc.*",
+        "place.line_no",
+        F.xxhash64(text).alias("line"),
+        word_hashes_of_line(text).alias("hashes"),
+    )
+
+
+def _rarity_table(hashed: DataFrame) -> DataFrame:
     """One row with the frequency level of each hash cell, shifted to its place in a token."""
     cells = (
-        _placed_lines(texts)
-        .select(F.explode(words_of_line(F.col("text"))).alias("word"))
-        .groupBy(F.expr(f"xxhash64(word) >>> {64 - _CELL_BITS}").alias("cell"))
+        hashed.select(F.explode("hashes").alias("h"))
+        .groupBy(F.expr(f"h >>> {64 - _CELL_BITS}").alias("cell"))
         .count()
     )
-    blank = texts.sparkSession.range(1 << _CELL_BITS).selectExpr("id AS cell", "0 AS level")
+    blank = hashed.sparkSession.range(1 << _CELL_BITS).selectExpr("id AS cell", "0 AS level")
     level = f"int(least(2 * log2(count), {(1 << 31 - _HASH_BITS) - 1})) << {_HASH_BITS}"
     levels = cells.selectExpr("cell", f"{level} AS level").union(blank)
     table = (
@@ -73,30 +91,27 @@ def _rarity_table(texts: DataFrame) -> DataFrame:
     )
     # Each task then counts all cells in the quicker of its two hash maps.
     room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELL_BITS)}
-    with default_settings(texts.sparkSession, room):
+    with default_settings(hashed.sparkSession, room):
         return saved(table)
 
 
-def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _signatures(hashed: DataFrame, threshold: Fraction) -> DataFrame:
     """Every line: its ``place``, hash, number of words, bitmap and ``prefix``.
 
     Words that share a token stay separate entries, so a collision can add a candidate but cannot
     hide one.
     """
     level = f"coalesce(levels[h >>> {64 - _CELL_BITS}], 0)"
-    hashes = "array_distinct(transform(words, word -> xxhash64(word)))"
-    tokens = f"transform({hashes}, h -> {level} | int(h & {(1 << _HASH_BITS) - 1}))"
+    tokens = f"transform(hashes, h -> {level} | int(h & {(1 << _HASH_BITS) - 1}))"
     high_bit = f"array({', '.join(['0L'] * 64 + [f'1L << {bit}' for bit in range(64)])})[t & 127]"
     least_overlap = f"ceil(size * {threshold.numerator}L / {threshold.denominator})"
     prefix_length = f"int(size - {least_overlap} + 1 + size div {_WORDS_PER_EXTRA_MEETING})"
-    text = F.col("text")
+    place = "struct(struct(late, id, hash) AS doc, line_no)"
     return (
-        _placed_lines(texts)
-        .select("place", F.xxhash64(text).alias("line"), words_of_line(text).alias("words"))
-        # Spark interprets all that feeds a lambda. The explode keeps the splitting compiled.
-        .select("place", "line", F.explode(F.array("words")).alias("words"))
-        .withColumn("levels", _rarity_table(texts).scalar())
-        .selectExpr("place", "line", f"{tokens} AS tokens")
+        # Spark interprets all that feeds a lambda. The explode keeps this step compiled.
+        hashed.withColumn("hashes", F.explode(F.array(F.array_distinct("hashes"))))
+        .withColumn("levels", _rarity_table(hashed).scalar())
+        .selectExpr(f"{place} AS place", "line", f"{tokens} AS tokens")
         .selectExpr(
             "*",
             "size(tokens) AS size",
@@ -114,6 +129,16 @@ def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The stored ``_signatures``. Counting and signing share one split of the texts into words."""
+    # The cache copies each array whole, whereas Parquet would encode every element.
+    hashed = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _saved(_signatures(hashed, threshold))
+    finally:
+        hashed.unpersist(blocking=True)
+
+
 def _extra_meetings(size: Column, other_size: Column) -> Column:
     return F.floor(F.least(size, other_size) / _WORDS_PER_EXTRA_MEETING)
 
@@ -136,10 +161,8 @@ def _may_match(threshold: Fraction) -> Column:
     return few_differ & lengths_fit & enough_left
 
 
-def _entries_with_partner(lines: DataFrame, threshold: Fraction) -> tuple[DataFrame, HotKeys]:
+def _entries_with_partner(distinct: DataFrame, threshold: Fraction) -> tuple[DataFrame, HotKeys]:
     """The prefix entries that pass the filters with any other line, and all those of hot tokens."""
-    # Without the place, which is a structure, this aggregation hashes and need not sort.
-    distinct = _saved(lines.drop("place").distinct())
     entries = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
     entries = entries.select(*_ENTRY, "token")
     hot = hot_keys(entries, "token")
@@ -148,16 +171,13 @@ def _entries_with_partner(lines: DataFrame, threshold: Fraction) -> tuple[DataFr
     partnered = F.expr("own.token = other.token") & _may_match(threshold)
     partnered &= F.expr("own.line <> other.line")
     sieved = cold.alias("own").join(cold.alias("other"), partnered, "semi")
-    found = _saved(sieved.union(entries.where(is_hot(hot, "token"))))
-    discard(distinct)
-    return found, hot
+    return _saved(sieved.union(entries.where(is_hot(hot, "token")))), hot
 
 
-def _occurrences(lines: DataFrame, entries: DataFrame) -> DataFrame:
+def _occurrences(lines: DataFrame, repeated: DataFrame, entries: DataFrame) -> DataFrame:
     """Each ``place`` of the lines that occur twice or are ``near`` another. All others stay."""
-    marks = lines.selectExpr("line", "false AS near").union(entries.selectExpr("line", "true"))
-    counted = marks.groupBy("line").agg(F.max("near").alias("near"), F.count("*").alias("marks"))
-    involved = counted.where("marks > 1").drop("marks").hint("shuffle_hash")
+    marks = repeated.selectExpr("line", "false AS near").union(entries.selectExpr("line", "true"))
+    involved = marks.groupBy("line").agg(F.max("near").alias("near")).hint("shuffle_hash")
     hot = hot_keys(lines, "line")
     return _saved(salted_join(lines.select("line", "place"), involved, ["line"], hot_left=hot))
 
@@ -220,12 +240,16 @@ def _later_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFra
     def prefix_length(size):
         return size * (below - above) // below + 1 + size // _WORDS_PER_EXTRA_MEETING
 
-    signed = _signed_lines(texts, threshold) if native else signed_with_arrays(texts, prefix_length)
-    signed = _saved(signed)
+    if native:
+        signed = _signed_lines(texts, threshold)
+    else:
+        signed = _saved(signed_with_arrays(texts, prefix_length))
     lines = signed.where("size > 0")
-    entries, hot = _entries_with_partner(lines, threshold)
-    places = _occurrences(lines, entries)
-    discard(signed)
+    # Without the place, which is a structure, this aggregation hashes and need not sort.
+    distinct = _saved(lines.groupBy(*lines.drop("place").columns).count())
+    entries, hot = _entries_with_partner(distinct, threshold)
+    places = _occurrences(lines, distinct.where("count > 1"), entries)
+    discard(signed, distinct)
     firsts = _saved(places.groupBy("line", "near").agg(F.min("place").alias("first")))
     spelled = _spelled(texts, firsts.where("near"))
     verdicts = firsts.join(_near_matches(entries, hot, spelled, threshold), "line", "left")

@@ -3,8 +3,10 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from payloom.llm.line_dedup import remove_similar_lines
 from payloom.llm.queries import deduplicated_lines
@@ -86,6 +88,23 @@ def test_the_query_runs_no_python_in_tasks(spark, tmp_path):
     assert_rows(shortened.select("doc_id", "text", "n_removed"), [(1, rows[0][1], 0), (2, "g", 1)])
 
 
+def test_a_line_without_a_partner_is_split_into_words_once(spark):
+    lowered = spark.sparkContext.accumulator(0)
+
+    def counting_lower(line):
+        lowered.add(1)
+        return line.lower()
+
+    rows = [(nth, f"{prose(nth, 20)}\n{prose(-nth, 20)}", "s") for nth in range(1, 11)]
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    cached_before = set(cached())
+    with mock.patch.object(F, "lower", F.udf(counting_lower)):
+        shortened = remove_similar_lines(documents(spark, rows))
+    assert_rows(shortened.select("doc_id", "text", "source"), rows)
+    assert lowered.value == 20
+    assert set(cached()) <= cached_before
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), 0)
