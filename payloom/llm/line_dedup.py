@@ -32,7 +32,7 @@ from payloom.operators.skew import HotKeys, hot_keys, is_hot
 from payloom.session import default_settings
 from payloom.sources.scratch import discard
 
-# All words are counted, in a table of fixed size that every task gets: 4 MB for a million hash
+# All words are counted, in a table of fixed size that every task gets: 1 MB for a million hash
 # cells, each with the logarithm of its count.
 _CELL_BITS = 20
 _SLICE_BITS = 14
@@ -40,13 +40,19 @@ _SLICE_BITS = 14
 # A token is a word's frequency level above so many bits of its hash.
 _HASH_BITS = 25
 
+# A line's bitmap is put together from blocks of so many tokens. This is a power of two.
+_BLOCK_TOKENS = 16
+
 # Lines must share one more prefix word for every so many words, as long ones often meet by chance.
 _WORDS_PER_EXTRA_MEETING = 64
 
 # A line's first try is among so many of the earliest lines on each of its prefix words.
 _EARLY_LINES = 8
 
-_ENTRY = ("line", "size", "low_bits", "high_bits", "position")
+_ENTRY = ("line", "size", "low_bits", "high_bits", "position", "token")
+
+# Few rows pass the filters. Scans that cut them up for every core end before they are compiled.
+_FULL_SCANS = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "256k"}
 
 
 def _saved(rows: DataFrame) -> DataFrame:
@@ -72,69 +78,83 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
 
 def _rarity_table(hashed: DataFrame) -> DataFrame:
-    """One row with the frequency level of each hash cell, shifted to its place in a token."""
+    """One row with the frequency level of each hash cell, as a byte."""
     cells = (
         hashed.select(F.explode("hashes").alias("h"))
-        .groupBy(F.expr(f"h >>> {64 - _CELL_BITS}").alias("cell"))
+        .groupBy(F.expr(f"int(h >>> {64 - _CELL_BITS})").alias("cell"))
         .count()
     )
-    blank = hashed.sparkSession.range(1 << _CELL_BITS).selectExpr("id AS cell", "0 AS level")
-    level = f"int(least(2 * log2(count), {(1 << 31 - _HASH_BITS) - 1})) << {_HASH_BITS}"
-    levels = cells.selectExpr("cell", f"{level} AS level").union(blank)
+    # Eight levels travel in one number until they are in order.
+    level = f"bigint(least(2 * log2(count), {(1 << 31 - _HASH_BITS) - 1}))"
+    octets = cells.selectExpr("cell >> 3 AS octet", f"{level} << ((cell & 7) * 8) AS levels")
+    blank = hashed.sparkSession.range(1 << _CELL_BITS - 3).selectExpr("int(id)", "0L")
+    unpacked = ", ".join(f"tinyint(shiftright(levels, {8 * nth}) & 127)" for nth in range(8))
+    in_order = "flatten(sort_array(collect_list(struct({}, levels))).levels) AS levels".format
     table = (
-        levels.groupBy("cell")
-        .agg(F.expr("(cell << 32) | max(level)").alias("entry"))
-        .groupBy(F.expr(f"cell >> {_SLICE_BITS}").alias("slice"))
-        .agg(F.expr("sort_array(collect_list(entry))").alias("entries"))
-        .selectExpr("slice", f"transform(entries, entry -> int(entry & {(1 << 31) - 1})) AS levels")
-        .selectExpr("flatten(sort_array(collect_list(struct(slice, levels))).levels) AS levels")
+        octets.union(blank)
+        .groupBy("octet")
+        .agg(F.bit_or("levels").alias("levels"))
+        .selectExpr("octet", f"array({unpacked}) AS levels")
+        .groupBy(F.expr(f"octet >> {_SLICE_BITS - 3}").alias("slice"))
+        .agg(F.expr(in_order("octet")))
+        .selectExpr(in_order("slice"))
     )
-    # Each task then counts all cells in the quicker of its two hash maps.
-    room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELL_BITS)}
+    # Each task then counts all cells in the quicker of its two hash maps, laid out by column.
+    room = {
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELL_BITS),
+        "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    }
     with default_settings(hashed.sparkSession, room):
         return saved(table)
 
 
 def _signatures(hashed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every line: its ``place``, hash, number of words, bitmap and ``prefix``.
+    """Every line with a word: its hash, number of words, bitmap and ``prefix``.
 
     Words that share a token stay separate entries, so a collision can add a candidate but cannot
     hide one.
     """
-    level = f"coalesce(levels[h >>> {64 - _CELL_BITS}], 0)"
+
+    def flipped(bit: str) -> Column:
+        block = (f"get(tokens, start | {nth})" for nth in range(_BLOCK_TOKENS))
+        bits = (f"coalesce({bit.format(token=token)} << {token}, 0L)" for token in block)
+        return F.bit_xor(F.expr(" ^ ".join(bits)))
+
+    level = f"coalesce(levels[h >>> {64 - _CELL_BITS}] << {_HASH_BITS}, 0)"
     tokens = f"transform(hashes, h -> {level} | int(h & {(1 << _HASH_BITS) - 1}))"
-    high_bit = f"array({', '.join(['0L'] * 64 + [f'1L << {bit}' for bit in range(64)])})[t & 127]"
     least_overlap = f"ceil(size * {threshold.numerator}L / {threshold.denominator})"
     prefix_length = f"int(size - {least_overlap} + 1 + size div {_WORDS_PER_EXTRA_MEETING})"
-    place = "struct(struct(late, id, hash) AS doc, line_no)"
     return (
         # Spark interprets all that feeds a lambda. The explode keeps this step compiled.
         hashed.withColumn("hashes", F.explode(F.array(F.array_distinct("hashes"))))
         .withColumn("levels", _rarity_table(hashed).scalar())
-        .selectExpr(f"{place} AS place", "line", f"{tokens} AS tokens")
-        .selectExpr(
-            "*",
-            "size(tokens) AS size",
-            "aggregate(tokens, 0L, (b, t) -> b ^ (1L << t)) AS all_bits",
-            f"aggregate(tokens, 0L, (b, t) -> b ^ {high_bit}) AS high_bits",
-        )
-        .selectExpr(
-            "place",
-            "line",
-            "size",
-            "all_bits ^ high_bits AS low_bits",
-            "high_bits",
-            f"slice(sort_array(tokens), 1, {prefix_length}) AS prefix",
-        )
+        .selectExpr("line", f"{tokens} AS tokens")
+        # Copies of a line are kept apart, or their bits would cancel.
+        .selectExpr("*", "size(tokens) AS size", "monotonically_increasing_id() AS copy")
+        .selectExpr("*", f"slice(sort_array(tokens), 1, {prefix_length}) AS prefix")
+        .selectExpr("*", f"explode(sequence(0, size - 1, {_BLOCK_TOKENS})) AS start")
+        .groupBy("copy", "line", "size", "prefix")
+        .agg(flipped("1L").alias("bits"), flipped("bigint(({token} >> 6) & 1)").alias("high_bits"))
+        .selectExpr("line", "size", "bits ^ high_bits AS low_bits", "high_bits", "prefix")
     )
 
 
-def _signed_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The stored ``_signatures``. Counting and signing share one split of the texts into words."""
+def _counted(signatures: DataFrame) -> DataFrame:
+    # Without the place, which is a structure, this aggregation hashes and need not sort.
+    return _saved(signatures.groupBy(*signatures.columns).count())
+
+
+def _signed_lines(texts: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each ``line`` with a word at its ``place``, and the distinct ``_signatures``, counted.
+
+    All of this takes one split of the texts into words.
+    """
     # The cache copies each array whole, whereas Parquet would encode every element.
     hashed = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
+    worded = hashed.where("size(hashes) > 0")
+    place = "struct(struct(late, id, hash) AS doc, line_no) AS place"
     try:
-        return _saved(_signatures(hashed, threshold))
+        return _saved(worded.selectExpr("line", place)), _counted(_signatures(worded, threshold))
     finally:
         hashed.unpersist(blocking=True)
 
@@ -161,17 +181,41 @@ def _may_match(threshold: Fraction) -> Column:
     return few_differ & lengths_fit & enough_left
 
 
+def _is_indexed(threshold: Fraction) -> Column:
+    """Whether an entry can pass the positional filter with a line at least as long as its own."""
+    above, below = threshold.as_integer_ratio()
+    size = F.col("size").cast("long")
+    most_shared = size - F.col("position") + _extra_meetings(size, size)
+    return most_shared * (below + above) >= 2 * size * above
+
+
+def _with_partner(entries: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries that pass the filters with one of another line among ``others``."""
+    # Half the bitmap rejects most pairs before any arithmetic that Spark checks for overflow.
+    too_many = F.col("own.size") * float(1 / threshold - 1) + 1
+    on = F.expr("bit_count(own.low_bits ^ other.low_bits)") < too_many
+    on &= _may_match(threshold) & F.expr("own.token = other.token AND own.line <> other.line")
+    return entries.alias("own").join(others.alias("other"), on, "semi")
+
+
 def _entries_with_partner(distinct: DataFrame, threshold: Fraction) -> tuple[DataFrame, HotKeys]:
-    """The prefix entries that pass the filters with any other line, and all those of hot tokens."""
+    """The prefix entries that pass the filters with any other line, and all those of hot tokens.
+
+    Of two partners, the entry of the shorter line is indexed. So all entries probe the index, and
+    the few outside it that find a partner then fetch theirs, which may thus come twice. Entries
+    outside the index hold the more frequent words, and are never compared with each other.
+    """
     entries = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.select(*_ENTRY, "token")
+    entries = entries.select(*(F.coalesce(name, F.lit(0)).alias(name) for name in _ENTRY))
     hot = hot_keys(entries, "token")
-    # Both sides have the same columns in the same order, so they share one shuffle.
-    cold = entries.where(~is_hot(hot, "token"))
-    partnered = F.expr("own.token = other.token") & _may_match(threshold)
-    partnered &= F.expr("own.line <> other.line")
-    sieved = cold.alias("own").join(cold.alias("other"), partnered, "semi")
-    return _saved(sieved.union(entries.where(is_hot(hot, "token")))), hot
+    cold, indexed = entries.where(~is_hot(hot, "token")), _is_indexed(threshold)
+    # Both sides share one shuffle: they need no tests for null, and Spark moves nothing ahead of
+    # a filter that depends on the partition.
+    dealt = cold.repartition("token").where(F.spark_partition_id() >= 0)
+    found = _saved(_with_partner(dealt, dealt.where(indexed), threshold))
+    outside = found.where(~indexed)
+    fetched = _with_partner(narrowed_to(cold.where(indexed), outside, "token"), outside, threshold)
+    return found.union(_saved(fetched.union(entries.where(is_hot(hot, "token"))))), hot
 
 
 def _occurrences(lines: DataFrame, repeated: DataFrame, entries: DataFrame) -> DataFrame:
@@ -209,7 +253,7 @@ def _near_matches(
     entries: DataFrame, hot: HotKeys, spelled: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """Every distinct ``line`` that is similar to an earlier one, with such a ``match``."""
-    entries = _saved(entries.join(spelled.select("line", "first"), "line"))
+    entries = _saved(entries.join(spelled.select("line", "first"), "line").distinct())
 
     def meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
         earlier = _may_match(threshold) & F.expr("other.first < own.first")
@@ -233,31 +277,45 @@ def _near_matches(
     return quick.union(_verified(candidates, spelled, threshold))
 
 
-def _later_lines(texts: DataFrame, threshold: Fraction, native: bool) -> DataFrame:
+def _later_lines(
+    texts: DataFrame, places: DataFrame, entries: DataFrame, hot: HotKeys, threshold: Fraction
+) -> DataFrame:
     """The ``place`` of every line to remove, and that of an earlier ``match``."""
+    firsts = _saved(places.groupBy("line", "near").agg(F.min("place").alias("first")))
+    spelled = _spelled(texts, firsts.where("near"))
+    verdicts = firsts.join(_near_matches(entries, hot, spelled, threshold), "line", "left")
+    return (
+        salted_join(places.drop("near"), verdicts, ["line"], hot_left=hot_keys(places, "line"))
+        .selectExpr("place", "if(place = first, match, first) AS match")
+        .where("match IS NOT NULL")
+    )
+
+
+def _removals(texts: DataFrame, threshold: Fraction, native: bool) -> DataFrame:
+    """Each ``doc`` that loses a line, with the lines that are ``removed`` and their matches."""
     above, below = threshold.as_integer_ratio()
 
     def prefix_length(size):
         return size * (below - above) // below + 1 + size // _WORDS_PER_EXTRA_MEETING
 
     if native:
-        signed = _signed_lines(texts, threshold)
+        lines, distinct = _signed_lines(texts, threshold)
     else:
-        signed = _saved(signed_with_arrays(texts, prefix_length))
-    lines = signed.where("size > 0")
-    # Without the place, which is a structure, this aggregation hashes and need not sort.
-    distinct = _saved(lines.groupBy(*lines.drop("place").columns).count())
+        lines = _saved(signed_with_arrays(texts, prefix_length))
+        distinct = _counted(lines.drop("place"))
     entries, hot = _entries_with_partner(distinct, threshold)
-    places = _occurrences(lines, distinct.where("count > 1"), entries)
-    discard(signed, distinct)
-    firsts = _saved(places.groupBy("line", "near").agg(F.min("place").alias("first")))
-    spelled = _spelled(texts, firsts.where("near"))
-    verdicts = firsts.join(_near_matches(entries, hot, spelled, threshold), "line", "left")
-    return (
-        salted_join(places.drop("near"), verdicts, ["line"], hot_left=hot_keys(places, "line"))
-        .selectExpr("place", "if(place = first, match, first) AS match")
-        .where("match IS NOT NULL")
+    removal = F.expr(
+        "struct(place.line_no, match.doc.id AS match_doc_id, match.line_no AS match_line_no)"
     )
+    # The pairs of hot tokens are dealt by input partition, so those need many partitions.
+    with default_settings(texts.sparkSession, {} if hot else _FULL_SCANS):
+        places = _occurrences(lines, distinct.where("count > 1"), entries)
+        discard(lines, distinct)
+        return _saved(
+            _later_lines(texts, places, entries, hot, threshold)
+            .groupBy(F.col("place.doc").alias("doc"))
+            .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+        )
 
 
 def remove_similar_lines(
@@ -287,14 +345,7 @@ def remove_similar_lines(
         doc_id.isNull().alias("late"), doc_id.alias("id"), F.xxhash64(text).alias("hash")
     )
     texts = given.rows.select(key.alias("doc"), text.alias("text"))
-    removal = F.expr(
-        "struct(place.line_no, match.doc.id AS match_doc_id, match.line_no AS match_line_no)"
-    )
-    removals = _saved(
-        _later_lines(texts, Fraction(threshold).limit_denominator(10_000), native)
-        .groupBy(F.col("place.doc").alias("doc"))
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
-    )
+    removals = _removals(texts, Fraction(threshold).limit_denominator(10_000), native)
     marked = given.rows.withColumn("doc", key).join(removals.hint("shuffle_hash"), "doc", "left")
     removed = F.coalesce("removed", F.array())
     return given.restored(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payloom.llm.line_dedup import remove_similar_lines
 from payloom.llm.queries import deduplicated_lines
+from payloom.sources.sizes import SMALL_INPUT_SETTING
 from tests.llm.samples import documents, edited, odd_documents, prose, words
 from tests.support import AS_IF_LARGE, assert_rows, dicts, settings, steps_without
 
@@ -105,6 +106,26 @@ def test_a_line_without_a_partner_is_split_into_words_once(spark):
     assert set(cached()) <= cached_before
 
 
+def test_bitmaps_are_not_folded_word_by_word_in_a_lambda(spark):
+    line = prose("copied", 40)
+    rows = [(1, f"{line}\n{line}", "s"), (2, edited(line, "near", 2), "s")]
+    with steps_without(r"\baggregate\("):
+        shortened = remove_similar_lines(documents(spark, rows))
+    assert_rows(shortened.select("doc_id", "text"), [(1, line), (2, "")])
+
+
+@pytest.mark.parametrize("setup", [{}, {SMALL_INPUT_SETTING: "-1"}])
+def test_lines_that_meet_on_the_last_prefix_word_match_in_either_order(spark, setup):
+    # The two words that only the longer line has are its rarest, so they lead its prefix of three.
+    first, second = prose("first", 8), prose("second", 8)
+    texts = [first, f"{first} x y", f"{second} v w", second]
+    rows = [(nth, text, "s") for nth, text in enumerate(texts)]
+    with settings(spark, setup):
+        shortened = remove_similar_lines(documents(spark, rows))
+    expected = [(0, texts[0]), (1, ""), (2, texts[2]), (3, "")]
+    assert_rows(shortened.select("doc_id", "text"), expected)
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), 0)
